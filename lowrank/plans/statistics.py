@@ -127,8 +127,8 @@ def reconstruction_term(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RECONSTRUCTION_TERM_SQL = f"""
 WITH {ONE_STEP_SQL}
-SELECT coalesce(sum(value * (x0 * c0 + x1 * c1)), 0) AS value
-FROM cells JOIN scores USING (id) JOIN stepped USING (feature)"""
+SELECT coalesce(sum(z * (x0 * c0 + x1 * c1)), 0) AS value
+FROM centred JOIN scores USING (id) JOIN stepped USING (feature)"""
 
 
 def em_step(spark: SparkSession, data_dir: str) -> DataFrame:
