@@ -47,20 +47,30 @@ def to_arrow(values: np.ndarray | dict[str, np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, to_arrow(values.reshape(count * length, *inner)))
 
 
-def on_batches(function: Callable[..., np.ndarray | dict], returns: str, *columns: ColumnOrName) -> Column:
-    """Apply a NumPy function to whole batches of ``columns``. A row with a null input gives null."""
+def never_null(vector: ColumnOrName) -> Column:
+    """An empty vector in place of a null one. Spark's Arrow writer takes quadratic time on a run of null lists."""
+    return F.coalesce(vector, F.array())
 
-    def evaluate(*arrays: pa.Array) -> pa.Array:
-        if not any(array.null_count for array in arrays):
-            return to_arrow(function(*map(to_numpy, arrays)))
-        present = np.all([to_numpy(array.is_valid()) for array in arrays], axis=0)
+
+def on_batches(function: Callable[[np.ndarray], np.ndarray | dict], returns: str, vector: ColumnOrName) -> Column:
+    """Apply a NumPy function to whole batches of vectors. A null or empty vector gives null."""
+
+    def evaluate(vectors: pa.Array) -> pa.Array:
+        present = to_numpy(vectors.value_lengths()) > 0
         if not present.any():
             return pa.nulls(len(present))
-        results = evaluate(*(array.filter(present) for array in arrays))
+        if present.all():
+            return to_arrow(function(to_numpy(vectors)))
+        results = to_arrow(function(to_numpy(vectors.filter(present))))
         return results.take(pa.array(np.cumsum(present) - 1, mask=~present))
 
+    return arrow_function(evaluate, returns)(never_null(vector))
+
+
+def arrow_function(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+    """``arrow_udf`` for functions that use this package."""
     ship_package(SparkSession.active())
-    return F.arrow_udf(evaluate, returns)(*columns)
+    return F.arrow_udf(function, returns)
 
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:

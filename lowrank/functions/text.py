@@ -10,8 +10,8 @@ from lowrank.functions.vectors import is_finite
 # What may surround a field: spaces, tabs and the CR of a CRLF line end.
 PADDING = " \t\r"
 
-# An ASCII decimal with optional sign and exponent, and the spellings of NaN and infinity.
-DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
+# An ASCII decimal with optional sign, exponent and padding, and the spellings of NaN and infinity.
+DECIMAL = rf"\A[{PADDING}]*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+[{PADDING}]*+\z"
 NON_FINITE_WORD = r"(?i)\A[+-]?(?:nan|inf|infinity)\z"
 
 # A character that no line of decimals holds. Spark's cast also takes `7d`, `0x1p3` and `nan`;

@@ -22,7 +22,7 @@ def is_finite(value: ColumnOrName) -> Column:
 
 
 def all_finite(vector: ColumnOrName) -> Column:
-    """True if every cell is finite; false or null otherwise, also for an empty vector.
+    """True if every cell is finite, false if one is NaN or infinite, and otherwise null.
 
     ``array_contains`` gives null when it passes a null cell without finding its value. Unlike
     ``forall``, both functions stay inside generated code.
@@ -48,7 +48,7 @@ def vector_fault(vector: ColumnOrName, width: int) -> Column:
         F.when(is_complete(vector, width), None)
         .when(F.isnull(vector), "no_vector")
         .when(F.size(vector) != width, "wrong_width")
-        .when(F.exists(vector, F.isnull), "null_cell")
+        .when(all_finite(vector).isNull(), "null_cell")
         .otherwise("not_finite")
     )
 
@@ -57,10 +57,6 @@ def subtract(left: ColumnOrName, right: ColumnOrName) -> Column:
     return F.zip_with(left, right, lambda a, b: a - b)
 
 
-def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
-
-
 def sq_length(vector: ColumnOrName) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, cell: total + cell * cell)
 

@@ -15,7 +15,7 @@ from lowrank.operators.grouped import fit_by_group
 from lowrank.operators.labels import Classes, encode_labels
 from lowrank.operators.model_tables import current_models
 from lowrank.operators.rows import complete_rows, faulty_rows, with_coordinates
-from lowrank.session import materialize
+from lowrank.session import cached, materialize
 from lowrank.sources.matrix_files import write_components, write_matrix
 from lowrank.sources.records import load_model, save_model
 from lowrank.sources.snapshots import SnapshotTable
@@ -60,12 +60,12 @@ def reduce_labelled_table(
     write_table(coded.withColumn("reason", reason).dropna(subset="reason"), paths.quarantine)
 
     features = F.concat(F.col(column).cast("array<double>"), F.array(F.col("code").cast("double")))
-    rows = complete_rows(coded, width, column).dropna(subset="code")
-    rows = rows.select(id_column, "code", features.alias("features"))
-    write_matrix(rows, paths.matrix, order_by=id_column)
-    model = fit(rows, settings, width=width + 1)
-    write_components(spark, model.components, paths.C, as_folder=True)
-    return write_table(with_coordinates(rows, model.components), paths.reduced)
+    usable = complete_rows(coded, width, column).dropna(subset="code")
+    with cached(usable.select(id_column, "code", features.alias("features"))) as rows:
+        write_matrix(rows, paths.matrix, order_by=id_column)
+        model = fit(rows, settings, width=width + 1)
+        write_components(spark, model.components, paths.C, as_folder=True)
+        return write_table(with_coordinates(rows, model.components), paths.reduced)
 
 
 def fit_groups(

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lowrank.errors import TooFewRowsError
+from lowrank.functions.row_models import pack_model, project_each
 from lowrank.functions.vectors import spread
 from lowrank.linalg.model import FitSettings, Model
 from lowrank.operators.fitting import fit
 from lowrank.operators.grouped import fit_by_group
 from lowrank.operators.joins import join_lookup
-from lowrank.operators.model_tables import times_weights, transposed
 from lowrank.operators.rows import project
 from lowrank.sources.lines import number_within_files
 from lowrank.sources.matrix_files import TextMatrix, read_matrices, read_matrix, write_components, write_matrix
@@ -73,9 +72,9 @@ def reduce_each_file(
     models = write_table(fit_by_group(rows, ["file_name"], settings).dropna(subset="components"), paths.models)
     write_table(matrices.lines.select("file_name").distinct().join(models, "file_name", "left_anti"), paths.unfitted)
 
-    weights = models.select("file_name", transposed("components").alias("weights"))
+    packed = models.select("file_name", pack_model("components").alias("model"))
     numbered = number_within_files(rows.select("file_name", "line_no", "features"))
-    reduced = join_lookup(numbered, weights, ["file_name"]).withColumn("reduced", times_weights("features"))
+    reduced = join_lookup(numbered, packed, ["file_name"]).withColumn("reduced", project_each("features", "model"))
     return write_table(reduced.select("file_name", "row_no", *spread("reduced", "c", settings.dim)), paths.reduced)
 
 

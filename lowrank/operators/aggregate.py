@@ -22,16 +22,6 @@ MAX_FAN_IN = 256
 PACKED = "packed binary"
 
 
-def pack(values: Iterable[object]) -> Batches:
-    """Carry NumPy-backed objects through a DataFrame, one per row of a binary column."""
-    for value in values:
-        yield pa.record_batch({"packed": pa.array([pickle.dumps(value, protocol=5)], pa.binary())})
-
-
-def unpack(batches: Batches) -> Iterable:
-    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch.column(0))
-
-
 def tree_aggregate(
     df: DataFrame,
     summarise: Callable[[Batches], Iterable[State]],
@@ -50,10 +40,20 @@ def tree_aggregate(
         for first in states:
             yield reduce(merge, states, first)
 
-    partials = map_batches(df, lambda batches: pack(merged(summarise(batches))), PACKED)
+    partials = map_batches(df, lambda batches: _pack(merged(summarise(batches))), PACKED)
     fan_in = max(2, min(MAX_FAN_IN, MERGE_BYTES // max(state_bytes, 1)))
     count = partials.rdd.getNumPartitions()
     while count > fan_in:
         count = math.ceil(count / fan_in)
-        partials = map_batches(partials.repartition(count), lambda batches: pack(merged(unpack(batches))), PACKED)
+        partials = map_batches(partials.repartition(count), lambda batches: _pack(merged(_unpack(batches))), PACKED)
     return next(merged(pickle.loads(row.packed) for row in partials.collect()), None)
+
+
+def _pack(values: Iterable[object]) -> Batches:
+    """Carry NumPy-backed objects through a DataFrame, one per row of a binary column."""
+    for value in values:
+        yield pa.record_batch({"packed": pa.array([pickle.dumps(value, protocol=5)], pa.binary())})
+
+
+def _unpack(batches: Batches) -> Iterable:
+    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch.column(0))

@@ -36,6 +36,8 @@ def prepared(
     width = vector_width(df, column) if width is None else width
     if strategy == "scatter" or (strategy == "auto" and width <= MAX_SCATTER_WIDTH):
         yield moments_of(df, column, width)
+    elif df.is_cached:
+        yield dense_matrix(df, column, width)
     else:
         with dense_matrix(df, column, width).cached() as matrix:
             yield matrix

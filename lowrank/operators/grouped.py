@@ -85,11 +85,12 @@ def grouped_moments(df: DataFrame, keys: Sequence[str], column: str = "features"
 
 def read_moments(batch: pa.RecordBatch | pa.Table, prefix: str = "") -> list[Moments | None]:
     """The moments in each row of a batch of ``grouped_moments``; ``None`` where they are null."""
+
+    def unflatten(count: int, mean: pa.ListScalar, scatter: pa.ListScalar) -> Moments:
+        return Moments(count, mean.values.to_numpy(), scatter.values.to_numpy().reshape(len(mean), len(mean)))
+
     counts, means, scatters = (batch.column(prefix + name) for name in MOMENT_NAMES)
-    return [
-        Moments(count, mean.values.to_numpy(), scatter.values.to_numpy().reshape(len(mean), -1)) if count else None
-        for count, mean, scatter in zip(counts.to_pylist(), means, scatters)
-    ]
+    return [unflatten(*row) if row[0] else None for row in zip(counts.to_pylist(), means, scatters)]
 
 
 def pool_moments(groups: DataFrame, width: int) -> Moments | None:

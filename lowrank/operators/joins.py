@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lowrank.session import shuffle_partitions
+
 # The largest lookup that is broadcast, and the most rows of one key that a task should join.
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_SALT = 500_000
@@ -42,13 +46,15 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     hash of the row, so a retried task sends every row where it went before.
     """
     keys = list(keys)
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(facts.sparkSession)
     counts = facts.groupBy(keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > ROWS_PER_SALT)
     salts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(4 * partitions)).alias("_salts")
     hottest = counts.orderBy(F.desc("_rows"), *keys).limit(partitions).select(*keys, salts)
     hot = F.broadcast(facts.sparkSession.createDataFrame(hottest.toArrow(), hottest.schema))
 
-    n_salts = F.coalesce("_salts", F.lit(1))
-    salted = facts.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), n_salts))
+    n_salts, draw = F.coalesce("_salts", F.lit(1)), F.xxhash64(*facts.columns)
+    # A null key matches nothing, but a left join keeps its rows, so these may go anywhere.
+    salt = F.when(reduce(or_, map(F.isnull, keys)), draw).otherwise(F.pmod(draw, n_salts))
+    salted = facts.join(hot, keys, "left").withColumn("_salt", salt)
     copies = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lowrank.operators.joins import join_lookup
 from lowrank.operators.ranking import number_rows
+from lowrank.session import materialize
 
 # A class list up to this long becomes a literal map; a longer one is joined.
 MAX_LITERAL_CLASSES = 64
@@ -62,7 +63,7 @@ def distinct_labels(df: DataFrame, classes: DataFrame, order_by: str, column: st
     """Each well-formed label with its ``first_id``, ``first_order``, ``n_rows`` and whether it is ``listed``."""
     seen = df.groupBy(column).agg(F.min(order_by).alias("first_id"), F.count("*").alias("n_rows"))
     seen = seen.select(label_text(column).alias("label_text"), "first_id", "n_rows").dropna(subset="label_text")
-    ordered = number_rows(seen, [], "first_id", "first_order")
+    ordered = number_rows(materialize(seen), [], "first_id", "first_order")
     return ordered.join(classes, F.col("label_text") == F.col("class_name"), "left").select(
         "label_text",
         "first_id",

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from functools import cached_property
+from dataclasses import replace
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lowrank.errors import BadInputError, TooFewRowsError
 from lowrank.functions.kernels import Batches, map_batches, to_arrow, to_numpy
 from lowrank.linalg.moments import Moments, Sweep, centred
-from lowrank.operators.aggregate import PACKED, State, pack, tree_aggregate, unpack
-from lowrank.session import tuned
+from lowrank.operators.aggregate import State, tree_aggregate
+from lowrank.session import cached, tuned
 
 # Blocks and Arrow batches of a few megabytes stay in the processor's cache, and let the JVM fill
 # the next batch while Python works on this one.
@@ -24,6 +24,9 @@ BLOCK_CELLS = 1 << 19
 MIN_BLOCK_ROWS = 32
 BATCH_BYTES = 2 << 20
 
+# Up to this width, one built-in aggregate per pair of columns beats sending the rows to Python.
+MAX_AGGREGATED_WIDTH = 5
+
 
 class DenseBlock:
     """Consecutive rows, in the precision they came in. Arithmetic on them is in double precision."""
@@ -31,18 +34,15 @@ class DenseBlock:
     def __init__(self, rows: np.ndarray):
         self.rows = rows
 
-    @cached_property
-    def columns(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each column's mean and sum of squared deviations."""
+    def sweep(self, probe: np.ndarray) -> Sweep:
         mean, deviations = centred(self.rows)
-        return mean, np.einsum("ij,ij->j", deviations, deviations)
+        squares = np.einsum("ij,ij->j", deviations, deviations)
+        return Sweep(len(self.rows), mean, squares, ((deviations @ probe).T @ deviations).T)
 
-    def sweep(self, probe: np.ndarray) -> Sweep:
-        mean, squares = self.columns
-        if not probe.size:
-            return Sweep(len(self.rows), mean, squares, probe)
+    def product_term(self, probe: np.ndarray, mean: np.ndarray) -> np.ndarray:
+        """This block's term of ZᵀZ·``probe``, given the mean of the whole matrix."""
         deviations = self.rows - mean
-        return Sweep(len(self.rows), mean, squares, ((deviations @ probe).T @ deviations).T)
+        return ((deviations @ probe).T @ deviations).T
 
 
 class RowMatrix:
@@ -54,6 +54,7 @@ class RowMatrix:
 
     def __init__(self, frame: DataFrame, width: int, to_blocks: Callable[[Batches], Iterable]):
         self._frame, self._to_blocks = frame, to_blocks
+        self._first_sweep: Sweep | None = None
         self.width = width
 
     def fold(self, summarise: Callable[..., State], merge: Callable[[State, State], State], state_bytes: int):
@@ -63,7 +64,11 @@ class RowMatrix:
             return tree_aggregate(self._frame, lambda batches: map(summarise, to_blocks(batches)), merge, state_bytes)
 
     def sweep(self, probe: np.ndarray) -> Sweep:
-        """One pass for the row count, means, column sums of squares and ZᵀZ·``probe``."""
+        """One pass for ZᵀZ·``probe``. The first also finds the row count, means and sums of squares."""
+        if self._first_sweep is not None:
+            mean = self._first_sweep.mean
+            product = self.fold(lambda block: block.product_term(probe, mean), np.add, probe.nbytes)
+            return replace(self._first_sweep, product=product)
         sweep = self.fold(
             lambda block: block.sweep(probe),
             lambda left, right: left.merge(right, probe),
@@ -72,10 +77,11 @@ class RowMatrix:
         if sweep is None:
             return Sweep(0, np.zeros(self.width), np.zeros(self.width), np.zeros_like(probe))
         require_finite(sweep.squares)
+        self._first_sweep = sweep
         return sweep
 
     def column_summary(self) -> Sweep:
-        return self.sweep(np.empty((self.width, 0)))
+        return self._first_sweep or self.sweep(np.empty((self.width, 0)))
 
     def transform(self, function: Callable[..., dict[str, np.ndarray]], schema: str) -> DataFrame:
         """A DataFrame of the columns that ``function`` computes from each block."""
@@ -88,23 +94,9 @@ class RowMatrix:
 
     @contextmanager
     def cached(self) -> Iterator[RowMatrix]:
-        """The same matrix, kept as packed blocks for a method that makes many passes.
-
-        The first pass reads the source and fills the cache. Later ones hand the blocks to Python as
-        plain bytes. Blocks spill to disk, and those of a lost executor are rebuilt from the source.
-        """
-        to_blocks = self._to_blocks
-
-        def summarised(batches: Batches) -> Batches:
-            return pack(block for block in to_blocks(batches) if block.columns)
-
-        packed = map_batches(self._frame, summarised, PACKED)
-        with tuned(packed.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True):
-            packed.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        try:
-            yield RowMatrix(packed, self.width, unpack)
-        finally:
-            packed.unpersist()
+        """Keep the rows for a method that makes many passes. The first pass fills the cache."""
+        with cached(self._frame):
+            yield self
 
 
 def dense_matrix(df: DataFrame, column: str = "features", width: int | None = None) -> RowMatrix:
@@ -133,13 +125,37 @@ def vector_width(df: DataFrame, column: str = "features") -> int:
 
 def moments_or_none(df: DataFrame, column: str = "features", width: int | None = None) -> Moments | None:
     """Row count, means and scatter matrix in one pass, or ``None`` without rows."""
-    matrix = dense_matrix(df, column, width)
-    summary = matrix.fold(lambda block: Moments.of(block.rows), Moments.merge, 8 * matrix.width**2)
+    width = vector_width(df, column) if width is None else width
+    if width <= MAX_AGGREGATED_WIDTH:
+        summary = _aggregated_moments(df, column, width)
+    else:
+        summary = dense_matrix(df, column, width).fold(lambda block: Moments.of(block.rows), Moments.merge, 8 * width**2)
     if summary is not None:
         require_finite(summary.scatter)
     return summary
 
 
+def _aggregated_moments(df: DataFrame, column: str, width: int) -> Moments | None:
+    names = [f"x{index}" for index in range(width)]
+    cells = (f"coalesce(double(get(`{column}`, {index})), double('NaN')) AS x{index}" for index in range(width))
+    lists = (
+        [f"avg({name})" for name in names],
+        [f"max({name}) - min({name})" for name in names],
+        [f"covar_pop({left}, {right})" for left, right in combinations_with_replacement(names, 2)],
+    )
+    flat = df.selectExpr(f"size(`{column}`) <=> {width} AS fits", *cells)
+    sums = flat.selectExpr("count(*)", "bool_and(fits)", *(f"array({', '.join(terms)})" for terms in lists))
+    n_rows, fits, mean, ranges, upper = sums.collect()[0]
+    if not n_rows:
+        return None
+    if not fits:
+        raise BadInputError(f"a vector is null or not of width {width}")
+    scatter = np.zeros((width, width))
+    scatter[np.triu_indices(width)] = np.multiply(upper, n_rows)
+    varying = np.not_equal(ranges, 0)
+    return Moments(n_rows, np.array(mean), (scatter + np.triu(scatter, 1).T) * np.outer(varying, varying))
+
+
 def moments_of(df: DataFrame, column: str = "features", width: int | None = None) -> Moments:
     """Row count, means and scatter matrix in one pass."""
     summary = moments_or_none(df, column, width)

@@ -6,17 +6,14 @@ feature) and ``noise_variance``, beside its key. Models may differ in dimension.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lowrank.functions.kernels import Batches, map_batches, to_arrow, to_numpy
-from lowrank.functions.vectors import dot, is_complete, is_complete_matrix, is_finite, sq_length, subtract
-from lowrank.linalg.model import Model
-from lowrank.operators.frames import with_evaluated
+from lowrank.functions.row_models import pack_model, project_each, score_each
+from lowrank.functions.vectors import is_complete, is_complete_matrix, is_finite
 from lowrank.operators.joins import ROW_BYTES, join_lookup
 from lowrank.operators.ranking import latest_per_key
-from lowrank.session import materialize
+from lowrank.operators.rows import with_fields
 
 # A row is tested against every model of its key up to this many; longer histories are cut into periods.
 MAX_SCANNED_MODELS = 64
@@ -33,85 +30,67 @@ def current_models(models: DataFrame, width: int, key: str = "site_id") -> DataF
     return latest_per_key(usable_models(models, width), [key], ["valid_from", "model_id"])
 
 
-def with_model_in_force(rows: DataFrame, models: DataFrame, key: str, at: str) -> DataFrame:
-    """Join each row to its key's latest model that is not later than the row's time ``at``.
+class ModelSchedule:
+    """Which packed model is in force for each key at each time.
 
-    Ties go to the greatest ``model_id``, and rows without a model are left out. The models become
-    intervals that do not overlap, so a row matches at most one, and the rows are never sorted or
-    grouped by key.
+    A model holds from its ``valid_from`` until the next one's, and ties go to the greatest
+    ``model_id``. These intervals do not overlap, so finding a row's model is a join in which the row
+    matches at most once. The rows are never sorted or grouped by key.
     """
-    histories = models.groupBy(key).agg(F.count("*").alias("models"), F.sum(F.expr(ROW_BYTES)).alias("bytes"))
-    longest, model_bytes = histories.agg(F.max("models"), F.sum("bytes")).fillna(0).collect()[0]
-    successor = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from", "model_id"))
-    intervals = models.withColumn("_until", successor).where(~F.col("valid_from").eqNullSafe(F.col("_until")))
-    if longest <= MAX_SCANNED_MODELS:
-        joined = join_lookup(rows, intervals, [key], lookup_bytes=model_bytes)
-    else:
-        joined = _join_by_period(rows, intervals, key, at, model_bytes)
-    in_force = (F.col("valid_from") <= F.col(at)) & (F.isnull("_until") | (F.col(at) < F.col("_until")))
-    return joined.where(in_force).drop("_until")
-
-
-def _join_by_period(rows: DataFrame, intervals: DataFrame, key: str, at: str, model_bytes: int) -> DataFrame:
-    """Cut each key's history into as many equal periods as it has models, and join within a period.
-
-    An interval is copied into each period it touches, which at most doubles the model table.
-    """
-    calendars = intervals.groupBy(key).agg(
-        F.struct(
-            F.min("valid_from").alias("first"), F.max("valid_from").alias("last"), F.count("*").alias("periods")
-        ).alias("_calendar")
-    )
-    calendar = F.col("_calendar")
-
-    def period(time: Column) -> Column:
-        elapsed = F.timestamp_diff("SECOND", calendar.first, F.least(time, calendar.last))
-        return F.floor(elapsed / (F.timestamp_diff("SECOND", calendar.first, calendar.last) + 1) * calendar.periods)
-
-    touched = F.explode(F.sequence(period(F.col("valid_from")), period(F.col("_until"))))
-    copies = intervals.join(calendars, key).withColumn("_period", touched).drop("_calendar")
-    dated = join_lookup(rows, calendars, [key]).withColumn("_period", period(F.col(at))).drop("_calendar")
-    return join_lookup(dated, copies, [key, "_period"], lookup_bytes=2 * model_bytes).drop("_period")
-
-
-def transposed(matrix: str) -> Column:
-    return F.transform(F.get(matrix, 0), lambda _, index: F.transform(matrix, lambda row: row[index]))
-
-
-def times_weights(vector: Column | str) -> Column:
-    """A row's vector times the matrix whose columns that row holds in ``weights``."""
-    return F.transform("weights", lambda column: dot(vector, column))
-
-
-def project_in_force(
-    rows: DataFrame, models: DataFrame, width: int, key: str = "site_id", at: str = "measured_at"
-) -> DataFrame:
-    """Add ``model_id`` and ``reduced``, the uncentred ``features`` times that model's components."""
-    usable = models.where(is_complete_matrix("components", width))
-    weights = usable.select(key, "model_id", "valid_from", transposed("components").alias("weights"))
-    joined = with_model_in_force(rows, weights, key, at)
-    return joined.select(*rows.columns, "model_id", times_weights("features").alias("reduced"))
-
-
-def score_in_force(
-    rows: DataFrame, models: DataFrame, width: int, key: str = "site_id", at: str = "measured_at"
-) -> DataFrame:
-    """Add ``model_id``, the ``latent`` scores, and the squared ``error`` of rebuilding the row from them."""
-    needed = usable_models(models, width).select(key, "model_id", "valid_from", "means", "components", "noise_variance")
-    joined = with_model_in_force(rows, materialize(_with_latent_weights(needed)), key, at)
-    scored = with_evaluated(joined, "_centred", subtract("features", "means"))
-    scored = with_evaluated(scored, "latent", times_weights("_centred"))
-    missed = F.zip_with("_centred", "components", lambda cell, loadings: cell - dot("latent", loadings))
-    return scored.select(*rows.columns, "model_id", "latent", sq_length(missed).alias("error"))
-
-
-def _with_latent_weights(models: DataFrame) -> DataFrame:
-    """Add the columns of each model's latent map as ``weights``: one inverse per model, none per row."""
-
-    def add_weights(batches: Batches) -> Batches:
-        for batch in filter(len, batches):
-            stored = zip(batch.column("components"), batch.column("noise_variance").to_pylist())
-            maps = (Model(to_numpy(components.values), noise).latent_map for components, noise in stored)
-            yield batch.append_column("weights", pa.concat_arrays([to_arrow(matrix.T[None]) for matrix in maps]))
 
-    return map_batches(models, add_weights, models.withColumn("weights", F.col("components")).schema)
+    def __init__(self, models: DataFrame, key: str, *parts: str):
+        packed = models.select(key, "model_id", "valid_from", pack_model(*parts).alias("_model"))
+        histories = packed.groupBy(key).agg(F.count("*").alias("n"), F.sum(F.octet_length("_model")).alias("bytes"))
+        self._longest, self._bytes = histories.agg(F.max("n"), F.sum("bytes")).fillna(0).collect()[0]
+        successor = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from", "model_id"))
+        self._intervals = packed.withColumn("_until", successor).where("NOT valid_from <=> _until")
+        self._key = key
+
+    @classmethod
+    def of_components(cls, models: DataFrame, width: int, key: str = "site_id") -> ModelSchedule:
+        """For ``project``: all models with complete components, whatever their means and noise."""
+        return cls(models.where(is_complete_matrix("components", width)), key, "components")
+
+    @classmethod
+    def of_whole_models(cls, models: DataFrame, width: int, key: str = "site_id") -> ModelSchedule:
+        """For ``score``: only the models that are usable in every part."""
+        return cls(usable_models(models, width), key, "components", "means", "noise_variance")
+
+    def project(self, rows: DataFrame, at: str = "measured_at") -> DataFrame:
+        """Add ``model_id`` and ``reduced``, the uncentred ``features`` times that model's components.
+
+        Here and in ``score``, a row without a model at its time ``at`` is left out.
+        """
+        reduced = project_each("features", "_model").alias("reduced")
+        return self._join(rows, at).select(*rows.columns, "model_id", reduced)
+
+    def score(self, rows: DataFrame, at: str = "measured_at") -> DataFrame:
+        """Add ``model_id``, the ``latent`` scores, and the squared ``error`` of rebuilding the row from them."""
+        scored = with_fields(self._join(rows, at), score_each("features", "_model"))
+        return scored.select(*rows.columns, "model_id", "latent", "error")
+
+    def _join(self, rows: DataFrame, at: str) -> DataFrame:
+        if self._longest <= MAX_SCANNED_MODELS:
+            joined = join_lookup(rows, self._intervals, [self._key], lookup_bytes=self._bytes)
+        else:
+            joined = self._join_by_period(rows, F.col(at))
+        return joined.where((F.col("valid_from") <= F.col(at)) & (F.isnull("_until") | (F.col(at) < F.col("_until"))))
+
+    def _join_by_period(self, rows: DataFrame, at: Column) -> DataFrame:
+        """Cut each key's history into as many equal periods as it has models, and join within a period.
+
+        An interval is copied into each period it touches, which at most doubles the model table.
+        """
+        key, calendar = self._key, F.col("_calendar")
+        calendars = self._intervals.groupBy(key).agg(
+            F.expr("struct(min(valid_from) AS first, max(valid_from) AS last, count(*) AS periods) AS _calendar")
+        )
+
+        def period(time: Column) -> Column:
+            elapsed = F.timestamp_diff("SECOND", calendar.first, F.least(time, calendar.last))
+            return F.floor(elapsed / (F.timestamp_diff("SECOND", calendar.first, calendar.last) + 1) * calendar.periods)
+
+        touched = F.explode(F.sequence(period(F.col("valid_from")), period(F.col("_until"))))
+        copies = self._intervals.join(calendars, key).withColumn("_period", touched).drop("_calendar")
+        dated = join_lookup(rows, calendars, [key]).withColumn("_period", period(at)).drop("_calendar")
+        return join_lookup(dated, copies, [key, "_period"], lookup_bytes=2 * self._bytes)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import add, mul
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -14,6 +17,9 @@ from lowrank.linalg.axes import Axes, sq_lengths
 from lowrank.linalg.gaussian import log_density
 from lowrank.linalg.model import Model
 
+# A product of up to this many terms is written out as an expression and stays in generated code.
+MAX_INLINE_TERMS = 12
+
 
 def assemble(df: DataFrame, columns: Sequence[str], output: str = "features") -> DataFrame:
     """Gather numeric columns into one vector."""
@@ -40,8 +46,14 @@ def row_sq_deviation(df: DataFrame, mean: np.ndarray, column: str = "features")
 
 
 def times(column: Column | str, matrix: np.ndarray, origin: np.ndarray | None = None) -> Column:
-    """``(vector - origin) @ matrix``, in double precision."""
-    return on_batches(lambda rows: (rows if origin is None else rows - origin) @ matrix, "array<double>", column)
+    """``(vector - origin) @ matrix``, in double precision. A vector of another width fails the job."""
+    if not 0 < matrix.size <= MAX_INLINE_TERMS:
+        return on_batches(lambda rows: (rows if origin is None else rows - origin) @ matrix, "array<double>", column)
+    shifts = np.zeros(len(matrix)) if origin is None else origin
+    cells = [F.coalesce(F.get(column, index), F.lit(math.nan)) - shift for index, shift in enumerate(shifts.tolist())]
+    product = F.array(*(reduce(add, map(mul, cells, weights)) for weights in matrix.T.tolist()))
+    wrong_width = F.raise_error(f"expected vectors of width {len(matrix)}")
+    return F.when(F.size(column) == len(matrix), product).when(F.size(column) > 0, wrong_width)
 
 
 def project(df: DataFrame, components: np.ndarray, column: str = "features", output: str = "reduced") -> DataFrame:

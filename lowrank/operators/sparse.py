@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lowrank.functions.kernels import Batches, coalesce_batches, to_numpy
+from lowrank.functions.kernels import Batches, coalesce_batches, never_null, to_numpy
 from lowrank.functions.vectors import is_finite
 from lowrank.linalg.axes import sq_lengths
 from lowrank.linalg.model import Model
@@ -90,7 +90,8 @@ class SparseMatrix:
         """The matrix in compressed row blocks. Once those are cached, no pass joins or shuffles again."""
         stored = self._summed().repartition("row_id").groupBy("row_id")
         stored = stored.agg(F.collect_list(F.struct("feature", "value")).alias("cells"))
-        vectors = self.rows.join(stored, "row_id", "left").select("row_id", "cells.feature", "cells.value")
+        lists = (never_null(f"cells.{name}").alias(name) for name in ("feature", "value"))
+        vectors = self.rows.join(stored.hint("merge"), "row_id", "left").select("row_id", *lists)
         width = self.width
 
         def to_blocks(batches: Batches) -> Iterator[SparseBlock]:
@@ -100,42 +101,45 @@ class SparseMatrix:
 
 
 class SparseBlock:
-    """Consecutive rows in compressed form: the cells of one row after another, and each row's length."""
+    """Consecutive rows in compressed form: the cells of one row after another, and each row's length.
+
+    Scores X of centred rows sum to zero, so ZᵀX equals YᵀX, which needs the stored cells only.
+    """
 
     def __init__(self, batch: pa.RecordBatch, width: int):
         self.width = width
         self.row_ids = to_numpy(batch.column("row_id"))
         self.lengths = to_numpy(batch.column("feature").value_lengths().fill_null(0))
-        self.features = to_numpy(batch.column("feature").flatten())
+        self.features = to_numpy(batch.column("feature").flatten()).astype(np.intp)
         self.values = to_numpy(batch.column("value").flatten())
+        self._filled = np.flatnonzero(self.lengths)
+        self._starts = (np.cumsum(self.lengths) - self.lengths)[self._filled]
 
     def sum_by_row(self, terms: np.ndarray) -> np.ndarray:
         sums = np.zeros(len(self.lengths))
-        filled = self.lengths > 0
-        sums[filled] = np.add.reduceat(terms, (np.cumsum(self.lengths) - self.lengths)[filled])
+        sums[self._filled] = np.add.reduceat(terms, self._starts)
         return sums
 
+    def sum_by_feature(self, terms: np.ndarray) -> np.ndarray:
+        return np.bincount(self.features, terms, self.width).astype(float, copy=False)
+
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The uncentred rows times a dense matrix."""
-        features = self.features.astype(np.intp)
-        return np.stack([self.sum_by_row(column.take(features) * self.values) for column in matrix.T.copy()]).T
-
-    @cached_property
-    def columns(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each column's mean and sum of squared deviations, unstored zeros included."""
-        mean = np.bincount(self.features, self.values, self.width) / len(self.lengths)
-        zeros = len(self.lengths) - np.bincount(self.features, minlength=self.width)
-        return mean, np.bincount(self.features, (self.values - mean[self.features]) ** 2, self.width) + zeros * mean**2
+        return np.stack([self.sum_by_row(column[self.features] * self.values) for column in matrix.T.copy()]).T
 
-    def sweep(self, probe: np.ndarray) -> Sweep:
-        """The scores X of the centred rows sum to zero, so ZᵀX equals YᵀX and needs stored cells only."""
-        mean, squares = self.columns
+    def product_term(self, probe: np.ndarray, mean: np.ndarray) -> np.ndarray:
+        """This block's term of ZᵀZ·``probe``, given the mean of the whole matrix."""
         if not probe.size:
-            return Sweep(len(self.lengths), mean, squares, probe)
+            return probe
         scores = self.times(probe) - mean @ probe
-        features = self.features.astype(np.intp)
-        product = [np.bincount(features, score.repeat(self.lengths) * self.values, self.width) for score in scores.T]
-        return Sweep(len(self.lengths), mean, squares, np.stack(product, axis=1))
+        return np.stack([self.sum_by_feature(score.repeat(self.lengths) * self.values) for score in scores.T]).T
+
+    def sweep(self, probe: np.ndarray) -> Sweep:
+        n_rows = len(self.lengths)
+        mean = self.sum_by_feature(self.values) / n_rows
+        zeros = n_rows - np.bincount(self.features, minlength=self.width)
+        squares = self.sum_by_feature((self.values - mean[self.features]) ** 2) + zeros * mean**2
+        return Sweep(n_rows, mean, squares, self.product_term(probe, mean))
 
 
 def reduce_sparse_rows(matrix: RowMatrix, model: Model) -> DataFrame:

@@ -10,7 +10,7 @@ from lowrank.linalg.model import FitSettings
 from lowrank.operators.fitting import fit
 from lowrank.operators.frames import cells
 from lowrank.operators.matrix import moments_of
-from lowrank.operators.model_tables import project_in_force, score_in_force
+from lowrank.operators.model_tables import ModelSchedule
 from lowrank.operators.rows import assemble, complete_rows, with_coordinates
 from lowrank.plans.inputs import (
     EMBEDDING_WIDTH,
@@ -65,9 +65,8 @@ def reduce_wide_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation times the components that were in force at its site when it was measured."""
-    models = read_table(spark, data_dir, "site_models")
-    reduced = project_in_force(observation_rows(spark, data_dir), models, OBSERVATION_WIDTH)
-    return _per_component(reduced, "reduced")
+    schedule = ModelSchedule.of_components(read_table(spark, data_dir, "site_models"), OBSERVATION_WIDTH)
+    return _per_component(schedule.project(observation_rows(spark, data_dir)), "reduced")
 
 
 PROJECT_SQL = f"""
@@ -87,8 +86,8 @@ FROM (SELECT *, generate_subscripts(components[1], 1) AS k FROM in_force)"""
 
 def latent_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation's posterior mean in latent space, under the model in force at its site."""
-    models = read_table(spark, data_dir, "site_models")
-    return _per_component(score_in_force(observation_rows(spark, data_dir), models, OBSERVATION_WIDTH), "latent")
+    schedule = ModelSchedule.of_whole_models(read_table(spark, data_dir, "site_models"), OBSERVATION_WIDTH)
+    return _per_component(schedule.score(observation_rows(spark, data_dir)), "latent")
 
 
 def _per_component(scored: DataFrame, column: str) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from lowrank.sources import storage
@@ -28,6 +29,7 @@ def session_builder(name: str = "lowrank") -> SparkSession.Builder:
         SparkSession.builder.appName(name)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.python.unix.domain.socket.enabled", "true")
     )
 
 
@@ -48,6 +50,10 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/lowrank-{uuid.uuid4().hex}/{name}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint, which outlives any executor."""
     context = df.sparkSession.sparkContext
@@ -69,6 +75,23 @@ def tuned(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[No
         spark.conf.unset(key)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Persist ``df`` for the length of a block, unless the caller has persisted it already.
+
+    The cache spills to disk, and what a lost executor held is rebuilt from the source.
+    """
+    if df.storageLevel != StorageLevel.NONE:
+        yield df
+        return
+    with tuned(df.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True):
+        df.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Put this package on the executors' path, once per application.
 

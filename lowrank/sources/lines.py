@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lowrank.operators.joins import join_lookup
 from lowrank.operators.ranking import number_rows
-from lowrank.session import materialize, tuned
+from lowrank.session import materialize, shuffle_partitions, tuned
 
 # The folder in which `write_line_files` puts the parts of one file, and Spark's name for an empty one.
 PARTS_FOLDER = re.compile(r"/file_name=([^/]*)/[^/]*\Z")
@@ -113,6 +113,9 @@ def write_lines(df: DataFrame, path: str, line: Column, order_by: str | None = N
 def write_line_files(df: DataFrame, path: str, line: Column, order_by: str) -> None:
     """Write a ``file_name=NAME`` folder per value of ``file_name``, its lines following ``order_by``.
 
-    Ranges of lines go to separate tasks, so a huge file becomes many parts.
+    Ranges of lines go to separate tasks, so a huge file becomes many parts. The number of tasks is
+    fixed, because creating a file takes time however few bytes it gets.
     """
-    df.orderBy("file_name", order_by).select("file_name", line).write.partitionBy("file_name").text(path)
+    order = ("file_name", order_by)
+    ranges = df.repartitionByRange(shuffle_partitions(df.sparkSession), *order).sortWithinPartitions(*order)
+    ranges.select("file_name", line).write.partitionBy("file_name").text(path)

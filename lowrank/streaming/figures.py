@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lowrank.linalg.axes import VARIANCE_FLOOR
-from lowrank.operators.model_tables import score_in_force
+from lowrank.operators.model_tables import ModelSchedule
 from lowrank.operators.rows import complete_rows
 from lowrank.operators.statistics import counted_batches
 from lowrank.sources.snapshots import SnapshotTable
@@ -81,9 +81,10 @@ class DailyResiduals(_RunningTotals):
 
     def writer(self, observations: DataFrame, models: DataFrame, width: int, late_hours: int = 24) -> DataStreamWriter:
         """A row is late if it was received more than ``late_hours`` after it was measured."""
+        schedule = ModelSchedule.of_whole_models(models, width)
 
         def to_terms(batch: DataFrame) -> DataFrame:
-            return score_in_force(batch, models, width).selectExpr(
+            return schedule.score(batch).selectExpr(
                 "site_id",
                 "date(measured_at) AS day",
                 "1L AS n_rows",

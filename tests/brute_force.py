@@ -306,12 +306,8 @@ class Expected(Tables):
 
     def cross_validate_dimension(self):
         folds = np.array([(row.obs_id if row.specimen_id is None else row.specimen_id) % 5 for row in self.observations])
-        scores = np.zeros(15)
-        for fold, index in np.ndindex(5, 15):
-            training = self.rows[folds != fold]
-            covariance, _ = formulas.smoothed_covariance(training, index + 1)
-            scores[index] += formulas.log_density(self.rows[folds == fold], training.mean(axis=0), covariance).sum()
-        return frame(dim=range(1, 16), log_likelihood=scores / len(folds), is_best=scores == scores.max())
+        scores = np.array([formulas.held_out_log_density(self.rows, folds, dim) for dim in range(1, 16)])
+        return frame(dim=range(1, 16), log_likelihood=scores, is_best=scores == scores.max())
 
     def sparse_fit(self):
         fit = formulas.fit(self.sparse, 3, 10)

@@ -1,8 +1,10 @@
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from lowrank.session import session_builder
+from lowrank.sources.tables import SCHEMAS
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -46,6 +48,15 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(awkward_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        table = pq.read_table(f"{awkward_dir}/{name}.parquet")
+        pq.write_table(table if name in ("class_codes", "sites") else table.slice(0, 0), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(scope="session", params=["sf0.01", "awkward"])
 def data_dir(request):
     if request.param == "awkward":

@@ -177,3 +177,11 @@ def least_kmeans_cost(points, k, restarts):
             centres = [points[members == cluster].mean(axis=0) for cluster in np.unique(members)]
         costs.append(distances(centres).min(axis=0).sum())
     return min(costs)
+
+
+def held_out_log_density(rows, folds, dim):
+    total = 0.0
+    for fold in np.unique(folds):
+        training = rows[folds != fold]
+        total += log_density(rows[folds == fold], training.mean(axis=0), smoothed_covariance(training, dim)[0]).sum()
+    return total / len(rows)
