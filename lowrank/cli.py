@@ -34,6 +34,7 @@ OPTIONS = {
     },
     "strict": {"--strict": {"action": "store_true", "help": "fail on a bad line instead of quarantining it"}},
     "single": {"--single-file": {"action": "store_true", "help": "write the reduced rows as one file, in one task"}},
+    "components": {"--components": {"required": True, "help": "a components file or folder"}},
     "classes": {
         "--classes": {"nargs": "+", "required": True, "help": "the class labels, in the order of their codes"},
         "--class-column": {"default": "class", "help": "name of the class attribute (default: %(default)s)"},
@@ -71,6 +72,12 @@ def _components(spark: SparkSession, args: Arguments) -> None:
     text.fit_components_file(spark, args.input, args.output, _settings(args), args.strict)
 
 
+@command("apply", "components", "strict", "single")
+def _apply(spark: SparkSession, args: Arguments) -> None:
+    """Reduce a text matrix with components that were written earlier."""
+    text.apply_components(spark, args.input, args.components, args.output, args.strict, args.single_file)
+
+
 @command("reduce-each", "fit", "strict")
 def _reduce_each(spark: SparkSession, args: Arguments) -> None:
     """Fit and reduce every text file of a folder on its own."""

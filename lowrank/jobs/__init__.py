@@ -1,5 +1,5 @@
 """End-to-end jobs, which read their input, set bad rows aside and write their results.
 
 A job's ``output`` is a prefix: each result goes to ``<output>_<name>``. No job overwrites anything,
-and each checks that before it starts work.
+and each checks that before it starts work. A fit that is refused leaves none of its own results behind.
 """

@@ -18,23 +18,23 @@ def fit_sparse(matrix: SparseMatrix, output: str, settings: FitSettings = FitSet
     """Fit a sparse matrix. Writes ``_model``, the components as ``_C`` and skipped entries as ``_quarantine``."""
     spark = matrix.rows.sparkSession
     paths = new_outputs(spark, output, "model", "C", "quarantine")
+    with matrix.by_rows().cached() as rows:
+        model = fit_matrix(rows, settings)
     write_table(matrix.rejected(), paths.quarantine)
-    with matrix.by_rows().cached() as blocks:
-        model = fit_matrix(blocks, settings)
     save_model(spark, model, paths.model)
     write_components(spark, model.components, paths.C, as_folder=True)
     return model
 
 
 def reduce_sparse(matrix: SparseMatrix, output: str, settings: FitSettings = FitSettings()) -> DataFrame:
-    """Fit a sparse matrix and reduce every row, all from one set of cached blocks.
+    """Fit a sparse matrix and reduce every row, grouping the entries only once.
 
     Writes ``_model`` and ``_reduced`` (``row_id``, coordinates and ``sq_residual``), which it returns.
     """
     spark = matrix.rows.sparkSession
     paths = new_outputs(spark, output, "model", "reduced")
-    with matrix.by_rows().cached() as blocks:
-        model = fit_matrix(blocks, settings)
+    with matrix.by_rows().cached() as rows:
+        model = fit_matrix(rows, settings)
         save_model(spark, model, paths.model)
-        reduced = reduce_sparse_rows(blocks, model)
+        reduced = reduce_sparse_rows(rows, model)
         return write_table(reduced.select("row_id", *spread("reduced", "c", model.dim), "sq_residual"), paths.reduced)

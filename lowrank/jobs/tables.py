@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowrank.functions.vectors import vector_fault
@@ -18,7 +18,7 @@ from lowrank.operators.rows import complete_rows, faulty_rows, with_coordinates
 from lowrank.session import cached, materialize
 from lowrank.sources.matrix_files import write_components, write_matrix
 from lowrank.sources.records import load_model, save_model
-from lowrank.sources.snapshots import SnapshotTable
+from lowrank.sources.snapshots import KeyedTable
 from lowrank.sources.storage import new_outputs
 from lowrank.sources.tables import write_table
 
@@ -33,9 +33,9 @@ def reduce_table(
     """
     spark = df.sparkSession
     paths = new_outputs(spark, output, "model", "reduced", "quarantine")
-    write_table(faulty_rows(df, width, column), paths.quarantine)
     rows = complete_rows(df, width, column)
     save_model(spark, fit(rows, settings, column, width), paths.model)
+    write_table(faulty_rows(df, width, column), paths.quarantine)
     return write_table(with_coordinates(rows, load_model(spark, paths.model).components, column), paths.reduced)
 
 
@@ -57,13 +57,12 @@ def reduce_labelled_table(
     paths = new_outputs(spark, output, "matrix", "C", "reduced", "quarantine")
     coded = encode_labels(df, classes)
     reason = F.coalesce(vector_fault(column, width), F.when(F.isnull("code"), "no_class_code"))
-    write_table(coded.withColumn("reason", reason).dropna(subset="reason"), paths.quarantine)
-
     features = F.concat(F.col(column).cast("array<double>"), F.array(F.col("code").cast("double")))
     usable = complete_rows(coded, width, column).dropna(subset="code")
     with cached(usable.select(id_column, "code", features.alias("features"))) as rows:
-        write_matrix(rows, paths.matrix, order_by=id_column)
         model = fit(rows, settings, width=width + 1)
+        write_table(coded.withColumn("reason", reason).dropna(subset="reason"), paths.quarantine)
+        write_matrix(rows, paths.matrix, order_by=id_column)
         write_components(spark, model.components, paths.C, as_folder=True)
         return write_table(with_coordinates(rows, model.components), paths.reduced)
 
@@ -81,36 +80,38 @@ def fit_groups(
     return write_table(groups.dropna(subset="components"), paths.models)
 
 
-def upsert_reduced_rows(
-    table: SnapshotTable, batch: DataFrame, components: np.ndarray, key: str, newest_by: Sequence[str]
-) -> None:
+def upsert_reduced_rows(table: KeyedTable, batch: DataFrame, components: np.ndarray) -> None:
     """Reduce a batch and merge it into a table that holds the newest row of each key.
 
     Rows without a key or with incomplete ``features`` never replace anything.
     """
-    rows = complete_rows(batch.dropna(subset=key), len(components)).select(key, *newest_by, "features")
-    table.upsert(with_coordinates(rows, components), [key], newest_by)
-
-
-def adopt_models(table: SnapshotTable, models: DataFrame, width: int, key: str = "site_id") -> None:
-    """Start a table of one current model per key from a history of models."""
-    current = current_models(models, width, key).withColumnRenamed("model_id", "start_model_id")
-    never_refitted = ("bigint(NULL) AS n_rows", "int(NULL) AS iterations", "boolean(NULL) AS converged")
-    stored = (key, "start_model_id", "means", "components", "noise_variance")
-    table.write(current.selectExpr(*stored, *never_refitted, "0 AS revision"))
-
-
-def refit_models(
-    table: SnapshotTable, rows: DataFrame, settings: FitSettings = FitSettings(), key: str = "site_id"
-) -> DataFrame:
-    """Refresh each key's stored model on its rows, starting from its stored values.
-
-    A refreshed model replaces the old one under the next ``revision``. Keys without enough varying
-    rows keep theirs. Returns the refreshed models.
-    """
-    stored = table.read()
-    fitted = fit_by_group(rows, [key], settings, starts=stored).dropna(subset="components")
-    lineage = stored.select(key, "start_model_id", (F.col("revision") + 1).alias("revision"))
-    refreshed = materialize(fitted.join(lineage, key).select(*stored.columns))
-    table.upsert(refreshed, [key], ["revision"])
-    return refreshed
+    rows = complete_rows(batch.dropna(subset=table.keys), len(components))
+    table.upsert(with_coordinates(rows.select(*table.keys, *table.newest_by, "features"), components))
+
+
+class CurrentModels(KeyedTable):
+    """A stored table of one current model per key, which refits keep fresh."""
+
+    def __init__(self, spark: SparkSession, folder: str, key: str = "site_id"):
+        super().__init__(spark, folder, [key], ["revision"])
+        self._key = key
+
+    def adopt(self, models: DataFrame, width: int) -> None:
+        """Start over from each key's newest usable model in a history of models."""
+        current = current_models(models, width, self._key)
+        stored = (self._key, "model_id AS start_model_id", "means", "components", "noise_variance")
+        never_refitted = ("bigint(NULL) AS n_rows", "int(NULL) AS iterations", "boolean(NULL) AS converged")
+        self.write(current.selectExpr(*stored, *never_refitted, "0 AS revision"))
+
+    def refit(self, rows: DataFrame, settings: FitSettings = FitSettings()) -> DataFrame:
+        """Refresh each key's model on its complete rows, starting from its stored values.
+
+        A refreshed model replaces the old one under the next ``revision``. Keys without enough
+        varying rows keep theirs. Returns the refreshed models.
+        """
+        stored = self.read()
+        fitted = fit_by_group(rows, self.keys, settings, starts=stored).dropna(subset="components")
+        lineage = stored.select(self._key, "start_model_id", (F.col("revision") + 1).alias("revision"))
+        refreshed = materialize(fitted.join(lineage, self._key).select(*stored.columns))
+        self.upsert(refreshed)
+        return refreshed

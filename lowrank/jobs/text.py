@@ -13,7 +13,14 @@ from lowrank.operators.grouped import fit_by_group
 from lowrank.operators.joins import join_lookup
 from lowrank.operators.rows import project
 from lowrank.sources.lines import number_within_files
-from lowrank.sources.matrix_files import TextMatrix, read_matrices, read_matrix, write_components, write_matrix
+from lowrank.sources.matrix_files import (
+    TextMatrix,
+    read_components,
+    read_matrices,
+    read_matrix,
+    write_components,
+    write_matrix,
+)
 from lowrank.sources.records import save_model
 from lowrank.sources.storage import new_outputs, require_absent
 from lowrank.sources.tables import write_table
@@ -33,10 +40,11 @@ def reduce_file(
     ``_model``, and the bad lines as ``_quarantine``. If ``strict``, a bad line is an error instead.
     """
     paths = new_outputs(spark, output, "C", "reduced", "model", "quarantine")
-    rows, model = _screen_and_fit(read_matrix(spark, source), paths.quarantine, settings, strict)
+    matrix = read_matrix(spark, source)
+    model = _screen_and_fit(matrix, paths.quarantine, settings, strict)
     save_model(spark, model, paths.model)
     write_components(spark, model.components, paths.C, as_folder=True)
-    write_matrix(project(rows, model.components), paths.reduced, "reduced", "line_id", single_file)
+    write_matrix(project(matrix.rows, model.components), paths.reduced, "reduced", "line_id", single_file)
     return model
 
 
@@ -46,16 +54,30 @@ def fit_components_file(
     """Fit a text matrix and write only its components, as the plain file ``output``."""
     require_absent(spark, output)
     paths = new_outputs(spark, output, "quarantine")
-    _, model = _screen_and_fit(read_matrix(spark, source), paths.quarantine, settings, strict)
+    model = _screen_and_fit(read_matrix(spark, source), paths.quarantine, settings, strict)
     write_components(spark, model.components, output)
     return model
 
 
-def _screen_and_fit(matrix: TextMatrix, quarantine: str, settings: FitSettings, strict: bool) -> tuple[DataFrame, Model]:
-    rows = matrix.screen(quarantine, strict)
+def _screen_and_fit(matrix: TextMatrix, quarantine: str, settings: FitSettings, strict: bool) -> Model:
+    if strict:
+        matrix.require_clean()
     if matrix.width is None:
         raise TooFewRowsError("the input has no numeric line")
-    return rows, fit(rows, settings, width=matrix.width)
+    model = fit(matrix.rows, settings, width=matrix.width)
+    if not strict:
+        write_table(matrix.rejected, quarantine)
+    return model
+
+
+def apply_components(
+    spark: SparkSession, source: str, components_path: str, output: str, strict: bool = False, single_file: bool = False
+) -> None:
+    """Reduce a text matrix with components written earlier. Writes ``_reduced`` and ``_quarantine``."""
+    paths = new_outputs(spark, output, "reduced", "quarantine")
+    components = read_components(spark, components_path)
+    rows = read_matrix(spark, source, len(components)).screen(paths.quarantine, strict)
+    write_matrix(project(rows, components), paths.reduced, "reduced", "line_id", single_file)
 
 
 def reduce_each_file(

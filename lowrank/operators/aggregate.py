@@ -43,6 +43,9 @@ def tree_aggregate(
     partials = map_batches(df, lambda batches: _pack(merged(summarise(batches))), PACKED)
     fan_in = max(2, min(MAX_FAN_IN, MERGE_BYTES // max(state_bytes, 1)))
     count = partials.rdd.getNumPartitions()
+    if count > fan_in:
+        # Counting ran any shuffles in `df`. Going on from the counted partitions does not run them again.
+        partials = partials.rdd.toDF(PACKED)
     while count > fan_in:
         count = math.ceil(count / fan_in)
         partials = map_batches(partials.repartition(count), lambda batches: _pack(merged(_unpack(batches))), PACKED)

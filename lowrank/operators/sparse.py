@@ -87,7 +87,7 @@ class SparseMatrix:
         return self._used_columns().agg(F.lit(self.n_rows).cast("bigint").alias("n_rows"), sum_sq.alias("sum_sq"))
 
     def by_rows(self) -> RowMatrix:
-        """The matrix in compressed row blocks. Once those are cached, no pass joins or shuffles again."""
+        """The matrix as one sparse vector per row, checkpointed so that no pass joins or shuffles again."""
         stored = self._summed().repartition("row_id").groupBy("row_id")
         stored = stored.agg(F.collect_list(F.struct("feature", "value")).alias("cells"))
         lists = (never_null(f"cells.{name}").alias(name) for name in ("feature", "value"))
@@ -97,7 +97,7 @@ class SparseMatrix:
         def to_blocks(batches: Batches) -> Iterator[SparseBlock]:
             return (SparseBlock(batch, width) for batch in coalesce_batches(batches, max(BLOCK_BYTES, 32 * width)))
 
-        return RowMatrix(vectors, width, to_blocks)
+        return RowMatrix(materialize(vectors), width, to_blocks)
 
 
 class SparseBlock:

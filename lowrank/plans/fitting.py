@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lowrank.functions.vectors import spread
 from lowrank.jobs.resumable import fit_resumably
-from lowrank.jobs.tables import adopt_models, fit_groups, refit_models
+from lowrank.jobs.tables import CurrentModels, fit_groups
 from lowrank.linalg.em import fit_matrix
 from lowrank.linalg.model import FitSettings, Model
 from lowrank.ml import ProbabilisticPCA
@@ -26,7 +26,6 @@ from lowrank.plans.inputs import (
     text_moments,
 )
 from lowrank.session import fresh_path
-from lowrank.sources.snapshots import SnapshotTable
 from lowrank.sources.tables import read_table, write_table
 
 
@@ -99,9 +98,9 @@ def fit_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refit_site_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's newest stored model after ten more steps on its observations, a row per entry."""
-    table = SnapshotTable(spark, fresh_path(spark, "current_models"))
-    adopt_models(table, read_table(spark, data_dir, "site_models"), OBSERVATION_WIDTH)
-    models = refit_models(table, observation_rows(spark, data_dir), FitSettings(max_iter=10))
+    table = CurrentModels(spark, fresh_path(spark, "current_models"))
+    table.adopt(read_table(spark, data_dir, "site_models"), OBSERVATION_WIDTH)
+    models = table.refit(observation_rows(spark, data_dir), FitSettings(max_iter=10))
     facts = ("noise_variance", "iterations", "start_model_id")
     loadings = cells(models, "components", "site_id", *facts)
     entries = cells(loadings, "value", "site_id", "feature", *facts, index="component")

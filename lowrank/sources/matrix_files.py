@@ -35,13 +35,18 @@ class TextMatrix:
         """Every other line, unchanged, with its place and what is wrong with it."""
         return bad_lines(self.lines, self.width).select(*QUARANTINE_COLUMNS)
 
+    def require_clean(self) -> None:
+        """Fail on the first bad line, if there is one."""
+        if bad := self.rejected.drop("line").orderBy("file_name", "line_no").first():
+            field = "" if bad.bad_field is None else f", field {bad.bad_field}"
+            raise BadInputError(f"{bad.file_name}, line {bad.line_no}{field} (counting from 0): {bad.reason}")
+
     def screen(self, quarantine: str, strict: bool = False) -> DataFrame:
         """Return the rows after writing the bad lines to ``quarantine``, or if ``strict``, fail on the first."""
-        if not strict:
+        if strict:
+            self.require_clean()
+        else:
             self.rejected.write.parquet(quarantine)
-        elif bad := self.rejected.drop("line").orderBy("file_name", "line_no").first():
-            field = "" if bad.bad_field is None else f", field {bad.bad_field}"
-            raise BadInputError(f"{bad.file_name}, line {bad.line_no}{field} (counting from 0): {bad.reason}")
         return self.rows
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
+from collections import deque
 
 import numpy as np
 import pyarrow as pa
@@ -49,17 +50,22 @@ def load_model(spark: SparkSession, path: str) -> Model:
 
 
 class RecordLog:
-    """A folder of numbered records, of which the highest complete one is current."""
+    """A folder of numbered records, of which the highest complete one is current.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder = spark, folder
+    Of the records that this object writes it keeps the last ``keep``, or all if that is ``None``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, keep: int | None = 3):
+        self._spark, self._folder, self._keep = spark, folder, keep
+        self._written: deque[storage.OwnPath] = deque()
 
     def append(self, number: int, record: dict) -> None:
-        """Write a record. One that is already there under this number is left alone and outranked."""
-        path = f"{self._folder}/{number:012d}.parquet"
-        while storage.exists(self._spark, path):
-            path = path.removesuffix(".parquet") + "_redo.parquet"
-        write_record(self._spark, path, record)
+        target = storage.OwnPath(self._spark, f"{self._folder}/{number:012d}", ".parquet")
+        write_record(self._spark, target.path, record)
+        if self._keep is not None:
+            self._written.append(target)
+            if len(self._written) > self._keep:
+                self._written.popleft().remove()
 
     def latest(self) -> tuple[int, dict] | None:
         for path in reversed(storage.glob(self._spark, self._folder, "[0-9]*.parquet")):

@@ -1,13 +1,14 @@
-"""A Parquet table that can be updated safely without a table format.
+"""Parquet tables that can be updated safely without a table format.
 
-Each update writes a new snapshot folder beside the old ones. A snapshot counts once Spark has put
-its ``_SUCCESS`` marker there, so a writer that stops half way leaves the previous one current, and
-nothing relies on renaming folders. A table takes one writer at a time.
+Each update writes a new numbered folder beside the old ones. A folder counts once Spark has put its
+``_SUCCESS`` marker there, so a writer that stops half way leaves the table as it was, and nothing
+relies on renaming folders. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import posixpath
+from collections import deque
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,46 +17,87 @@ from pyspark.sql.types import StructType
 from lowrank.operators.ranking import latest_per_key
 from lowrank.sources import storage
 
+# The most folders of changes that a reader of a keyed table has to merge.
+MAX_PENDING_CHANGES = 32
+
 
 class SnapshotTable:
-    """The table under ``folder``. Of the snapshots that this object writes, it keeps the last ``keep``."""
+    """A table that each update replaces whole.
+
+    Of the snapshots that this object writes it keeps the last ``keep``, for readers that are still
+    at work. It never removes what an earlier run wrote.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, keep: int = 3):
         if keep < 2:
             raise ValueError("keep at least two snapshots, for readers of the previous one")
         self._spark, self._folder, self._keep = spark, folder, keep
-        self._written: list[storage.OwnFolder] = []
-
-    def _current(self) -> str | None:
-        markers = storage.glob(self._spark, self._folder, "[0-9]*/_SUCCESS")
-        return posixpath.dirname(markers[-1]) if markers else None
+        self._generations: deque[list[storage.OwnPath]] = deque([[]])
 
     @property
     def version(self) -> int:
-        """The number of the current snapshot, or -1 for a table that was never written."""
-        current = self._current()
-        return int(posixpath.basename(current).partition("-")[0]) if current else -1
+        """The number of the last update, or -1 for a table that was never written."""
+        return max(map(_number, self._complete("*")), default=-1)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """The current snapshot. Given a schema, a table that was never written reads as empty."""
-        current = self._current()
-        if current is None and schema is None:
-            raise FileNotFoundError(f"{self._folder} holds no complete snapshot")
-        reader = self._spark.read.schema(schema) if schema else self._spark.read
-        return reader.parquet(current) if current else reader.parquet()
+        """The current content. Given a schema, a table that was never written reads as empty."""
+        return self._scan(self._complete("snapshot")[-1:], schema)
 
     def write(self, df: DataFrame, version: int | None = None) -> None:
         """Make ``df`` the content of the table, under the given or else the next version number."""
+        self._generations.append([self._add(df, "snapshot", version)])
+        if len(self._generations) > self._keep:
+            for outdated in self._generations.popleft():
+                outdated.remove()
+
+    def _complete(self, kind: str) -> list[str]:
+        return list(map(posixpath.dirname, storage.glob(self._spark, self._folder, f"[0-9]*-{kind}-*/_SUCCESS")))
+
+    def _scan(self, folders: list[str], schema: StructType | str | None) -> DataFrame:
+        if not folders and schema is None:
+            raise FileNotFoundError(f"{self._folder} holds no complete snapshot")
+        return (self._spark.read.schema(schema) if schema else self._spark.read).parquet(*folders)
+
+    def _add(self, df: DataFrame, kind: str, version: int | None = None) -> storage.OwnPath:
         number = self.version + 1 if version is None else version
-        snapshot = storage.OwnFolder(self._spark, f"{self._folder}/{number:012d}")
-        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(snapshot.path)
-        self._written.append(snapshot)
-        if len(self._written) > self._keep:
-            self._written.pop(0).remove()
-
-    def upsert(self, updates: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> None:
-        """Merge rows in, keeping per key the one that is greatest in ``newest_by``.
-
-        The outcome depends neither on the order of the merges nor on how often a row is merged.
-        """
-        self.write(latest_per_key(self.read(updates.schema).unionByName(updates), keys, newest_by))
+        target = storage.OwnPath(self._spark, f"{self._folder}/{number:012d}-{kind}")
+        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(target.path)
+        return target
+
+
+class KeyedTable(SnapshotTable):
+    """A table that holds, for each key, the row that is greatest in ``newest_by``.
+
+    A merge stores only its own batch, and readers lay these changes over the snapshot. They are
+    folded into a new snapshot once they outweigh the old one, so over time a merge costs in
+    proportion to its batch rather than to the table.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], newest_by: Sequence[str], keep: int = 3):
+        super().__init__(spark, folder, keep)
+        self.keys, self.newest_by = list(keys), list(newest_by)
+
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        snapshot, changes = self._current()
+        rows = self._scan(snapshot + changes, schema)
+        return self._newest(rows) if changes else rows
+
+    def upsert(self, updates: DataFrame) -> None:
+        """Merge rows in. Neither the order of the merges nor merging a row twice affects the outcome."""
+        snapshot, changes = self._current()
+        if len(changes) < MAX_PENDING_CHANGES and storage.size(self._spark, changes) < storage.size(self._spark, snapshot):
+            self._generations[-1].append(self._add(self._newest(updates), "changes"))
+        else:
+            self.write(self._newest(self._scan(snapshot + changes, updates.schema).unionByName(updates)))
+
+    def _current(self) -> tuple[list[str], list[str]]:
+        snapshot = self._complete("snapshot")[-1:]
+        base = max(map(_number, snapshot), default=-1)
+        return snapshot, [folder for folder in self._complete("changes") if _number(folder) > base]
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, self.newest_by)
+
+
+def _number(folder: str) -> int:
+    return int(posixpath.basename(folder).partition("-")[0])

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from types import SimpleNamespace
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -18,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def size(spark: SparkSession, paths: Iterable[str]) -> int:
+    """The bytes in some files or folders."""
+    located = (_locate(spark, path) for path in paths)
+    return sum(filesystem.getContentSummary(location).getLength() for filesystem, location in located)
+
+
 def require_absent(spark: SparkSession, *paths: str) -> None:
     """Fail before any work is done if a job would have to overwrite something."""
     for path in paths:
@@ -70,12 +77,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-class OwnFolder:
-    """A folder under a fresh random name, which makes it the only thing that is safe to remove."""
+class OwnPath:
+    """A path with a fresh random name. Whatever is there was made by this run, so it is safe to remove."""
 
-    def __init__(self, spark: SparkSession, prefix: str):
+    def __init__(self, spark: SparkSession, prefix: str, suffix: str = ""):
         self._spark = spark
-        self.path = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{prefix}-{uuid.uuid4().hex}{suffix}"
 
     def remove(self) -> None:
         filesystem, location = _locate(self._spark, self.path)

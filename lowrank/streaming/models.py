@@ -38,7 +38,7 @@ class _SummaryStream(ABC):
         self._spark, self._folder, self._width, self._column = spark, folder, width, column
         self._parameters = {"width": width, **parameters}
         self._states = RecordLog(spark, f"{folder}/state")
-        self.published = RecordLog(spark, f"{folder}/published")
+        self.published = RecordLog(spark, f"{folder}/published", keep=None)
 
     @abstractmethod
     def _summarise(self, batch: DataFrame):

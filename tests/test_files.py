@@ -15,7 +15,7 @@ from lowrank.sources.arff_files import read_arff
 from lowrank.sources.lines import read_lines, write_line_files
 from lowrank.sources.matrix_files import export_table, read_components, read_matrix, write_components, write_matrix
 from lowrank.sources.records import RecordLog, load_model, save_model
-from lowrank.sources.snapshots import SnapshotTable
+from lowrank.sources.snapshots import KeyedTable, SnapshotTable
 from tests import formulas
 from tests.support import planted, text_of, vectors
 
@@ -125,7 +125,7 @@ def test_a_saved_model_loses_nothing(spark, tmp_path, model):
     assert spark.read.parquet(str(tmp_path / "model")).first().components == model.components.tolist()
 
 
-def test_record_log_ignores_and_outranks_a_torn_record(spark, tmp_path):
+def test_record_log_ignores_a_torn_record_and_prunes_only_its_own(spark, tmp_path):
     log = RecordLog(spark, str(tmp_path))
     assert log.latest() is None
     log.append(9, {"value": 1})
@@ -133,6 +133,10 @@ def test_record_log_ignores_and_outranks_a_torn_record(spark, tmp_path):
     assert log.latest() == (9, {"value": 1})
     log.append(10, {"value": 2})
     assert log.latest() == (10, {"value": 2})
+    for number in (11, 12, 13):
+        log.append(number, {"value": 3})
+    assert sorted(int(path.name[:12]) for path in tmp_path.glob("0*")) == [10, 11, 12, 13]
+    assert (tmp_path / "000000000010.parquet").exists()
 
 
 def test_arff_as_a_typed_table(spark, tmp_path):
@@ -164,7 +168,7 @@ def test_a_failed_update_leaves_the_table_readable(spark, tmp_path):
     table.write(spark.range(3))
     with pytest.raises(Exception, match="power cut"):
         table.write(spark.range(9).selectExpr("if(id < 8, id, raise_error('power cut')) AS id"))
-    (tmp_path / "000000000007-unfinished").mkdir()
+    (tmp_path / "000000000007-snapshot-unfinished").mkdir()
     assert (table.version, table.read().count()) == (0, 3)
 
 
@@ -174,3 +178,12 @@ def test_a_table_prunes_only_the_snapshots_it_wrote(spark, tmp_path):
     for _ in range(3):
         table.write(spark.range(1))
     assert sorted(int(folder.name[:12]) for folder in tmp_path.iterdir()) == [0, 2, 3]
+
+
+def test_a_keyed_table_is_rewritten_only_when_its_changes_outweigh_it(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["revision"])
+    for revision, count in enumerate((20_000, 5, 7, 90_000, 3, 1)):
+        table.upsert(spark.range(count).withColumn("revision", F.lit(revision)))
+    kinds = [folder.name.split("-")[1] for folder in sorted(tmp_path.iterdir())]
+    assert kinds == ["snapshot", "changes", "changes", "changes", "snapshot", "changes"]
+    assert dict(table.read().groupBy("revision").count().collect()) == {3: 89_997, 4: 2, 5: 1}

@@ -12,11 +12,11 @@ import pytest
 from lowrank.cli import main
 from lowrank.errors import StateMismatchError
 from lowrank.jobs.resumable import fit_resumably
-from lowrank.jobs.tables import adopt_models, refit_models, upsert_reduced_rows
+from lowrank.jobs.tables import CurrentModels, upsert_reduced_rows
 from lowrank.linalg.model import FitSettings
 from lowrank.plans.inputs import observation_rows
 from lowrank.sources.records import load_model
-from lowrank.sources.snapshots import SnapshotTable
+from lowrank.sources.snapshots import KeyedTable
 from lowrank.sources.tables import read_table
 from tests import formulas
 from tests.support import as_text, assert_close, matrix_of, planted, stacked, text_of, vectors
@@ -79,7 +79,7 @@ def test_reduce_reports_unusable_input(run, tmp_path, capsys, text, options, mes
     (tmp_path / "in" / "m.txt").write_text(text)
     assert run("reduce", *options) == 1
     assert message in capsys.readouterr().err
-    assert not (tmp_path / "out_C").exists()
+    assert not list(tmp_path.glob("out*"))
 
 
 def test_existing_output_is_refused_before_any_work(run, tmp_path):
@@ -98,6 +98,14 @@ def test_components_from_a_fresh_process_in_another_folder(tmp_path):
     assert_close(np.loadtxt(tmp_path / "c", delimiter=","), formulas.fit(ROWS, 3).components)
 
 
+def test_apply_takes_the_width_from_the_components(run, output, tmp_path):
+    (tmp_path / "in" / "m.txt").write_text("1,2\n" + as_text(ROWS))
+    (tmp_path / "c.txt").write_text(as_text(formulas.patterned(9)))
+    assert run("apply", f"--components={tmp_path}/c.txt") == 0
+    assert_close(matrix_of(tmp_path / "out_reduced"), ROWS @ formulas.patterned(9))
+    assert output("quarantine").first().line == "1,2"
+
+
 def test_reduce_each(run, output, tmp_path):
     files = {"wide": ROWS, "narrow": ROWS[:30, :4], "flat": ROWS[:3]}
     for name, rows in files.items():
@@ -197,18 +205,18 @@ def test_upsert_ignores_order_repeats_and_faulty_rows(spark, tmp_path, order):
         [("a", 1, 1, [1.0]), ("b", 5, 2, [2.0]), ("c", 5, 9, [3.0]), (None, 1, 4, [4.0])],
         [("a", 2, 5, [5.0]), ("b", 9, 6, [None]), ("c", 5, 7, [7.0]), ("d", 0, 8, [8.0])],
     ]
-    table = SnapshotTable(spark, str(tmp_path))
+    table = KeyedTable(spark, str(tmp_path), ["key"], ["time", "id"])
     for number in order:
         batch = spark.createDataFrame(batches[number], "key string, time int, id int, features array<double>")
-        upsert_reduced_rows(table, batch, np.array([[10.0]]), "key", ["time", "id"])
+        upsert_reduced_rows(table, batch, np.array([[10.0]]))
     assert dict(table.read().select("key", "c0").collect()) == {"a": 50, "b": 20, "c": 30, "d": 80}
 
 
 def test_sites_that_cannot_be_refitted_keep_their_model(spark, awkward_dir, tmp_path):
-    table, rows = SnapshotTable(spark, str(tmp_path)), observation_rows(spark, awkward_dir)
-    adopt_models(table, read_table(spark, awkward_dir, "site_models"), 16)
+    table, rows = CurrentModels(spark, str(tmp_path)), observation_rows(spark, awkward_dir)
+    table.adopt(read_table(spark, awkward_dir, "site_models"), 16)
     before = table.read().collect()
-    refit_models(table, rows, STEPS)
+    table.refit(rows, STEPS)
     after = {model.site_id: model for model in table.read().collect()}
     assert {model.site_id for model in before if model == after[model.site_id]} == {5, 6, 8}
     assert {site for site, model in after.items() if model.revision == 1} == {1, 2, 3}

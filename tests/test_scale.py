@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lowrank import session
@@ -14,6 +15,7 @@ from lowrank.operators import aggregate, grouped, joins, labels, model_tables, r
 from lowrank.operators.fitting import fit
 from lowrank.operators.matrix import moments_of
 from lowrank.plans import learning, reduction, scoring, statistics, text
+from tests import formulas
 from tests.brute_force import Expected
 from tests.support import assert_close, assert_same_rows, plan_of, planted, vectors
 
@@ -45,6 +47,20 @@ def test_partials_are_merged_in_a_tree(spark, monkeypatch):
     assert merged_in.count(os.getpid()) < 3
 
 
+@pytest.mark.parametrize("strategy", ["scatter", "iterative"])
+def test_a_retried_task_counts_once(spark, configure, strategy):
+    def lost_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of an executor")
+
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    steady = vectors(spark, ROWS)
+    model = fit(steady.mapInArrow(lost_at_the_end, steady.schema), FitSettings(max_iter=2), width=6, strategy=strategy)
+    assert model.n_rows == len(ROWS)
+    assert_close(model.components, formulas.fit(ROWS, 3, steps=2).components)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_spreads_the_hot_key_and_loses_nothing(spark, no_broadcasts, configure, how):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
