@@ -86,7 +86,7 @@ def coalesce_batches(batches: Iterable[pa.RecordBatch], target_bytes: int) -> Ba
         pending.append(batch)
         pending_bytes += batch.nbytes
         if pending_bytes >= target_bytes:
-            yield pa.concat_batches(pending)
+            yield pa.concat_batches(pending) if len(pending) > 1 else batch
             pending, pending_bytes = [], 0
     if pending:
         yield pa.concat_batches(pending)

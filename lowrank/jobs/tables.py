@@ -13,6 +13,7 @@ from lowrank.linalg.model import FitSettings
 from lowrank.operators.fitting import fit
 from lowrank.operators.grouped import fit_by_group
 from lowrank.operators.labels import Classes, encode_labels
+from lowrank.operators.matrix import small_batches
 from lowrank.operators.model_tables import current_models
 from lowrank.operators.rows import complete_rows, faulty_rows, with_coordinates
 from lowrank.session import cached, materialize
@@ -59,7 +60,7 @@ def reduce_labelled_table(
     reason = F.coalesce(vector_fault(column, width), F.when(F.isnull("code"), "no_class_code"))
     features = F.concat(F.col(column).cast("array<double>"), F.array(F.col("code").cast("double")))
     usable = complete_rows(coded, width, column).dropna(subset="code")
-    with cached(usable.select(id_column, "code", features.alias("features"))) as rows:
+    with small_batches(spark, width), cached(usable.select(id_column, "code", features.alias("features"))) as rows:
         model = fit(rows, settings, width=width + 1)
         write_table(coded.withColumn("reason", reason).dropna(subset="reason"), paths.quarantine)
         write_matrix(rows, paths.matrix, order_by=id_column)

@@ -24,8 +24,9 @@ RANK_TOLERANCE = 1e-12
 
 
 def fit_matrix(matrix: Sweepable, settings: FitSettings, start: Model | None = None) -> Model:
-    """Run a fit to its end, from ``start`` or else from the seeded start values."""
-    model = start or Model.seeded(matrix.width, settings.dim, settings.seed)
+    """Run a new fit to its end, from the components and noise of ``start`` or else from seeded ones."""
+    start = start or Model.seeded(matrix.width, settings.dim, settings.seed)
+    model = Model(start.components, start.noise_variance)
     for stepped in iterate(matrix, settings, model):
         model = stepped
     if model.mean is None:

@@ -96,8 +96,7 @@ class Moments:
     @property
     def scale(self) -> np.ndarray:
         """The divisors that standardise the columns: their deviations, or 1 where constant."""
-        deviation = np.sqrt(np.diag(self.scatter) / self.weight)
-        return np.where(deviation > 0, deviation, 1.0)
+        return _scale(np.diag(self.scatter), self.weight)
 
     def merge(self, other: Moments) -> Moments:
         weight = self.weight + other.weight
@@ -118,6 +117,27 @@ class Moments:
         return Sweep(self.n_rows, self.mean, np.diag(self.scatter), self.scatter @ probe)
 
 
+class Standardized:
+    """Any matrix with each column divided by its ``scale``: its deviation, or 1 if it is constant.
+
+    The probe and the sums are scaled, so the rows never have to be.
+    """
+
+    def __init__(self, matrix: Sweepable):
+        columns = matrix.sweep(np.empty((matrix.width, 0)))
+        self._matrix, self.width = matrix, matrix.width
+        self.original_mean, self.scale = columns.mean, _scale(columns.squares, max(columns.n_rows, 1))
+
+    def sweep(self, probe: np.ndarray) -> Sweep:
+        scale = self.scale
+        plain = self._matrix.sweep(probe / scale[:, None])
+        return Sweep(plain.n_rows, plain.mean / scale, plain.squares / scale**2, plain.product / scale[:, None])
+
+
+def _scale(squares: np.ndarray, weight: float) -> np.ndarray:
+    return np.where(squares > 0, np.sqrt(squares / weight), 1.0)
+
+
 def merge_optional(left, right):
     """Merge two summaries, either of which may be ``None`` for no rows."""
     return left.merge(right) if left and right else left or right

@@ -4,22 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Literal
+from typing import Literal, NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from lowrank.linalg import em
 from lowrank.linalg.model import FitSettings, Model, Step
-from lowrank.linalg.moments import Sweepable
+from lowrank.linalg.moments import Standardized, Sweepable
 from lowrank.operators.frames import local_frame, positions
-from lowrank.operators.matrix import dense_matrix, moments_of, vector_width
+from lowrank.operators.matrix import MAX_SCATTER_WIDTH, dense_matrix, moments_of, vector_width
 
 Strategy = Literal["auto", "scatter", "iterative"]
 
-# The widest matrix whose scatter matrix (32 MiB) a task should hold.
-MAX_SCATTER_WIDTH = 2048
-
 
 @contextmanager
 def prepared(
@@ -56,6 +53,32 @@ def fit(
         return em.fit_matrix(matrix, settings, start)
 
 
+class StandardizedFit(NamedTuple):
+    """A ``model`` of the rows divided by ``scale``, and the ``mean`` of the rows as they came."""
+
+    model: Model
+    mean: np.ndarray
+    scale: np.ndarray
+
+    @property
+    def projection(self) -> np.ndarray:
+        """The matrix that scales and reduces an original row in one product."""
+        return self.model.components / self.scale[:, None]
+
+
+def fit_standardized(
+    df: DataFrame,
+    settings: FitSettings = FitSettings(),
+    column: str = "features",
+    width: int | None = None,
+    strategy: Strategy = "auto",
+) -> StandardizedFit:
+    """Fit with every column scaled to unit variance, so that columns in large units do not dominate."""
+    with prepared(df, column, width, strategy) as matrix:
+        scaled = Standardized(matrix)
+        return StandardizedFit(em.fit_matrix(scaled, settings), scaled.original_mean, scaled.scale)
+
+
 def em_step(df: DataFrame, model: Model, column: str = "features", settings: FitSettings = FitSettings()) -> Model:
     """New components and noise variance after one step, from a single pass."""
     return em.step(dense_matrix(df, column, model.width), model, settings)

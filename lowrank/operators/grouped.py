@@ -7,7 +7,7 @@ only partials are shuffled, so a group with a third of the table costs no more t
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import chain, groupby, islice
 from operator import itemgetter
@@ -15,14 +15,16 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lowrank.functions.kernels import Batches, coalesce_batches, map_batches, to_arrow, to_numpy
-from lowrank.linalg.axes import VARIANCE_FLOOR
-from lowrank.linalg.em import fit_many
+from lowrank.linalg.axes import VARIANCE_FLOOR, leading_axes
+from lowrank.linalg.em import fit_many, fit_matrix
 from lowrank.linalg.model import FitSettings, Model
 from lowrank.linalg.moments import Moments
 from lowrank.operators.aggregate import tree_aggregate
+from lowrank.operators.matrix import dense_matrix
 
 # A task groups this many bytes of rows at a time, and emits its partials once they take as many.
 TASK_BUFFER_BYTES = 16 << 20
@@ -138,6 +140,22 @@ def fit_by_group(
     return map_batches(groups, fit_batches, keyed_schema(df, keys, MODEL_COLUMNS))
 
 
+def fit_wide_groups(df: DataFrame, key: str, widths: Mapping[str, int], settings: FitSettings) -> Iterator[DataFrame]:
+    """As ``fit_by_group``, for groups too wide for a scatter matrix: one distributed fit after another.
+
+    ``widths`` names the groups. Each one that can be fitted yields a model table of one row.
+    """
+    schema = keyed_schema(df, [key], MODEL_COLUMNS)
+    for name, width in widths.items():
+        with dense_matrix(df.where(F.col(key) == name), width=width).cached() as matrix:
+            if leading_axes(matrix, settings.dim + 1, tol=0.01).rank <= settings.dim:
+                continue
+            model = fit_matrix(matrix, settings)
+        arrays = model.mean.tolist(), model.components.tolist()
+        row = name, model.n_rows, *arrays, model.noise_variance, model.iterations, model.converged
+        yield df.sparkSession.createDataFrame([row], schema).coalesce(1)
+
+
 def _fit_batch(batch: pa.RecordBatch, settings: FitSettings) -> dict[str, pa.Array]:
     groups = read_moments(batch)
     if "components" in batch.column_names:

@@ -15,9 +15,6 @@ from lowrank.session import shuffle_partitions
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_SALT = 500_000
 
-# A row is measured as JSON. File sizes are no guide, since repetitive rows compress a thousandfold.
-ROW_BYTES = "octet_length(to_json(struct(*)))"
-
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", lookup_bytes: int | None = None
@@ -35,7 +32,8 @@ def join_lookup(
 
 
 def measure_bytes(df: DataFrame) -> int:
-    return df.selectExpr(f"coalesce(sum({ROW_BYTES}), 0)").collect()[0][0]
+    """The size of the rows as JSON. File sizes are no guide: repetitive rows compress a thousandfold."""
+    return df.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()[0][0]
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import replace
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowrank.errors import BadInputError, TooFewRowsError
-from lowrank.functions.kernels import Batches, map_batches, to_arrow, to_numpy
+from lowrank.functions.kernels import Batches, coalesce_batches, map_batches, to_arrow, to_numpy
 from lowrank.linalg.moments import Moments, Sweep, centred
 from lowrank.operators.aggregate import State, tree_aggregate
 from lowrank.session import cached, tuned
@@ -24,6 +24,9 @@ BLOCK_CELLS = 1 << 19
 MIN_BLOCK_ROWS = 32
 BATCH_BYTES = 2 << 20
 
+# The widest matrix whose scatter matrix (32 MiB) a task should hold.
+MAX_SCATTER_WIDTH = 2048
+
 # Up to this width, one built-in aggregate per pair of columns beats sending the rows to Python.
 MAX_AGGREGATED_WIDTH = 5
 
@@ -60,7 +63,7 @@ class RowMatrix:
     def fold(self, summarise: Callable[..., State], merge: Callable[[State, State], State], state_bytes: int):
         """Summarise every block and merge the summaries; ``None`` for a matrix without rows."""
         to_blocks = self._to_blocks
-        with tuned(self._frame.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES):
+        with small_batches(self._frame.sparkSession, self.width):
             return tree_aggregate(self._frame, lambda batches: map(summarise, to_blocks(batches)), merge, state_bytes)
 
     def sweep(self, probe: np.ndarray) -> Sweep:
@@ -99,13 +102,29 @@ class RowMatrix:
             yield self
 
 
-def dense_matrix(df: DataFrame, column: str = "features", width: int | None = None) -> RowMatrix:
-    """The vectors of ``column`` as a matrix. Without ``width``, one row is read to learn it."""
+def small_batches(spark: SparkSession, width: int) -> AbstractContextManager:
+    """Size Spark's batches by bytes. Its default row counts take hundreds of megabytes of a wide matrix."""
+    settings = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES,
+        "spark.sql.parquet.columnarReaderBatchSize": min(_block_rows(width), 4096),
+    }
+    return tuned(spark, settings)
+
+
+def _block_rows(width: int) -> int:
+    return max(MIN_BLOCK_ROWS, BLOCK_CELLS // width)
+
+
+def dense_matrix(df: DataFrame, column: str = "features", width: int | None = None, min_rows: int = 0) -> RowMatrix:
+    """The vectors of ``column`` as a matrix. Without ``width``, one row is read to learn it.
+
+    ``min_rows`` asks for larger blocks, which pays where merging two summaries is costly.
+    """
     width = vector_width(df, column) if width is None else width
-    block_rows = max(MIN_BLOCK_ROWS, BLOCK_CELLS // width)
+    block_rows = max(_block_rows(width), min_rows)
 
     def to_blocks(batches: Batches) -> Iterator[DenseBlock]:
-        for batch in filter(len, batches):
+        for batch in coalesce_batches(batches, 8 * width * min_rows):
             rows = to_numpy(batch.column(0))
             if rows.shape[1] != width:
                 raise BadInputError(f"found vectors of width {rows.shape[1]} in a matrix of width {width}")
@@ -129,7 +148,8 @@ def moments_or_none(df: DataFrame, column: str = "features", width: int | None =
     if width <= MAX_AGGREGATED_WIDTH:
         summary = _aggregated_moments(df, column, width)
     else:
-        summary = dense_matrix(df, column, width).fold(lambda block: Moments.of(block.rows), Moments.merge, 8 * width**2)
+        matrix = dense_matrix(df, column, width, min_rows=width)
+        summary = matrix.fold(lambda block: Moments.of(block.rows), Moments.merge, 8 * width**2)
     if summary is not None:
         require_finite(summary.scatter)
     return summary

@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 from lowrank.functions.text import field_fault, join_decimals, split_decimals, strip
 from lowrank.functions.vectors import all_finite
 from lowrank.operators.frames import with_evaluated
-from lowrank.operators.joins import join_lookup
-from lowrank.session import materialize
 
-# The first numeric line is sought among this many leading lines, and only then among all of them.
-LEADING_LINES = 32
+# The first numeric line is sought among this many leading line ids, and only then among all lines.
+LEADING_IDS = 1000
 
 
 def parse_rows(lines: DataFrame, column: str = "line", output: str = "features") -> DataFrame:
@@ -30,21 +28,16 @@ def format_rows(df: DataFrame, column: str = "features", output: str = "line") -
     return df.withColumn(output, join_decimals(F.col(column)))
 
 
-def first_width(lines: DataFrame) -> int | None:
-    """The width of the first numeric line, or ``None``. The lines need not be parsed yet."""
-    for candidates in (lines.orderBy("line_id").limit(LEADING_LINES), lines):
-        parsed = candidates if "features" in lines.columns else parse_rows(candidates)
-        width = parsed.dropna(subset="features").agg(F.min_by(F.size("features"), "line_id")).collect()[0][0]
-        if width:
-            return width
-    return None
+def first_width(parsed: DataFrame) -> int | None:
+    """The width of the first numeric line, or ``None`` if there is none."""
+    return parsed.dropna(subset="features").agg(F.min_by(F.size("features"), "line_id")).collect()[0][0]
 
 
-def with_file_width(parsed: DataFrame) -> DataFrame:
-    """Add ``width``, that of the first numeric line in the same file; null if the file has none."""
-    numeric = parsed.dropna(subset="features")
-    widths = numeric.groupBy("file_name").agg(F.min_by(F.size("features"), "line_id").alias("width"))
-    return join_lookup(parsed, materialize(widths), ["file_name"], "left")
+def find_width(lines: DataFrame) -> int | None:
+    """As ``first_width``, for a stored table of lines, of which it usually has to read only the start."""
+    start = lines.agg(F.min("line_id")).collect()[0][0] or 0
+    leading = lines.where(F.col("line_id") < F.try_add(F.lit(start).cast("bigint"), F.lit(LEADING_IDS)))
+    return first_width(parse_rows(leading)) or first_width(parse_rows(lines))
 
 
 def _is_row(width: Column | int | None) -> Column:

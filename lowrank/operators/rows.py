@@ -16,6 +16,7 @@ from lowrank.functions.vectors import is_complete, spread, sq_length, subtract,
 from lowrank.linalg.axes import Axes, sq_lengths
 from lowrank.linalg.gaussian import log_density
 from lowrank.linalg.model import Model
+from lowrank.operators.matrix import dense_matrix
 
 # A product of up to this many terms is written out as an expression and stays in generated code.
 MAX_INLINE_TERMS = 12
@@ -36,13 +37,20 @@ def faulty_rows(df: DataFrame, width: int, column: str = "features") -> DataFram
     return df.withColumn("reason", vector_fault(column, width)).where(F.col("reason").isNotNull())
 
 
-def center(df: DataFrame, mean: np.ndarray, column: str = "features", output: str = "centered") -> DataFrame:
-    return df.withColumn(output, subtract(column, vector_literal(mean)))
+def center(
+    df: DataFrame, mean: np.ndarray | None = None, column: str = "features", output: str = "centered"
+) -> DataFrame:
+    """Add each row minus ``mean``. Without one, a first pass finds the rows' own."""
+    return df.withColumn(output, _deviation(df, mean, column))
 
 
-def row_sq_deviation(df: DataFrame, mean: np.ndarray, column: str = "features") -> DataFrame:
-    """Add ``sq_deviation``, the squared distance from ``mean``."""
-    return df.withColumn("sq_deviation", sq_length(subtract(column, vector_literal(mean))))
+def row_sq_deviation(df: DataFrame, mean: np.ndarray | None = None, column: str = "features") -> DataFrame:
+    """Add ``sq_deviation``, the squared length of what ``center`` gives."""
+    return df.withColumn("sq_deviation", sq_length(_deviation(df, mean, column)))
+
+
+def _deviation(df: DataFrame, mean: np.ndarray | None, column: str) -> Column:
+    return subtract(column, vector_literal(dense_matrix(df, column).column_summary().mean if mean is None else mean))
 
 
 def times(column: Column | str, matrix: np.ndarray, origin: np.ndarray | None = None) -> Column:

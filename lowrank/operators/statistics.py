@@ -6,11 +6,21 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lowrank.errors import TooFewRowsError
+from lowrank.errors import BadInputError, TooFewRowsError
 from lowrank.functions.vectors import is_complete, is_complete_matrix
 from lowrank.linalg.axes import VARIANCE_FLOOR, all_axes
 from lowrank.linalg.moments import Moments
 from lowrank.operators.frames import cells, entry_frame, local_frame, positions
+from lowrank.operators.matrix import dense_matrix
+
+
+def matrix_shape(df: DataFrame, column: str = "features") -> tuple[int, int]:
+    """The number of rows and columns. Null vectors and unequal widths are an error."""
+    width = F.coalesce(F.size(column), F.lit(-1))
+    n_rows, narrowest, widest = df.agg(F.count("*"), F.min(width), F.max(width)).collect()[0]
+    if narrowest != widest or narrowest == -1:
+        raise BadInputError("some vectors are null or differ in width")
+    return n_rows, widest or 0
 
 
 def column_means(df: DataFrame, column: str = "features") -> DataFrame:
@@ -19,6 +29,12 @@ def column_means(df: DataFrame, column: str = "features") -> DataFrame:
     return sums.withColumn("mean", F.col("total") / F.col("n_rows"))
 
 
+def centered_frobenius(df: DataFrame, column: str = "features", width: int | None = None) -> DataFrame:
+    """``n_rows``, and the ``sum_sq`` and ``norm`` of the centred matrix, from a single pass."""
+    summary = dense_matrix(df, column, width).column_summary()
+    return local_frame(df.sparkSession, n_rows=summary.n_rows, sum_sq=summary.sum_sq, norm=np.sqrt(summary.sum_sq))
+
+
 def matrix_sum(df: DataFrame, column: str, shape: tuple[int, int]) -> DataFrame:
     """Add up the complete matrices of ``column`` cell by cell, as ``i, j, value, n_matrices``."""
     height, width = shape

@@ -23,7 +23,7 @@ from lowrank.plans.inputs import (
     embedding_rows,
     observation_rows,
     profile_rows,
-    text_moments,
+    text_rows,
 )
 from lowrank.session import fresh_path
 from lowrank.sources.tables import read_table, write_table
@@ -53,20 +53,21 @@ def fit_maximum_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten steps of a fit of the text matrix. A noise change that is mere rounding shows as 0."""
-    model = fit_matrix(text_moments(spark, data_dir), FitSettings(dim=2, max_iter=10))
+    rows, width = text_rows(spark, data_dir)
+    model = fitting.fit(rows, FitSettings(dim=2, max_iter=10), width=width)
     change = F.col("delta_noise")
     return fitting.history_frame(spark, model).withColumn("delta_noise", F.when(change < 1e-8, 0.0).otherwise(change))
 
 
 def fit_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fit of the text matrix with unit-variance columns. The moments are scaled, not the rows."""
-    moments = text_moments(spark, data_dir)
-    model = fit_matrix(moments.divided_by(moments.scale), FitSettings())
+    """A fit of the text matrix with unit-variance columns."""
+    rows, width = text_rows(spark, data_dir)
+    model, mean, scale = fitting.fit_standardized(rows, width=width)
     return local_frame(
         spark,
         feature=positions(model.width),
-        mean=moments.mean,
-        scale=moments.scale,
+        mean=mean,
+        scale=scale,
         c=model.components,
         noise_variance=model.noise_variance,
     )

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lowrank.errors import TooFewRowsError
 from lowrank.linalg.axes import Axes, principal_axes
-from lowrank.linalg.moments import Moments
 from lowrank.operators.labels import encode_labels
 from lowrank.operators.matrix import moments_of
-from lowrank.operators.matrix_text import first_width, matrix_rows, parse_rows
+from lowrank.operators.matrix_text import find_width, matrix_rows, parse_rows
 from lowrank.operators.rows import complete_rows
 from lowrank.operators.sparse import SparseMatrix
 from lowrank.sources.tables import read_table
@@ -54,18 +52,11 @@ def sparse_matrix(spark: SparkSession, data_dir: str) -> SparseMatrix:
     return SparseMatrix(rows, entries, SPARSE_WIDTH)
 
 
-def text_moments_or_none(spark: SparkSession, data_dir: str) -> Moments | None:
-    """The moments of all text lines taken as one matrix."""
+def text_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """All text lines taken as one matrix, and its width. Without a numeric line it is empty and one wide."""
     lines = read_table(spark, data_dir, "matrix_lines")
-    width = first_width(lines)
-    return moments_of(matrix_rows(parse_rows(lines), width), width=width) if width else None
-
-
-def text_moments(spark: SparkSession, data_dir: str) -> Moments:
-    moments = text_moments_or_none(spark, data_dir)
-    if moments is None:
-        raise TooFewRowsError("the input has no numeric line")
-    return moments
+    width = find_width(lines) or 1
+    return matrix_rows(parse_rows(lines), width), width
 
 
 def complete_sql(vector: str, width: int | str) -> str:

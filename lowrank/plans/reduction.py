@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lowrank.jobs import tables
-from lowrank.linalg.em import fit_matrix
 from lowrank.linalg.model import FitSettings
-from lowrank.operators.fitting import fit
+from lowrank.operators.fitting import fit, fit_standardized
 from lowrank.operators.frames import cells
-from lowrank.operators.matrix import moments_of
 from lowrank.operators.model_tables import ModelSchedule
 from lowrank.operators.rows import assemble, complete_rows, with_coordinates
 from lowrank.plans.inputs import (
@@ -38,9 +36,8 @@ def reduce_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four measures of each line item, standardised so that their units do not matter, in two coordinates."""
     width = len(LINEITEM_MEASURES)
     items = complete_rows(assemble(read_table(spark, data_dir, "lineitem"), LINEITEM_MEASURES), width)
-    moments = moments_of(items, width=width)
-    model = fit_matrix(moments.divided_by(moments.scale), FitSettings(dim=2))
-    return with_coordinates(items.drop(*LINEITEM_MEASURES), model.components / moments.scale[:, None])
+    fitted = fit_standardized(items, FitSettings(dim=2), width=width)
+    return with_coordinates(items.drop(*LINEITEM_MEASURES), fitted.projection)
 
 
 def reduce_table(spark: SparkSession, data_dir: str) -> DataFrame:

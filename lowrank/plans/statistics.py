@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,8 +62,7 @@ SELECT id AS obs_id, sum(z * z) AS sq_deviation FROM centred GROUP BY id"""
 
 def centered_frobenius(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total variation of the wide profiles, from a single pass."""
-    summary = dense_matrix(profile_rows(spark, data_dir), "levels", PROFILE_WIDTH).column_summary()
-    return local_frame(spark, n_rows=summary.n_rows, sum_sq=summary.sum_sq, norm=math.sqrt(summary.sum_sq))
+    return statistics.centered_frobenius(profile_rows(spark, data_dir), "levels", PROFILE_WIDTH)
 
 
 CENTERED_FROBENIUS_SQL = f"""

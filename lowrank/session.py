@@ -8,7 +8,7 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -29,7 +29,6 @@ def session_builder(name: str = "lowrank") -> SparkSession.Builder:
         SparkSession.builder.appName(name)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.python.unix.domain.socket.enabled", "true")
     )
 
 
@@ -63,16 +62,16 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def tuned(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
-    """Change a performance setting for the length of a block, unless the user has chosen it."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def tuned(spark: SparkSession, settings: Mapping[str, int | bool]) -> Iterator[None]:
+    """Change performance settings for the length of a block, except those that the user has chosen."""
+    free = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in free:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in free:
+            spark.conf.unset(key)
 
 
 @contextmanager
@@ -84,7 +83,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
     if df.storageLevel != StorageLevel.NONE:
         yield df
         return
-    with tuned(df.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True):
+    with tuned(df.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True}):
         df.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield df
@@ -107,5 +106,5 @@ def ship_package(spark: SparkSession) -> None:
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
         path = fresh_path(spark, f"{package.name}-{uuid.uuid4().hex}.zip")
         storage.write_bytes(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
+        spark.sparkContext.addPyFile(storage.qualified(spark, path))
         _shipped_to.add(spark.sparkContext)

@@ -6,6 +6,7 @@ place becomes a column as the files are read, and the writers sort by it.
 
 from __future__ import annotations
 
+import math
 import posixpath
 import re
 from collections.abc import Callable
@@ -24,6 +25,14 @@ from lowrank.session import materialize, shuffle_partitions, tuned
 PARTS_FOLDER = re.compile(r"/file_name=([^/]*)/[^/]*\Z")
 EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
+# Opening a file takes about as long as parsing this many bytes. Spark's far higher guess would give
+# one task a whole large file and the others a few small ones each.
+OPEN_COST_BYTES = 16 << 10
+
+# The metadata of `line_id` that holds the number of lines read, and the bounds on the lines in a part.
+LINE_COUNT = "line_count"
+LINES_PER_PART = (100, 4_000_000)
+
 # Enough for 17 trillion lines in one file.
 LINE_NUMBER_BITS = 44
 
@@ -40,28 +49,32 @@ def read_lines(spark: SparkSession, path: str, parse: Callable[[DataFrame], Data
     within its split, and a count per split turns that into its place in the file. The scan is
     checkpointed first, because Spark may split the files differently each time it plans one.
     """
-    listing_tasks = spark.sparkContext.defaultParallelism
-    with tuned(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks):
-        text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    scanned = text.selectExpr(
-        "_metadata.file_path AS _path",
-        "_metadata.file_block_start AS _split",
-        "monotonically_increasing_id() AS _ordinal",
-        "value AS line",
-    )
-    scanned = materialize(parse(scanned) if parse else scanned)
+    settings = {
+        "spark.sql.files.openCostInBytes": OPEN_COST_BYTES,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+    }
+    with tuned(spark, settings):
+        scanned = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS _path",
+            "_metadata.file_block_start AS _split",
+            "monotonically_increasing_id() AS _ordinal",
+            "value AS line",
+        )
+        scanned = materialize(parse(scanned) if parse else scanned)
     # One row per split: no more than Spark itself has listed in order to plan the scan.
-    splits = scanned.groupBy("_path", "_split").agg(F.min("_ordinal").alias("first"), F.count("*").alias("lines"))
-    offsets = _split_offsets(splits.toArrow().to_pandas())
+    counts = scanned.groupBy("_path", "_split").agg(F.min("_ordinal").alias("first"), F.count("*").alias("lines"))
+    splits = counts.toArrow().to_pandas()
+    offsets = _split_offsets(splits)
     lookup = spark.createDataFrame(
         offsets, "_path string, _split bigint, file_name string, _to_line_no bigint, _to_line_id bigint"
     )
-    return join_lookup(scanned, lookup, ["_path", "_split"], lookup_bytes=offsets.nbytes).selectExpr(
+    numbered = join_lookup(scanned, lookup, ["_path", "_split"], lookup_bytes=offsets.nbytes).selectExpr(
         "_ordinal + _to_line_id AS line_id",
         "file_name",
         "_ordinal + _to_line_no AS line_no",
         *scanned.drop("_path", "_split", "_ordinal").columns,
     )
+    return numbered.withMetadata("line_id", {LINE_COUNT: int(splits["lines"].sum())})
 
 
 def _split_offsets(splits: pd.DataFrame) -> pa.Table:
@@ -106,10 +119,21 @@ def write_lines(df: DataFrame, path: str, line: Column, order_by: str | None = N
         lines = df.select(line.alias("_line"), order_by or F.lit(0)).repartition(1)
         lines = (lines.sortWithinPartitions(order_by) if order_by else lines).select("_line")
     else:
-        lines = (df.orderBy(order_by) if order_by else df).select(line)
+        lines = (_in_order(df, order_by) if order_by else df).select(line)
     lines.write.text(path)
 
 
+def _in_order(df: DataFrame, column: str) -> DataFrame:
+    """Sort. Line ids cover a known range evenly, which spares the pass that a sort spends on sampling."""
+    n_lines = df.schema[column].metadata.get(LINE_COUNT)
+    if not n_lines:
+        return df.orderBy(column)
+    fewest, most = LINES_PER_PART
+    per_part = min(max(math.ceil(n_lines / shuffle_partitions(df.sparkSession)), fewest), most)
+    part = F.expr(f"int(`{column}` div {per_part})")
+    return df.repartitionById(math.ceil(n_lines / per_part), part).sortWithinPartitions(column)
+
+
 def write_line_files(df: DataFrame, path: str, line: Column, order_by: str) -> None:
     """Write a ``file_name=NAME`` folder per value of ``file_name``, its lines following ``order_by``.
 

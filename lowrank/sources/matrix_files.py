@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from lowrank.errors import BadInputError
 from lowrank.functions.text import join_decimals
 from lowrank.functions.vectors import is_finite
-from lowrank.operators.matrix_text import bad_lines, first_width, matrix_rows, parse_rows, with_file_width
+from lowrank.operators.joins import join_lookup
+from lowrank.operators.matrix_text import bad_lines, first_width, matrix_rows, matrix_shapes, parse_rows
+from lowrank.session import materialize
 from lowrank.sources import storage
 from lowrank.sources.lines import read_lines, write_lines
 
@@ -56,9 +58,11 @@ def read_matrix(spark: SparkSession, path: str, width: int | None = None) -> Tex
     return TextMatrix(lines, first_width(lines) if width is None else width)
 
 
-def read_matrices(spark: SparkSession, path: str) -> TextMatrix:
-    """Read each file under ``path`` as a matrix of its own width."""
-    return TextMatrix(with_file_width(read_lines(spark, path, parse_rows)), F.col("width"))
+def read_matrices(spark: SparkSession, path: str) -> tuple[TextMatrix, DataFrame]:
+    """Read each file under ``path`` as a matrix of its own width. Also gives each file's ``n_rows`` and ``n_cols``."""
+    lines = read_lines(spark, path, parse_rows)
+    files = materialize(matrix_shapes(lines).select("file_name", "n_rows", "n_cols"))
+    return TextMatrix(join_lookup(lines, files.drop("n_rows"), ["file_name"]), F.col("n_cols")), files
 
 
 def write_matrix(

@@ -85,7 +85,8 @@ class KeyedTable(SnapshotTable):
     def upsert(self, updates: DataFrame) -> None:
         """Merge rows in. Neither the order of the merges nor merging a row twice affects the outcome."""
         snapshot, changes = self._current()
-        if len(changes) < MAX_PENDING_CHANGES and storage.size(self._spark, changes) < storage.size(self._spark, snapshot):
+        outweighed = storage.size(self._spark, changes) >= storage.size(self._spark, snapshot)
+        if len(changes) < MAX_PENDING_CHANGES and not outweighed:
             self._generations[-1].append(self._add(self._newest(updates), "changes"))
         else:
             self.write(self._newest(self._scan(snapshot + changes, updates.schema).unionByName(updates)))

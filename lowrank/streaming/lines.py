@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from lowrank.functions.vectors import spread
 from lowrank.operators.matrix_text import diagnose_lines, parse_rows
@@ -13,14 +14,17 @@ from lowrank.sources.matrix_files import read_components
 
 
 class LineProjection:
-    """Reduces a stream of ``line_id, file_name, line`` with the components in a text file.
+    """Reduces the ``line`` column of a stream with the components in a text file, keeping the ``keys``.
 
     Reduced rows and quarantined lines are two partitions of one file sink. Its log commits both at
     once, so every line ends up in exactly one of them, exactly once.
     """
 
-    def __init__(self, spark: SparkSession, components_path: str, folder: str):
+    def __init__(
+        self, spark: SparkSession, components_path: str, folder: str, keys: str = "line_id bigint, file_name string"
+    ):
         self._spark, self._folder = spark, folder
+        self._key_schema, self._keys = keys, StructType.fromDDL(keys).names
         self._components = read_components(spark, components_path)
         self._coordinates = [f"c{index}" for index in range(self._components.shape[1])]
 
@@ -30,8 +34,7 @@ class LineProjection:
         judged = diagnose_lines(parse_rows(lines), width)
         reduced = judged.withColumn("reduced", times(F.when(~quarantined, F.col("features")), self._components))
         outcome = reduced.select(
-            "line_id",
-            "file_name",
+            *self._keys,
             *spread("reduced", "c", dim),
             "reason",
             "bad_field",
@@ -42,13 +45,13 @@ class LineProjection:
         return sink.options(path=f"{self._folder}/lines", checkpointLocation=f"{self._folder}/checkpoint")
 
     def reduced(self) -> DataFrame:
-        return self._outcome().where("NOT quarantined").select("line_id", "file_name", *self._coordinates)
+        return self._outcome().where("NOT quarantined").select(*self._keys, *self._coordinates)
 
     def quarantine(self) -> DataFrame:
-        return self._outcome().where("quarantined").select("line_id", "file_name", "reason", "bad_field", "line")
+        return self._outcome().where("quarantined").select(*self._keys, "reason", "bad_field", "line")
 
     def _outcome(self) -> DataFrame:
         coordinates = ", ".join(f"{name} double" for name in self._coordinates)
         verdict = "reason string, bad_field int, line string, quarantined boolean"
-        schema = f"line_id bigint, file_name string, {coordinates}, {verdict}"
+        schema = f"{self._key_schema}, {coordinates}, {verdict}"
         return self._spark.read.schema(schema).parquet(f"{self._folder}/lines")

@@ -130,6 +130,7 @@ def _matrix_lines(random):
             "_sub/narrow:1.txt": lines(30, 10, 4) + lines(3, 12, 3),
             "constant.txt": [main[5]] * 12,
             "three rows.txt": lines(3, 12, 3),
+            "starts long.txt": [variants[-1], *main[:9]],
             "12": ["no numbers", ""],
             "": ["1", "2"],
         },
@@ -143,7 +144,8 @@ def _arff_lines(random):
 
     def rows(count, form="{numbers},{label}"):
         flagged = random.random(count) < 0.4
-        numbers = (planted(count, 8, (3, 2, 1.5), 1.0, seed=5) % 7 + 3 * flagged[:, None]) * [1, 30, 1, 0.01, 1, 1, 5, 1]
+        numbers = planted(count, 8, (3, 2, 1.5), 1.0, seed=5) % 7 + 3 * flagged[:, None]
+        numbers *= [1, 30, 1, 0.01, 1, 1, 5, 1]
         labels = np.where(flagged, "screen_flagged", "screen_clear")
         return [
             form.format(numbers=",".join(map(repr, row)), label=label)
@@ -154,12 +156,13 @@ def _arff_lines(random):
     faults = [f"{field},1,2,0,4,5,6,7,screen_clear" for field in JUNK_FIELDS + UNUSUAL_NUMBERS + ["?", " ? ", "'?'"]]
     faults += [f"{eight},{label}" for label in ("?", "Screen_clear", "", "'screen_clear", "'?'", "screen_clear,1")]
     faults += [eight, "", "\r", " % 1,2", "@data", usual]
+    preamble = ["% @data", "% @attribute x real", "@relation r"]
     shouted = [line.replace("@attribute ", "\t@ATTRIBUTE\t").replace(" real", " Integer") for line in numeric]
     shouted += ["@Attribute \"class\"{'screen_flagged',\"unsure\" ,screen_clear}", " @DATA ", f"{eight},unsure"]
     return _line_table(
         random,
         {
-            "main.arff": ["% @data", "% @attribute x real", "@relation r", *numeric, usual, "@data", *rows(150), *faults],
+            "main.arff": [*preamble, *numeric, usual, "@data", *rows(150), *faults],
             "crlf é.arff": [line + "\r" for line in shouted + rows(50, "{numbers}, '{label}'")],
             "class first.arff": [usual, *numeric, "@data", *rows(20, "{label},{numbers}")],
             "extra.arff": [*numeric, usual, "@attribute shade {1,2}", "@data", *rows(20, "{numbers},{label},2")],
@@ -222,7 +225,8 @@ def _site_models(random):
         } | faults
 
     models = [model(1, day, dim=1 + day % 3) for day in range(0, 140, 2)]
-    models += [model(2, 10), model(2, 10, dim=2), model(2, 10), model(2, 900), model(5, -50), model(6, -50), model(8, 0)]
+    models += [model(2, 10), model(2, 10, dim=2), model(2, 10), model(2, 900)]
+    models += [model(5, -50), model(6, -50), model(8, 0)]
     models += [model(3, 0), model(3, 20, means=None), model(3, 25, means=[0.0] * 15), model(4, 0, noise_variance=None)]
     models += [model(3, 30 + day, noise_variance=noise) for day, noise in enumerate([0.0, -1.0, NAN, INF])]
     line = [1.0, 2.0]

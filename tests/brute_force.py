@@ -17,7 +17,7 @@ def complete(vector, width):
 
 
 def complete_matrix(matrix, height, width=None):
-    return bool(matrix) and len(matrix) == height and all(complete(row, width or len(matrix[0] or ())) for row in matrix)
+    return len(matrix or ()) == height and all(complete(row, width or len(matrix[0] or ())) for row in matrix)
 
 
 def frame(**columns):
@@ -130,7 +130,8 @@ class Tables:
         codes, found = {"screen_clear": 0, "screen_flagged": 1}, {}
         for attributes, rows in self.arff.values():
             if [bool(labels) for _, labels in attributes] == [False] * 8 + [True] and attributes[8][0] == "class":
-                found |= {at: [*row[:8], codes[row[8]]] for at, row in rows.items() if None not in row and row[8] in codes}
+                coded = {at: [*row[:8], codes.get(row[8])] for at, row in rows.items()}
+                found |= {at: row for at, row in coded.items() if None not in row}
         return np.array(sorted(found)), np.array([found[at] for at in sorted(found)])
 
     @cached_property
@@ -152,8 +153,9 @@ class Tables:
         """Each site's usable models, oldest first."""
         usable = [model for model in self.table("site_models") if complete_matrix(model.components, 16)]
         if whole:
-            usable = [model for model in usable if complete(model.means, 16) and 0 < (model.noise_variance or 0) < np.inf]
-        return grouped(sorted(usable, key=lambda model: (model.valid_from, model.model_id)), lambda model: model.site_id)
+            usable = [m for m in usable if complete(m.means, 16) and 0 < (m.noise_variance or 0) < np.inf]
+        usable.sort(key=lambda model: (model.valid_from, model.model_id))
+        return grouped(usable, lambda model: model.site_id)
 
     def in_force(self, whole=True):
         models = self.models(whole)
@@ -217,7 +219,7 @@ class Expected(Tables):
         cells = defaultdict(list)
         for attributes, rows in self.arff.values():
             for row in rows.values():
-                label = next((cell for (name, labels), cell in zip(attributes, row) if name == "class" and labels), None)
+                label = {name: cell for (name, labels), cell in zip(attributes, row) if labels}.get("class")
                 for (name, labels), cell in zip(attributes, row):
                     if not labels:
                         cells[label or "?", name].append(cell)
@@ -247,7 +249,8 @@ class Expected(Tables):
         return self._outcome(formulas.fit(self.rows, 3, per_row=True))
 
     def fit_history(self):
-        steps = records(formulas.fit(self.text, 2, 10).history, "iteration noise_variance delta_c delta_noise converged")
+        history = formulas.fit(self.text, 2, 10).history
+        steps = records(history, "iteration noise_variance delta_c delta_noise converged")
         return steps.assign(delta_noise=steps.delta_noise.where(steps.delta_noise >= 1e-8, 0.0))
 
     def fit_standardized(self):
@@ -305,7 +308,7 @@ class Expected(Tables):
         return records(rows, "dim noise_variance iterations converged kept_share")
 
     def cross_validate_dimension(self):
-        folds = np.array([(row.obs_id if row.specimen_id is None else row.specimen_id) % 5 for row in self.observations])
+        folds = np.array([row.obs_id if row.specimen_id is None else row.specimen_id for row in self.observations]) % 5
         scores = np.array([formulas.held_out_log_density(self.rows, folds, dim) for dim in range(1, 16)])
         return frame(dim=range(1, 16), log_likelihood=scores, is_best=scores == scores.max())
 
@@ -353,7 +356,8 @@ class Expected(Tables):
 
     def row_log_likelihood(self):
         covariance, _ = formulas.smoothed_covariance(self.rows, 3)
-        return frame(obs_id=self.ids, log_likelihood=formulas.log_density(self.rows, self.rows.mean(axis=0), covariance))
+        densities = formulas.log_density(self.rows, self.rows.mean(axis=0), covariance)
+        return frame(obs_id=self.ids, log_likelihood=densities)
 
     def impute_missing(self):
         mean, (covariance, _), filled = self.rows.mean(axis=0), formulas.smoothed_covariance(self.rows, 3), []

@@ -18,13 +18,14 @@ from lowrank.ml import ProbabilisticPCA
 from lowrank.operators import rows as row_operators
 from lowrank.operators.classify import classify, train_class_models, train_on_standardized_axes, train_on_wide_axes
 from lowrank.operators.clustering import cluster_scores, fit_mixture, with_memberships
-from lowrank.operators.fitting import fit
+from lowrank.operators.fitting import fit, fit_standardized
 from lowrank.operators.grouped import fit_by_group
 from lowrank.operators.missing import fit_with_missing, impute_missing
 from lowrank.operators.outliers import fit_robust
 from lowrank.operators.sampling import uniform_sample
 from lowrank.operators.selection import cross_validate_dimension
 from lowrank.operators.sparse import SparseMatrix
+from lowrank.operators.statistics import matrix_shape
 from tests import formulas
 from tests.support import assert_close, planted, stacked, vectors
 
@@ -42,6 +43,22 @@ def test_strategies_follow_the_formula_despite_a_large_offset(spark, strategy, w
     assert_close(model.history, expected.history, 1e-7)
 
 
+@pytest.mark.parametrize("strategy", ["scatter", "iterative"])
+def test_a_standardized_fit_ignores_units(spark, strategy):
+    rows = np.column_stack([ROWS, np.full(len(ROWS), 0.1)])
+    fitted = fit_standardized(vectors(spark, rows * [1e6, 1, 1, 1e-4, 1, 1, 1]), SHORT, strategy=strategy)
+    assert fitted.scale[-1] == 1
+    assert_close(fitted.model.components, formulas.fit(rows / formulas.standard_scale(rows), 2, steps=4).components)
+
+
+def test_shape_of_a_matrix(spark):
+    assert matrix_shape(vectors(spark, ROWS)) == ROWS.shape
+    assert matrix_shape(vectors(spark, [])) == (0, 0)
+    for odd_row in (None, [1.0]):
+        with pytest.raises(BadInputError):
+            matrix_shape(vectors(spark, [*ROWS, odd_row]))
+
+
 def test_a_matrix_too_wide_for_its_scatter_is_fitted(spark):
     rows = planted(12, 25_000)
     assert_close(fit(vectors(spark, rows), SHORT).components, formulas.fit(rows, 2, steps=4).components)
@@ -106,7 +123,8 @@ def test_sparse_fit_equals_the_dense_one(spark):
     entries = [(int(i), int(j), float(dense[i, j]) / 2) for i, j in np.argwhere(dense)] * 2
     faults = {(None, 0, 1.0): "null_field", (1, 4, 1.0): "feature_out_of_range", (9, 0, 1.0): "unknown_row"}
     faults[1, 0, float("inf")] = "not_finite"
-    table = spark.createDataFrame([*entries, (3, 2, 1.0), (3, 2, -1.0), *faults], "row_id long, feature int, value double")
+    cancelled = [(3, 2, 1.0), (3, 2, -1.0)]
+    table = spark.createDataFrame([*entries, *cancelled, *faults], "row_id long, feature int, value double")
     matrix = SparseMatrix(spark.range(6).toDF("row_id"), table, 4)
     assert_close(fit_matrix(matrix.by_rows(), SHORT).components, formulas.fit(dense, 2, steps=4).components)
     assert_close(matrix.frobenius().first().sum_sq, dense.var(axis=0).sum() * 6)

@@ -91,7 +91,7 @@ def test_existing_output_is_refused_before_any_work(run, tmp_path):
 
 def test_components_from_a_fresh_process_in_another_folder(tmp_path):
     (tmp_path / "m.txt").write_text(as_text(ROWS))
-    command = [sys.executable, str(Path(__file__).parents[1] / "submit.py"), "components", "--input=m.txt", "--output=c"]
+    command = [sys.executable, Path(__file__).parents[1] / "submit.py", "components", "--input=m.txt", "--output=c"]
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     environment["PYSPARK_SUBMIT_ARGS"] = "--conf spark.ui.enabled=false pyspark-shell"
     subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=300, capture_output=True)
@@ -107,16 +107,17 @@ def test_apply_takes_the_width_from_the_components(run, output, tmp_path):
 
 
 def test_reduce_each(run, output, tmp_path):
-    files = {"wide": ROWS, "narrow": ROWS[:30, :4], "flat": ROWS[:3]}
+    files = {"plain": ROWS, "narrow": ROWS[:30, :4], "flat": ROWS[:3], "wide": planted(6, 30_000)}
+    files |= {"wide and short": planted(3, 30_000), "wide and flat": np.ones((6, 30_000))}
     for name, rows in files.items():
         (tmp_path / "in" / name).write_text(as_text(rows[:2]) + "junk\n" + as_text(rows[2:]))
     (tmp_path / "in" / "words").write_text("junk\n")
-    assert run("reduce-each", "--dim=2") == 0
-    assert {row.file_name for row in output("unfitted").collect()} == {"flat", "words"}
-    assert (output("quarantine").count(), output("models").count()) == (4, 2)
+    assert run("reduce-each", "--dim=2", "--maxIters=12") == 0
+    assert set(output("unfitted").toPandas().file_name) == {"flat", "wide and short", "wide and flat", "words"}
+    assert (output("quarantine").count(), output("models").count()) == (7, 3)
     for name, reduced in output("reduced").toPandas().sort_values("row_no").groupby("file_name"):
         assert reduced.row_no.tolist() == list(range(len(files[name])))
-        assert_close(reduced[["c0", "c1"]], files[name] @ formulas.fit(files[name], 2).components)
+        assert_close(reduced[["c0", "c1"]], files[name] @ formulas.fit(files[name], 2, steps=12).components)
 
 
 def test_validate_uses_each_files_own_width(run, output, tmp_path):
@@ -192,7 +193,7 @@ def test_a_resumed_fit_equals_an_unbroken_one(spark, tmp_path):
     assert fit_resumably(*job)[1:] == (6, True)
 
 
-@pytest.mark.parametrize(("rows", "settings"), [(ROWS, FitSettings(2, 6, seed=1)), (ROWS[1:], STEPS), (ROWS + 1, STEPS)])
+@pytest.mark.parametrize("rows, settings", [(ROWS, FitSettings(2, 6, seed=1)), (ROWS[1:], STEPS), (ROWS + 1, STEPS)])
 def test_a_foreign_state_is_refused(spark, tmp_path, rows, settings):
     fit_resumably(vectors(spark, ROWS), str(tmp_path / "fit"), 9, STEPS, stop_after=2)
     with pytest.raises(StateMismatchError):

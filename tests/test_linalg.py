@@ -55,6 +55,13 @@ def test_no_steps_give_the_start_values():
     assert (model.n_rows, model.iterations, model.converged) == (len(ROWS), 0, False)
 
 
+def test_a_finished_model_can_start_a_fit_on_other_rows():
+    short = FitSettings(dim=2, max_iter=5)
+    earlier, others = em.fit_matrix(Moments.of(ROWS), short), planted(seed=1)
+    expected = formulas.fit(others, 2, 5, start=(earlier.components, earlier.noise_variance))
+    assert_close(em.fit_matrix(Moments.of(others), short, earlier).history, expected.history)
+
+
 def test_dimension_may_equal_the_rank():
     rows = np.column_stack([ROWS[:17, :2].round(), np.ones(17)])
     model = em.fit_matrix(Moments.of(rows), FitSettings(dim=2))

@@ -49,7 +49,10 @@ def test_every_line_is_written_once(spark, deliver, folder, tmp_path):
         deliver(lines, SCHEMAS["matrix_lines"], job.writer)
     sums = formulas.patterned(8).sum(axis=0)
     assert sorted(job.reduced().collect()) == [(2, "a", *sums), (3, "a", *sums), (5, "b", *sums)]
-    assert sorted(job.quarantine().collect()) == [(1, "a", "not_a_number", 0, "junk"), (4, "b", "wrong_width", None, "1,2")]
+    assert sorted(job.quarantine().collect()) == [
+        (1, "a", "not_a_number", 0, "junk"),
+        (4, "b", "wrong_width", None, "1,2"),
+    ]
 
 
 def test_a_resent_batch_of_sums_counts_once(spark, deliver, folder):
