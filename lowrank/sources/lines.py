@@ -31,7 +31,7 @@ OPEN_COST_BYTES = 16 << 10
 
 # The metadata of `line_id` that holds the number of lines read, and the bounds on the lines in a part.
 LINE_COUNT = "line_count"
-LINES_PER_PART = (100, 4_000_000)
+LINES_PER_PART = (10_000, 4_000_000)
 
 # Enough for 17 trillion lines in one file.
 LINE_NUMBER_BITS = 44

@@ -44,9 +44,9 @@ def arff_text(rows, labels, declared="{yes,no,maybe}"):
 
 
 @pytest.mark.parametrize("options", [(), ("--single-file",)])
-def test_reduce(spark, run, output, configure, tmp_path, caplog, options):
+def test_reduce(spark, run, output, configure, monkeypatch, tmp_path, caplog, options):
     configure("spark.sql.files.maxPartitionBytes", 3000)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    monkeypatch.setattr("lowrank.sources.lines.LINES_PER_PART", (1, 11))
     (tmp_path / "in" / "a.txt").write_text("x,y\n" + as_text(ROWS[:20]))
     (tmp_path / "in" / "b.txt").write_bytes(as_text(ROWS[20:]).replace("\n", "\r\n").encode() + b"1,2")
     with caplog.at_level(logging.INFO, "lowrank"):
@@ -54,7 +54,7 @@ def test_reduce(spark, run, output, configure, tmp_path, caplog, options):
     expected = formulas.fit(ROWS, 2, steps=7)
     assert_close(matrix_of(tmp_path / "out_C"), expected.components)
     assert_close(matrix_of(tmp_path / "out_reduced"), ROWS @ expected.components)
-    assert (len(list(tmp_path.glob("out_reduced/part-*"))) == 1) == bool(options)
+    assert len(list(tmp_path.glob("out_reduced/part-*"))) == (1 if options else 11)
     assert_close(load_model(spark, str(tmp_path / "out_model")).mean, ROWS.mean(axis=0))
     assert set(output("quarantine").collect()) == {
         ("a.txt", 0, "not_a_number", 0, "x,y"),
@@ -93,7 +93,7 @@ def test_components_from_a_fresh_process_in_another_folder(tmp_path):
     (tmp_path / "m.txt").write_text(as_text(ROWS))
     command = [sys.executable, Path(__file__).parents[1] / "submit.py", "components", "--input=m.txt", "--output=c"]
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
-    environment["PYSPARK_SUBMIT_ARGS"] = "--conf spark.ui.enabled=false pyspark-shell"
+    environment["PYSPARK_SUBMIT_ARGS"] = "--master local[1] --conf spark.ui.enabled=false pyspark-shell"
     subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=300, capture_output=True)
     assert_close(np.loadtxt(tmp_path / "c", delimiter=","), formulas.fit(ROWS, 3).components)
 
