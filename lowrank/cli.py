@@ -49,6 +49,8 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], tuple[str,
 
 
 def command(name: str, *options: str) -> Callable:
+    """Register a command with the groups of ``OPTIONS`` that it takes. Its docstring is its help."""
+
     def register(run: Callable[[SparkSession, Arguments], None]) -> Callable:
         COMMANDS[name] = run, options
         return run
@@ -145,6 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. Input that is refused gives a one-line message and the exit status 1."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lowrank").setLevel(logging.INFO)

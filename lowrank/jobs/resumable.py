@@ -18,6 +18,8 @@ from lowrank.sources.records import RecordLog
 
 
 class ResumedFit(NamedTuple):
+    """The model so far, the steps that this run found done, and whether the fit has reached its end."""
+
     model: Model
     resumed_after: int
     finished: bool

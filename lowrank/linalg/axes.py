@@ -37,6 +37,10 @@ class Axes:
     def first(self, count: int) -> Axes:
         return replace(self, vectors=self.vectors[:, :count], variances=self.variances[:count])
 
+    def heaviest_features(self, count: int) -> np.ndarray:
+        """One row per axis, with its ``count`` features of greatest absolute loading; ties to the lower."""
+        return np.argsort(-_magnitudes(self.vectors.T), axis=1, kind="stable")[:, :count]
+
     def scores(self, rows: np.ndarray) -> np.ndarray:
         return (rows - self.mean) @ self.vectors
 
@@ -66,7 +70,7 @@ def sq_lengths(rows: np.ndarray) -> np.ndarray:
 
 def fix_signs(vectors: np.ndarray) -> np.ndarray:
     """Turn each column so that its entry of largest magnitude, the first on ties, is positive."""
-    peaks = vectors[np.abs(vectors).argmax(axis=0), np.arange(vectors.shape[1])]
+    peaks = vectors[_magnitudes(vectors).argmax(axis=0), np.arange(vectors.shape[1])]
     return vectors * np.where(peaks < 0, -1.0, 1.0) + 0.0
 
 
@@ -127,6 +131,11 @@ def leading_axes(
     raise ConvergenceError(f"{count} axes did not reach a tolerance of {tol} in {max_passes} passes")
 
 
+def _magnitudes(vectors: np.ndarray) -> np.ndarray:
+    """Absolute entries of unit vectors, in which those that differ only by rounding error are equal."""
+    return np.abs(vectors).round(9)
+
+
 def _eigh_descending(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     values, vectors = np.linalg.eigh((symmetric + symmetric.T) / 2)
     return np.maximum(values[::-1], 0.0), vectors[:, ::-1]

@@ -44,6 +44,7 @@ class Clusters:
     sizes: np.ndarray
 
     def assign(self, df: DataFrame, column: str = "scores") -> DataFrame:
+        """Add each row's ``cluster``."""
         anchors = self.anchors
         return df.withColumn("cluster", on_batches(lambda rows: np.int32(_nearest(rows, anchors)), "int", column))
 

@@ -84,6 +84,7 @@ class RowMatrix:
         return sweep
 
     def column_summary(self) -> Sweep:
+        """The row count, means and sums of squares, which cost a pass unless one has been made."""
         return self._first_sweep or self.sweep(np.empty((self.width, 0)))
 
     def transform(self, function: Callable[..., dict[str, np.ndarray]], schema: str) -> DataFrame:
@@ -134,6 +135,7 @@ def dense_matrix(df: DataFrame, column: str = "features", width: int | None = No
 
 
 def vector_width(df: DataFrame, column: str = "features") -> int:
+    """The width of one arbitrary row. The passes that follow check all others against it."""
     row = df.select(F.size(column)).first()
     if row is None:
         raise TooFewRowsError("the matrix has no rows")

@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class GappyFit:
+    """A model, the average log density of its rows' present cells, and how many cells were missing."""
+
     model: Model
     log_likelihood: float
     n_missing: int

@@ -63,6 +63,7 @@ class RobustFit:
     fits: int
 
     def left_out(self, df: DataFrame, column: str = "features") -> DataFrame:
+        """The rows that the last fit did not use."""
         return df.where(~on_batches(self.trim.keeps, "boolean", column))
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# No window in `number_rows` holds more than 2 ** WINDOW_BITS rows.
-WINDOW_BITS = 22
+# A window in `number_rows` holds at most 2 ** ROW_BITS rows, or 2 ** COUNT_BITS counts of ranges.
+ROW_BITS = 16
+COUNT_BITS = 24
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order_by: str, name: str, id_bits: int = 64) -> DataFrame:
@@ -20,16 +21,16 @@ def number_rows(df: DataFrame, keys: Sequence[str], order_by: str, name: str, id
     is read more than once.
     """
     weighted = df.withColumns({"_id": F.col(order_by).cast("bigint"), "_weight": F.lit(1)})
-    return _weight_before(weighted, list(keys), id_bits).select(*df.columns, F.col("_before").alias(name))
+    return _weight_before(weighted, list(keys), id_bits, ROW_BITS).select(*df.columns, F.col("_before").alias(name))
 
 
-def _weight_before(df: DataFrame, keys: list[str], id_bits: int) -> DataFrame:
+def _weight_before(df: DataFrame, keys: list[str], id_bits: int, window_bits: int) -> DataFrame:
     """Add ``_before``, the total ``_weight`` of the group's rows with a lower ``_id``."""
-    if id_bits <= WINDOW_BITS:
+    if id_bits <= window_bits:
         return df.withColumn("_before", _running_total(keys))
-    ranged = df.withColumn("_range", F.shiftright("_id", WINDOW_BITS))
+    ranged = df.withColumn("_range", F.shiftright("_id", window_bits))
     ranges = ranged.groupBy(*keys, F.col("_range").alias("_id")).agg(F.sum("_weight").alias("_weight"))
-    offsets = _weight_before(ranges, keys, id_bits - WINDOW_BITS).select(
+    offsets = _weight_before(ranges, keys, id_bits - window_bits, COUNT_BITS).select(
         *keys, F.col("_id").alias("_range"), F.col("_before").alias("_offset")
     )
     within = ranged.withColumn("_before", _running_total([*keys, "_range"]))
@@ -37,7 +38,7 @@ def _weight_before(df: DataFrame, keys: list[str], id_bits: int) -> DataFrame:
     return joined.withColumn("_before", F.col("_before") + F.col("_offset")).drop("_range", "_offset")
 
 
-def _running_total(keys: list[str]):
+def _running_total(keys: list[str]) -> Column:
     window = Window.partitionBy(*keys).orderBy("_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("_weight").over(window) - F.col("_weight")
 

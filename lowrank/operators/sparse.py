@@ -88,9 +88,11 @@ class SparseMatrix:
 
     def by_rows(self) -> RowMatrix:
         """The matrix as one sparse vector per row, checkpointed so that no pass joins or shuffles again."""
-        stored = self._summed().repartition("row_id").groupBy("row_id")
-        stored = stored.agg(F.collect_list(F.struct("feature", "value")).alias("cells"))
-        lists = (never_null(f"cells.{name}").alias(name) for name in ("feature", "value"))
+        parts = ("feature", "value")
+        grouped = self._summed().repartition("row_id").groupBy("row_id")
+        # Both lists are filled from the same rows, which have no nulls, so they stay in step.
+        stored = grouped.agg(*(F.collect_list(part).alias(part) for part in parts))
+        lists = (never_null(part).alias(part) for part in parts)
         vectors = self.rows.join(stored.hint("merge"), "row_id", "left").select("row_id", *lists)
         width = self.width
 
@@ -109,7 +111,7 @@ class SparseBlock:
     def __init__(self, batch: pa.RecordBatch, width: int):
         self.width = width
         self.row_ids = to_numpy(batch.column("row_id"))
-        self.lengths = to_numpy(batch.column("feature").value_lengths().fill_null(0))
+        self.lengths = to_numpy(batch.column("feature").value_lengths())
         self.features = to_numpy(batch.column("feature").flatten()).astype(np.intp)
         self.values = to_numpy(batch.column("value").flatten())
         self._filled = np.flatnonzero(self.lengths)

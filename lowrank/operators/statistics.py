@@ -60,15 +60,19 @@ def _sum_on_grid(terms: DataFrame, shape: tuple[int, int]) -> DataFrame:
     )
 
 
-def counted_batches(batch_sums: DataFrame, width: int) -> DataFrame:
-    """The sound rows of a table or stream of sums, with each ``batch_id`` once however often it came."""
-    sound = (F.col("n_rows") > 0) & is_complete("totals", width) & is_complete_matrix("products", width, width)
-    return batch_sums.where(sound).dropDuplicates(["batch_id"])
+def sound_batches(batch_sums: DataFrame, width: int) -> DataFrame:
+    """The rows of a table or stream of sums that have a positive count and complete totals and products."""
+    complete = is_complete("totals", width) & is_complete_matrix("products", width, width)
+    return batch_sums.where((F.col("n_rows") > 0) & complete)
 
 
 def moments_from_sums(batch_sums: DataFrame, width: int) -> Moments:
-    """The moments of rows of which only ``n_rows``, ``totals`` and ``products`` per batch are known."""
-    terms = cells(counted_batches(batch_sums, width), F.concat("totals", F.flatten("products")), "n_rows")
+    """The moments of rows of which only ``n_rows``, ``totals`` and ``products`` per batch are known.
+
+    Each ``batch_id`` counts once, however often it was sent.
+    """
+    batches = sound_batches(batch_sums, width).dropDuplicates(["batch_id"])
+    terms = cells(batches, F.concat("totals", F.flatten("products")), "n_rows")
     sums = terms.groupBy("feature").agg(F.sum("n_rows").alias("n_rows"), F.sum("value").alias("value"))
     table = sums.toArrow().sort_by("feature")
     if not len(table):

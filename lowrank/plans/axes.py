@@ -48,16 +48,14 @@ def _profile_axes(spark: SparkSession, data_dir: str, count: int, **accuracy) ->
 def wide_top_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty columns that weigh most on each of the three leading axes of the wide profiles."""
     axes = _profile_axes(spark, data_dir, 3)
-    vectors = axes.first(axes.rank).vectors.T
-    # Loadings that differ by rounding alone are ties, which go to the lower feature.
-    heaviest = np.argsort(-np.abs(vectors).round(12), axis=1, kind="stable")[:, :20].astype(np.int32)
+    heaviest = axes.first(axes.rank).heaviest_features(20).astype(np.int32)
     component, place = np.indices(heaviest.shape, dtype=np.int32)
     return local_frame(
         spark,
         component=component.ravel(),
         feature=heaviest.ravel(),
         rank=place.ravel() + 1,
-        loading=vectors[component, heaviest].ravel(),
+        loading=axes.vectors[heaviest, component].ravel(),
     )
 
 

@@ -33,8 +33,8 @@ OPEN_COST_BYTES = 16 << 10
 LINE_COUNT = "line_count"
 LINES_PER_PART = (10_000, 4_000_000)
 
-# Enough for 17 trillion lines in one file.
-LINE_NUMBER_BITS = 44
+# Enough for a trillion lines in one file.
+LINE_NUMBER_BITS = 40
 
 
 def read_lines(spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 
 def write_record(spark: SparkSession, path: str, record: dict) -> None:
+    """Write a new file with one column per entry. NumPy arrays become lists, or lists of lists."""
     columns = {
         name: to_arrow(value[None]) if isinstance(value, np.ndarray) else pa.array([value])
         for name, value in record.items()
@@ -68,6 +69,7 @@ class RecordLog:
                 self._written.popleft().remove()
 
     def latest(self) -> tuple[int, dict] | None:
+        """The number and content of the current record, or ``None`` if there is none."""
         for path in reversed(storage.glob(self._spark, self._folder, "[0-9]*.parquet")):
             try:
                 return int(posixpath.basename(path)[:12]), read_record(self._spark, path)

@@ -6,8 +6,12 @@ the zoneless UTC timestamps whatever the session's settings.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 LINE_TABLE = "line_id bigint, file_name string, line string"
 
 SCHEMAS = {
@@ -44,4 +48,5 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as stored, so that later steps do not compute it again."""
     df.write.parquet(path)
+    log.info("wrote %s", path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from lowrank.functions.kernels import Batches, map_batches, to_numpy
 from lowrank.linalg.axes import VARIANCE_FLOOR
 from lowrank.operators.model_tables import ModelSchedule
 from lowrank.operators.rows import complete_rows
-from lowrank.operators.statistics import counted_batches
+from lowrank.operators.statistics import sound_batches
 from lowrank.sources.snapshots import SnapshotTable
 
 
@@ -47,6 +49,19 @@ class _RunningTotals:
         return self._table.read(self.schema)
 
 
+def _first_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose key has been seen before.
+
+    On a stream Spark shuffles every copy to the one task that remembers its key. Thinning each Arrow
+    batch first keeps a flood of copies from swamping that task.
+    """
+
+    def thin(batches: Batches) -> Batches:
+        return (batch.take(np.unique(to_numpy(batch[key]), return_index=True)[1]) for batch in batches)
+
+    return map_batches(stream, thin, stream.schema).dropDuplicates([key])
+
+
 class SiteMoments(_RunningTotals):
     """Column means and variances per site, from a stream of batch sums in which some come twice.
 
@@ -57,15 +72,19 @@ class SiteMoments(_RunningTotals):
     keys = ("site_id", "feature")
 
     def writer(self, batch_sums: DataFrame, width: int) -> DataStreamWriter:
+        """Unsound batches and those without a site are skipped."""
+
         def to_terms(batch: DataFrame) -> DataFrame:
-            columns = batch.select("site_id", "n_rows", "products", F.posexplode("totals").alias("feature", "total"))
-            return columns.selectExpr(
-                "site_id", "feature", "1L AS n_batches", "n_rows", "total", "products[feature][feature] AS squares"
-            )
+            columns = batch.select("site_id", "n_rows", "diagonal", F.posexplode("totals").alias("feature", "total"))
+            return columns.selectExpr(*self.keys, "1L AS n_batches", "n_rows", "total", "diagonal[feature] AS squares")
 
-        return self._writer(counted_batches(batch_sums.dropna(subset="site_id"), width), to_terms)
+        diagonal = F.transform("products", lambda row, index: row[index]).alias("diagonal")
+        sound = sound_batches(batch_sums.dropna(subset="site_id"), width)
+        needed = sound.select("batch_id", "site_id", "n_rows", "totals", diagonal)
+        return self._writer(_first_copies(needed, "batch_id"), to_terms)
 
     def current(self) -> DataFrame:
+        """Per site and feature: ``n_batches``, ``n_rows``, ``mean`` and ``variance`` so far."""
         mean = F.col("total") / F.col("n_rows")
         variance = F.col("squares") / F.col("n_rows") - mean * mean
         variance = F.when(variance < VARIANCE_FLOOR, 0.0).otherwise(variance)
@@ -97,6 +116,7 @@ class DailyResiduals(_RunningTotals):
         return self._writer(needed, to_terms)
 
     def current(self) -> DataFrame:
+        """Per site and day: ``n_rows``, ``n_late``, ``mean_error`` and ``max_error`` so far."""
         return self._totals().selectExpr(
             *self.keys, "n_rows", "n_late", "total_error / n_rows AS mean_error", "max_error"
         )

@@ -45,9 +45,11 @@ class LineProjection:
         return sink.options(path=f"{self._folder}/lines", checkpointLocation=f"{self._folder}/checkpoint")
 
     def reduced(self) -> DataFrame:
+        """The keys and coordinates of every good line so far."""
         return self._outcome().where("NOT quarantined").select(*self._keys, *self._coordinates)
 
     def quarantine(self) -> DataFrame:
+        """Every other line so far, with what is wrong with it."""
         return self._outcome().where("quarantined").select(*self._keys, "reason", "bad_field", "line")
 
     def _outcome(self) -> DataFrame:

@@ -104,6 +104,14 @@ def test_the_first_of_equal_entries_decides_the_sign():
     assert fix_signs(np.array([[-1.0, 0.0], [1.0, -2.0]])).tolist() == [[1, 0], [-1, 2]]
 
 
+def test_mirrored_columns_tie_and_the_lower_one_wins():
+    rows = planted(60, 200)
+    rows[:, 7], rows[:, 3] = 50 * rows[:, 0], -50 * rows[:, 0]
+    axes = leading_axes(Moments.of(rows), 1)
+    assert axes.heaviest_features(2).tolist() == [[3, 7]]
+    assert axes.vectors[3, 0] > 0
+
+
 def test_axes_need_a_residual():
     with pytest.raises(RankError):
         principal_axes(Moments.of(ROWS[:4]), 3)

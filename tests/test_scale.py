@@ -90,7 +90,8 @@ def test_a_long_class_list_is_joined(spark):
 
 
 def test_rows_are_numbered_across_every_level(spark):
-    extremes = [-(2**63), -1, 0, 1, 2**22 - 1, 2**22, 2**44, 2**44 + 2**22, 2**63 - 1]
+    extremes = [-(2**63), -1, 0, 1, 2**16 - 1, 2**16, 2**22 - 1, 2**22]
+    extremes += [2**40 - 1, 2**40, 2**44, 2**44 + 2**22, 2**63 - 1]
     ids = sorted({*extremes, *np.random.default_rng(0).integers(-(2**25), 2**25, 300).tolist()})
     df = spark.createDataFrame([(key, id) for key in "ab" for id in ids], "key string, id long")
     numbered = ranking.number_rows(df, ["key"], "id", "place")
