@@ -8,7 +8,7 @@ refined on all rows, which then takes a few passes.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lowrank.errors import DimensionError
 from lowrank.functions.kernels import on_batches
 from lowrank.functions.vectors import sq_length
-from lowrank.linalg.axes import VARIANCE_FLOOR, Axes, sq_lengths
+from lowrank.linalg.axes import VARIANCE_FLOOR, Axes, all_axes, sq_lengths
 from lowrank.linalg.gaussian import Mixture, closest_model
 from lowrank.linalg.moments import Moments, merge_optional
 from lowrank.operators.matrix import DenseBlock, RowMatrix, dense_matrix, moments_of
@@ -158,7 +158,7 @@ def fit_mixture(
     k: int,
     dim: int = 3,
     column: str = "features",
-    restarts: int = 3,
+    restarts: int = 2,
     tol: float = 1e-3,
     max_passes: int = 100,
     seed: int = 42,
@@ -171,7 +171,7 @@ def fit_mixture(
     if not 1 <= dim < width:
         raise DimensionError(f"dim must lie between 1 and {width - 1}, not {dim}")
     overall = moments_of(df, column, width)
-    min_noise = max(MIN_NOISE_SHARE * np.trace(overall.covariance) / width, VARIANCE_FLOOR)
+    min_noise = max(MIN_NOISE_SHARE * float(np.trace(overall.covariance)) / width, VARIANCE_FLOOR)
     sample, _ = collect_weighted_sample(df, id_column, column, F.lit(1 / overall.n_rows), SAMPLE_PER_GROUP * k, seed)
 
     def improve(mixture: Mixture, expect: Callable[[Mixture], _Shares], least_gain: float) -> tuple[float, Mixture]:
@@ -183,13 +183,12 @@ def fit_mixture(
                 break
         return score, mixture
 
-    def try_start(attempt: int) -> tuple[float, Mixture]:
-        centred = sample - overall.mean
-        members = _nearest(centred, _best_centres(centred, np.ones(len(sample)), k, 1, seed + attempt))
+    def try_start(members: np.ndarray) -> tuple[float, Mixture]:
         start = _Shares.of(sample, np.eye(k)[members]).best_mixture(dim, min_noise)
         return improve(start, lambda mixture: _Shares.of(sample, *mixture.memberships(sample)), tol)
 
-    _, start = max(map(try_start, range(restarts)), key=lambda outcome: outcome[0])
+    groupings = _first_groupings(sample, all_axes(overall).first(dim), k, restarts, seed)
+    _, start = max(map(try_start, groupings), key=lambda outcome: outcome[0])
     with dense_matrix(df, column, width).cached() as matrix:
 
         def expect_all(mixture: Mixture) -> _Shares:
@@ -202,6 +201,17 @@ def fit_mixture(
         return improve(start, expect_all, tol * width)[1]
 
 
+def _first_groupings(sample: np.ndarray, plane: Axes, k: int, restarts: int, seed: int) -> Iterator[np.ndarray]:
+    """Groups to start from: by position, and by distance from the shared plane.
+
+    The second kind tells apart subspaces that cross each other, or that differ only in their noise.
+    """
+    remoteness = np.log(plane.sq_residuals(sample) + VARIANCE_FLOOR)[:, None]
+    for view in (sample - plane.mean, remoteness):
+        for attempt in range(restarts):
+            yield _nearest(view, _best_centres(view, np.ones(len(view)), k, 1, seed + attempt))
+
+
 def with_memberships(df: DataFrame, mixture: Mixture, column: str = "features") -> DataFrame:
     """Add the most probable ``component``, all ``memberships`` and the row's ``log_likelihood``."""
 

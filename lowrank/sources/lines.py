@@ -137,9 +137,10 @@ def _in_order(df: DataFrame, column: str) -> DataFrame:
 def write_line_files(df: DataFrame, path: str, line: Column, order_by: str) -> None:
     """Write a ``file_name=NAME`` folder per value of ``file_name``, its lines following ``order_by``.
 
-    Ranges of lines go to separate tasks, so a huge file becomes many parts. The number of tasks is
-    fixed, because creating a file takes time however few bytes it gets.
+    Ranges of lines go to separate tasks, so a huge file becomes many parts. Creating a file takes
+    time however few bytes it gets, so the tasks are not coalesced, and the files are taken in hash
+    order to spread the small ones over them.
     """
     order = ("file_name", order_by)
-    ranges = df.repartitionByRange(shuffle_partitions(df.sparkSession), *order).sortWithinPartitions(*order)
-    ranges.select("file_name", line).write.partitionBy("file_name").text(path)
+    ranges = df.repartitionByRange(shuffle_partitions(df.sparkSession), F.xxhash64("file_name"), *order)
+    ranges.sortWithinPartitions(*order).select("file_name", line).write.partitionBy("file_name").text(path)

@@ -220,6 +220,12 @@ def test_mixture_separates_planes_and_survives_copies_of_one_row(spark):
     assert np.isfinite(stacked(scored, "log_likelihood")).all()
 
 
+def test_mixture_separates_rows_that_differ_only_in_noise(spark):
+    df = vectors(spark, np.vstack([planted(2000, noise=1.0), planted(2000, noise=0.02)[:100]]))
+    components = stacked(with_memberships(df, fit_mixture(df, "id", 6, k=2, dim=2)), "component")
+    assert np.mean((components == components[-1]) == (np.arange(2100) >= 2000)) > 0.995
+
+
 def test_estimator_in_a_saved_pipeline(spark, tmp_path):
     df = vectors(spark, ROWS).select("id", *spread("features", "x", 6))
     assembler = VectorAssembler(inputCols=df.columns[1:], outputCol="all")
