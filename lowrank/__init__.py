@@ -7,7 +7,7 @@ from lowrank.errors import LowRankError
 from lowrank.linalg.axes import Axes, principal_axes
 from lowrank.linalg.model import FitSettings, Model
 from lowrank.operators.fitting import fit, fit_standardized
-from lowrank.operators.grouped import fit_by_group
+from lowrank.operators.group_fitting import fit_by_group
 from lowrank.operators.matrix import moments_of
 from lowrank.operators.rows import assemble, axis_scores, complete_rows, latent_scores, project
 from lowrank.sources.records import load_model, save_model

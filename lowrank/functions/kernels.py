@@ -2,7 +2,7 @@
 
 Written out as one expression, a product of more than a few dozen terms outgrows what the JVM
 compiles, and higher-order functions are interpreted cell by cell. A BLAS call on a whole batch is
-quicker than either at every width.
+quicker for all but the smallest products.
 """
 
 from __future__ import annotations

@@ -53,7 +53,7 @@ def arff_reduce(
     its own outputs. Other rows go to ``_rejected``, and files of another layout to ``_skipped``.
     """
     spark = files.lines.sparkSession
-    paths = new_outputs(spark, output, "matrix", "rejected", "skipped", "C", "reduced", "model")
+    paths = new_outputs(spark, output, "matrix", "rejected", "skipped", "C", "reduced", "model", "quarantine")
     parsed = materialize(labelled_vectors(files.lines, files.headers, n_numeric, classes, class_column))
     write_table(rejected_lines(parsed), paths.rejected)
     write_table(_skipped_files(files.headers, ~has_layout(n_numeric, class_column)), paths.skipped)

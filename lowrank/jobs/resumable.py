@@ -59,7 +59,7 @@ def fit_resumably(
         return stop_after is not None and model.iterations >= stop_after
 
     if not finished() and not paused():
-        with prepared(df, column, width) as matrix:
+        with prepared(df, settings.max_iter, column, width) as matrix:
             for model in iterate(matrix, settings, found):
                 if found.history and not _same_rows(found, model):
                     raise StateMismatchError("the rows have changed since the fit was saved")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lowrank.functions.vectors import vector_fault
 from lowrank.linalg.model import FitSettings
 from lowrank.operators.fitting import fit
-from lowrank.operators.grouped import fit_by_group
+from lowrank.operators.group_fitting import fit_by_group
 from lowrank.operators.labels import Classes, encode_labels
 from lowrank.operators.matrix import small_batches
 from lowrank.operators.model_tables import current_models

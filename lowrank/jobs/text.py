@@ -10,7 +10,7 @@ from lowrank.functions.row_models import pack_model, project_each
 from lowrank.functions.vectors import spread
 from lowrank.linalg.model import FitSettings, Model
 from lowrank.operators.fitting import fit
-from lowrank.operators.grouped import fit_by_group, fit_wide_groups
+from lowrank.operators.group_fitting import fit_by_group, fit_wide_groups
 from lowrank.operators.joins import join_lookup
 from lowrank.operators.matrix import MAX_SCATTER_WIDTH
 from lowrank.operators.rows import project

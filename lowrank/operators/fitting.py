@@ -17,21 +17,24 @@ from lowrank.operators.matrix import MAX_SCATTER_WIDTH, dense_matrix, moments_of
 
 Strategy = Literal["auto", "scatter", "iterative"]
 
+# Forming the scatter matrix costs about as much as one pass for each this many columns.
+COLUMNS_PER_PASS = 100
+
 
 @contextmanager
 def prepared(
-    df: DataFrame, column: str = "features", width: int | None = None, strategy: Strategy = "auto"
+    df: DataFrame, sweeps: int, column: str = "features", width: int | None = None, strategy: Strategy = "auto"
 ) -> Iterator[Sweepable]:
-    """The rows in the form that makes repeated sweeps cheapest.
+    """The rows in the form that makes up to ``sweeps`` sweeps cheapest.
 
     ``"scatter"`` reads them once into their scatter matrix, after which sweeps cost no Spark job.
     ``"iterative"`` caches them and makes a pass per sweep, holding nothing wider than the probe.
-    ``"auto"`` chooses by width. Both give the same results up to rounding.
+    ``"auto"`` weighs the width against the sweeps. Both give the same results up to rounding.
     """
     if strategy not in ("auto", "scatter", "iterative"):
         raise ValueError(f"unknown strategy {strategy!r}")
     width = vector_width(df, column) if width is None else width
-    if strategy == "scatter" or (strategy == "auto" and width <= MAX_SCATTER_WIDTH):
+    if strategy == "scatter" or (strategy == "auto" and width <= min(MAX_SCATTER_WIDTH, COLUMNS_PER_PASS * sweeps)):
         yield moments_of(df, column, width)
     elif df.is_cached:
         yield dense_matrix(df, column, width)
@@ -49,7 +52,7 @@ def fit(
     strategy: Strategy = "auto",
 ) -> Model:
     """Fit probabilistic PCA to a column of complete vectors. Reaching the step cap is no error."""
-    with prepared(df, column, width, strategy) as matrix:
+    with prepared(df, settings.max_iter, column, width, strategy) as matrix:
         return em.fit_matrix(matrix, settings, start)
 
 
@@ -74,7 +77,7 @@ def fit_standardized(
     strategy: Strategy = "auto",
 ) -> StandardizedFit:
     """Fit with every column scaled to unit variance, so that columns in large units do not dominate."""
-    with prepared(df, column, width, strategy) as matrix:
+    with prepared(df, settings.max_iter, column, width, strategy) as matrix:
         scaled = Standardized(matrix)
         return StandardizedFit(em.fit_matrix(scaled, settings), scaled.original_mean, scaled.scale)
 

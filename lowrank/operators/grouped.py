@@ -1,33 +1,33 @@
-"""One summary, and one independent model, per group of rows.
+"""The moments of each group of rows.
 
-A group is never gathered anywhere. Each task reduces its rows to one small partial per group, and
-only partials are shuffled, so a group with a third of the table costs no more than any other.
+Each task reduces the rows of a frequent key to one small partial before the shuffle, so a group with
+a third of the table is never gathered anywhere. Rows of rare keys are shuffled as they are, since a
+partial would be larger, so millions of small groups do no harm either.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lowrank.functions.kernels import Batches, coalesce_batches, map_batches, to_arrow, to_numpy
-from lowrank.linalg.axes import VARIANCE_FLOOR, leading_axes
-from lowrank.linalg.em import fit_many, fit_matrix
-from lowrank.linalg.model import FitSettings, Model
-from lowrank.linalg.moments import Moments
+from lowrank.linalg.moments import Moments, merge_optional
 from lowrank.operators.aggregate import tree_aggregate
-from lowrank.operators.matrix import dense_matrix
 
-# A task groups this many bytes of rows at a time, and emits its partials once they take as many.
+# A task groups this many bytes of rows at a time, and emits its partials once they take too much.
 TASK_BUFFER_BYTES = 16 << 20
+HELD_MOMENTS_BYTES = 40 << 20
+
+# Fewer rows of a key than this, within one buffer, are cheaper to shuffle as they are.
+MIN_SUMMARISED_ROWS = 16
 
 # The most that `collect_moments` brings back.
 COLLECT_CELLS = 1 << 25
@@ -35,10 +35,7 @@ COLLECT_CELLS = 1 << 25
 MOMENT_COLUMNS = "n_rows bigint, mean array<double>, scatter array<double>"
 MOMENT_NAMES = ("n_rows", "mean", "scatter")
 
-MODEL_COLUMNS = (
-    "n_rows bigint, means array<double>, components array<array<double>>, "
-    "noise_variance double, iterations int, converged boolean"
-)
+VECTOR = pa.list_(pa.float64())
 
 Group = tuple[tuple, Moments]
 
@@ -50,39 +47,46 @@ def grouped_moments(df: DataFrame, keys: Sequence[str], column: str = "features"
     """
     keys = list(keys)
     schema = keyed_schema(df, keys, MOMENT_COLUMNS)
-
-    def summarise(batches: Batches) -> Batches:
-        partials: dict[tuple, Moments] = {}
-        held_bytes = 0
-        for batch in coalesce_batches(batches, TASK_BUFFER_BYTES):
-            key_schema = batch.select(keys).schema
-            for key, rows in _split_by_key(batch, keys, column):
-                moments = Moments.of(rows)
-                if key in partials:
-                    partials[key] = partials[key].merge(moments)
-                    continue
-                if held_bytes >= TASK_BUFFER_BYTES:
-                    yield from _to_batches(partials.items(), key_schema)
-                    partials, held_bytes = {}, 0
-                partials[key] = moments
-                held_bytes += _footprint(moments)
-        if partials:
-            yield from _to_batches(partials.items(), key_schema)
-
-    def merge_sorted(batches: Batches) -> Batches:
-        for first in batches:
-            partials = (
-                group
-                for batch in chain([first], batches)
-                for group in zip(_key_tuples(batch, keys), read_moments(batch))
-            )
-            merged = (
-                (key, reduce(Moments.merge, map(itemgetter(1), run))) for key, run in groupby(partials, itemgetter(0))
-            )
-            yield from _to_batches(merged, first.select(keys).schema)
-
-    partials = map_batches(df.select(*keys, column), summarise, schema)
-    return map_batches(partials.repartition(*keys).sortWithinPartitions(*keys), merge_sorted, schema)
+    partials = map_batches(df.select(*keys, column), lambda batches: _summarise(batches, keys, column), schema)
+    gathered = partials.repartition(*keys).sortWithinPartitions(*keys)
+    return map_batches(gathered, lambda batches: _merge_sorted(batches, keys), schema)
+
+
+def _summarise(batches: Batches, keys: list[str], column: str) -> Batches:
+    """Reduce a task's rows to partial moments. A row that goes alone is its own mean, with an empty scatter."""
+    held: dict[tuple, Moments] = {}
+    for batch in coalesce_batches(batches, TASK_BUFFER_BYTES):
+        key_schema, members = batch.select(keys).schema, _members(batch, keys)
+        is_rare = pc.less(pc.list_value_length(members["_rows"]), MIN_SUMMARISED_ROWS)
+        alone = batch.take(members["_rows"].filter(is_rare).combine_chunks().flatten())
+        as_moments = [np.ones(len(alone), np.int64), alone[column].cast(VECTOR), to_arrow(np.empty((len(alone), 0)))]
+        yield pa.record_batch([*alone.select(keys).columns, *as_moments], [*keys, *MOMENT_NAMES])
+        for key, rows in _each_group(members.filter(pc.invert(is_rare)), keys):
+            held[key] = merge_optional(held.get(key), Moments.of(to_numpy(batch[column].take(rows))))
+            if len(held) * _footprint(held[key]) > HELD_MOMENTS_BYTES:
+                yield from _to_batches(held.items(), key_schema)
+                held = {}
+    if held:
+        yield from _to_batches(held.items(), key_schema)
+
+
+def _merge_sorted(batches: Batches, keys: list[str]) -> Batches:
+    """Merge partials that arrive sorted by key, holding one batch and one running total at a time."""
+
+    def pieces(batch: pa.RecordBatch) -> Iterator[Group]:
+        goes_alone = to_numpy(batch["n_rows"]) == 1
+        for key, rows in _each_group(_members(batch, keys), keys):
+            alone, summarised = rows[goes_alone[rows]], rows[~goes_alone[rows]]
+            if len(alone):
+                yield key, Moments.of(to_numpy(batch["mean"].take(alone)))
+            if len(summarised):
+                yield key, reduce(Moments.merge, read_moments(batch.take(summarised)))
+
+    first = next(batches, None)
+    if first is not None:
+        runs = groupby(chain.from_iterable(map(pieces, chain([first], batches))), itemgetter(0))
+        merged = ((key, reduce(Moments.merge, map(itemgetter(1), run))) for key, run in runs)
+        yield from _to_batches(merged, first.select(keys).schema)
 
 
 def read_moments(batch: pa.RecordBatch | pa.Table, prefix: str = "") -> list[Moments | None]:
@@ -114,98 +118,20 @@ def collect_moments(df: DataFrame, key: str, width: int, column: str = "features
     return dict(zip(table.column(key).to_pylist(), read_moments(table)))
 
 
-def fit_by_group(
-    df: DataFrame,
-    keys: Sequence[str],
-    settings: FitSettings = FitSettings(),
-    column: str = "features",
-    starts: DataFrame | None = None,
-) -> DataFrame:
-    """Fit every group on its own rows, and return a model table with one row per group.
-
-    A group that does not vary in more directions than it has components keeps its row, with null
-    ``components``, and does not disturb the others. ``starts`` is a model table with one row per
-    key: given that, each group goes on from its own model, in that model's dimension, and groups
-    without one are left out.
-    """
-    keys = list(keys)
-    groups = grouped_moments(df, keys, column)
-    if starts is not None:
-        groups = groups.join(starts.select(*keys, "components", "noise_variance"), keys)
-
-    def fit_batches(batches: Batches) -> Batches:
-        for batch in filter(len, batches):
-            yield pa.record_batch({key: batch.column(key) for key in keys} | _fit_batch(batch, settings))
-
-    return map_batches(groups, fit_batches, keyed_schema(df, keys, MODEL_COLUMNS))
-
-
-def fit_wide_groups(df: DataFrame, key: str, widths: Mapping[str, int], settings: FitSettings) -> Iterator[DataFrame]:
-    """As ``fit_by_group``, for groups too wide for a scatter matrix: one distributed fit after another.
-
-    ``widths`` names the groups. Each one that can be fitted yields a model table of one row.
-    """
-    schema = keyed_schema(df, [key], MODEL_COLUMNS)
-    for name, width in widths.items():
-        with dense_matrix(df.where(F.col(key) == name), width=width).cached() as matrix:
-            if leading_axes(matrix, settings.dim + 1, tol=0.01).rank <= settings.dim:
-                continue
-            model = fit_matrix(matrix, settings)
-        arrays = model.mean.tolist(), model.components.tolist()
-        row = name, model.n_rows, *arrays, model.noise_variance, model.iterations, model.converged
-        yield df.sparkSession.createDataFrame([row], schema).coalesce(1)
-
-
-def _fit_batch(batch: pa.RecordBatch, settings: FitSettings) -> dict[str, pa.Array]:
-    groups = read_moments(batch)
-    if "components" in batch.column_names:
-        stored = zip(batch.column("components"), batch.column("noise_variance").to_pylist())
-        starts = [Model(to_numpy(components.values), noise) for components, noise in stored]
-    else:
-        seeded = {width: Model.seeded(width, settings.dim, settings.seed) for width in {g.width for g in groups}}
-        starts = [seeded[group.width] for group in groups]
-
-    by_shape = defaultdict(list)
-    for index, (group, start) in enumerate(zip(groups, starts)):
-        if _varying_directions(group) > start.dim:
-            by_shape[start.components.shape].append(index)
-    components = [pa.nulls(1, pa.list_(pa.list_(pa.float64())))] * len(groups)
-    steps = [None] * len(groups)
-    for indices in by_shape.values():
-        fitted = fit_many([groups[index] for index in indices], [starts[index] for index in indices], settings)
-        for index, (model, last_step) in zip(indices, fitted):
-            components[index], steps[index] = to_arrow(model.components[None]), last_step
-    return {
-        "n_rows": batch.column("n_rows"),
-        "means": batch.column("mean"),
-        "components": pa.concat_arrays(components),
-        "noise_variance": pa.array([step and step.noise_variance for step in steps], pa.float64()),
-        "iterations": pa.array([step and step.iteration for step in steps], pa.int32()),
-        "converged": pa.array([step and step.converged for step in steps], pa.bool_()),
-    }
-
-
-def _varying_directions(moments: Moments) -> int:
-    if not np.isfinite(moments.scatter).all():
-        return 0
-    return int((np.linalg.eigvalsh(moments.covariance) > VARIANCE_FLOOR).sum())
-
-
 def keyed_schema(df: DataFrame, keys: list[str], columns: str) -> StructType:
     """The key columns of ``df`` followed by ``columns``."""
     return StructType([*df.select(keys).schema.toNullable(), *StructType.fromDDL(columns)])
 
 
-def _key_tuples(batch: pa.RecordBatch | pa.Table, keys: list[str]) -> Iterator[tuple]:
-    return zip(*(batch.column(key).to_pylist() for key in keys))
+def _members(batch: pa.RecordBatch, keys: list[str]) -> pa.Table:
+    """Each key of a batch, in order of appearance, with the positions of its ``_rows``."""
+    numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(len(batch))))
+    groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list"), ("_row", "min")])
+    return groups.sort_by("_row_min").rename_columns({"_row_list": "_rows"})
 
 
-def _split_by_key(batch: pa.RecordBatch, keys: list[str], column: str) -> Iterator[tuple[tuple, np.ndarray]]:
-    numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(len(batch))))
-    members = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
-    vectors = batch.column(column)
-    for key, rows in zip(_key_tuples(members, keys), members.column("_row_list")):
-        yield key, to_numpy(vectors.take(rows.values))
+def _each_group(members: pa.Table, keys: list[str]) -> Iterator[tuple[tuple, np.ndarray]]:
+    return zip(zip(*(members[key].to_pylist() for key in keys)), members["_rows"].to_numpy())
 
 
 def _footprint(moments: Moments) -> int:
@@ -220,6 +146,6 @@ def _to_batches(groups: Iterable[Group], key_schema: pa.Schema) -> Batches:
         keys, summaries = zip(*chunk)
         columns = [pa.array(values, field.type) for values, field in zip(zip(*keys), key_schema)]
         columns.append(pa.array([moments.n_rows for moments in summaries], pa.int64()))
-        columns.append(pa.array([moments.mean for moments in summaries], pa.list_(pa.float64())))
-        columns.append(pa.array([moments.scatter.ravel() for moments in summaries], pa.list_(pa.float64())))
+        columns.append(pa.array([moments.mean for moments in summaries], VECTOR))
+        columns.append(pa.array([moments.scatter.ravel() for moments in summaries], VECTOR))
         yield pa.record_batch(columns, names=[*key_schema.names, *MOMENT_NAMES])

@@ -99,7 +99,10 @@ class DailyResiduals(_RunningTotals):
     maxima = ("max_error",)
 
     def writer(self, observations: DataFrame, models: DataFrame, width: int, late_hours: int = 24) -> DataStreamWriter:
-        """A row is late if it was received more than ``late_hours`` after it was measured."""
+        """A row is late if it was received more than ``late_hours`` after it was measured.
+
+        ``models`` is taken to be fixed while the stream runs. Restart it to bring in new ones.
+        """
         schedule = ModelSchedule.of_whole_models(models, width)
 
         def to_terms(batch: DataFrame) -> DataFrame:

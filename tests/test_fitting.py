@@ -19,7 +19,7 @@ from lowrank.operators import rows as row_operators
 from lowrank.operators.classify import classify, train_class_models, train_on_standardized_axes, train_on_wide_axes
 from lowrank.operators.clustering import cluster_scores, fit_mixture, with_memberships
 from lowrank.operators.fitting import fit, fit_standardized
-from lowrank.operators.grouped import fit_by_group
+from lowrank.operators.group_fitting import fit_by_group
 from lowrank.operators.missing import fit_with_missing, impute_missing
 from lowrank.operators.outliers import fit_robust
 from lowrank.operators.sampling import uniform_sample

@@ -12,8 +12,10 @@ import pytest
 from lowrank.cli import main
 from lowrank.errors import StateMismatchError
 from lowrank.jobs.resumable import fit_resumably
-from lowrank.jobs.tables import CurrentModels, upsert_reduced_rows
+from lowrank.jobs.sparse import fit_sparse
+from lowrank.jobs.tables import CurrentModels, reduce_labelled_table, upsert_reduced_rows
 from lowrank.linalg.model import FitSettings
+from lowrank.operators.sparse import SparseMatrix
 from lowrank.plans.inputs import observation_rows
 from lowrank.sources.records import load_model
 from lowrank.sources.snapshots import KeyedTable
@@ -163,6 +165,31 @@ def test_reduce_table_keeps_other_columns_and_explains_rejections(spark, run, ou
     assert stacked(output("quarantine"), "reason").tolist() == ["no_vector", "wrong_width", "null_cell", "not_finite"]
 
 
+def test_a_labelled_table_is_exported_in_id_order_with_its_codes(spark, output, tmp_path):
+    df = vectors(spark, [*ROWS, None], label=[b"b", b"a"] * 59 + [b"\xff", None, b"a"])
+    reduce_labelled_table(df, str(tmp_path / "out"), 9, ["b", "a"], "id", STEPS)
+    rows = np.column_stack([ROWS[:118], [0, 1] * 59])
+    assert (matrix_of(tmp_path / "out_matrix") == rows).all()
+    assert_close(matrix_of(tmp_path / "out_C"), formulas.fit(rows, 2, steps=6).components)
+    assert stacked(output("quarantine"), "reason").tolist() == ["no_class_code", "no_class_code", "no_vector"]
+
+
+def test_fit_sparse_saves_the_model_and_the_skipped_entries(spark, output, tmp_path):
+    entries = [(0, 0, 1.0), (1, 1, 2.0), (2, 2, 4.0), (2, 3, 1.0)]
+    table = spark.createDataFrame(entries, "row_id long, feature int, value double")
+    fit_sparse(SparseMatrix(spark.range(4).toDF("row_id"), table, 3), str(tmp_path / "out"), FitSettings(1, 2))
+    expected = formulas.fit(np.eye(4, 3) * [1, 2, 4], 1, steps=2)
+    assert_close(load_model(spark, str(tmp_path / "out_model")).history, expected.history)
+    assert_close(matrix_of(tmp_path / "out_C"), expected.components)
+    assert output("quarantine").collect() == [(2, 3, 1.0, "feature_out_of_range")]
+
+
+def test_fit_resumable_can_be_run_again(spark, run, tmp_path):
+    vectors(spark, ROWS).write.parquet(str(tmp_path / "in"), mode="append")
+    assert [run("fit-resumable", "--width=9", f"--maxIters={steps}") for steps in (3, 3, 4)] == [0, 0, 1]
+    assert_close(np.loadtxt(tmp_path / "out_C", delimiter=","), formulas.fit(ROWS, 3, steps=3).components)
+
+
 def test_fit_groups_lists_the_unfitted(spark, run, output, tmp_path):
     vectors(spark, ROWS, site=["big"] * 118 + ["tiny"] * 2).write.parquet(str(tmp_path / "in"), mode="append")
     assert run("fit-groups", "--width=9", "--keys", "site") == 0

@@ -98,11 +98,13 @@ def test_rows_are_numbered_across_every_level(spark):
     assert sorted(numbered.collect()) == [(key, id, place) for key in "ab" for place, id in enumerate(ids)]
 
 
-def test_more_groups_than_a_task_holds_at_once(spark):
-    rows = planted(1200, 150)
-    keys = np.arange(1200) % 300
-    assert 300 * 150**2 * 8 > 3 * grouped.TASK_BUFFER_BYTES
-    groups = grouped.collect_moments(vectors(spark, rows, partitions=2, key=keys), "key", 150)
+@pytest.mark.parametrize("rows_per_group", [4, 32])
+def test_more_groups_than_a_task_holds_at_once(spark, configure, rows_per_group):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    rows = planted(300 * rows_per_group, 200)
+    keys = np.arange(len(rows)) % 300
+    assert 300 * 200**2 * 8 > 2 * grouped.HELD_MOMENTS_BYTES
+    groups = grouped.collect_moments(vectors(spark, rows, partitions=2, key=keys), "key", 200)
     assert len(groups) == 300
     for key, moments in groups.items():
         assert_close(moments.covariance, np.cov(rows[keys == key].T, bias=True))
