@@ -9,26 +9,34 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lowrank.session import shuffle_partitions
+from lowrank.session import materialize, shuffle_partitions
 
-# The largest lookup that is broadcast, and the most rows of one key that a task should join.
+# The largest lookup that is broadcast by default, and the most rows of one key that a task should join.
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_SALT = 500_000
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", lookup_bytes: int | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    lookup_bytes: int | None = None,
+    broadcast_bytes: int | None = None,
+    reused: bool = False,
 ) -> DataFrame:
     """Inner or left join on ``keys``: by broadcast if ``lookup`` is small enough, else salted.
 
     Without ``lookup_bytes`` the lookup is measured first, so it should be a stored table or a
-    checkpoint rather than a long computation.
+    checkpoint rather than a long computation. If the result is ``reused`` by several jobs, a salted
+    join is checkpointed, so that the facts are shuffled only once.
     """
-    if lookup_bytes is None:
-        lookup_bytes = measure_bytes(lookup)
-    if lookup_bytes <= BROADCAST_BYTES:
+    size = measure_bytes(lookup) if lookup_bytes is None else lookup_bytes
+    if size <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(facts, lookup, keys, how)
+    joined = salted_join(facts, lookup, keys, how)
+    return materialize(joined) if reused else joined
 
 
 def measure_bytes(df: DataFrame) -> int:

@@ -25,6 +25,11 @@ from lowrank.session import materialize, shuffle_partitions, tuned
 PARTS_FOLDER = re.compile(r"/file_name=([^/]*)/[^/]*\Z")
 EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
+# What identifies a split, and how large the table of their offsets may get before it is no longer
+# broadcast. That is over a million splits, or well over 100 TB.
+SPLIT = ("_path", "_split")
+OFFSETS_BROADCAST_BYTES = 256 << 20
+
 # Opening a file takes about as long as parsing this many bytes. Spark's far higher guess would give
 # one task a whole large file and the others a few small ones each.
 OPEN_COST_BYTES = 16 << 10
@@ -49,34 +54,42 @@ def read_lines(spark: SparkSession, path: str, parse: Callable[[DataFrame], Data
     within its split, and a count per split turns that into its place in the file. The scan is
     checkpointed first, because Spark may split the files differently each time it plans one.
     """
-    settings = {
-        "spark.sql.files.openCostInBytes": OPEN_COST_BYTES,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-    }
-    with tuned(spark, settings):
-        scanned = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path AS _path",
-            "_metadata.file_block_start AS _split",
-            "monotonically_increasing_id() AS _ordinal",
-            "value AS line",
-        )
-        scanned = materialize(parse(scanned) if parse else scanned)
+    scanned = _scan(spark, path, parse or (lambda lines: lines))
     # One row per split: no more than Spark itself has listed in order to plan the scan.
-    counts = scanned.groupBy("_path", "_split").agg(F.min("_ordinal").alias("first"), F.count("*").alias("lines"))
+    counts = scanned.groupBy(*SPLIT).agg(F.min("_ordinal").alias("first"), F.count("*").alias("lines"))
     splits = counts.toArrow().to_pandas()
     offsets = _split_offsets(splits)
     lookup = spark.createDataFrame(
         offsets, "_path string, _split bigint, file_name string, _to_line_no bigint, _to_line_id bigint"
     )
-    numbered = join_lookup(scanned, lookup, ["_path", "_split"], lookup_bytes=offsets.nbytes).selectExpr(
+    placed = join_lookup(
+        scanned, lookup, SPLIT, lookup_bytes=offsets.nbytes, broadcast_bytes=OFFSETS_BROADCAST_BYTES, reused=True
+    )
+    numbered = placed.selectExpr(
         "_ordinal + _to_line_id AS line_id",
         "file_name",
         "_ordinal + _to_line_no AS line_no",
-        *scanned.drop("_path", "_split", "_ordinal").columns,
+        *scanned.drop(*SPLIT, "_ordinal").columns,
     )
     return numbered.withMetadata("line_id", {LINE_COUNT: int(splits["lines"].sum())})
 
 
+def _scan(spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The parsed lines, each with its split and an ``_ordinal`` that counts up within the split."""
+    settings = {
+        "spark.sql.files.openCostInBytes": OPEN_COST_BYTES,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+    }
+    with tuned(spark, settings):
+        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS _path",
+            "_metadata.file_block_start AS _split",
+            "monotonically_increasing_id() AS _ordinal",
+            "value AS line",
+        )
+        return materialize(parse(lines))
+
+
 def _split_offsets(splits: pd.DataFrame) -> pa.Table:
     paths = [unquote(uri) for uri in splits["_path"]]
     splits = splits.assign(file_name=_file_names(paths), part=[_sort_key(path) for path in paths])
@@ -101,7 +114,7 @@ def _file_names(paths: list[str]) -> list[str]:
 
 def _sort_key(name: str) -> str:
     """Name order, in which Spark's ``part-100000`` follows its ``part-99999``."""
-    return re.sub(r"(?<=\bpart-)\d{5,}", lambda number: number[0].zfill(12), name)
+    return re.sub(r"part-(\d{5,})", lambda part: f"part-{part[1]:0>12}", name)
 
 
 def number_within_files(rows: DataFrame) -> DataFrame:
@@ -115,9 +128,10 @@ def write_lines(df: DataFrame, path: str, line: Column, order_by: str | None = N
     The parts are written in parallel. A single file has to come from one task, so it is on request
     only; the lines are then still computed in parallel, ahead of the shuffle.
     """
-    if single_file:
-        lines = df.select(line.alias("_line"), order_by or F.lit(0)).repartition(1)
-        lines = (lines.sortWithinPartitions(order_by) if order_by else lines).select("_line")
+    if single_file and order_by:
+        lines = df.select(line.alias("_line"), order_by).repartition(1).sortWithinPartitions(order_by).select("_line")
+    elif single_file:
+        lines = df.select(line).repartition(1)
     else:
         lines = (_in_order(df, order_by) if order_by else df).select(line)
     lines.write.text(path)
@@ -130,8 +144,9 @@ def _in_order(df: DataFrame, column: str) -> DataFrame:
         return df.orderBy(column)
     fewest, most = LINES_PER_PART
     per_part = min(max(math.ceil(n_lines / shuffle_partitions(df.sparkSession)), fewest), most)
-    part = F.expr(f"int(`{column}` div {per_part})")
-    return df.repartitionById(math.ceil(n_lines / per_part), part).sortWithinPartitions(column)
+    n_parts = math.ceil(n_lines / per_part)
+    part = F.expr(f"int(least(greatest(`{column}` div {per_part}, 0), {n_parts - 1}))")
+    return df.repartitionById(n_parts, part).sortWithinPartitions(column)
 
 
 def write_line_files(df: DataFrame, path: str, line: Column, order_by: str) -> None:

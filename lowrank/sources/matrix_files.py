@@ -62,7 +62,7 @@ def read_matrices(spark: SparkSession, path: str) -> tuple[TextMatrix, DataFrame
     """Read each file under ``path`` as a matrix of its own width. Also gives each file's ``n_rows`` and ``n_cols``."""
     lines = read_lines(spark, path, parse_rows)
     files = materialize(matrix_shapes(lines).select("file_name", "n_rows", "n_cols"))
-    return TextMatrix(join_lookup(lines, files.drop("n_rows"), ["file_name"]), F.col("n_cols")), files
+    return TextMatrix(join_lookup(lines, files.drop("n_rows"), ["file_name"], reused=True), F.col("n_cols")), files
 
 
 def write_matrix(

@@ -15,9 +15,10 @@ from lowrank.operators import aggregate, grouped, joins, labels, model_tables, r
 from lowrank.operators.fitting import fit
 from lowrank.operators.matrix import moments_of
 from lowrank.plans import learning, reduction, scoring, statistics, text
+from lowrank.sources import lines
 from tests import formulas
 from tests.brute_force import Expected
-from tests.support import assert_close, assert_same_rows, plan_of, planted, vectors
+from tests.support import assert_close, assert_same_rows, plan_of, planted, text_of, vectors
 
 ROWS = planted()
 
@@ -83,6 +84,22 @@ def test_results_do_not_depend_on_broadcasts(spark, no_broadcasts, monkeypatch,
     assert_same_rows(plan(spark, awkward_dir), getattr(Expected(awkward_dir), plan.__name__)())
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, lines.OFFSETS_BROADCAST_BYTES])
+def test_numbered_lines_are_not_shuffled_on_each_use(spark, no_broadcasts, monkeypatch, tmp_path, broadcast_bytes):
+    monkeypatch.setattr(lines, "OFFSETS_BROADCAST_BYTES", broadcast_bytes)
+    (tmp_path / "numbers.txt").write_text("\n".join(map(str, range(20_000))))
+    numbered = lines.read_lines(spark, str(tmp_path))
+    assert numbered.where("line_id = line AND line_no = line").count() == 20_000
+    assert "hashpartitioning" not in plan_of(numbered)
+
+
+def test_ids_beyond_the_known_line_count_are_still_written_in_order(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(lines, "LINES_PER_PART", (1, 5))
+    ids = spark.range(-10, 40).repartition(3).withMetadata("id", {lines.LINE_COUNT: 20})
+    lines.write_lines(ids, str(tmp_path / "out"), F.col("id").cast("string"), "id")
+    assert text_of(tmp_path / "out").split() == list(map(str, range(-10, 40)))
+
+
 def test_a_long_class_list_is_joined(spark):
     classes = [f"é{number}" for number in range(500, 0, -1)]
     df = spark.createDataFrame([("é7".encode(),), (b"\xe97",), (None,)], "label binary")
