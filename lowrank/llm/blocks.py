@@ -53,7 +53,9 @@ class Block:
 class Corpus:
     """The rows of a DataFrame with a non-null ``text`` column, packed into blocks."""
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, docs: DataFrame):
+        block_bytes = BLOCK_BYTES
+
         def pack(batches: Batches) -> Batches:
             block = TaskContext.get().partitionId() << 36
             for rows in resized(batches, "text", block_bytes):
@@ -71,8 +73,8 @@ class Corpus:
 
         ``bytes_per_key`` is the expected text per key, and sets the number of shards. Unless
         ``exact``, only half of each key is sent, and about one total in 4,000 is too large; none is
-        too small. The result is for ``map_counted``. Its column ``n_distinct`` adds up to the number
-        of keys with a total above 0.
+        too small. The result is for ``map_counted``. Its column ``n_counted`` adds up to the sum of
+        all counts, and ``n_distinct`` to the number of keys with a total above 0.
         """
         n_shards = self.n_bytes // (bytes_per_key * SHARD_KEYS) + 1
         key_type = np.dtype(np.uint64 if exact else np.uint32)
@@ -94,13 +96,13 @@ class Corpus:
             offsets //= key_type.itemsize
             tally = Tally(data.view(key_type).astype(np.uint64) << (64 - 8 * key_type.itemsize))
             totals = tally.totals(_unpack_counts(requests))
-            n_distinct = np.zeros(len(requests), np.int64)
-            n_distinct[0] = np.count_nonzero(totals)
+            once = np.arange(len(requests)) == 0
+            sums = {"n_counted": once * totals.sum(), "n_distinct": once * np.count_nonzero(totals)}
             address = {"block": requests["block"], "shard": requests["shard"]}
-            return pa.table(address | {"n_distinct": n_distinct} | _pack_counts(offsets, tally.spread(totals)))
+            return pa.table(address | sums | _pack_counts(offsets, tally.spread(totals)))
 
         requests = map_batches(self._blocks, ask, f"block bigint, shard bigint, keys binary, {_COUNTS}")
-        schema = f"block bigint, shard bigint, n_distinct bigint, {_COUNTS}"
+        schema = f"block bigint, shard bigint, n_counted bigint, n_distinct bigint, {_COUNTS}"
         return stored(requests.groupBy("shard").applyInArrow(answer, schema))
 
     def map_counted(
@@ -114,8 +116,8 @@ class Corpus:
             kinds = answers["kind"].to_numpy()
             return function(block, [_unpack_counts(answers.filter(kinds == kind)) for kind in range(n_kinds)])
 
-        tagged = [part.drop("n_distinct").withColumn("kind", F.lit(kind)) for kind, part in enumerate(counts)]
-        return self.map_with(reduce(DataFrame.union, tagged), with_totals, StructType.fromDDL(schema))
+        tagged = reduce(DataFrame.union, (part.withColumn("kind", F.lit(kind)) for kind, part in enumerate(counts)))
+        return self.map_with(tagged.drop("n_counted", "n_distinct"), with_totals, StructType.fromDDL(schema))
 
     def map_with(
         self, notes: DataFrame, function: Callable[[Block, pa.Table], Columns], schema: StructType

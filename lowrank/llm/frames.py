@@ -38,6 +38,11 @@ def carried(df: DataFrame, *replaced: str) -> Column:
     return F.struct(*(F.col("`" + name.replace("`", "``") + "`") for name in names)).alias("carried")
 
 
+def with_new_text(docs: DataFrame, rest: Column, text: Column) -> list[Column]:
+    """The columns of ``docs`` in their order, taken from ``text`` and from the struct ``rest`` that carried the others."""
+    return [(text if name.lower() == "text" else rest[name]).alias(name) for name in docs.columns]
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` in the shared folder, and free the shuffle files that it took to compute."""
     with tuned(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):

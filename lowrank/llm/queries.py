@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 from itertools import cycle, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lowrank.llm import mixing, quality
+from lowrank.llm import jaccard, language_model, mixing, neighbours, pieces, quality, repeats, token_store, toxicity, urls
 from lowrank.llm.frames import stored, whole_text, word_count
+from lowrank.session import fresh_path
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -18,33 +20,112 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>",
 }
 
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+END_OF_DOCUMENT_ID = 2
+
+URL_RULES = (
+    (urls.ALLOW, "org/"),
+    (urls.BLOCK, "example.org/es/"),
+    (urls.BLOCK, "example.org/en/1"),
+    (urls.ALLOW, "com/fr/"),
+    (urls.BLOCK, "com/de/"),
+)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A vocabulary file in ``folder``, by default the one that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def alternating_weights(sources: Sequence[mixing.Source]) -> list[int]:
     """The weights 5, 2, 1, repeated over the sources in name order."""
     return list(islice(cycle((5, 2, 1)), len(sources)))
 
 
-def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words a mix as large as the corpus takes from each document, next to its source's target."""
+def toxicity_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's severity from 0 (harmless) over 1 (mild) to 2 (severe), learned from the yes-or-no labels."""
     docs = read_table(spark, sf_dir, "documents")
-    sizes = stored(
-        docs.select("doc_id", "source", word_count(whole_text()).alias("size"), F.monotonically_increasing_id().alias("row"))
+    grades = read_table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    return toxicity.score_severity(docs, toxicity.fit_severity(docs, grades, split_top_grade=True))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group under a Jaccard similarity of 0.9 between three-word shingles, and its number of links."""
+    return jaccard.jaccard_components(read_table(spark, sf_dir, "documents"), shingle_words=3, similarity=0.9)
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's verdict. The pages that ``URL_RULES`` decide are the labels for the rules that judge the others."""
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
+    listed = stored(urls.listed_verdicts(pages, urls.rule_list(spark, URL_RULES)))
+    return urls.judge_urls(pages, listed, urls.mine_block_rules(listed)).drop("url")
+
+
+def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents' token ids as ORC, and report each document's place, length and checksum from the files."""
+    path, docs = fresh_path(spark, "tokens"), read_table(spark, sf_dir, "documents")
+    token_store.write_token_store(docs, path, tokenizer_file(BYTE_LEVEL_TOKENIZER), END_OF_DOCUMENT_ID)
+    written = token_store.read_token_store(spark, path)
+    return written.select("doc_id", "start", "n_tokens", token_store.ids_crc32("ids").alias("ids_crc32"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of six sevenths of the corpus."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scoring = language_model.score_documents(read_table(spark, sf_dir, "documents"), ~held_out.eqNullSafe(True))
+    return scoring.scores.select(
+        "doc_id",
+        (~F.col("trained")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(scoring.size.n_tokens).cast("bigint").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
     )
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What every document loses when all repeated strings of 400 bytes go, and a digest of what it keeps."""
+    found = repeats.find_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"), length=400)
+    n_spans, digest = F.size("spans").cast("bigint"), F.sha2("kept", 256)
+    return found.select("doc_id", "n_bytes", "n_removed", n_spans.alias("n_spans"), digest.alias("kept_sha256"))
+
+
+def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, whether both libraries agree on them, and whether they decode to the text."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return pieces.encode_pieces(docs, tokenizer_file(PIECE_MODEL))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For the embeddings whose id is a multiple of 100, the ten nearest found among all others."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    found = neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+    return found.withColumnRenamed("distance", "score")
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words a mix as large as the corpus takes from each document, next to its source's target."""
+    size, row = word_count(whole_text()).alias("size"), F.monotonically_increasing_id().alias("row")
+    sizes = stored(read_table(spark, sf_dir, "documents").select("doc_id", "source", size, row))
     mix = mixing.mix_sources(sizes, alternating_weights, size=F.col("size"))
-    taken = mix.documents.groupBy("row").agg(F.sum("size").alias("taken"))
+    drawn = mix.documents.groupBy("row").agg(F.sum("size").alias("taken"))
+    taken = F.coalesce("taken", F.lit(0)).alias("taken")
     return (
-        sizes.join(taken, "row", "left")
+        sizes.join(drawn, "row", "left")
         .join(F.broadcast(mix.targets), sizes["source"].eqNullSafe(mix.targets["source"]))
-        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), sizes["source"])
+        .select("doc_id", "size", "source_size", "target", taken, sizes["source"])
     )
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's quality counts, and whether the thresholds of its language and source keep it."""
+    """Every document's quality counts, and whether the thresholds of its language and source keep it."""
     measured = stored(quality.measure_quality(read_table(spark, sf_dir, "documents")).drop("text"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return quality.judge_quality(measured).select("doc_id", *counts, "base_failed", "kept", "failed_signals")
