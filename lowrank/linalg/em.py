@@ -44,23 +44,38 @@ def iterate(matrix: Sweepable, settings: FitSettings, model: Model) -> Iterator[
     while not model.converged and model.iterations < settings.max_iter:
         sweep = _expect(matrix, model)
         if not model.history:
-            _require_rank(sweep, model.dim)
-        model = _maximise(model, sweep, settings)
+            _require_rank(matrix, sweep, model.dim)
+        model = maximise(model, sweep, settings)
         log.info("step %d: noise variance %r", model.iterations, model.noise_variance)
         yield model
 
 
 def step(matrix: Sweepable, model: Model, settings: FitSettings = FitSettings()) -> Model:
     """Take exactly one step, whatever the history of the model."""
-    return _maximise(model, _expect(matrix, model), settings)
+    return maximise(model, _expect(matrix, model), settings)
 
 
-def fit_many(groups: Sequence[Moments], starts: Sequence[Model], settings: FitSettings) -> list[tuple[Model, Step]]:
+def fit_many(
+    groups: Sequence[Moments], starts: Sequence[Model], settings: FitSettings
+) -> list[tuple[Model, Step] | None]:
     """Fit equally shaped groups side by side, and return each one's model and last step.
 
     Stacking the groups makes a step a handful of NumPy calls however many there are. Each group
-    leaves the stack when it converges, so it gets the result that it would get alone.
+    leaves the stack when it converges, so it gets the result that it would get alone. That is
+    ``None`` if a step of its fit is singular or overflows. NumPy does not say which matrix of a stack
+    was singular, so the stack is then halved until that group stands alone.
     """
+    try:
+        with np.errstate(all="ignore"):
+            return [(model, last) if model.is_finite else None for model, last in _fit_stack(groups, starts, settings)]
+    except np.linalg.LinAlgError:
+        if len(groups) == 1:
+            return [None]
+        half = len(groups) // 2
+        return fit_many(groups[:half], starts[:half], settings) + fit_many(groups[half:], starts[half:], settings)
+
+
+def _fit_stack(groups: Sequence[Moments], starts: Sequence[Model], settings: FitSettings) -> list[tuple[Model, Step]]:
     components = np.stack([start.components for start in starts])
     noise = np.array([start.noise_variance for start in starts])
     scatter = np.stack([group.scatter for group in groups])
@@ -95,7 +110,8 @@ def _expect(matrix: Sweepable, model: Model) -> Sweep:
     return sweep
 
 
-def _maximise(model: Model, sweep: Sweep, settings: FitSettings) -> Model:
+def maximise(model: Model, sweep: Sweep, settings: FitSettings) -> Model:
+    """The model after one step, given the sweep of its latent map."""
     try:
         components, noise = _update(
             model.components, model.noise_variance, sweep.product, sweep.n_rows, sweep.sum_sq, settings
@@ -122,13 +138,18 @@ def _settled(delta_c, delta_noise, settings: FitSettings):
     return (delta_c < settings.tol) & (delta_noise < settings.tol)
 
 
-def _require_rank(sweep: Sweep, dim: int) -> None:
+def _require_rank(matrix: Sweepable, sweep: Sweep, dim: int) -> None:
     """ZᵀZ·P has full column rank exactly if Z has rank ``dim`` or more, for a generic P.
 
-    Each feature is divided by its spread first, so the verdict does not depend on its unit.
+    The verdict must not depend on the features' units. A feature in huge units can swamp the sweep
+    at hand, so before giving up, one more is made in which every feature has unit spread.
     """
-    varying = sweep.squares > 0
-    balanced = sweep.product[varying] / np.sqrt(sweep.squares[varying])[:, None]
-    rank = np.linalg.matrix_rank(balanced, rtol=RANK_TOLERANCE) if varying.any() else 0
-    if rank < dim:
-        raise RankError(f"the centred rows have rank {rank}, below the {dim} dimensions asked for")
+    weights = np.divide(1, np.sqrt(sweep.squares), out=np.zeros(matrix.width), where=sweep.squares > 0)[:, None]
+
+    def rank(product: np.ndarray) -> int:
+        return np.linalg.matrix_rank(weights * product, rtol=RANK_TOLERANCE)
+
+    if rank(sweep.product) < dim:
+        found = rank(matrix.sweep(weights * np.random.default_rng(0).standard_normal((matrix.width, dim + 2))).product)
+        if found < dim:
+            raise RankError(f"the centred rows have rank {found}, below the {dim} dimensions asked for")

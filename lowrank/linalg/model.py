@@ -104,6 +104,14 @@ class Model:
     def converged(self) -> bool:
         return bool(self.history) and self.history[-1].converged
 
+    @property
+    def last_step(self) -> Step:
+        return self.history[-1] if self.history else Step(0, self.noise_variance, np.inf, np.inf, False)
+
+    @property
+    def is_finite(self) -> bool:
+        return bool(np.isfinite(self.components).all() and np.isfinite(self.noise_variance))
+
     @property
     def latent_map(self) -> np.ndarray:
         """P = C(CᵀC + sI)⁻¹, which takes a centred row to the posterior mean of its scores."""

@@ -6,11 +6,18 @@ Golub and LeVeque (1983). One pass is therefore enough, and large column offsets
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 import numpy as np
 
+# The relative error that a long sum of products, added up by someone else, is taken to have.
+SUM_ROUNDING = 1e-12
+
+# The share of a probe that must lie outside the earlier ones to be worth a pass, and the most probe cells kept.
+NEW_DIRECTION = 1e-13
+REMEMBERED_CELLS = 1 << 23
+
 
 def centred(rows: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Return the column means and the rows minus them.
@@ -76,9 +83,22 @@ class Moments:
 
     @classmethod
     def from_sums(cls, n_rows: int, totals: np.ndarray, products: np.ndarray) -> Moments:
-        """Recover the moments of unseen rows from their column sums and sums of products."""
-        mean = totals / n_rows
-        return cls(n_rows, mean, (products + products.T) / 2 - np.outer(totals, totals) / n_rows)
+        """Recover the moments of unseen rows from their column sums and sums of products.
+
+        Subtracting the means leaves the sums' rounding error behind. Columns and directions with no
+        more variation than that get exactly none, so that they do not count towards the rank.
+        """
+        scatter = (products + products.T) / 2 - np.outer(totals, totals) / n_rows
+        magnitudes = np.abs(np.diag(products))
+        varying = np.abs(np.diag(scatter)) > SUM_ROUNDING * magnitudes
+        scatter *= np.outer(varying, varying)
+        units = _scale(magnitudes, 1)[:, None]
+        strengths, directions = np.linalg.eigh(scatter / units / units.T)
+        real = np.abs(strengths) > SUM_ROUNDING
+        if real.sum() < varying.sum():
+            directions = directions[:, real] * units * varying[:, None]
+            scatter = directions * strengths[real] @ directions.T
+        return cls(n_rows, totals / n_rows, scatter)
 
     @property
     def width(self) -> int:
@@ -134,6 +154,32 @@ class Standardized:
         return Sweep(plain.n_rows, plain.mean / scale, plain.squares / scale**2, plain.product / scale[:, None])
 
 
+class Remembered:
+    """Any matrix, swept only along directions that no earlier sweep has covered.
+
+    The probes of a long fit soon stay within the span of the earlier ones, to rounding error. From
+    then on its steps cost no pass over the rows.
+    """
+
+    def __init__(self, matrix: Sweepable):
+        self._matrix, self.width = matrix, matrix.width
+        self._basis = self._image = np.empty((matrix.width, 0))
+        self._last: Sweep | None = None
+
+    def sweep(self, probe: np.ndarray) -> Sweep:
+        if self._basis.size > REMEMBERED_CELLS:
+            self._basis = self._image = np.empty((self.width, 0))
+        directions, shares, _ = np.linalg.svd(self._outside(np.linalg.qr(probe).Q), full_matrices=False)
+        new = np.linalg.qr(self._outside(directions[:, shares > NEW_DIRECTION])).Q
+        if new.size or self._last is None:
+            self._last = self._matrix.sweep(new)
+            self._basis, self._image = np.hstack([self._basis, new]), np.hstack([self._image, self._last.product])
+        return replace(self._last, product=self._image @ (self._basis.T @ probe))
+
+    def _outside(self, directions: np.ndarray) -> np.ndarray:
+        return directions - self._basis @ (self._basis.T @ directions)
+
+
 def _scale(squares: np.ndarray, weight: float) -> np.ndarray:
     return np.where(squares > 0, np.sqrt(squares / weight), 1.0)
 

@@ -12,7 +12,7 @@ from lowrank.linalg import em
 from lowrank.linalg.axes import fix_signs, leading_axes, principal_axes
 from lowrank.linalg.gaussian import Completion, closest_model, log_density, total_log_density
 from lowrank.linalg.model import FitSettings, Model
-from lowrank.linalg.moments import Moments
+from lowrank.linalg.moments import Moments, Remembered
 from lowrank.linalg.sketch import Sketch, sketch_size
 from tests import formulas
 from tests.support import assert_close, planted
@@ -160,3 +160,31 @@ def test_sketch_keeps_a_direction_that_builds_up_slowly(cuts):
 def test_sketch_of_equal_rows_gives_orthonormal_axes():
     vectors = Sketch.of(np.ones((90, 100)), 63).axes(3).vectors
     assert_close(vectors.T @ vectors, np.eye(3))
+
+
+@pytest.mark.parametrize("slopes", [[1, 0, 0, 0, 0, 0], [1, -2, 0.3, 0, 0.01, 0]])
+def test_rounding_error_in_sums_is_not_variation(slopes):
+    rows = np.outer(np.random.default_rng(0).normal(size=500), slopes) + 20.2 * np.arange(1, 7)
+    moments = Moments.from_sums(500, sum(rows), sum(np.outer(row, row) for row in rows))
+    with pytest.raises(RankError, match="rank 1"):
+        em.fit_matrix(moments, FitSettings(dim=2))
+    assert_close(em.fit_matrix(moments, FitSettings(1, 3)).components, formulas.fit(rows, 1, steps=3).components)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_a_column_in_huge_units_does_not_lower_the_rank(seed):
+    moments = Moments.of(planted(seed=seed) * [1e13, 1, 1, 1, 1, 1])
+    em._require_rank(moments, moments.sweep(Model.seeded(6, 3, 42).latent_map), 3)
+
+
+def test_remembered_sweeps_give_the_same_fit_in_far_fewer_passes():
+    rows, probes = planted(300, 500, (9, 8, 7, 6.5, 6)), []
+
+    class Counted(Moments):
+        def sweep(self, probe):
+            probes.append(probe)
+            return super().sweep(probe)
+
+    model = em.fit_matrix(Remembered(Counted.of(rows)), FitSettings(tol=0))
+    assert model.iterations == 100 and len(probes) <= 25
+    assert_close(model.components, em.fit_matrix(Moments.of(rows), FitSettings(tol=0)).components, 1e-10)
