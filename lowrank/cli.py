@@ -1,4 +1,4 @@
-"""The command line: ``python -m lowrank COMMAND``, or ``spark-submit submit.py COMMAND``."""
+"""The command line: ``python -m lowrank [COMMAND]``, or ``spark-submit submit.py [COMMAND]``."""
 
 from __future__ import annotations
 
@@ -40,6 +40,7 @@ OPTIONS = {
         "--class-column": {"default": "class", "help": "name of the class attribute (default: %(default)s)"},
     },
     "width": {"--width": {"type": int, "required": True, "help": "number of numeric columns"}},
+    "layout": {"--width": {"type": int, "help": "take only files with this many numbers and then the class"}},
     "column": {"--column": {"default": "features", "help": "the column of vectors (default: %(default)s)"}},
     "keys": {"--keys": {"nargs": "+", "required": True, "help": "the columns that identify a group"}},
     "rows": {"--rows": {"required": True, "help": "Parquet table with the row_id of every row"}},
@@ -51,9 +52,9 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], tuple[str,
 def command(name: str, *options: str) -> Callable:
     """Register a command with the groups of ``OPTIONS`` that it takes. Its docstring is its help."""
 
-    def register(run: Callable[[SparkSession, Arguments], None]) -> Callable:
-        COMMANDS[name] = run, options
-        return run
+    def register(action: Callable[[SparkSession, Arguments], None]) -> Callable:
+        COMMANDS[name] = action, options
+        return action
 
     return register
 
@@ -98,11 +99,14 @@ def _arff_to_matrix(spark: SparkSession, args: Arguments) -> None:
     arff.arff_to_matrix(read_arff(spark, args.input), args.output, args.classes, args.class_column).show()
 
 
-@command("arff-reduce", "classes", "width", "fit")
+@command("arff-reduce", "classes", "layout", "fit")
 def _arff_reduce(spark: SparkSession, args: Arguments) -> None:
-    """Convert ARFF files and reduce their rows, with the class as a feature."""
+    """Convert ARFF files and reduce their rows, with the class as a feature and one model per layout."""
     files = read_arff(spark, args.input)
-    arff.arff_reduce(files, args.output, args.classes, args.width, args.class_column, _settings(args))
+    if args.width is None:
+        arff.reduce_by_header(files, args.output, args.classes, args.class_column, _settings(args))
+    else:
+        arff.arff_reduce(files, args.output, args.classes, args.width, args.class_column, _settings(args))
 
 
 @command("reduce-table", "width", "column", "fit")
@@ -115,7 +119,7 @@ def _reduce_table(spark: SparkSession, args: Arguments) -> None:
 def _fit_groups(spark: SparkSession, args: Arguments) -> None:
     """Fit one model per group of a Parquet table's complete rows."""
     rows = complete_rows(spark.read.parquet(args.input), args.width, args.column)
-    tables.fit_groups(rows, args.output, args.keys, _settings(args), args.column)
+    tables.fit_groups(rows, args.output, args.keys, _settings(args), args.column, args.width)
 
 
 @command("fit-resumable", "width", "column", "fit")
@@ -133,11 +137,11 @@ def _reduce_sparse(spark: SparkSession, args: Arguments) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="lowrank", description="Probabilistic PCA on Spark.")
+    parser = argparse.ArgumentParser(prog="lowrank", description="Probabilistic PCA on Spark. The default COMMAND is reduce.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, (run, groups) in COMMANDS.items():
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run)
+    for name, (action, groups) in COMMANDS.items():
+        subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        subparser.set_defaults(run=action)
         subparser.add_argument("--input", required=True, help="a file, folder or glob on any Spark file system")
         subparser.add_argument("--output", required=True, help="path or prefix of the results, which must be new")
         for group in groups:
@@ -146,9 +150,20 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def parse(words: Sequence[str]) -> Arguments:
+    lacks_command = bool(words) and words[0].startswith("--") and words[0] != "--help"
+    return build_parser().parse_args(["reduce", *words] if lacks_command else words)
+
+
+def run(spark: SparkSession, words: Sequence[str]) -> None:
+    """Run a command line in an existing session. Input that is refused raises an error."""
+    args = parse(words)
+    args.run(spark, args)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Input that is refused gives a one-line message and the exit status 1."""
-    args = build_parser().parse_args(argv)
+    args = parse(sys.argv[1:] if argv is None else argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lowrank").setLevel(logging.INFO)
     try:

@@ -1,7 +1,7 @@
 """Products in which every row brings its own model, as it does after a join with a model table.
 
-The model travels with the row as one JSON string. Spark copies a string at once but a nested array
-cell by cell, and a batch has to decode only its distinct strings.
+A model is packed as one JSON string. The row carries only a key of it if all models could be sent
+to the executors beforehand, and otherwise the string. A batch decodes only its distinct models.
 """
 
 from __future__ import annotations
@@ -9,10 +9,12 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,20 +34,29 @@ def pack_model(*columns: str) -> Column:
     return F.to_json(F.struct(*columns))
 
 
-def project_each(vector: str, model: str) -> Column:
-    """The uncentred vector times the ``components`` of its packed model."""
-    return _by_model(lambda rows, parts: _times(rows, parts("components")), "array<double>", vector, model)
+@dataclass(frozen=True)
+class RowModels:
+    """Applies the model that a column stands for: a packed model, or its key in ``shared``."""
 
+    shared: Broadcast | None = None
 
-def score_each(vector: str, model: str) -> Column:
-    """The vector's ``latent`` scores under its packed model, and the squared ``error`` of rebuilding it."""
+    def project(self, vector: str, model: str) -> Column:
+        """The uncentred vector times the ``components`` of its model."""
 
-    def score(rows: np.ndarray, parts: Parts) -> dict[str, np.ndarray]:
-        deviations = rows - parts("means")
-        latent = _times(deviations, parts("latent_map"))
-        return {"latent": latent, "error": sq_lengths(deviations - _times(latent, parts("components").mT))}
+        def project(rows: np.ndarray, parts: Parts) -> np.ndarray:
+            return _times(rows, parts("components"))
 
-    return _by_model(score, "latent array<double>, error double", vector, model)
+        return _by_model(project, "array<double>", self.shared, vector, model)
+
+    def score(self, vector: str, model: str) -> Column:
+        """The vector's ``latent`` scores under its model, and the squared ``error`` of rebuilding it."""
+
+        def score(rows: np.ndarray, parts: Parts) -> dict[str, np.ndarray]:
+            deviations = rows - parts("means")
+            latent = _times(deviations, parts("latent_map"))
+            return {"latent": latent, "error": sq_lengths(deviations - _times(latent, parts("components").mT))}
+
+        return _by_model(score, "latent array<double>, error double", self.shared, vector, model)
 
 
 def _times(rows: np.ndarray, matrices: np.ndarray) -> np.ndarray:
@@ -59,7 +70,9 @@ def _decode(packed: str) -> dict[str, np.ndarray]:
     return parts
 
 
-def _by_model(function: Callable[[np.ndarray, Parts], np.ndarray | dict], returns: str, *columns: str) -> Column:
+def _by_model(
+    function: Callable[[np.ndarray, Parts], np.ndarray | dict], returns: str, shared: Broadcast | None, *columns: str
+) -> Column:
     """Call ``function`` once per batch and shape of model, and put the results back in row order."""
 
     def evaluate_batch(vectors: pa.Array, models: list[dict], model_of_row: np.ndarray) -> pa.Array:
@@ -74,7 +87,7 @@ def _by_model(function: Callable[[np.ndarray, Parts], np.ndarray | dict], return
         return pa.concat_arrays(results).take(np.argsort(np.concatenate(places)))
 
     def evaluate(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        decode = None
+        decode = shared and cache(lambda key: _decode(shared.value[key]))
         for vectors, packed in batches:
             decode = decode or lru_cache(DECODED_BYTES * len(packed) // packed.nbytes)(_decode)
             distinct = packed.dictionary_encode()

@@ -8,9 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lowrank.functions.text import join_decimals
+from lowrank.jobs.groups import fit_listed_groups, reduce_by_group
 from lowrank.jobs.text import reduce_file
 from lowrank.linalg.model import FitSettings, Model
-from lowrank.operators.arff import encoded_cells, has_layout, kept_rows, labelled_vectors, parse_labelled_rows
+from lowrank.operators.arff import (
+    coded_vectors,
+    encoded_cells,
+    has_layout,
+    kept_rows,
+    labelled_vectors,
+    layout_id,
+    parse_labelled_rows,
+    without_kept_text,
+)
 from lowrank.operators.labels import encode_labels
 from lowrank.session import materialize
 from lowrank.sources.arff_files import ArffFiles, rejected_lines
@@ -30,7 +40,7 @@ def arff_to_matrix(files: ArffFiles, output: str, classes: Sequence[str], class_
     paths = new_outputs(files.lines.sparkSession, output, "matrix", "quarantine", "skipped", "labels")
     parsed = parse_labelled_rows(files.lines, files.headers, class_column)
     encoded = encoded_cells(classes).alias("features")
-    parsed = materialize(parsed.select(*files.lines.columns, "reason", "label", encoded))
+    parsed = materialize(without_kept_text(parsed).select(*files.lines.columns, "reason", "label", encoded))
     rows = kept_rows(parsed)
     write_table(rejected_lines(parsed), paths.quarantine)
     write_table(_skipped_files(files.headers), paths.skipped)
@@ -54,7 +64,8 @@ def arff_reduce(
     """
     spark = files.lines.sparkSession
     paths = new_outputs(spark, output, "matrix", "rejected", "skipped", "C", "reduced", "model", "quarantine")
-    parsed = materialize(labelled_vectors(files.lines, files.headers, n_numeric, classes, class_column))
+    parsed = labelled_vectors(files.lines, files.headers, n_numeric, classes, class_column)
+    parsed = materialize(without_kept_text(parsed))
     write_table(rejected_lines(parsed), paths.rejected)
     write_table(_skipped_files(files.headers, ~has_layout(n_numeric, class_column)), paths.skipped)
     rows = kept_rows(parsed).withColumn("features", F.array_append("features", F.col("code").cast("double")))
@@ -62,6 +73,36 @@ def arff_reduce(
     return reduce_file(spark, paths.matrix, output, settings, strict=True)
 
 
+def reduce_by_header(
+    files: ArffFiles,
+    output: str,
+    classes: Sequence[str],
+    class_column: str = "class",
+    settings: FitSettings = FitSettings(),
+) -> DataFrame:
+    """Reduce ARFF files of any layouts. Files that declare the same attribute names form one matrix.
+
+    Writes the complete rows as the text ``_matrix`` (a folder per file), and the components as the
+    text ``_C`` (a folder per layout, a line per attribute). The tables are ``_layouts`` (each file's
+    layout), ``_models``, ``_unfitted``, ``_rejected``, ``_skipped`` (files without ``@data``), and
+    ``_reduced`` (``file_name, row_no, c0, ...``), which it returns.
+    """
+    names = "matrix", "C", "layouts", "models", "unfitted", "rejected", "skipped", "reduced"
+    paths = new_outputs(files.lines.sparkSession, output, *names)
+    parsed = materialize(without_kept_text(coded_vectors(files.lines, files.headers, classes, class_column)))
+    rows = kept_rows(parsed)
+    write_table(rejected_lines(parsed), paths.rejected)
+    write_table(_skipped_files(files.headers), paths.skipped)
+    write_line_files(rows, paths.matrix, join_decimals(F.col("features")), "line_id")
+
+    described = "file_name", layout_id(), F.col("attributes.name").alias("names"), F.size("attributes").alias("n_cols")
+    layouts = write_table(files.headers.dropna(subset="data_line").select(*described), paths.layouts)
+    models = fit_listed_groups(rows, layouts.drop("file_name").distinct(), "layout", settings, paths.models, paths.unfitted)
+    loadings = models.select(F.col("layout").alias("file_name"), F.posexplode("components").alias("feature", "row"))
+    write_line_files(loadings, paths.C, join_decimals(F.col("row")), "feature")
+    return reduce_by_group(rows, models, "layout", settings.dim, paths.reduced)
+
+
 def _skipped_files(headers: DataFrame, other_layout=False) -> DataFrame:
     reason = F.when(F.isnull("data_line"), "no_data_section").when(F.lit(other_layout), "other_layout")
     return headers.select("file_name", reason.alias("reason"), "attributes").dropna(subset="reason")

@@ -58,7 +58,8 @@ def reduce_labelled_table(
     paths = new_outputs(spark, output, "matrix", "C", "reduced", "quarantine")
     coded = encode_labels(df, classes)
     reason = F.coalesce(vector_fault(column, width), F.when(F.isnull("code"), "no_class_code"))
-    features = F.concat(F.col(column).cast("array<double>"), F.array(F.col("code").cast("double")))
+    cell = "float" if dict(df.dtypes)[column] == "array<float>" and _codes_fit_floats(classes) else "double"
+    features = F.concat(F.col(column).cast(f"array<{cell}>"), F.array(F.col("code").cast(cell)))
     usable = complete_rows(coded, width, column).dropna(subset="code")
     with small_batches(spark, width), cached(usable.select(id_column, "code", features.alias("features"))) as rows:
         model = fit(rows, settings, width=width + 1)
@@ -68,17 +69,28 @@ def reduce_labelled_table(
         return write_table(with_coordinates(rows, model.components), paths.reduced)
 
 
+def _codes_fit_floats(classes: Classes) -> bool:
+    """If so, floats stay floats in the cache and the sort, at half the bytes. They are widened where they are used."""
+    largest = classes.agg(F.max(F.abs("code"))).first()[0] if isinstance(classes, DataFrame) else len(classes)
+    return (largest or 0) <= 1 << 24
+
+
 def fit_groups(
-    df: DataFrame, output: str, keys: Sequence[str], settings: FitSettings = FitSettings(), column: str = "features"
+    df: DataFrame,
+    output: str,
+    keys: Sequence[str],
+    settings: FitSettings = FitSettings(),
+    column: str = "features",
+    max_width: int | None = None,
 ) -> DataFrame:
     """Fit one model per group of complete rows.
 
-    Writes ``_models``, which it returns, and lists the groups with too little variation in ``_unfitted``.
+    Writes ``_models``, which it returns, and lists the other groups with their ``reason`` in ``_unfitted``.
     """
     paths = new_outputs(df.sparkSession, output, "models", "unfitted")
-    groups = materialize(fit_by_group(df, keys, settings, column))
-    write_table(groups.where(F.isnull("components")).select(*keys, "n_rows"), paths.unfitted)
-    return write_table(groups.dropna(subset="components"), paths.models)
+    groups = materialize(fit_by_group(df, keys, settings, column, max_width=max_width))
+    write_table(groups.where(F.isnull("components")).select(*keys, "n_rows", "reason"), paths.unfitted)
+    return write_table(groups.dropna(subset="components").drop("reason"), paths.models)
 
 
 def upsert_reduced_rows(table: KeyedTable, batch: DataFrame, components: np.ndarray) -> None:
@@ -111,7 +123,8 @@ class CurrentModels(KeyedTable):
         varying rows keep theirs. Returns the refreshed models.
         """
         stored = self.read()
-        fitted = fit_by_group(rows, self.keys, settings, starts=stored).dropna(subset="components")
+        width = stored.agg(F.max(F.size("components"))).first()[0]
+        fitted = fit_by_group(rows, self.keys, settings, starts=stored, max_width=width).dropna(subset="components")
         lineage = stored.select(self._key, "start_model_id", (F.col("revision") + 1).alias("revision"))
         refreshed = materialize(fitted.join(lineage, self._key).select(*stored.columns))
         self.upsert(refreshed)

@@ -3,19 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lowrank.errors import TooFewRowsError
-from lowrank.functions.row_models import pack_model, project_each
-from lowrank.functions.vectors import spread
+from lowrank.jobs.groups import fit_listed_groups, reduce_by_group
 from lowrank.linalg.model import FitSettings, Model
 from lowrank.operators.fitting import fit
-from lowrank.operators.group_fitting import fit_by_group, fit_wide_groups
-from lowrank.operators.joins import join_lookup
-from lowrank.operators.matrix import MAX_SCATTER_WIDTH
 from lowrank.operators.rows import project
-from lowrank.session import materialize
-from lowrank.sources.lines import number_within_files
 from lowrank.sources.matrix_files import (
     TextMatrix,
     read_components,
@@ -88,31 +81,14 @@ def reduce_each_file(
 ) -> DataFrame:
     """Fit and reduce every file of a folder with its own model and width.
 
-    Writes the tables ``_models`` (one row per file), ``_unfitted`` (the files with too little
-    variation), ``_quarantine``, and ``_reduced`` (``file_name, row_no, c0, ...``), which it returns.
+    Writes the tables ``_models`` (one row per file), ``_unfitted`` (the other files, each with
+    its ``reason``), ``_quarantine``, and ``_reduced`` (``file_name, row_no, c0, ...``), which it returns.
     """
     paths = new_outputs(spark, output, "models", "unfitted", "reduced", "quarantine")
     matrices, files = read_matrices(spark, source)
     rows = matrices.screen(paths.quarantine, strict)
-    models = _fit_each_file(rows, files, settings, paths.models)
-    write_table(files.join(models, "file_name", "left_anti"), paths.unfitted)
-
-    packed = models.select("file_name", pack_model("components").alias("model"))
-    reduced = join_lookup(rows, packed, ["file_name"]).withColumn("reduced", project_each("features", "model"))
-    numbered = number_within_files(materialize(reduced.select("file_name", "line_no", "reduced")))
-    return write_table(numbered.select("file_name", "row_no", *spread("reduced", "c", settings.dim)), paths.reduced)
-
-
-def _fit_each_file(rows: DataFrame, files: DataFrame, settings: FitSettings, path: str) -> DataFrame:
-    """Fit all narrow files together, and then each wide one that has enough rows to vary as it must."""
-    is_wide = F.size("features") > MAX_SCATTER_WIDTH
-    narrow = fit_by_group(rows.where(~is_wide), ["file_name"], settings).dropna(subset="components")
-    narrow.write.parquet(path)
-    wide_files = files.where((F.col("n_cols") > MAX_SCATTER_WIDTH) & (F.col("n_rows") > settings.dim + 1))
-    if widths := dict(wide_files.select("file_name", "n_cols").collect()):
-        for model in fit_wide_groups(materialize(rows.where(is_wide)), "file_name", widths, settings):
-            model.write.parquet(path, mode="append")
-    return rows.sparkSession.read.schema(narrow.schema).parquet(path)
+    models = fit_listed_groups(rows, files, "file_name", settings, paths.models, paths.unfitted)
+    return reduce_by_group(rows, models, "file_name", settings.dim, paths.reduced)
 
 
 def validate_matrix_files(spark: SparkSession, source: str, quarantine: str) -> DataFrame:

@@ -1,223 +1,187 @@
-"""Finding groups without labels: k-means on reduced rows, and mixtures of probabilistic PCA models.
+"""k-means on all rows of a table, seeded by k-means‖ (Bahmani et al., 2012).
 
-Both methods get stuck in poor optima from a poor start, and a restart on the whole table costs
-many passes. So the starts are tried on a weighted sample of fixed size, and only the best one is
-refined on all rows, which then takes a few passes.
+A few passes draw candidate centres, each row by its squared distance from the candidates so far, so
+that even a handful of rows apart from all others get one. Restarts are tried on the candidates'
+cells, which stand for all rows, and the best of them then compete on the rows in shared passes.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lowrank.errors import DimensionError
+from lowrank.errors import TooFewRowsError
 from lowrank.functions.kernels import on_batches
-from lowrank.functions.vectors import sq_length
-from lowrank.linalg.axes import VARIANCE_FLOOR, Axes, all_axes, sq_lengths
-from lowrank.linalg.gaussian import Mixture, closest_model
-from lowrank.linalg.moments import Moments, merge_optional
-from lowrank.operators.matrix import DenseBlock, RowMatrix, dense_matrix, moments_of
-from lowrank.operators.rows import with_fields
-from lowrank.operators.sampling import collect_weighted_sample
+from lowrank.linalg.axes import sq_lengths
+from lowrank.operators.matrix import BLOCK_CELLS, DenseBlock, RowMatrix, dense_matrix, vector_width
+from lowrank.operators.sampling import uniform_draw
 
 log = logging.getLogger(__name__)
 
-# Sampled rows per cluster or component.
-SAMPLE_PER_GROUP = 300
+# The passes that draw candidates, the candidates per pass and cluster, and the restarts that see all rows.
+SEEDING_PASSES = 5
+CANDIDATES_PER_CLUSTER = 10
+FINALISTS = 4
 
-# A component's noise variance stays above this share of the average column variance, or copies of
-# one row would make the likelihood infinite.
-MIN_NOISE_SHARE = 1e-4
+View = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Clusters:
-    """Rows belong to the nearest of the ``anchors``; ``centres`` and ``sizes`` describe the outcome."""
+    """Rows belong to the nearest of the ``anchors``. ``cost`` is the sum of their squared distances from ``centres``."""
 
     anchors: np.ndarray
     centres: np.ndarray
     sizes: np.ndarray
+    cost: float
+    converged: bool = False
 
     def assign(self, df: DataFrame, column: str = "scores") -> DataFrame:
         """Add each row's ``cluster``."""
         anchors = self.anchors
-        return df.withColumn("cluster", on_batches(lambda rows: np.int32(_nearest(rows, anchors)), "int", column))
+        return df.withColumn("cluster", on_batches(lambda rows: np.int32(nearest(rows, anchors)), "int", column))
+
+
+@dataclass(frozen=True)
+class Cells:
+    """A summary of all rows for k-means: the means and sizes of many small groups of them."""
+
+    means: np.ndarray
+    sizes: np.ndarray
+
+    def best_centres(self, k: int, restarts: int, seed: int) -> list[np.ndarray]:
+        """The centres that each restart ends with, best first. They are fewer than ``k`` if the cells are."""
+        random, outcomes = np.random.default_rng(seed), []
+        for _ in range(restarts):
+            centres = self._spread_centres(k, random)
+            for _ in range(30):
+                centres = _means(*_totals(self.means, self.sizes, nearest(self.means, centres), len(centres)), centres)
+            outcomes.append(centres)
+        return sorted(outcomes, key=lambda centres: self.sizes @ _sq_distances(self.means, centres))
+
+    def _spread_centres(self, k: int, random: np.random.Generator) -> np.ndarray:
+        """Greedy k-means++ seeding."""
+        points, weights = self.means, self.sizes
+        chosen = [random.choice(len(points), p=weights / weights.sum())]
+        distances = sq_lengths(points - points[chosen[0]])
+        while len(chosen) < k and distances.any():
+            candidates = random.choice(len(points), size=5, p=weights * distances / (weights @ distances))
+            outcomes = np.stack([np.minimum(distances, sq_lengths(points - points[index])) for index in candidates])
+            best = (outcomes @ weights).argmin()
+            chosen.append(candidates[best])
+            distances = outcomes[best]
+        return points[chosen]
 
 
 def cluster_scores(
     scored: DataFrame,
-    axes: Axes,
     id_column: str,
     k: int,
     column: str = "scores",
-    restarts: int = 8,
+    restarts: int = 16,
     max_moved: float = 0.01,
     max_passes: int = 100,
     seed: int = 42,
 ) -> Clusters:
-    """k-means on the scores of the rows that gave ``axes``, until at most ``max_moved`` of them move.
+    """k-means on a stored table, until a pass moves at most ``max_moved`` of the rows.
 
-    Half of the sample is drawn by squared distance from the centre, so small remote groups are not
-    missed (the lightweight coreset of Bachem, Lucic and Krause, 2018).
+    Reaching ``max_passes`` first is logged as a warning, and leaves ``converged`` false.
     """
-    share = (1 + sq_length(column) / float(axes.variances.sum())) / (2 * axes.n_rows)
-    sample, weights = collect_weighted_sample(scored, id_column, column, share, SAMPLE_PER_GROUP * k, seed)
-    matrix = dense_matrix(scored, column, sample.shape[1])
-    previous, anchors = None, _best_centres(sample, weights, k, restarts, seed)
+    width = vector_width(scored, column)
+    rivals = summarise_cells(scored, id_column, column, width, k, seed).best_centres(k, restarts, seed)[:FINALISTS]
+    matrix, previous = dense_matrix(scored, column, width), [None] * len(rivals)
     for passes in range(1, max_passes + 1):
-        clusters, moved = _lloyd_pass(matrix, anchors, previous)
-        log.info("pass %d: %d rows moved", passes, moved)
-        if moved <= max_moved * clusters.sizes.sum():
-            break
-        previous, anchors = anchors, clusters.centres
-    return clusters
-
+        outcomes = _lloyd_pass(matrix, rivals, previous)
+        best, moved = min(outcomes, key=lambda outcome: outcome[0].cost)
+        log.info("pass %d: cost %r, %d rows moved", passes, best.cost, moved)
+        if moved <= max_moved * best.sizes.sum():
+            return replace(best, converged=True)
+        previous, rivals = rivals, [clusters.centres for clusters, _ in outcomes]
+    log.warning("k-means has not settled after %d passes: the last moved %d rows", max_passes, moved)
+    return best
 
-def _lloyd_pass(matrix: RowMatrix, anchors: np.ndarray, previous: np.ndarray | None) -> tuple[Clusters, int]:
-    def tally(block: DenseBlock) -> tuple:
-        members = _nearest(block.rows, anchors)
-        moved = len(members) if previous is None else int((members != _nearest(block.rows, previous)).sum())
-        return *_totals(block.rows, np.ones(len(members)), members, len(anchors)), moved
 
-    sizes, sums, moved = matrix.fold(tally, lambda left, right: tuple(map(np.add, left, right)), 2 * anchors.nbytes)
-    return Clusters(anchors, _means(sizes, sums, anchors), sizes.astype(np.int64)), int(moved)
-
-
-def _nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return (rows @ centres.T - sq_lengths(centres) / 2).argmax(axis=1)
-
-
-def _totals(rows: np.ndarray, weights: np.ndarray, members: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    sums = [np.bincount(members, weights * column, k) for column in rows.T]
-    return np.bincount(members, weights, k), np.stack(sums, axis=1)
+def summarise_cells(
+    df: DataFrame, id_column: str, column: str, width: int, k: int, seed: int, view: View = np.asarray
+) -> Cells:
+    """Group the rows, as ``view`` shows them, around candidates that are drawn from all of them."""
+    candidates = None
+    for number in range(SEEDING_PASSES):
+        draw = uniform_draw(id_column, seed + number)
+        with_draws = df.select(F.array_append(F.col(column).cast("array<double>"), draw).alias("features"))
+        drawn = _draw(dense_matrix(with_draws, width=width + 1), view, candidates, CANDIDATES_PER_CLUSTER * k)
+        candidates = np.unique(drawn if candidates is None else np.vstack([candidates, drawn]), axis=0)
 
+    def tally(block: DenseBlock) -> np.ndarray:
+        points = view(block.rows)
+        return np.column_stack(_totals(points, np.ones(len(points)), nearest(points, candidates), len(candidates)))
 
-def _means(sizes: np.ndarray, sums: np.ndarray, if_empty: np.ndarray) -> np.ndarray:
-    return np.divide(sums, sizes[:, None], out=if_empty.copy(), where=sizes[:, None] > 0)
+    totals = dense_matrix(df, column, width).fold(tally, np.add, 2 * candidates.nbytes)
+    totals = totals[totals[:, 0] > 0]
+    return Cells(totals[:, 1:] / totals[:, :1], totals[:, 0])
 
 
-def _best_centres(sample: np.ndarray, weights: np.ndarray, k: int, restarts: int, seed: int) -> np.ndarray:
-    random = np.random.default_rng(seed)
-    outcomes = []
-    for _ in range(restarts):
-        centres = _spread_centres(sample, weights, k, random)
-        for _ in range(30):
-            centres = _means(*_totals(sample, weights, _nearest(sample, centres), len(centres)), centres)
-        outcomes.append(centres)
-    return min(outcomes, key=lambda centres: weights @ sq_lengths(sample - centres[_nearest(sample, centres)]))
+def _draw(matrix: RowMatrix, view: View, candidates: np.ndarray | None, count: int) -> np.ndarray:
+    """A weighted sample in one pass: the rows that come first if each waits an exponential time of its own rate."""
 
+    def earliest(*timed: np.ndarray) -> np.ndarray:
+        rows = np.vstack(timed)
+        return rows[np.argsort(rows[:, 0])[:count]]
 
-def _spread_centres(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ seeding. It gives fewer than ``k`` centres if there are fewer distinct rows."""
-    chosen = [random.choice(len(sample), p=weights / weights.sum())]
-    distances = sq_lengths(sample - sample[chosen[0]])
-    while len(chosen) < k and distances.any():
-        candidates = random.choice(len(sample), size=5, p=weights * distances / (weights @ distances))
-        outcomes = np.stack([np.minimum(distances, sq_lengths(sample - sample[index])) for index in candidates])
-        best = (outcomes @ weights).argmin()
-        chosen.append(candidates[best])
-        distances = outcomes[best]
-    return sample[chosen]
+    def draw(block: DenseBlock) -> np.ndarray:
+        points, waits = view(block.rows[:, :-1]), -np.log1p(-block.rows[:, -1])
+        rates = np.ones(len(points)) if candidates is None else _sq_distances(points, candidates)
+        return earliest(np.column_stack([waits[rates > 0] / rates[rates > 0], points[rates > 0]]))
 
+    timed = matrix.fold(draw, earliest, 8 * count * matrix.width)
+    if timed is None:
+        raise TooFewRowsError("the matrix has no rows")
+    return timed[:, 1:]
 
-@dataclass(frozen=True)
-class _Shares:
-    """The moments of the rows as each component claims them, and the rows' total log density."""
 
-    components: tuple[Moments | None, ...]
-    log_density: float
+def _lloyd_pass(matrix: RowMatrix, rivals: list[np.ndarray], previous: list) -> list[tuple[Clusters, int]]:
+    """For each set of anchors, its clusters and the number of rows that its previous anchors put elsewhere."""
 
-    @classmethod
-    def of(cls, rows: np.ndarray, memberships: np.ndarray, log_density: np.ndarray | float = 0.0) -> _Shares:
-        claimed = (Moments.of(rows, weights) if weights.sum() > 1e-12 else None for weights in memberships.T)
-        return cls(tuple(claimed), float(np.sum(log_density)))
+    def tally(rows: np.ndarray, anchors: np.ndarray, earlier: np.ndarray | None) -> np.ndarray:
+        members = nearest(rows, anchors)
+        moved = np.ones(len(rows)) if earlier is None else members != nearest(rows, earlier)
+        terms = np.column_stack([moved, sq_lengths(rows - anchors[members]), rows])
+        return np.column_stack(_totals(terms, np.ones(len(rows)), members, len(anchors)))
 
-    def merge(self, other: _Shares) -> _Shares:
-        components = tuple(map(merge_optional, self.components, other.components))
-        return _Shares(components, self.log_density + other.log_density)
+    def outcome(anchors: np.ndarray, totals: np.ndarray) -> tuple[Clusters, int]:
+        sizes, moved, sq_distances = totals.T[:3]
+        centres = _means(sizes, totals[:, 3:], anchors)
+        cost = float(sq_distances.sum() - sizes @ sq_lengths(centres - anchors))
+        return Clusters(anchors, centres, sizes.astype(np.int64), cost), int(moved.sum())
 
-    @property
-    def score(self) -> float:
-        return self.log_density / sum(moments.weight for moments in self.components if moments)
+    all_totals = matrix.fold(
+        lambda block: [tally(block.rows, *pair) for pair in zip(rivals, previous)],
+        lambda left, right: list(map(np.add, left, right)),
+        state_bytes=4 * sum(anchors.nbytes for anchors in rivals),
+    )
+    return list(map(outcome, rivals, all_totals))
 
-    def best_mixture(self, dim: int, min_noise: float) -> Mixture:
-        alive = [moments for moments in self.components if moments]
-        weights = np.array([moments.weight for moments in alive])
-        return Mixture(weights / weights.sum(), tuple(closest_model(moments, dim, min_noise) for moments in alive))
 
+def nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The position of each row's nearest centre."""
+    halves = sq_lengths(centres) / 2
+    parts = np.array_split(rows, len(rows) * len(centres) // BLOCK_CELLS + 1)
+    return np.concatenate([(part @ centres.T - halves).argmax(axis=1) for part in parts])
 
-def fit_mixture(
-    df: DataFrame,
-    id_column: str,
-    width: int,
-    k: int,
-    dim: int = 3,
-    column: str = "features",
-    restarts: int = 2,
-    tol: float = 1e-3,
-    max_passes: int = 100,
-    seed: int = 42,
-) -> Mixture:
-    """Fit up to ``k`` probabilistic PCA models to rows near several subspaces (Tipping and Bishop, 1999).
 
-    Each pass weighs every row by its memberships and refits each model in closed form. The fit
-    stops when the average log density gains less than ``tol`` per cell.
-    """
-    if not 1 <= dim < width:
-        raise DimensionError(f"dim must lie between 1 and {width - 1}, not {dim}")
-    overall = moments_of(df, column, width)
-    min_noise = max(MIN_NOISE_SHARE * float(np.trace(overall.covariance)) / width, VARIANCE_FLOOR)
-    sample, _ = collect_weighted_sample(df, id_column, column, F.lit(1 / overall.n_rows), SAMPLE_PER_GROUP * k, seed)
-
-    def improve(mixture: Mixture, expect: Callable[[Mixture], _Shares], least_gain: float) -> tuple[float, Mixture]:
-        score = -np.inf
-        for _ in range(max_passes):
-            shares = expect(mixture)
-            mixture, gain, score = shares.best_mixture(dim, min_noise), shares.score - score, shares.score
-            if gain < least_gain:
-                break
-        return score, mixture
-
-    def try_start(members: np.ndarray) -> tuple[float, Mixture]:
-        start = _Shares.of(sample, np.eye(k)[members]).best_mixture(dim, min_noise)
-        return improve(start, lambda mixture: _Shares.of(sample, *mixture.memberships(sample)), tol)
-
-    groupings = _first_groupings(sample, all_axes(overall).first(dim), k, restarts, seed)
-    _, start = max(map(try_start, groupings), key=lambda outcome: outcome[0])
-    with dense_matrix(df, column, width).cached() as matrix:
-
-        def expect_all(mixture: Mixture) -> _Shares:
-            shares = matrix.fold(
-                lambda block: _Shares.of(block.rows, *mixture.memberships(block.rows)), _Shares.merge, 8 * k * width**2
-            )
-            log.info("mixture of %d: average log density %r", len(mixture.models), shares.score)
-            return shares
-
-        return improve(start, expect_all, tol * width)[1]
-
-
-def _first_groupings(sample: np.ndarray, plane: Axes, k: int, restarts: int, seed: int) -> Iterator[np.ndarray]:
-    """Groups to start from: by position, and by distance from the shared plane.
-
-    The second kind tells apart subspaces that cross each other, or that differ only in their noise.
-    """
-    remoteness = np.log(plane.sq_residuals(sample) + VARIANCE_FLOOR)[:, None]
-    for view in (sample - plane.mean, remoteness):
-        for attempt in range(restarts):
-            yield _nearest(view, _best_centres(view, np.ones(len(view)), k, 1, seed + attempt))
+def _sq_distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return sq_lengths(rows - centres[nearest(rows, centres)])
 
 
-def with_memberships(df: DataFrame, mixture: Mixture, column: str = "features") -> DataFrame:
-    """Add the most probable ``component``, all ``memberships`` and the row's ``log_likelihood``."""
+def _totals(rows: np.ndarray, weights: np.ndarray, members: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    sums = [np.bincount(members, weights * column, k) for column in rows.T]
+    return np.bincount(members, weights, k), np.stack(sums, axis=1)
 
-    def evaluate(rows: np.ndarray) -> dict[str, np.ndarray]:
-        chances, density = mixture.memberships(rows)
-        return {"component": np.int32(chances.argmax(axis=1)), "memberships": chances, "log_likelihood": density}
 
-    returns = "component int, memberships array<double>, log_likelihood double"
-    return with_fields(df, on_batches(evaluate, returns, column))
+def _means(sizes: np.ndarray, sums: np.ndarray, if_empty: np.ndarray) -> np.ndarray:
+    return np.divide(sums, sizes[:, None], out=if_empty.copy(), where=sizes[:, None] > 0)

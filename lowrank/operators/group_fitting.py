@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
+import pickle
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lowrank.functions.kernels import Batches, map_batches, to_arrow, to_numpy
-from lowrank.linalg.axes import VARIANCE_FLOOR, leading_axes
-from lowrank.linalg.em import fit_many, fit_matrix
-from lowrank.linalg.model import FitSettings, Model
-from lowrank.linalg.moments import Moments
+from lowrank.linalg.em import fit_many
+from lowrank.linalg.group_fit import SINGULAR, fault_in
+from lowrank.linalg.model import FitSettings, Model, Step
 from lowrank.operators.grouped import VECTOR, grouped_moments, keyed_schema, read_moments
-from lowrank.operators.matrix import dense_matrix
+from lowrank.operators.matrix import MAX_SCATTER_WIDTH
+from lowrank.operators.wide_groups import fit_wide_groups
 
 MODEL_COLUMNS = (
     "n_rows bigint, means array<double>, components array<array<double>>, "
-    "noise_variance double, iterations int, converged boolean"
+    "noise_variance double, iterations int, converged boolean, reason string"
 )
 
+# A group's model, with the last step of its fit or else the reason why it has none.
+Outcome = tuple[Model, Step | str]
+
 
 def fit_by_group(
     df: DataFrame,
@@ -30,72 +35,91 @@ def fit_by_group(
     settings: FitSettings = FitSettings(),
     column: str = "features",
     starts: DataFrame | None = None,
+    max_width: int | None = None,
 ) -> DataFrame:
     """Fit every group on its own rows, and return a model table with one row per group.
 
-    A group that does not vary in more directions than it has components keeps its row, with null
-    ``components``, and does not disturb the others. ``starts`` is a model table with one row per
-    key: given that, each group goes on from its own model, in that model's dimension, and groups
-    without one are left out.
+    A group that cannot be fitted does not disturb the others. It keeps its row, with null
+    ``components`` and a ``reason``: ``too_little_variation`` if it does not vary in more directions
+    than it has components, ``overflow`` if its cells are too large to square, or ``singular`` if a
+    step breaks down. ``starts`` is a model table with one row per key: given that, each group goes
+    on from its own model, in that model's dimension, and groups without one are left out.
+
+    Groups may have any width. Giving the greatest as ``max_width`` saves the pass that measures it.
     """
-    keys = list(keys)
+    keys, width = list(keys), F.size(column)
+    starts = starts and starts.select(*keys, "components", "noise_variance")
+    if (max_width or df.agg(F.max(width)).first()[0] or 0) <= MAX_SCATTER_WIDTH:
+        return _fit_from_moments(df, keys, settings, column, starts)
+    narrow = _fit_from_moments(df.where(width <= MAX_SCATTER_WIDTH), keys, settings, column, starts)
+    return narrow.union(_fit_from_rows(df.where(width > MAX_SCATTER_WIDTH), keys, settings, column, starts))
+
+
+def _fit_from_moments(
+    df: DataFrame, keys: list[str], settings: FitSettings, column: str, starts: DataFrame | None
+) -> DataFrame:
     groups = grouped_moments(df, keys, column)
-    if starts is not None:
-        groups = groups.join(starts.select(*keys, "components", "noise_variance"), keys)
 
     def fit_batches(batches: Batches) -> Batches:
         for batch in filter(len, batches):
-            yield pa.record_batch({key: batch.column(key) for key in keys} | _fit_batch(batch, settings))
-
-    return map_batches(groups, fit_batches, keyed_schema(df, keys, MODEL_COLUMNS))
+            yield pa.record_batch({key: batch.column(key) for key in keys} | _as_columns(_fit_batch(batch, settings)))
 
+    return map_batches(groups.join(starts, keys) if starts else groups, fit_batches, keyed_schema(df, keys, MODEL_COLUMNS))
 
-def fit_wide_groups(df: DataFrame, key: str, widths: Mapping[str, int], settings: FitSettings) -> Iterator[DataFrame]:
-    """As ``fit_by_group``, for groups too wide for a scatter matrix: one distributed fit after another.
 
-    ``widths`` names the groups. Each one that can be fitted yields a model table of one row.
-    """
-    schema = keyed_schema(df, [key], MODEL_COLUMNS)
-    for name, width in widths.items():
-        with dense_matrix(df.where(F.col(key) == name), width=width).cached() as matrix:
-            if leading_axes(matrix, settings.dim + 1, tol=0.01).rank <= settings.dim:
-                continue
-            model = fit_matrix(matrix, settings)
-        arrays = model.mean.tolist(), model.components.tolist()
-        row = name, model.n_rows, *arrays, model.noise_variance, model.iterations, model.converged
-        yield df.sparkSession.createDataFrame([row], schema).coalesce(1)
-
-
-def _fit_batch(batch: pa.RecordBatch, settings: FitSettings) -> dict[str, pa.Array]:
+def _fit_batch(batch: pa.RecordBatch, settings: FitSettings) -> list[Outcome]:
     groups = read_moments(batch)
-    if "components" in batch.column_names:
-        stored = zip(batch.column("components"), batch.column("noise_variance").to_pylist())
-        starts = [Model(to_numpy(components.values), noise) for components, noise in stored]
-    else:
-        seeded = {width: Model.seeded(width, settings.dim, settings.seed) for width in {g.width for g in groups}}
-        starts = [seeded[group.width] for group in groups]
-
-    by_shape = defaultdict(list)
+    starts = _starts(batch, [group.width for group in groups], settings)
+    outcomes, by_shape = [], defaultdict(list)
     for index, (group, start) in enumerate(zip(groups, starts)):
-        if _varying_directions(group) > start.dim:
+        fault = fault_in(group.covariance, start.dim)
+        outcomes.append((replace(start, mean=group.mean, n_rows=group.n_rows), fault or SINGULAR))
+        if not fault:
             by_shape[start.components.shape].append(index)
-    components = [pa.nulls(1, pa.list_(VECTOR))] * len(groups)
-    steps = [None] * len(groups)
     for indices in by_shape.values():
         fitted = fit_many([groups[index] for index in indices], [starts[index] for index in indices], settings)
-        for index, (model, last_step) in zip(indices, fitted):
-            components[index], steps[index] = to_arrow(model.components[None]), last_step
+        for index, outcome in zip(indices, fitted):
+            outcomes[index] = outcome or outcomes[index]
+    return outcomes
+
+
+def _fit_from_rows(
+    df: DataFrame, keys: list[str], settings: FitSettings, column: str, starts: DataFrame | None
+) -> DataFrame:
+    key = F.struct(*keys).alias("key")
+    rows = df.select(key, F.col(column).alias("vector"))
+    groups = rows.groupBy("key").agg(F.max(F.size("vector")).alias("width"), F.sum(F.size("vector")).alias("n_cells"))
+    if starts:
+        groups = groups.join(starts.dropna(subset=keys).select(key, "components", "noise_variance"), "key")
+    finished = fit_wide_groups(rows, groups, lambda batch: _starts(batch, batch["width"].to_pylist(), settings), settings)
+
+    def unpack(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            fits = map(pickle.loads, batch["packed"].to_pylist())
+            outcomes = [(fit.model, fit.fault or fit.model.last_step) for fit in fits]
+            yield pa.record_batch(dict(zip(keys, batch["key"].flatten())) | _as_columns(outcomes))
+
+    return map_batches(finished, unpack, keyed_schema(df, keys, MODEL_COLUMNS))
+
+
+def _starts(batch: pa.RecordBatch, widths: list[int], settings: FitSettings) -> list[Model]:
+    if "components" in batch.column_names:
+        stored = zip(batch.column("components"), batch.column("noise_variance").to_pylist())
+        return [Model(to_numpy(components.values), noise) for components, noise in stored]
+    return list(map(cache(lambda width: Model.seeded(width, settings.dim, settings.seed)), widths))
+
+
+def _as_columns(outcomes: list[Outcome]) -> dict[str, pa.Array]:
+    models, endings = zip(*outcomes)
+    steps = [ending if isinstance(ending, Step) else None for ending in endings]
+    missing = pa.nulls(1, pa.list_(VECTOR))
+    components = [to_arrow(model.components[None]) if step else missing for model, step in zip(models, steps)]
     return {
-        "n_rows": batch.column("n_rows"),
-        "means": batch.column("mean"),
+        "n_rows": pa.array([model.n_rows for model in models], pa.int64()),
+        "means": pa.array([model.mean for model in models], VECTOR),
         "components": pa.concat_arrays(components),
         "noise_variance": pa.array([step and step.noise_variance for step in steps], pa.float64()),
         "iterations": pa.array([step and step.iteration for step in steps], pa.int32()),
         "converged": pa.array([step and step.converged for step in steps], pa.bool_()),
+        "reason": pa.array([None if step else ending for ending, step in zip(endings, steps)], pa.string()),
     }
-
-
-def _varying_directions(moments: Moments) -> int:
-    if not np.isfinite(moments.scatter).all():
-        return 0
-    return int((np.linalg.eigvalsh(moments.covariance) > VARIANCE_FLOOR).sum())

@@ -33,12 +33,16 @@ def join_lookup(
     join is checkpointed, so that the facts are shuffled only once.
     """
     size = measure_bytes(lookup) if lookup_bytes is None else lookup_bytes
-    if size <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes):
+    if fits_broadcast(size, broadcast_bytes):
         return facts.join(F.broadcast(lookup), list(keys), how)
     joined = salted_join(facts, lookup, keys, how)
     return materialize(joined) if reused else joined
 
 
+def fits_broadcast(n_bytes: int, limit: int | None = None) -> bool:
+    return n_bytes <= (BROADCAST_BYTES if limit is None else limit)
+
+
 def measure_bytes(df: DataFrame) -> int:
     """The size of the rows as JSON. File sizes are no guide: repetitive rows compress a thousandfold."""
     return df.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()[0][0]

@@ -6,6 +6,8 @@ Unless a width is given, the first numeric line sets it.
 
 from __future__ import annotations
 
+from statistics import mode
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from lowrank.operators.frames import with_evaluated
 # The first numeric line is sought among this many leading line ids, and only then among all lines.
 LEADING_IDS = 1000
 
+# The numeric lines from which a width is guessed.
+GUESS_LINES = 3
+
 
 def parse_rows(lines: DataFrame, column: str = "line", output: str = "features") -> DataFrame:
     """Add each line's numbers as a vector, which is null unless the line is numeric."""
@@ -40,6 +45,17 @@ def find_width(lines: DataFrame) -> int | None:
     return first_width(parse_rows(leading)) or first_width(parse_rows(lines))
 
 
+def usual_width(lines: DataFrame) -> int | None:
+    """The most common width of the first few numeric lines that Spark comes across."""
+    widths = parse_rows(lines.select("line")).select(F.array_size("features")).dropna().take(GUESS_LINES)
+    return mode(widths)[0] if widths else None
+
+
+def without_row_text(parsed: DataFrame, width: int | None) -> DataFrame:
+    """Null the ``line`` of the rows. Only bad lines are ever shown again, so this makes a stored copy far smaller."""
+    return parsed.withColumn("line", F.when(~_is_row(width), F.col("line")))
+
+
 def _is_row(width: Column | int | None) -> Column:
     return F.coalesce(F.array_size("features") == F.lit(width), F.lit(False))
 

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lowrank.functions.row_models import pack_model, project_each, score_each
+from lowrank.functions.row_models import RowModels, pack_model
 from lowrank.functions.vectors import is_complete, is_complete_matrix, is_finite
-from lowrank.operators.joins import join_lookup
+from lowrank.operators.joins import fits_broadcast, join_lookup
 from lowrank.operators.ranking import latest_per_key
 from lowrank.operators.rows import with_fields
 
@@ -30,6 +30,14 @@ def current_models(models: DataFrame, width: int, key: str = "site_id") -> DataF
     return latest_per_key(usable_models(models, width), [key], ["valid_from", "model_id"])
 
 
+def share_models(table: DataFrame, column: str, n_bytes: int) -> tuple[DataFrame, RowModels]:
+    """Send a small table's packed models to each executor once, and leave only their keys in ``column``."""
+    if not fits_broadcast(n_bytes):
+        return table, RowModels()
+    by_key = dict(table.select(F.xxhash64(column), column).collect())
+    return table.withColumn(column, F.xxhash64(column)), RowModels(table.sparkSession.sparkContext.broadcast(by_key))
+
+
 class ModelSchedule:
     """Which packed model is in force for each key at each time.
 
@@ -42,6 +50,7 @@ class ModelSchedule:
         packed = models.select(key, "model_id", "valid_from", pack_model(*parts).alias("_model"))
         histories = packed.groupBy(key).agg(F.count("*").alias("n"), F.sum(F.octet_length("_model")).alias("bytes"))
         self._longest, self._bytes = histories.agg(F.max("n"), F.sum("bytes")).fillna(0).collect()[0]
+        packed, self._models = share_models(packed, "_model", self._bytes)
         successor = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from", "model_id"))
         self._intervals = packed.withColumn("_until", successor).where("NOT valid_from <=> _until")
         self._key = key
@@ -61,12 +70,12 @@ class ModelSchedule:
 
         Here and in ``score``, a row without a model at its time ``at`` is left out.
         """
-        reduced = project_each("features", "_model").alias("reduced")
+        reduced = self._models.project("features", "_model").alias("reduced")
         return self._join(rows, at).select(*rows.columns, "model_id", reduced)
 
     def score(self, rows: DataFrame, at: str = "measured_at") -> DataFrame:
         """Add ``model_id``, the ``latent`` scores, and the squared ``error`` of rebuilding the row from them."""
-        scored = with_fields(self._join(rows, at), score_each("features", "_model"))
+        scored = with_fields(self._join(rows, at), self._models.score("features", "_model"))
         return scored.select(*rows.columns, "model_id", "latent", "error")
 
     def _join(self, rows: DataFrame, at: str) -> DataFrame:

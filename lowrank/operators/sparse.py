@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lowrank.functions.kernels import Batches, coalesce_batches, never_null, to_numpy
+from lowrank.functions.kernels import Batches, coalesce_batches, map_batches, never_null, to_numpy
 from lowrank.functions.vectors import is_finite
 from lowrank.linalg.axes import sq_lengths
 from lowrank.linalg.model import Model
@@ -51,14 +51,13 @@ class SparseMatrix:
             .when(~F.col("feature").between(0, self.width - 1), "feature_out_of_range")
         )
 
-    def _summed(self) -> DataFrame:
-        """Non-zero cells of any row id. Summing first bounds a row by the width, however many entries it has."""
+    def _sound(self) -> DataFrame:
         sound = self.entries.where(F.col("feature").between(0, self.width - 1) & is_finite("value"))
-        return sound.groupBy("row_id", "feature").agg(F.sum("value").alias("value")).where(F.col("value") != 0)
+        return sound.dropna(subset="row_id").select("row_id", "feature", F.col("value").cast("double"))
 
     def cells(self) -> DataFrame:
         """The non-zero cells, each once."""
-        return self._summed().join(self.rows, "row_id", "left_semi")
+        return _summed(self._sound()).join(self.rows, "row_id", "left_semi")
 
     def rejected(self) -> DataFrame:
         """The entries that are left out, each with its ``reason``."""
@@ -87,9 +86,13 @@ class SparseMatrix:
         return self._used_columns().agg(F.lit(self.n_rows).cast("bigint").alias("n_rows"), sum_sq.alias("sum_sq"))
 
     def by_rows(self) -> RowMatrix:
-        """The matrix as one sparse vector per row, checkpointed so that no pass joins or shuffles again."""
-        parts = ("feature", "value")
-        grouped = self._summed().repartition("row_id").groupBy("row_id")
+        """The matrix as one sparse vector per row, checkpointed so that no pass joins or shuffles again.
+
+        The entries are shuffled once, by row. Each task adds up its own first, so that a row with
+        very many entries sends no more than the width at a time.
+        """
+        parts, sound = ("feature", "value"), self._sound()
+        grouped = _summed(map_batches(sound, _add_up, sound.schema).repartition("row_id")).groupBy("row_id")
         # Both lists are filled from the same rows, which have no nulls, so they stay in step.
         stored = grouped.agg(*(F.collect_list(part).alias(part) for part in parts))
         lists = (never_null(part).alias(part) for part in parts)
@@ -102,6 +105,16 @@ class SparseMatrix:
         return RowMatrix(materialize(vectors), width, to_blocks)
 
 
+def _summed(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("row_id", "feature").agg(F.sum("value").alias("value")).where(F.col("value") != 0)
+
+
+def _add_up(batches: Batches) -> Batches:
+    for batch in coalesce_batches(batches, 8 * BLOCK_BYTES):
+        sums = pa.table(batch).group_by(["row_id", "feature"], use_threads=False).aggregate([("value", "sum")])
+        yield from sums.rename_columns({"value_sum": "value"}).select(batch.column_names).to_batches()
+
+
 class SparseBlock:
     """Consecutive rows in compressed form: the cells of one row after another, and each row's length.
 

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lowrank.errors import BadInputError, TooFewRowsError
 from lowrank.functions.vectors import is_complete, is_complete_matrix
-from lowrank.linalg.axes import VARIANCE_FLOOR, all_axes
 from lowrank.linalg.moments import Moments
-from lowrank.operators.frames import cells, entry_frame, local_frame, positions
-from lowrank.operators.matrix import dense_matrix
+from lowrank.operators.frames import cells, local_frame
+from lowrank.operators.matrix import dense_matrix, require_finite
 
 
 def matrix_shape(df: DataFrame, column: str = "features") -> tuple[int, int]:
@@ -77,30 +76,6 @@ def moments_from_sums(batch_sums: DataFrame, width: int) -> Moments:
     table = sums.toArrow().sort_by("feature")
     if not len(table):
         raise TooFewRowsError("no batch of sums is usable")
+    require_finite(table["value"].to_numpy())
     totals, products = np.split(table["value"].to_numpy(), [width])
     return Moments.from_sums(table["n_rows"][0].as_py(), totals, products.reshape(width, width))
-
-
-def covariance_frame(spark: SparkSession, moments: Moments | None) -> DataFrame:
-    """``covariance`` and ``correlation`` of every pair ``i, j``. A constant column has no correlation."""
-    covariance = moments.covariance if moments else np.empty((0, 0))
-    deviation = np.sqrt(np.diag(covariance))
-    deviation[deviation == 0] = np.nan
-    correlation = np.clip(covariance / np.outer(deviation, deviation), -1, 1)
-    return entry_frame(spark, ("i", "j"), covariance=covariance, correlation=correlation)
-
-
-def explained_variance_frame(spark: SparkSession, moments: Moments | None) -> DataFrame:
-    """Each axis's variance and share, and the noise variance of a model that stops at that axis."""
-    variances = all_axes(moments).variances if moments else np.empty(0)
-    variances = np.where(variances < VARIANCE_FLOOR, 0.0, variances)
-    shares = variances / (variances.sum() or np.nan)
-    later = [variances[index + 1 :] for index in range(len(variances))]
-    return local_frame(
-        spark,
-        component=positions(len(variances)),
-        variance=variances,
-        share=shares,
-        cumulative_share=shares.cumsum(),
-        noise_variance=[rest.mean() if len(rest) else np.nan for rest in later],
-    )

@@ -6,6 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from lowrank.linalg.axes import Axes, all_axes, kept_share, leading_axes
+from lowrank.linalg.em import fit_matrix
+from lowrank.linalg.model import FitSettings
+from lowrank.linalg.moments import Remembered
+from lowrank.operators import diagnostics
 from lowrank.operators.frames import loadings_frame, local_frame, positions
 from lowrank.operators.matrix import dense_matrix, moments_of
 from lowrank.operators.sampling import uniform_sample
@@ -70,3 +74,16 @@ def approx_wide_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
         total_variance=axes.total_variance,
         share=variances / (axes.total_variance or np.nan),
     )
+
+
+def axis_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bootstrap standard errors of the observations' leading axes, to tell real loadings from chance."""
+    observations = observation_rows(spark, data_dir)
+    return diagnostics.axis_standard_errors(observations, "obs_id", OBSERVATION_WIDTH, OBSERVATION_AXES)
+
+
+def feature_reconstruction_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each wide profile column's variance that a three-dimensional fit loses."""
+    with dense_matrix(profile_rows(spark, data_dir), "levels", PROFILE_WIDTH).cached() as rows:
+        matrix = Remembered(rows)
+        return diagnostics.lost_variance(spark, matrix, fit_matrix(matrix, FitSettings()).components)

@@ -7,14 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowrank.functions.vectors import spread
+from lowrank.jobs.learning import fit_without_outliers
 from lowrank.jobs.resumable import fit_resumably
 from lowrank.jobs.tables import CurrentModels, fit_groups
 from lowrank.linalg.em import fit_matrix
 from lowrank.linalg.model import FitSettings, Model
+from lowrank.linalg.moments import Remembered
 from lowrank.ml import ProbabilisticPCA
-from lowrank.operators import fitting, missing, outliers, selection
+from lowrank.operators import fitting, missing, selection
 from lowrank.operators.frames import cells, local_frame, positions
+from lowrank.operators.matrix import dense_matrix
 from lowrank.operators.statistics import moments_from_sums
+from lowrank.operators.warm_start import fit_until_noise_settles, sample_start
 from lowrank.plans.inputs import (
     BATCH_WIDTH,
     OBSERVATION_AXES,
@@ -25,8 +29,9 @@ from lowrank.plans.inputs import (
     profile_rows,
     text_rows,
 )
-from lowrank.session import fresh_path
-from lowrank.sources.tables import read_table, write_table
+from lowrank.session import cached, fresh_path
+from lowrank.sources.matrix_files import write_components
+from lowrank.sources.tables import read_table
 
 
 def _outcome(spark: SparkSession, model: Model) -> DataFrame:
@@ -90,7 +95,7 @@ def fit_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """One independent model per site, a row per site and feature."""
     observations = observation_rows(spark, data_dir).dropna(subset="site_id")
-    models = fit_groups(observations, fresh_path(spark, "sites"), ["site_id"])
+    models = fit_groups(observations, fresh_path(spark, "sites"), ["site_id"], max_width=OBSERVATION_WIDTH)
     loadings = models.select("*", F.posexplode("components").alias("feature", "c"))
     return loadings.select(
         "site_id", "feature", *spread("c", "c", FitSettings.dim), "n_rows", "noise_variance", "iterations", "converged"
@@ -123,11 +128,10 @@ def fit_with_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fit_robust(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Axes of the observations that spikes and faulty rows do not distort. Writes the ids left out."""
-    observations = observation_rows(spark, data_dir)
-    fitted = outliers.fit_robust(observations, OBSERVATION_WIDTH, OBSERVATION_AXES)
-    write_table(fitted.left_out(observations).select("obs_id"), fresh_path(spark, "left_out"))
+def fit_robust(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Axes of the observations that spikes and faulty rows do not distort. Writes ``<output>_left_out``."""
+    observations, output = observation_rows(spark, data_dir), output or fresh_path(spark, "observations")
+    fitted = fit_without_outliers(observations, output, OBSERVATION_WIDTH, OBSERVATION_AXES, "obs_id")
     return local_frame(
         spark,
         feature=positions(OBSERVATION_WIDTH),
@@ -148,3 +152,28 @@ def cross_validate_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     fold = F.pmod(F.coalesce("specimen_id", "obs_id"), F.lit(5))
     dims = range(1, OBSERVATION_WIDTH)
     return selection.cross_validate_dimension(observation_rows(spark, data_dir), OBSERVATION_WIDTH, fold, dims)
+
+
+def fit_from_sample_start(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fit the wide profiles from the model of a tenth of them and from scratch, to compare. Writes ``<output>_C``."""
+    settings = FitSettings()
+    with cached(profile_rows(spark, data_dir).select("profile_id", "levels")) as rows:
+        matrix = Remembered(dense_matrix(rows, "levels", PROFILE_WIDTH))
+        cold = fit_until_noise_settles(matrix, settings)
+        start = sample_start(rows, "profile_id", PROFILE_WIDTH, max(50, cold.n_rows // 10), settings, "levels")
+        warm = fit_until_noise_settles(matrix, settings, start)
+    write_components(spark, warm.components, f"{output or fresh_path(spark, 'profiles')}_C", as_folder=True)
+    return local_frame(
+        spark,
+        feature=positions(PROFILE_WIDTH),
+        mean=warm.mean,
+        start=start.components,
+        c=warm.components,
+        start_noise=start.noise_variance,
+        noise_variance=warm.noise_variance,
+        n_rows=warm.n_rows,
+        n_sampled=start.n_rows,
+        cold_steps=np.int32(cold.iterations),
+        warm_steps=np.int32(warm.iterations),
+        passes_saved=np.int32(cold.iterations - warm.iterations),
+    )

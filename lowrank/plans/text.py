@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lowrank.linalg.moments import Moments
-from lowrank.operators import arff, matrix_text
+from lowrank.operators import arff, covariance, matrix_text
 from lowrank.operators.fitting import fit
 from lowrank.operators.frames import cells, local_frame, positions
 from lowrank.operators.labels import encode_labels
-from lowrank.operators.matrix import moments_or_none
-from lowrank.operators.statistics import covariance_frame, explained_variance_frame
 from lowrank.plans.inputs import OBSERVATION_WIDTH, OBSERVATIONS_SQL, PARSED_LINES_SQL, observation_rows, text_rows
 from lowrank.session import fresh_path
 from lowrank.sources import matrix_files
@@ -49,14 +46,9 @@ SELECT file_name, count(*) AS n_lines, count(*) FILTER (width = n_cols) AS n_row
 FROM measured GROUP BY file_name, n_cols"""
 
 
-def _text_moments(spark: SparkSession, data_dir: str) -> Moments | None:
-    rows, width = text_rows(spark, data_dir)
-    return moments_or_none(rows, width=width)
-
-
 def covariance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Covariance and correlation of all column pairs of the text lines, taken as one matrix."""
-    return covariance_frame(spark, _text_moments(spark, data_dir))
+    return covariance.covariance_pairs(*text_rows(spark, data_dir))
 
 
 COVARIANCE_MATRIX_SQL = f"""
@@ -71,7 +63,7 @@ FROM cells AS a JOIN cells AS b USING (line_id) GROUP BY a.feature, b.feature"""
 
 def explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the text matrix's variance each principal axis explains."""
-    return explained_variance_frame(spark, _text_moments(spark, data_dir))
+    return covariance.explained_variance(*text_rows(spark, data_dir))
 
 
 def arff_attribute_summary(spark: SparkSession, data_dir: str) -> DataFrame:

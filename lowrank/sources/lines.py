@@ -10,6 +10,7 @@ import math
 import posixpath
 import re
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from urllib.parse import unquote
 
 import pandas as pd
@@ -41,24 +42,39 @@ LINES_PER_PART = (10_000, 4_000_000)
 # Enough for a trillion lines in one file.
 LINE_NUMBER_BITS = 40
 
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-def read_lines(spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+# The endings of the files that Spark decompresses as it reads them.
+COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
+
+Parser = Callable[[DataFrame], DataFrame]
+
+
+def read_lines(spark: SparkSession, path: str, parse: Parser | None = None) -> DataFrame:
     """Read a file, folder or glob as ``line_id, file_name, line_no, line``.
 
     ``line_no`` counts from 0 within a file, and ``line_id`` from 0 over all files in name order.
-    Only LF ends a line, so a CR stays in the text. The parts in a ``file_name=NAME`` folder are
-    read as the one file NAME. Columns that ``parse`` adds are computed once, however often the
-    result is used.
+    Only LF ends a line, so a CR stays in the text, and so does the byte-order mark of an
+    uncompressed file. The parts in a ``file_name=NAME`` folder are read as the one file NAME.
+    Columns that ``parse`` adds are computed once, however often the result is used.
 
     The lines are not shuffled and a large file is read by many tasks. Each line gets its place
     within its split, and a count per split turns that into its place in the file. The scan is
     checkpointed first, because Spark may split the files differently each time it plans one.
     """
-    scanned = _scan(spark, path, parse or (lambda lines: lines))
-    # One row per split: no more than Spark itself has listed in order to plan the scan.
-    counts = scanned.groupBy(*SPLIT).agg(F.min("_ordinal").alias("first"), F.count("*").alias("lines"))
-    splits = counts.toArrow().to_pandas()
-    offsets = _split_offsets(splits)
+    return read_lines_and_first(spark, path, parse or (lambda lines: lines), F.lit(0))[0]
+
+
+def read_lines_and_first(spark: SparkSession, path: str, parse: Parser, number: Column) -> tuple[DataFrame, int | None]:
+    """As ``read_lines``. Also gives the first ``number`` of the parsed lines that is not null, at no extra pass."""
+    with _small_open_cost(spark):
+        scanned = materialize(parse(scan_text(spark, path)))
+        splits = _count_splits(scanned, number)
+        if len(marked := _marked_heads(splits)):
+            scanned = _restore_marks(scanned, scan_text(spark, path), marked, parse)
+            splits = _count_splits(scanned, number)
+    splits = _split_offsets(splits)
+    offsets = pa.Table.from_pandas(splits[[*SPLIT, "file_name", "_to_line_no", "_to_line_id"]], preserve_index=False)
     lookup = spark.createDataFrame(
         offsets, "_path string, _split bigint, file_name string, _to_line_no bigint, _to_line_id bigint"
     )
@@ -69,36 +85,74 @@ def read_lines(spark: SparkSession, path: str, parse: Callable[[DataFrame], Data
         "_ordinal + _to_line_id AS line_id",
         "file_name",
         "_ordinal + _to_line_no AS line_no",
-        *scanned.drop(*SPLIT, "_ordinal").columns,
+        *scanned.drop(*SPLIT, "_ordinal", "_file_bytes", "_bytes").columns,
     )
-    return numbered.withMetadata("line_id", {LINE_COUNT: int(splits["lines"].sum())})
+    first = next(map(int, splits["number"].dropna()), None)
+    return numbered.withMetadata("line_id", {LINE_COUNT: int(splits["lines"].sum())}), first
 
 
-def _scan(spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The parsed lines, each with its split and an ``_ordinal`` that counts up within the split."""
-    settings = {
-        "spark.sql.files.openCostInBytes": OPEN_COST_BYTES,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-    }
-    with tuned(spark, settings):
-        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+def scan_text(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` with its size, its split, and an ``_ordinal`` that counts up within the split."""
+    with _small_open_cost(spark):
+        return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
             "_metadata.file_path AS _path",
             "_metadata.file_block_start AS _split",
             "monotonically_increasing_id() AS _ordinal",
+            "_metadata.file_size AS _file_bytes",
+            "octet_length(value) AS _bytes",
             "value AS line",
         )
-        return materialize(parse(lines))
 
 
-def _split_offsets(splits: pd.DataFrame) -> pa.Table:
+def _small_open_cost(spark: SparkSession) -> AbstractContextManager:
+    settings = {
+        "spark.sql.files.openCostInBytes": OPEN_COST_BYTES,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+    }
+    return tuned(spark, settings)
+
+
+def _count_splits(scanned: DataFrame, number: Column) -> pd.DataFrame:
+    """One row per split: no more than Spark itself has listed in order to plan the scan."""
+    counts = scanned.groupBy(*SPLIT, "_file_bytes").agg(
+        F.min("_ordinal").alias("first"),
+        F.count("*").alias("lines"),
+        F.sum("_bytes").alias("bytes"),
+        F.min_by(number, F.when(number.isNotNull(), F.col("_ordinal"))).alias("number"),
+    )
+    return counts.toArrow().to_pandas()
+
+
+def _marked_heads(splits: pd.DataFrame) -> pd.DataFrame:
+    """The first splits of the files with a byte-order mark. Spark drops it, which leaves three bytes unaccounted for.
+
+    It looks like two if the last line has no line feed.
+    """
+    missing = splits["_file_bytes"] - (splits["bytes"] + splits["lines"]).groupby(splits["_path"]).transform("sum")
+    heads = splits[missing.isin([2, 3]) & (splits["_split"] == 0)]
+    return heads.loc[[not path.endswith(COMPRESSED) for path in heads["_path"]], [*SPLIT, "first"]]
+
+
+def _restore_marks(scanned: DataFrame, raw: DataFrame, marked: pd.DataFrame, parse: Parser) -> DataFrame:
+    """Replace the first line of each marked file by that line with its mark, parsed anew."""
+    heads = F.broadcast(scanned.sparkSession.createDataFrame(marked, "_path string, _split bigint, first bigint"))
+    firsts = raw.join(heads, list(SPLIT)).groupBy(*SPLIT, "first", "_file_bytes").agg(
+        F.min_by("_bytes", "_ordinal").alias("_bytes"),
+        F.concat(F.lit(BYTE_ORDER_MARK), F.min_by("line", "_ordinal")).alias("line"),
+    )
+    others = scanned.join(heads.withColumnRenamed("first", "_ordinal"), [*SPLIT, "_ordinal"], "left_anti")
+    return others.unionByName(materialize(parse(firsts.withColumnRenamed("first", "_ordinal"))))
+
+
+def _split_offsets(splits: pd.DataFrame) -> pd.DataFrame:
+    """The splits in reading order, with what turns their ordinals into line numbers."""
     paths = [unquote(uri) for uri in splits["_path"]]
     splits = splits.assign(file_name=_file_names(paths), part=[_sort_key(path) for path in paths])
     splits = splits.assign(file=splits["file_name"].map(_sort_key)).sort_values(["file", "part", "_split"])
     end = splits["first"] + splits["lines"]
     splits["_to_line_no"] = splits.groupby("file_name")["lines"].cumsum() - end
     splits["_to_line_id"] = splits["lines"].cumsum() - end
-    columns = ["_path", "_split", "file_name", "_to_line_no", "_to_line_id"]
-    return pa.Table.from_pandas(splits[columns], preserve_index=False)
+    return splits
 
 
 def _file_names(paths: list[str]) -> list[str]:

@@ -12,10 +12,17 @@ from lowrank.errors import BadInputError
 from lowrank.functions.text import join_decimals
 from lowrank.functions.vectors import is_finite
 from lowrank.operators.joins import join_lookup
-from lowrank.operators.matrix_text import bad_lines, first_width, matrix_rows, matrix_shapes, parse_rows
+from lowrank.operators.matrix_text import (
+    bad_lines,
+    matrix_rows,
+    matrix_shapes,
+    parse_rows,
+    usual_width,
+    without_row_text,
+)
 from lowrank.session import materialize
 from lowrank.sources import storage
-from lowrank.sources.lines import read_lines, write_lines
+from lowrank.sources.lines import read_lines, read_lines_and_first, scan_text, write_lines
 
 QUARANTINE_COLUMNS = ("file_name", "line_no", "reason", "bad_field", "line")
 
@@ -53,9 +60,20 @@ class TextMatrix:
 
 
 def read_matrix(spark: SparkSession, path: str, width: int | None = None) -> TextMatrix:
-    """Read all files under ``path``, in name order, as one matrix."""
-    lines = read_lines(spark, path, parse_rows)
-    return TextMatrix(lines, first_width(lines) if width is None else width)
+    """Read all files under ``path``, in name order, as one matrix.
+
+    Only the lines that are no rows keep their text. Without a ``width``, it is guessed from a few
+    lines, and in the rare case that the first numeric line has another, the files are read again.
+    """
+    assumed = usual_width(scan_text(spark, path)) if width is None else width
+
+    def parse(lines: DataFrame) -> DataFrame:
+        return without_row_text(parse_rows(lines), assumed)
+
+    lines, first_width = read_lines_and_first(spark, path, parse, F.array_size("features"))
+    if width is None and first_width not in (assumed, None):
+        return read_matrix(spark, path, first_width)
+    return TextMatrix(lines, first_width if width is None else width)
 
 
 def read_matrices(spark: SparkSession, path: str) -> tuple[TextMatrix, DataFrame]:

@@ -414,3 +414,18 @@ class Expected(Tables):
         logs = np.array(list(evidence.values()))
         predicted, posterior = np.array(list(evidence))[logs.argmax(0)], np.exp(logs.max(0) - np.logaddexp.reduce(logs))
         return frame(obs_id=self.ids, actual=actual, predicted=predicted, posterior=posterior)
+
+    def nearest_reduced_rows(self):
+        pairs = []
+        for own, point in enumerate(self.scores):
+            others = [other for other in formulas.by_closeness(self.scores, point)[:6] if other != own][:5]
+            for rank, other in enumerate(others, 1):
+                near, full = (np.sum((space[own] - space[other]) ** 2) for space in (self.scores, self.rows))
+                pairs.append((self.ids[own], rank, self.ids[other], near, full))
+        return records(pairs, "obs_id rank neighbor_id sq_distance full_sq_distance")
+
+    def feature_reconstruction_error(self):
+        centred, components = self.levels - self.levels.mean(axis=0), formulas.fit(self.levels, 3).components
+        varies, variance = np.ptp(self.levels, axis=0) > 0, self.levels.var(axis=0)
+        lost = varies * np.mean((centred - centred @ components @ np.linalg.pinv(components)) ** 2, axis=0)
+        return frame(feature=range(4096), variance=variance, lost_variance=lost, lost_share=lost / np.where(varies, variance, np.nan))

@@ -185,3 +185,19 @@ def held_out_log_density(rows, folds, dim):
         training = rows[folds != fold]
         total += log_density(rows[folds == fold], training.mean(axis=0), smoothed_covariance(training, dim)[0]).sum()
     return total / len(rows)
+
+
+def by_closeness(points, point):
+    """The positions of all points, by their squared distance to six decimals and then by position."""
+    return np.argsort(np.sum((points - point) ** 2, axis=1).round(6), kind="stable").tolist()
+
+
+def bootstrap_errors(rows, resamples):
+    """The standard deviations of the three leading axes and of their variances over resamples of the rows."""
+    random, original, vectors, variances = np.random.default_rng(0), axes(rows), [], []
+    for _ in range(resamples):
+        values, directions = np.linalg.eigh(np.cov(rows[random.integers(len(rows), size=len(rows))].T, bias=True))
+        leading = directions[:, :-4:-1]
+        vectors.append(leading * np.sign(np.sum(leading * original, axis=0)))
+        variances.append(values[:-4:-1])
+    return np.std(vectors, axis=0), np.std(variances, axis=0)

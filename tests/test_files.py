@@ -187,3 +187,22 @@ def test_a_keyed_table_is_rewritten_only_when_its_changes_outweigh_it(spark, tmp
     kinds = [folder.name.split("-")[1] for folder in sorted(tmp_path.iterdir())]
     assert kinds == ["snapshot", "changes", "changes", "changes", "snapshot", "changes"]
     assert dict(table.read().groupBy("revision").count().collect()) == {3: 89_997, 4: 2, 5: 1}
+
+
+@pytest.mark.parametrize("ending", ["", "\n", "\r\n"])
+def test_a_byte_order_mark_is_junk_on_the_first_line_as_on_any_other(spark, tmp_path, configure, ending):
+    configure("spark.sql.files.maxPartitionBytes", 200)
+    (tmp_path / "marked").write_bytes(("\ufeff1,2\n3,4,5\n\ufeff6,7,8\n" + "9,9,9\n" * 99 + "0,0,0" + ending).encode())
+    (tmp_path / "plain").write_text("1,2,3")
+    matrix = read_matrix(spark, str(tmp_path))
+    assert (matrix.width, matrix.rows.count()) == (3, 102)
+    assert sorted(matrix.rejected.collect()) == [
+        ("marked", 0, "not_a_number", 0, "\ufeff1,2"),
+        ("marked", 2, "not_a_number", 0, "\ufeff6,7,8"),
+    ]
+
+
+def test_the_first_numeric_line_sets_the_width_even_if_it_is_unusual(spark, tmp_path):
+    (tmp_path / "m").write_text("x\n1,2\n" + "1,2,3\n" * 5)
+    matrix = read_matrix(spark, str(tmp_path))
+    assert matrix.width == 2 and sorted(row.line for row in matrix.rejected.collect()) == ["1,2,3"] * 5 + ["x"]

@@ -17,7 +17,6 @@ from lowrank.linalg.moments import Moments
 from lowrank.ml import ProbabilisticPCA
 from lowrank.operators import rows as row_operators
 from lowrank.operators.classify import classify, train_class_models, train_on_standardized_axes, train_on_wide_axes
-from lowrank.operators.clustering import cluster_scores, fit_mixture, with_memberships
 from lowrank.operators.fitting import fit, fit_standardized
 from lowrank.operators.group_fitting import fit_by_group
 from lowrank.operators.missing import fit_with_missing, impute_missing
@@ -196,36 +195,6 @@ def test_one_training_row_is_enough_for_a_prediction(spark, train):
     assert stacked(classify(df, train(df.where("id = 0"), 6, 3)), "predicted").tolist() == [5, 5, 5]
 
 
-def test_clustering_finds_a_tiny_remote_group(spark):
-    rows = np.vstack([np.random.default_rng(0).normal(size=(20_000, 2)), [[900.0, 0.0]] * 2])
-    axes = all_axes(Moments.of(rows))
-    clusters = cluster_scores(vectors(spark, axes.scores(rows)), axes, "id", k=2, column="features")
-    assert sorted(clusters.sizes) == [2, 20_000]
-
-
-def test_clustering_fewer_distinct_rows_than_clusters(spark):
-    rows = np.tile(ROWS[:3, :2], (5, 1))
-    axes = all_axes(Moments.of(rows))
-    clusters = cluster_scores(vectors(spark, axes.scores(rows)), axes, "id", k=8, column="features")
-    assert clusters.sizes.tolist() == [5, 5, 5]
-
-
-def test_mixture_separates_planes_and_survives_copies_of_one_row(spark):
-    rows = np.vstack([planted(seed=1), planted(seed=2), np.tile(ROWS[0], (400, 1))])
-    df = vectors(spark, rows)
-    scored = with_memberships(df, fit_mixture(df, "id", 6, k=3, dim=2))
-    components = stacked(scored, "component").reshape(3, 400)
-    assert (components == components[:, :1]).all()
-    assert sorted(components[:, 0]) == [0, 1, 2]
-    assert np.isfinite(stacked(scored, "log_likelihood")).all()
-
-
-def test_mixture_separates_rows_that_differ_only_in_noise(spark):
-    df = vectors(spark, np.vstack([planted(2000, noise=1.0), planted(2000, noise=0.02)[:100]]))
-    components = stacked(with_memberships(df, fit_mixture(df, "id", 6, k=2, dim=2)), "component")
-    assert np.mean((components == components[-1]) == (np.arange(2100) >= 2000)) > 0.995
-
-
 def test_estimator_in_a_saved_pipeline(spark, tmp_path):
     df = vectors(spark, ROWS).select("id", *spread("features", "x", 6))
     assembler = VectorAssembler(inputCols=df.columns[1:], outputCol="all")

@@ -84,6 +84,12 @@ def test_reduce_reports_unusable_input(run, tmp_path, capsys, text, options, mes
     assert not list(tmp_path.glob("out*"))
 
 
+def test_the_command_defaults_to_reduce(spark, tmp_path):
+    (tmp_path / "m.txt").write_text(as_text(ROWS))
+    assert main(["--input", f"{tmp_path}/m.txt", "--dim", "2", "--maxIters", "5", "--output", f"{tmp_path}/out"]) == 0
+    assert_close(matrix_of(tmp_path / "out_reduced"), ROWS @ formulas.fit(ROWS, 2, steps=5).components)
+
+
 def test_existing_output_is_refused_before_any_work(run, tmp_path):
     (tmp_path / "in" / "m.txt").write_text(as_text(ROWS))
     (tmp_path / "out_reduced").write_text("precious")
@@ -122,6 +128,16 @@ def test_reduce_each(run, output, tmp_path):
         assert_close(reduced[["c0", "c1"]], files[name] @ formulas.fit(files[name], 2, steps=12).components)
 
 
+def test_an_overflowing_file_is_set_aside_on_both_sides_of_the_scatter_limit(run, output, tmp_path):
+    files = {f"{kind} {width}": planted(5, width) for kind in ("sound", "huge") for width in (2048, 2049)}
+    for name, rows in files.items():
+        rows[0, 0] = 1e200 if "huge" in name else 0
+        (tmp_path / "in" / name).write_text(as_text(rows))
+    assert run("reduce-each", "--dim=2", "--maxIters=3") == 0
+    assert set(output("unfitted").collect()) == {(f"huge {width}", 5, width, "overflow") for width in (2048, 2049)}
+    assert output("reduced").count() == 10
+
+
 def test_validate_uses_each_files_own_width(run, output, tmp_path):
     (tmp_path / "in" / "a").write_text("1,2\n1,2,3\n\n")
     (tmp_path / "in" / "b").write_text("1,1e999,x\n1,2,3\n")
@@ -156,6 +172,35 @@ def test_arff_reduce_fits_the_class_as_a_feature(run, output, tmp_path):
     assert output("skipped").drop("attributes").collect() == [("c.arff", "other_layout")]
 
 
+def test_arff_reduce_takes_the_layouts_from_the_headers(run, output, tmp_path):
+    labels = np.array(["yes", "no", "no"] * 40)
+    class_first = "@attribute 'outcome' {no,yes}\n" + "".join(f"@attribute b{index} {{1,2}}\n" for index in range(4))
+    class_first += "@DATA\n" + "".join(f"{label},{as_text([row[:4]])}" for label, row in zip(labels, ROWS))
+    texts = {
+        "a": arff_text(ROWS[:50], labels[:50]) + "?," * 9 + "no\n" + "1," * 9 + "maybe",
+        "b": arff_text(ROWS[50:], labels[50:], "{no,yes}"),
+        "class first": class_first,
+        "flat": arff_text(ROWS[:, :2], labels),
+        "no rows": arff_text(ROWS[:0, :3], []),
+        "no data": "@attribute a real\n",
+    }
+    for name, text in texts.items():
+        (tmp_path / "in" / name).write_text(text)
+    assert run("arff-reduce", "--class-column=outcome", "--classes", "no", "yes") == 0
+    layouts = dict(output("layouts").select("file_name", "layout").collect())
+    reduced = output("reduced").toPandas().sort_values(["file_name", "row_no"]).set_index("file_name")
+    matrices = {("a", "b"): [ROWS, labels == "yes"], ("class first",): [labels == "yes", ROWS[:, :4]]}
+    for names, rows in zip(matrices, map(np.column_stack, matrices.values())):
+        components = formulas.fit(rows, 3).components
+        assert (np.vstack([matrix_of(tmp_path / "out_matrix" / f"file_name={name}") for name in names]) == rows).all()
+        assert_close(matrix_of(tmp_path / "out_C" / f"file_name={layouts[names[0]]}"), components)
+        assert_close(reduced.loc[list(names), ["c0", "c1", "c2"]], rows @ components)
+    unfitted = dict(output("unfitted").select("layout", "reason").collect())
+    assert unfitted == {layouts["flat"]: "too_little_variation", layouts["no rows"]: "no_rows"}
+    assert {row.reason for row in output("rejected").collect()} == {"missing_value", "unlisted_class"}
+    assert output("skipped").drop("attributes").collect() == [("no data", "no_data_section")]
+
+
 def test_reduce_table_keeps_other_columns_and_explains_rejections(spark, run, output, tmp_path):
     faulty = [None, [1.0], [None] * 9, [float("nan")] * 9]
     vectors(spark, [*ROWS, *faulty], note=["kept"] * 124).write.parquet(str(tmp_path / "in"), mode="append")
@@ -193,7 +238,7 @@ def test_fit_resumable_can_be_run_again(spark, run, tmp_path):
 def test_fit_groups_lists_the_unfitted(spark, run, output, tmp_path):
     vectors(spark, ROWS, site=["big"] * 118 + ["tiny"] * 2).write.parquet(str(tmp_path / "in"), mode="append")
     assert run("fit-groups", "--width=9", "--keys", "site") == 0
-    assert output("unfitted").collect() == [("tiny", 2)]
+    assert output("unfitted").collect() == [("tiny", 2, "too_little_variation")]
     assert_close(output("models").first().components, formulas.fit(ROWS[:118], 3).components)
 
 

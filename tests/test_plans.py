@@ -3,12 +3,13 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from lowrank.plans import axes, fitting, labels, learning, monitoring, reduction, scoring, sparse, statistics, text
 from tests import formulas
 from tests.brute_force import Expected, field
-from tests.support import assert_close, assert_same_rows, run_sql
+from tests.support import assert_close, assert_same_rows, matrix_of, run_sql
 
 PLANS = {
     name: (plan, getattr(module, f"{name.upper()}_SQL", None))
@@ -110,8 +111,8 @@ def test_approx_residual_limits(spark, data_dir, expected):
             assert ordered[low - 1] * (1 - 1e-6) <= estimate <= ordered[high - 1] * (1 + 1e-6)
 
 
-def test_classify_arff_reduced(spark, data_dir, expected):
-    result = learning.classify_arff_reduced(spark, data_dir).toPandas().sort_values("line_id")
+def test_classify_arff_reduced(spark, data_dir, expected, tmp_path):
+    result = learning.classify_arff_reduced(spark, data_dir, f"{tmp_path}/out").toPandas().sort_values("line_id")
     ids, rows = expected.screening
     held, numbers, codes = ids % 5 == 0, rows[:, :8], rows[:, 8]
     standard = numbers / formulas.standard_scale(numbers[~held])
@@ -121,10 +122,11 @@ def test_classify_arff_reduced(spark, data_dir, expected):
     assert (result.predicted == (result.probability >= 0.5)).all()
     baseline = nearest_mean_accuracy(scores[~held], codes[~held], scores[held], codes[held])
     assert (result.predicted == result.actual).mean() >= baseline - 0.02
+    assert_close(pd.read_parquet(tmp_path / "out_accuracy").accuracy, [(result.predicted == result.actual).mean()])
 
 
-def test_classify_wide_profiles(spark, data_dir, expected):
-    result = learning.classify_wide_profiles(spark, data_dir).toPandas().sort_values("profile_id")
+def test_classify_wide_profiles(spark, data_dir, expected, tmp_path):
+    result = learning.classify_wide_profiles(spark, data_dir, f"{tmp_path}/out").toPandas().sort_values("profile_id")
     ids = np.array(field(expected.profiles, "profile_id"))
     codes = np.array([expected.codes.get(label, -1) for label in field(expected.profiles, "label")])
     training, held = (codes >= 0) & (ids % 5 != 0), (codes >= 0) & (ids % 5 == 0)
@@ -134,10 +136,12 @@ def test_classify_wide_profiles(spark, data_dir, expected):
     assert set(result.predicted) <= set(codes[training])
     baseline = nearest_mean_accuracy(scores[training], codes[training], scores[held], codes[held])
     assert (result.predicted == result.actual).sum() / held.sum() >= baseline - 0.03
+    reported = pd.read_parquet(tmp_path / "out_accuracy").accuracy
+    assert_close(reported, [(result.predicted == result.actual).sum() / held.sum()])
 
 
-def test_cluster_reduced_rows(spark, data_dir, expected):
-    result = learning.cluster_reduced_rows(spark, data_dir).toPandas().sort_values("obs_id")
+def test_cluster_reduced_rows(spark, data_dir, expected, tmp_path):
+    result = learning.cluster_reduced_rows(spark, data_dir, f"{tmp_path}/out").toPandas().sort_values("obs_id")
     scores, clusters = columns_of(result, "x"), result.cluster.to_numpy()
     assert result.obs_id.tolist() == expected.ids
     assert_close(scores, expected.scores)
@@ -145,6 +149,9 @@ def test_cluster_reduced_rows(spark, data_dir, expected):
     distances = np.array([np.sum((scores - scores[clusters == k].mean(axis=0)) ** 2, axis=1) for k in range(14)])
     assert np.mean(distances.argmin(axis=0) == clusters) >= 0.98
     assert np.choose(clusters, distances).sum() <= 1.03 * formulas.least_kmeans_cost(scores, 14, restarts=10)
+    centres = pd.read_parquet(tmp_path / "out_centres").sort_values("cluster")
+    assert centres.n_rows.tolist() == np.bincount(clusters).tolist() and centres.converged.all()
+    assert_close(columns_of(centres, "x"), [scores[clusters == k].mean(axis=0) for k in range(14)])
 
 
 def test_fit_mixture(spark, data_dir, expected):
@@ -154,3 +161,65 @@ def test_fit_mixture(spark, data_dir, expected):
     assert_close(memberships.sum(axis=1), np.ones(len(result)))
     assert (memberships.argmax(axis=1) == result.component).all()
     assert result.log_likelihood.mean() > expected.row_log_likelihood().log_likelihood.mean()
+    assert result.converged.all()
+
+
+def test_the_rows_left_out_of_a_robust_fit_are_written(spark, data_dir, expected, tmp_path):
+    result = fitting.fit_robust(spark, data_dir, f"{tmp_path}/out").toPandas()
+    kept = ~np.isin(expected.ids, pd.read_parquet(tmp_path / "out_left_out").obs_id)
+    assert kept.sum() == result.n_kept[0] < len(kept)
+    assert_close(result["mean"], expected.rows[kept].mean(axis=0))
+
+
+def test_completed_rows_are_written(spark, data_dir, expected, tmp_path):
+    filled = scoring.impute_missing(spark, data_dir, f"{tmp_path}/out").collect()
+    cells = dict(zip(field(expected.gappy[0], "obs_id"), expected.gappy[1].copy()))
+    for cell in filled:
+        cells[cell.obs_id][cell.feature] = cell.value
+    written = pd.read_parquet(tmp_path / "out_completed").set_index("obs_id").features
+    assert {cell.obs_id for cell in filled} | set(expected.ids) == set(written.index)
+    assert_close(written.tolist(), [cells[obs_id] for obs_id in written.index])
+
+
+def test_fit_from_sample_start(spark, data_dir, expected, tmp_path):
+    result = fitting.fit_from_sample_start(spark, data_dir, f"{tmp_path}/out").toPandas()
+    facts, start = result.iloc[0], (columns_of(result, "start"), result.start_noise[0])
+
+    def steps_from(start):
+        return next((step[0] for step in formulas.fit(expected.levels, 3, start=start).history if step[3] < 1e-4), 100)
+
+    assert 3 < facts.n_sampled <= max(50, len(expected.levels) / 10) and facts.n_rows == len(expected.levels)
+    assert (facts.cold_steps, facts.warm_steps) == (steps_from(None), steps_from(start))
+    assert facts.passes_saved == facts.cold_steps - facts.warm_steps
+    warm = formulas.fit(expected.levels, 3, steps=facts.warm_steps, start=start)
+    assert_close(columns_of(result, "c"), warm.components)
+    assert_close(facts.noise_variance, warm.noise)
+    assert (matrix_of(tmp_path / "out_C") == columns_of(result, "c")).all()
+
+
+def test_axis_standard_errors(spark, data_dir, expected):
+    result = axes.axis_standard_errors(spark, data_dir).toPandas()
+    loading_errors, variance_errors = formulas.bootstrap_errors(expected.rows, 2000)
+    assert_close(result.loading, formulas.axes(expected.rows).T.ravel())
+    assert_close(result.variance, formulas.spectrum(expected.rows)[0][:3].repeat(16))
+    assert result.loading_se.tolist() == pytest.approx(loading_errors.T.ravel(), rel=0.15)
+    assert result.variance_se.tolist() == pytest.approx(variance_errors.repeat(16), rel=0.15)
+
+
+def test_simulate_rows(spark, data_dir, expected, tmp_path, monkeypatch):
+    monkeypatch.setattr("lowrank.operators.simulation.DRAWS_PER_CHUNK", 100)
+    result = scoring.simulate_rows(spark, data_dir, f"{tmp_path}/out")
+    assert_same_rows(result, scoring.simulate_rows(spark, data_dir).toArrow())
+    drawn, whitened = pd.read_parquet(tmp_path / "out_synthetic"), []
+    for site, rows in expected.by_site.items():
+        own = drawn[drawn.site_id == site]
+        covariance, noise = formulas.smoothed_covariance(rows, 3) if len(rows) > 1 else (None, 0)
+        assert sorted(own.draw_no) == list(range(len(rows) if noise > 1e-9 else 0))
+        if len(own):
+            values, directions = np.linalg.eigh(covariance)
+            whitened += list((np.stack(own.features) - rows.mean(axis=0)) @ (directions / np.sqrt(values)) @ directions.T)
+    whitened, n = np.array(whitened), len(drawn)
+    assert result.count() == 16 * n and len(np.unique(whitened.round(6), axis=0)) == n
+    assert np.abs(whitened.mean(axis=0)).max() < 5 / n**0.5
+    assert np.abs(whitened.T @ whitened / n - np.eye(16)).max() < 7 / n**0.5
+    assert np.abs(np.mean(whitened**4, axis=0) - 3).max() < 60 / n**0.5

@@ -1,7 +1,7 @@
 """The paths that only large or skewed data takes, forced by low limits, and the shapes of the plans."""
 
 import os
-import uuid
+import re
 from types import SimpleNamespace
 
 import numpy as np
@@ -10,15 +10,18 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lowrank import session
+from lowrank.jobs.text import fit_components_file, reduce_file
 from lowrank.linalg.model import FitSettings
-from lowrank.operators import aggregate, grouped, joins, labels, model_tables, ranking
+from lowrank.operators import aggregate, grouped, joins, labels, model_tables, ranking, sparse
 from lowrank.operators.fitting import fit
 from lowrank.operators.matrix import moments_of
 from lowrank.plans import learning, reduction, scoring, statistics, text
+from lowrank.plans.inputs import sparse_matrix
 from lowrank.sources import lines
+from lowrank.sources.matrix_files import read_matrix
 from tests import formulas
 from tests.brute_force import Expected
-from tests.support import assert_close, assert_same_rows, plan_of, planted, text_of, vectors
+from tests.support import as_text, assert_close, assert_same_rows, count_jobs, plan_of, planted, text_of, vectors
 
 ROWS = planted()
 
@@ -30,14 +33,6 @@ def no_broadcasts(monkeypatch, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
-def count_jobs(spark, action):
-    tag = uuid.uuid4().hex
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", tag)
-    action()
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(tag))
-
-
 def test_partials_are_merged_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(aggregate, "MAX_FAN_IN", 3)
     assert_close(moments_of(vectors(spark, ROWS, partitions=20)).covariance, np.cov(ROWS.T, bias=True))
@@ -160,6 +155,24 @@ def test_scoring_is_one_narrow_pruned_pass(spark, awkward_dir, plan, python_stag
     assert physical.count("ArrowEvalPython") == physical.count("evaluate(") == python_stages
 
 
+@pytest.mark.parametrize(("job", "most_jobs"), [(reduce_file, 11), (fit_components_file, 8)])
+def test_file_jobs_store_no_text_of_good_rows_and_run_few_jobs(spark, tmp_path, job, most_jobs):
+    (tmp_path / "m.txt").write_text("x,y\n" + as_text(ROWS) + "1,2\n")
+    assert read_matrix(spark, f"{tmp_path}/m.txt").lines.select("line").dropna().collect() == [("x,y",), ("1,2",)]
+    assert count_jobs(spark, lambda: job(spark, f"{tmp_path}/m.txt", f"{tmp_path}/out")) <= most_jobs
+
+
+def test_rows_carry_only_a_key_of_a_small_tables_models(spark, awkward_dir):
+    assert re.search(r"evaluate\(features#\d+, _model#\d+L\)", plan_of(reduction.project(spark, awkward_dir)))
+
+
+def test_sparse_entries_are_shuffled_once(spark, awkward_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(sparse, "materialize", lambda df: plans.append(plan_of(df)))
+    sparse_matrix(spark, awkward_dir).by_rows()
+    assert plans[0].count("Exchange") == len(["rows", "entries"])
+
+
 def test_a_line_is_parsed_once(spark, awkward_dir):
     assert plan_of(text.parse_rows(spark, awkward_dir)).count("split(") == 1
 
