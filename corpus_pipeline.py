@@ -15,8 +15,8 @@ from lowrank.llm.frames import WORD, carried, with_new_text
 from lowrank.session import fresh_path
 from lowrank.sources.tables import write_table
 
-# About 35 words of prose, so that a repeated passage of 50 words goes even if its words are short.
-MIN_REPEAT_BYTES = 200
+# Fifty words of four letters, so that repeated passages of over fifty words go and single sentences stay.
+MIN_REPEAT_BYTES = 250
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
