@@ -57,7 +57,7 @@ def fit_severity(
     """Fit to the ``docs`` (``doc_id``, ``text``) that ``grades`` (``doc_id``, ``grade``) covers. Grade 0 is harmless.
 
     The sample is the ``max_rows`` labelled ids with the least hashes. Spark picks the ``max_features``
-    features that follow the grade most closely in it, and only their values are gathered for the
+    features that tell most about the grade in it, and only their values are gathered for the
     fit. An id or a text that is labelled twice counts once, with its highest grade. Null ids and null
     or negative grades are left out. Without a grade above 0 the model calls everything harmless.
 
@@ -128,22 +128,26 @@ def feature_values(texts: pa.Array, features: np.ndarray) -> SparseRows:
 
 
 def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
-    """The features with the strongest Cochran-Armitage trend over the grades, among those of two or more texts."""
+    """The features whose texts differ most from all texts in their grades, by chi-squared. Each needs two texts."""
+    grade_sizes = dict(sample.groupBy("grade").count().collect())
+    n_texts = sum(grade_sizes.values())
+    if len(grade_sizes) < 2:
+        return np.zeros(0, np.uint64)
 
     def count(batches: Batches) -> Batches:
         for rows in resized(batches, "text", _SLICE_BYTES):
             for owners, hashes in _occurrences(rows["text"]):
-                tally = Tally(hashes)
+                tally, grades = Tally(hashes), rows["grade"].to_numpy()[owners]
                 once = tally.first_in_owner(owners).astype(np.int64)
-                sums = {"n": tally.totals(once), "total": tally.totals(once * rows["grade"].to_numpy()[owners])}
-                yield pa.record_batch({"feature": tally.keys.view(np.int64)} | sums)
-
-    n_texts, mean_grade = sample.agg(F.count("*"), F.coalesce(F.avg("grade"), F.lit(0.0))).first()
-    n, total = F.sum("n"), F.sum("total")
-    trend = (total - n * mean_grade) ** 2 / (n * (n_texts + 1 - n))
-    counts = map_batches(sample, count, "feature bigint, n bigint, total bigint")
-    ranked = counts.groupBy("feature").agg(n.alias("n"), trend.alias("trend")).where("n > 1 AND trend > 0")
-    best = ranked.orderBy(F.desc("trend"), "feature").limit(max_features).collect()
+                counts = {f"n_{grade}": tally.totals(once * (grades == grade)) for grade in grade_sizes}
+                yield pa.record_batch({"feature": tally.keys.view(np.int64)} | counts)
+
+    n = sum(F.sum(f"n_{grade}") for grade in grade_sizes)
+    expected = {grade: n * size / n_texts for grade, size in sorted(grade_sizes.items())}
+    surprise = sum((F.sum(f"n_{grade}") - usual) ** 2 / usual for grade, usual in expected.items())
+    schema = ", ".join(["feature bigint", *(f"n_{grade} bigint" for grade in grade_sizes)])
+    ranked = map_batches(sample, count, schema).groupBy("feature").agg(n.alias("n"), surprise.alias("surprise"))
+    best = ranked.where("n > 1").orderBy(F.desc("surprise"), "feature").limit(max_features).collect()
     return np.sort(np.array([row.feature for row in best], np.int64).view(np.uint64))
 
 
