@@ -137,7 +137,8 @@ def _reduce_sparse(spark: SparkSession, args: Arguments) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="lowrank", description="Probabilistic PCA on Spark. The default COMMAND is reduce.")
+    description = "Probabilistic PCA on Spark. The default COMMAND is reduce."
+    parser = argparse.ArgumentParser(prog="lowrank", description=description)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (action, groups) in COMMANDS.items():
         subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)

@@ -97,7 +97,8 @@ def reduce_by_header(
 
     described = "file_name", layout_id(), F.col("attributes.name").alias("names"), F.size("attributes").alias("n_cols")
     layouts = write_table(files.headers.dropna(subset="data_line").select(*described), paths.layouts)
-    models = fit_listed_groups(rows, layouts.drop("file_name").distinct(), "layout", settings, paths.models, paths.unfitted)
+    distinct = layouts.drop("file_name").distinct()
+    models = fit_listed_groups(rows, distinct, "layout", settings, paths.models, paths.unfitted)
     loadings = models.select(F.col("layout").alias("file_name"), F.posexplode("components").alias("feature", "row"))
     write_line_files(loadings, paths.C, join_decimals(F.col("row")), "feature")
     return reduce_by_group(rows, models, "layout", settings.dim, paths.reduced)

@@ -19,7 +19,7 @@ from lowrank.sources.tables import write_table
 def fit_listed_groups(
     rows: DataFrame, groups: DataFrame, key: str, settings: FitSettings, models_path: str, unfitted_path: str
 ) -> DataFrame:
-    """Fit the ``rows`` of each of ``groups`` (``key``, ``n_cols``). Writes the models, and the other groups with a ``reason``."""
+    """Fit the ``rows`` of all ``groups`` (``key``, ``n_cols``). Writes the models, and why other groups have none."""
     max_width = groups.agg(F.max("n_cols")).first()[0] or 1
     outcomes = materialize(fit_by_group(rows, [key], settings, max_width=max_width))
     unfitted = groups.join(outcomes.select(key, "reason", "converged"), key, "left").where(F.isnull("converged"))

@@ -33,7 +33,7 @@ View = Callable[[np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class Clusters:
-    """Rows belong to the nearest of the ``anchors``. ``cost`` is the sum of their squared distances from ``centres``."""
+    """Rows belong to the nearest of the ``anchors``. ``cost`` adds up their squared distances from the ``centres``."""
 
     anchors: np.ndarray
     centres: np.ndarray

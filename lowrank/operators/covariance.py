@@ -44,7 +44,8 @@ def covariance_pairs(df: DataFrame, width: int, column: str = "features") -> Dat
     covariance = (F.sum("value") / summary.n_rows).alias("covariance")
     upper = cells(partials, "sums", "i", index="gap").groupBy("i", "gap").agg(covariance)
     both_orders = F.array_distinct(F.expr("array(struct(i, i + gap AS j), struct(i + gap AS i, i AS j))"))
-    return _with_correlation(upper.select(F.inline(both_orders), "covariance"), summary.squares / max(summary.n_rows, 1))
+    variances = summary.squares / max(summary.n_rows, 1)
+    return _with_correlation(upper.select(F.inline(both_orders), "covariance"), variances)
 
 
 def _band_sums(mean: np.ndarray, first: int, height: int, batches: Batches) -> Batches:
@@ -77,7 +78,9 @@ def all_variances(df: DataFrame, width: int, column: str = "features") -> np.nda
         gram = moments and moments.covariance
     else:
         raise DimensionError(f"all variances need at most {MAX_GRAM_SIZE} rows or columns, not {n_rows}×{width}")
-    return np.empty(0) if gram is None else np.pad(np.maximum(np.linalg.eigvalsh(gram)[::-1], 0), (0, width - len(gram)))
+    if gram is None:
+        return np.empty(0)
+    return np.pad(np.maximum(np.linalg.eigvalsh(gram)[::-1], 0), (0, width - len(gram)))
 
 
 def _row_gram(df: DataFrame, column: str, n_rows: int) -> np.ndarray:

@@ -64,7 +64,8 @@ def _fit_from_moments(
         for batch in filter(len, batches):
             yield pa.record_batch({key: batch.column(key) for key in keys} | _as_columns(_fit_batch(batch, settings)))
 
-    return map_batches(groups.join(starts, keys) if starts else groups, fit_batches, keyed_schema(df, keys, MODEL_COLUMNS))
+    schema = keyed_schema(df, keys, MODEL_COLUMNS)
+    return map_batches(groups.join(starts, keys) if starts else groups, fit_batches, schema)
 
 
 def _fit_batch(batch: pa.RecordBatch, settings: FitSettings) -> list[Outcome]:
@@ -91,7 +92,7 @@ def _fit_from_rows(
     groups = rows.groupBy("key").agg(F.max(F.size("vector")).alias("width"), F.sum(F.size("vector")).alias("n_cells"))
     if starts:
         groups = groups.join(starts.dropna(subset=keys).select(key, "components", "noise_variance"), "key")
-    finished = fit_wide_groups(rows, groups, lambda batch: _starts(batch, batch["width"].to_pylist(), settings), settings)
+    finished = fit_wide_groups(rows, groups, lambda some: _starts(some, some["width"].to_pylist(), settings), settings)
 
     def unpack(batches: Batches) -> Batches:
         for batch in filter(len, batches):

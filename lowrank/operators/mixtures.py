@@ -129,7 +129,8 @@ def fit_mixture(
         climbs = [
             _Climb(partial(_by_nearest, view, centres), dim, min_noise)
             for view in _views(all_axes(overall).first(dim))
-            for centres in summarise_cells(rows, id_column, column, width, k, seed, view).best_centres(k, restarts, seed)
+            for cells in [summarise_cells(rows, id_column, column, width, k, seed, view)]
+            for centres in cells.best_centres(k, restarts, seed)
         ]
         _advance(matrix, climbs, k)
         for passes in range(1, max_passes + 1):

@@ -32,9 +32,10 @@ def simulate_groups(df: DataFrame, key: str, dim: int = 3, column: str = "featur
             for index, (moments, stream, first) in enumerate(chunks):
                 if (root := _covariance_root(moments, dim)) is not None:
                     numbers = np.arange(first, min(first + DRAWS_PER_CHUNK, moments.n_rows))
-                    normals = np.random.default_rng([seed, stream % 2**64, first]).normal(size=(len(numbers), len(root)))
+                    random = np.random.default_rng([seed, stream % 2**64, first])
+                    rows = moments.mean + random.normal(size=(len(numbers), len(root))) @ root
                     keys = batch[key].take(np.full(len(numbers), index))
-                    yield pa.record_batch({key: keys, "draw_no": numbers, column: to_arrow(moments.mean + normals @ root)})
+                    yield pa.record_batch({key: keys, "draw_no": numbers, column: to_arrow(rows)})
 
     firsts = F.explode(F.sequence(F.lit(0), F.col("n_rows") - 1, F.lit(DRAWS_PER_CHUNK)))
     work = grouped_moments(df, [key], column).withColumn("first", firsts).withColumn("stream", F.xxhash64(key))

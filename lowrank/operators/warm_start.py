@@ -25,7 +25,7 @@ def fit_until_noise_settles(matrix: Sweepable, settings: FitSettings, start: Mod
 
 
 def sample_start(
-    df: DataFrame, id_column: str, width: int, size: int, settings: FitSettings = FitSettings(), column: str = "features"
+    df: DataFrame, id_column: str, width: int, size: int, settings: FitSettings, column: str = "features"
 ) -> Model:
     """The model of a repeatable sample of at most ``size`` rows, or the seeded start if that sample has none."""
     with dense_matrix(bounded_sample(df, id_column, size, settings.seed), column, width).cached() as sample:

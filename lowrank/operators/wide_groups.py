@@ -51,7 +51,8 @@ def fit_wide_groups(
 
     def start(batches: Batches) -> Iterator[Packed]:
         for batch in batches:
-            yield from zip(*batch.select(["group", "open"]).to_pydict().values(), map(PendingFit.starting_at, starts_of(batch)))
+            pending = map(PendingFit.starting_at, starts_of(batch))
+            yield from zip(batch["group"].to_pylist(), batch["open"].to_pylist(), pending)
 
     def finish(fit: PendingFit, parts: Iterable[np.ndarray]) -> PendingFit:
         block = DenseBlock(np.concatenate(list(parts)))

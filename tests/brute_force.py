@@ -428,4 +428,5 @@ class Expected(Tables):
         centred, components = self.levels - self.levels.mean(axis=0), formulas.fit(self.levels, 3).components
         varies, variance = np.ptp(self.levels, axis=0) > 0, self.levels.var(axis=0)
         lost = varies * np.mean((centred - centred @ components @ np.linalg.pinv(components)) ** 2, axis=0)
-        return frame(feature=range(4096), variance=variance, lost_variance=lost, lost_share=lost / np.where(varies, variance, np.nan))
+        share = lost / np.where(varies, variance, np.nan)
+        return frame(feature=range(4096), variance=variance, lost_variance=lost, lost_share=share)

@@ -217,7 +217,8 @@ def test_simulate_rows(spark, data_dir, expected, tmp_path, monkeypatch):
         assert sorted(own.draw_no) == list(range(len(rows) if noise > 1e-9 else 0))
         if len(own):
             values, directions = np.linalg.eigh(covariance)
-            whitened += list((np.stack(own.features) - rows.mean(axis=0)) @ (directions / np.sqrt(values)) @ directions.T)
+            inverse_root = directions / np.sqrt(values) @ directions.T
+            whitened += list((np.stack(own.features) - rows.mean(axis=0)) @ inverse_root)
     whitened, n = np.array(whitened), len(drawn)
     assert result.count() == 16 * n and len(np.unique(whitened.round(6), axis=0)) == n
     assert np.abs(whitened.mean(axis=0)).max() < 5 / n**0.5
