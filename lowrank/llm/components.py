@@ -11,7 +11,7 @@ from lowrank.llm.frames import stored
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
-    """For the graph whose edges are the two columns of ``edges``: each ``node`` and the least node it reaches, ``root``.
+    """For the edges in the two columns of ``edges``: each ``node``, and as ``root`` the least node that it reaches.
 
     Roots themselves get no row. Every step keeps the components and flattens them, until each is a
     star. Neighbours are only ever aggregated or joined, never listed, and both sides of the joins are
@@ -20,7 +20,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     links = _as_links(edges)
     for step in cycle((_small_star, _large_star)):
         ends = links.toDF("node", "other").union(links.select("parent", "child"))
-        nodes = stored(ends.groupBy("node").agg(F.min(F.least("node", "other")).alias("least"), F.count("*").alias("n")))
+        least = F.min(F.least("node", "other")).alias("least")
+        nodes = stored(ends.groupBy("node").agg(least, F.count("*").alias("n")))
         if not nodes.where((F.col("least") < F.col("node")) & (F.col("n") > 1)).count():
             return links.toDF("node", "root")
         links = _as_links(step(links, nodes.select("node", "least")))

@@ -39,7 +39,7 @@ def carried(df: DataFrame, *replaced: str) -> Column:
 
 
 def with_new_text(docs: DataFrame, rest: Column, text: Column) -> list[Column]:
-    """The columns of ``docs`` in their order, taken from ``text`` and from the struct ``rest`` that carried the others."""
+    """The columns of ``docs`` in their order: ``text``, and the others from the struct ``rest`` that carried them."""
     return [(text if name.lower() == "text" else rest[name]).alias(name) for name in docs.columns]
 
 

@@ -37,7 +37,9 @@ class HashForest:
             strings[tree] = np.packbits(scaled @ planes > 0, axis=1).view(">u8")[:, 0]
         return strings
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int, recall: float) -> list[tuple[np.ndarray, np.ndarray]]:
+    def search(
+        self, ids: np.ndarray, queries: np.ndarray, k: int, recall: float
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each query, the ids and distances of the ``k`` nearest rows found that do not have its id."""
         starts, ends = self._descend(self._hash(queries))
         return [self._ascend(ids[at], queries[at], starts[at], ends[at], k, recall) for at in range(len(queries))]
@@ -66,7 +68,8 @@ class HashForest:
             self.n_compared += len(new)
             gaps = self._vectors[new]
             gaps -= query
-            rows, distances = self._nearest(np.append(rows, new), np.append(distances, np.sqrt(np.vecdot(gaps, gaps))), k)
+            distances = np.append(distances, np.sqrt(np.vecdot(gaps, gaps)))
+            rows, distances = self._nearest(np.append(rows, new), distances, k)
             if len(rows) == k and self._chance_missed(query, distances[-1], depth) < 1 - recall:
                 break
         return self._ids[rows], distances

@@ -50,7 +50,7 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, similarity: floa
     """
     corpus = Corpus(docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")))
     linked = _link(corpus, shingle_words, Threshold.of(similarity))
-    return linked.select("doc_id", F.col("size").alias("n_shingles"), F.col("leader.doc_id").alias("component_id"), "n_links")
+    return linked.selectExpr("doc_id", "size AS n_shingles", "leader.doc_id AS component_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -156,8 +156,9 @@ def _visits(sets: DataFrame, threshold: Threshold) -> DataFrame:
 
     def prefix_entries(min_overlap: Column) -> DataFrame:
         prefix = F.slice("tokens", 1, F.greatest(n_tokens - min_overlap + 1, F.lit(0)).cast("int"))
-        entries = sets.select("tile", "id", "size", n_tokens.alias("n_tokens"), F.posexplode(prefix).alias("at", "token"))
-        return entries.withColumn("reach", threshold.scaled_reach(size, (F.col("n_tokens") - F.col("at")).cast("bigint")))
+        entries = sets.select("*", n_tokens.alias("n_tokens"), F.posexplode(prefix).alias("at", "token")).drop("tokens")
+        remaining = (F.col("n_tokens") - F.col("at")).cast("bigint")
+        return entries.withColumn("reach", threshold.scaled_reach(size, remaining))
 
     blocks = (
         prefix_entries(F.ceil(2 * p * size / (p + q)))
@@ -184,7 +185,8 @@ def _answers(sets: DataFrame, threshold: Threshold) -> DataFrame:
         return rows.withColumn("number", number).select(lane, F.lit(visiting).alias("visiting"), *columns)
 
     members = in_lane(sets.join(lanes, "tile"), F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)), False)
-    visitors = in_lane(visits.join(lanes, "tile").join(sets.drop("tile"), "id"), F.pmod(F.xxhash64("id"), "n_lanes"), True)
+    with_tokens = visits.join(lanes, "tile").join(sets.drop("tile"), "id")
+    visitors = in_lane(with_tokens, F.pmod(F.xxhash64("id"), "n_lanes"), True)
     work = members.union(visitors).repartition("lane").sortWithinPartitions("lane", "visiting", "family", "size")
 
     def answer(batches: Batches) -> Batches:

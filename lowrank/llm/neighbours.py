@@ -72,7 +72,8 @@ def nearest_neighbours(
 
 def measured_recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the (query, neighbour) pairs of ``exact`` that are in ``found``; 1 if there are none."""
-    hits = exact.join(found.select("query_id", "vec_id", F.lit(1).alias("hit")).distinct(), ["query_id", "vec_id"], "left")
+    pair = ["query_id", "vec_id"]
+    hits = exact.join(found.select(*pair, F.lit(1).alias("hit")).distinct(), pair, "left")
     return hits.agg(F.coalesce(F.avg(F.coalesce("hit", F.lit(0))), F.lit(1.0))).first()[0]
 
 

@@ -36,12 +36,13 @@ def exceedance(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 def gradients(scores: np.ndarray, thresholds: np.ndarray, grades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The gradient of the negative log-likelihood by each score and by each threshold.
 
-    The likelihood sigmoid(a) − sigmoid(b) is taken as sigmoid(a) · sigmoid(−b) · (1 − e^(b − a)), which does not cancel.
+    To avoid cancellation, the likelihood σ(a) − σ(b) is taken as σ(a) · σ(−b) · (1 − e^(b − a)).
     """
     edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
     too_high, too_low = sigmoid(scores - edges[grades + 1]), sigmoid(edges[grades] - scores)
     squeeze = (1 / np.expm1(np.minimum(np.diff(edges), 700)))[grades]
-    by_edge = np.bincount(grades, too_low + squeeze, len(edges)) - np.bincount(grades + 1, too_high + squeeze, len(edges))
+    by_edge = np.bincount(grades, too_low + squeeze, len(edges))
+    by_edge -= np.bincount(grades + 1, too_high + squeeze, len(edges))
     return too_high - too_low, by_edge[1:-1]
 
 
@@ -60,7 +61,8 @@ def fit_ordinal(
     is_weight = np.arange(len(point)) < n_weights
 
     def unpack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return values[:n_weights], np.cumsum(np.append(values[n_weights : n_weights + 1], np.exp(values[n_weights + 1 :])))
+        weights, first, log_gaps = np.split(values, [n_weights, n_weights + 1])
+        return weights, np.cumsum(np.append(first, np.exp(log_gaps)))
 
     ahead, squares = point, np.ones(len(point))
     for _ in range(steps if n_thresholds else 0):

@@ -93,7 +93,7 @@ def parse_model(content: bytes) -> PieceModel:
 
 
 def without_dummy_prefix(content: bytes) -> bytes:
-    """The same model, but adding no space before a text. In a protocol buffer, a later field overrides an earlier one."""
+    """The same model, but adding no space before a text. A later field of a protocol buffer overrides an earlier."""
     setting = bytes([_DUMMY_PREFIX << 3, False])
     return content + bytes([_NORMALIZER << 3 | 2, len(setting)]) + setting
 

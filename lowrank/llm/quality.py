@@ -182,6 +182,6 @@ def judge_quality(measured: DataFrame, thresholds: DataFrame | None = None) -> D
 
 
 def filter_quality(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (``text``, ``lang``, ``source``) that ``judge_quality`` keeps, with their columns unchanged."""
+    """The rows of ``docs`` (``text``, ``lang``, ``source``) that ``judge_quality`` keeps, with the same columns."""
     rows = docs.select(carried(docs).alias("document"), "text", "lang", "source")
     return judge_quality(stored(measure_quality(rows).drop("text"))).where("kept").select("document.*")

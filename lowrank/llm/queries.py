@@ -9,7 +9,18 @@ from itertools import cycle, islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lowrank.llm import jaccard, language_model, mixing, neighbours, pieces, quality, repeats, token_store, toxicity, urls
+from lowrank.llm import (
+    jaccard,
+    language_model,
+    mixing,
+    neighbours,
+    pieces,
+    quality,
+    repeats,
+    token_store,
+    toxicity,
+    urls,
+)
 from lowrank.llm.frames import stored, whole_text, word_count
 from lowrank.session import fresh_path
 

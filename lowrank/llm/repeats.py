@@ -110,7 +110,8 @@ def _pieces(length: int, block: Block, totals: list[np.ndarray]) -> Columns:
 
     # Windows may start only where they hold neither a unique anchor nor the end of a text.
     unique = positions[arrays.Tally(hashes).spread(totals[0]) == 1]
-    barred_starts, barred_ends = _united(np.append(unique - slack, offsets - length + 1), np.append(unique + 1, offsets))
+    barred = np.append(unique - slack, offsets - length + 1), np.append(unique + 1, offsets)
+    barred_starts, barred_ends = _united(*barred)
     open_starts, open_ends = barred_ends[:-1], barred_starts[1:]
 
     # A window's least anchor can change only where an anchor enters or leaves it.
@@ -180,7 +181,8 @@ def _search_shard(length: int, shard: int, pieces: pa.RecordBatch) -> Batches:
     n_runs = np.diff(first_runs)[codes]
     runs, rows = arrays.ranges(first_runs[codes], n_runs), np.repeat(np.arange(len(pieces)), n_runs)
     shifts = starts - offsets[codes]
-    yield _findings(blocks[rows], shifts[rows] + run_edges[2 * runs], shifts[rows] + run_edges[2 * runs + 1] + length - 1)
+    run_starts, run_ends = shifts[rows] + run_edges[2 * runs], shifts[rows] + run_edges[2 * runs + 1]
+    yield _findings(blocks[rows], run_starts, run_ends + length - 1)
 
     example_rows = np.empty(len(n_windows), np.int64)
     example_rows[codes] = np.arange(len(pieces))

@@ -86,7 +86,8 @@ def write_token_store(
 
 def _write_parts(spark: SparkSession, path: str) -> None:
     """This gathers one row per file, which is no more than Spark holds to list them."""
-    sizes = spark.read.schema(ROWS).orc(path).groupBy("part").agg(F.sum("n_tokens").alias("n")).toArrow().sort_by("part")
+    per_file = spark.read.schema(ROWS).orc(path).groupBy("part").agg(F.sum("n_tokens").alias("n"))
+    sizes = per_file.toArrow().sort_by("part")
     parts = pa.table({"part": sizes["part"], "part_start": offsets_of(sizes["n"].to_numpy())[:-1]})
     spark.createDataFrame(parts, PARTS).coalesce(1).write.orc(f"{path}/_parts/starts")
 

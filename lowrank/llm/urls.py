@@ -26,7 +26,7 @@ def rule_list(spark: SparkSession, rules: Sequence[tuple[str, str]]) -> DataFram
 
 
 def host_of(url: Column) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased. Empty if there is no ``://``."""
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased. Empty without ``://``."""
     return ascii_lower(_part(url, r"://([^/?#]*)"))
 
 

@@ -47,7 +47,7 @@ def corpus_with_copies():
 
 
 @pytest.mark.parametrize("width, similarity, broadcast_bytes", [(3, 0.9, joins.BROADCAST_BYTES), (5, 0.8, 0)])
-def test_components_and_link_counts_match_brute_force(spark, small_blocks, monkeypatch, width, similarity, broadcast_bytes):
+def test_components_and_links_match_brute_force(spark, small_blocks, monkeypatch, width, similarity, broadcast_bytes):
     monkeypatch.setattr(jaccard, "TILE_TOKENS", 3000)
     monkeypatch.setattr(jaccard, "LANE_TOKENS", 5000)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
@@ -102,7 +102,7 @@ def test_searched_and_derived_answers_are_exact(similarity):
 
 def test_entries_with_late_positions_are_skipped():
     """Token 0 is in every member's prefix, but only early enough for a partner of size 22 in the first two."""
-    sets = [({0, *range(100 * member, 100 * member + 19 - n_private)}, n_private) for member, n_private in enumerate([0, 1, 2], 1)]
+    sets = [({0, *range(100 * (n_private + 1), 99 * n_private + 119)}, n_private) for n_private in range(3)]
     index, _ = index_of(sets, Threshold.of(0.8))
     assert index.candidates(20, np.array([0]), np.array([20])).tolist() == [0, 1, 2]
     assert index.candidates(22, np.array([0]), np.array([22])).tolist() == [0, 1]

@@ -70,14 +70,15 @@ def test_scores_and_weights_match_a_plain_model(spark, small_blocks, order):
     assert scores == [pytest.approx(row, abs=1e-8) for row in expected]
 
     for _, contexts in events(training[0], order)[:4]:
-        total = sum(model.probability(model.terms(token, contexts), scoring.weights) for token in [*model.vocabulary, "new"])
+        terms = (model.terms(token, contexts) for token in [*model.vocabulary, "new"])
+        total = sum(model.probability(own, scoring.weights) for own in terms)
         assert total == pytest.approx(1)
 
     deleted = [(text, PlainModel([text], order)) for text in training]
     held_out = [list(model.terms(*event, own)) for text, own in deleted for event in events(text, order)]
     buckets, frequencies = np.array(held_out).T
     best = fit_weights(buckets.astype(int), frequencies, np.ones(len(held_out)), 1 / (len(model.vocabulary) + 1))
-    ours, optimum = (np.mean([math.log(model.probability(terms, w)) for terms in held_out]) for w in (scoring.weights, best))
+    ours, optimum = (np.log([model.probability(own, w) for own in held_out]).mean() for w in (scoring.weights, best))
     assert ours > optimum - 0.002
 
 
@@ -89,7 +90,8 @@ def test_expectation_maximisation_finds_planted_weights():
 
 
 def test_without_training_rows_every_score_is_zero(spark):
-    scores = score_documents(documents(spark, [(1, "word " * 200_000), (2, None)]), F.lit(None).cast("boolean"), 2).scores
+    docs = documents(spark, [(1, "word " * 200_000), (2, None)])
+    scores = score_documents(docs, F.lit(None).cast("boolean"), 2).scores
     assert bag(scores.collect()) == [(1, False, 200_001, 0, 0, 0, 1), (2, False, 1, 0, 0, 0, 1)]
 
 
@@ -105,5 +107,6 @@ def test_query_counts_match_and_the_model_beats_unigrams_on_held_out_documents(s
     assert len(result) == len(rows)
     for doc_id, text in rows:
         n_tokens, n_known, base_score, _ = model.scores(text, [])
-        assert result[doc_id][1:6] == (doc_id in held_out, n_tokens, n_known, model.contexts[()], pytest.approx(base_score))
+        expected = (doc_id in held_out, n_tokens, n_known, model.contexts[()], pytest.approx(base_score))
+        assert result[doc_id][1:6] == expected
     assert sum(result[doc_id].score - result[doc_id].base_score for doc_id in held_out) > 0

@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from lowrank.llm import mixing, queries
-from tests.llm.samples import Prose, bag, documents, table_rows, with_columns, with_odd_rows, words_of
+from tests.llm.samples import Prose, documents, table_rows, with_columns, with_odd_rows, words_of
 
 
 def reshared(total, weights, caps):
@@ -35,7 +35,8 @@ def test_the_tree_splits_quotas_exactly_and_hypergeometrically():
 
 @pytest.mark.parametrize("limit", [1, 2, 5, 64, 1000])
 def test_permutations_are_one_to_one_and_differ_by_key(limit):
-    one, other = (mixing.permute(np.arange(limit), np.full(limit, limit), np.full(limit, key)).tolist() for key in (0, 1))
+    values, limits = np.arange(limit), np.full(limit, limit)
+    one, other = (mixing.permute(values, limits, np.full(limit, key)).tolist() for key in (0, 1))
     assert sorted(one) == sorted(other) == list(range(limit))
     assert limit < 64 or sorted(one) != one != other
 
@@ -58,13 +59,15 @@ def test_mix_meets_its_targets_in_even_shards_whatever_the_partitioning(spark, c
     assert sum(row.target for row in targets.values()) == pytest.approx(sum(len(words_of(row[1])) for row in rows))
     taken, shards = Counter(), defaultdict(Counter)
     for row in copies:
-        assert row.size == len(words_of(row.text)) > 0 and (row.start, row.draw, row.target) == ("start", "draw", "target")
+        assert row.size == len(words_of(row.text)) > 0
+        assert (row.start, row.draw, row.target) == ("start", "draw", "target")
         taken[row.source] += row.size
         shards[row.shard][row.source] += row.size
     for source, row in targets.items():
         assert abs(taken[source] - row.target) <= max(len(words_of(own[1])) for own in rows if own[3] == source) / 2
     available = Counter((row[0], row[1], row[3]) for row in rows)
-    assert all(n <= available[key[:3]] for key, n in Counter((r.doc_id, r.text, r.source, r.epoch) for r in copies).items())
+    for epoch in range(3):
+        assert Counter((row.doc_id, row.text, row.source) for row in copies if row.epoch == epoch) <= available
     for shard in range(len(shards) - 1):
         assert shards[shard].total() == pytest.approx(6400, rel=0.2)
         assert shards[shard]["mid"] / shards[shard].total() == pytest.approx(taken["mid"] / taken.total(), abs=0.2)

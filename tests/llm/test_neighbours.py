@@ -29,7 +29,8 @@ def shaped_vectors(shape, count, generator):
 def test_recall_is_reached_without_comparing_everything(shape, most_compared):
     vectors, ids = shaped_vectors(shape, 5000, np.random.default_rng(12)), np.arange(5000)
     forest = HashForest(ids, vectors, n_trees=96, seed=0)
-    found = {(query, other) for query, (own, _) in enumerate(forest.search(ids[:100], vectors[:100], 10, 0.9)) for other in own}
+    answers = forest.search(ids[:100], vectors[:100], 10, 0.9)
+    found = {(query, other) for query, (own, _) in enumerate(answers) for other in own}
     assert np.mean([(row[0], row[2]) in found for row in brute_force(list(zip(ids, vectors)), range(100))]) >= 0.9
     assert forest.n_compared <= most_compared * 100 * 5000
 
@@ -70,4 +71,5 @@ def test_query_recall_and_distances(spark, tables):
     expected = {(row[0], row[2]) for row in brute_force(rows, [vec_id for vec_id in vectors if vec_id % 100 == 0])}
     assert len(found) == len(expected) and np.mean([(row.query_id, row.vec_id) in expected for row in found]) >= 0.9
     for row in found:
-        assert row.score == pytest.approx(np.linalg.norm(np.subtract(vectors[row.query_id], vectors[row.vec_id])), rel=1e-12)
+        gap = np.subtract(vectors[row.query_id], vectors[row.vec_id])
+        assert row.score == pytest.approx(np.linalg.norm(gap), rel=1e-12)

@@ -26,7 +26,9 @@ def field(number, value):
 
     if isinstance(value, float):
         return varint(number * 8 + 5) + struct.pack("<f", value)
-    return varint(number * 8) + varint(value) if isinstance(value, int) else varint(number * 8 + 2) + varint(len(value)) + value
+    if isinstance(value, int):
+        return varint(number * 8) + varint(value)
+    return varint(number * 8 + 2) + varint(len(value)) + value
 
 
 def unigram_model(byte_fallback, normalizer):
@@ -45,7 +47,8 @@ MODELS = {
     "unigram": lambda: unigram_model(True, field(3, field(4, False))),
     "unigram without prefix": lambda: unigram_model(True, field(3, field(3, False) + field(4, False))),
     "unigram without bytes": lambda: unigram_model(False, field(3, field(4, True))),
-    "unigram with NFKC": lambda: unigram_model(True, SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto())
+    "unigram with NFKC": lambda: unigram_model(True, b"")
+    + SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
     + field(3, field(3, True) + field(4, True) + field(5, True)),
 }
 
@@ -54,7 +57,8 @@ MODELS = {
 def backends(name):
     content = MODELS[name]()
     model = parse_model(content)
-    return SentencePieceProcessor(model_proto=content), build_tokenizer(model), PieceEncoder(content), PieceDecoder(model)
+    original = SentencePieceProcessor(model_proto=content)
+    return original, build_tokenizer(model), PieceEncoder(content), PieceDecoder(model)
 
 
 @pytest.mark.parametrize("name", MODELS)
@@ -71,7 +75,7 @@ def test_rebuilt_models_agree_with_sentencepiece(name, texts):
 
 def test_runs_of_spaces_merge_as_in_sentencepiece():
     original, tokenizer, _, _ = backends("bpe")
-    for text in (f"{lead}{' ' * count}{tail}" for count in range(70) for lead in ("", "a") for tail in ("", "the", "\n")):
+    for text in (lead + " " * count + tail for count in range(70) for lead in ("", "a") for tail in ("", "the", "\n")):
         assert tokenizer.encode(text).ids == original.encode(text)
         assert tokenizer.decode(original.encode(text)) == text
 
@@ -99,7 +103,7 @@ def test_documents_are_encoded_and_decoded(spark):
     prose, original = Prose(11), backends("bpe")[0]
     rows = with_odd_rows([prose.text(50), "holds the ▁ marker", prose.text(400_000), "end"])
     encoded = encode_pieces(with_columns(documents(spark, rows, 2), "ids carried parity"), MODEL_FILE)
-    assert encoded.columns == ["doc_id", "lang", "source", "n_chars", "carried", "ids", "n_tokens", "parity", "round_trip"]
+    assert encoded.columns == "doc_id lang source n_chars carried ids n_tokens parity round_trip".split()
     result = encoded.select("doc_id", "ids", "n_tokens", "parity", "round_trip", decode_pieces("ids", MODEL_FILE))
     expected = [
         (doc_id, ids, len(ids), True, "▁" not in (text or ""), original.decode(ids))
@@ -120,5 +124,6 @@ def test_empty_table(spark):
 
 def test_query_matches_sentencepiece(spark, tables):
     original = backends("bpe")[0]
-    expected = [(doc_id, original.encode(text or "")) for doc_id, text in table_rows(tables, "documents", "doc_id", "text")]
+    rows = table_rows(tables, "documents", "doc_id", "text")
+    expected = [(doc_id, original.encode(text or "")) for doc_id, text in rows]
     assert bag(queries.piece_ids(spark, tables).collect()) == bag((*row, len(row[1]), True, True) for row in expected)

@@ -31,7 +31,8 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     texts = clean | junk | copies | quoting | {None: prose.text(150)}
     rows = [(doc_id, text, None, ["a", "b", None][at % 3]) for at, (doc_id, text) in enumerate(texts.items())]
     docs = with_columns(documents(spark, [*rows, rows[4]]), "kept size rest carried block row ids")
-    results = stage_results(spark, docs.selectExpr("*", "timestamp'2024-05-06 07:08:09' AS seen", "map(1, 2) AS m"), tmp_path)
+    docs = docs.selectExpr("*", "timestamp'2024-05-06 07:08:09' AS seen", "map(1, 2) AS scores")
+    results = stage_results(spark, docs, tmp_path)
 
     def ids(stage):
         return Counter(row.doc_id for row in results[stage])

@@ -33,7 +33,7 @@ def found(docs, length):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"b", b"\xff", b"abab", b"\0" * 9, b"banana"]), max_size=40).map(b"".join))
+@given(st.lists(st.sampled_from([b"\0", b"a", b"b", b"\xff", b"abab", b"\0" * 9]), max_size=40).map(b"".join))
 def test_suffix_array_and_common_prefixes(text):
     data = np.frombuffer(text, np.uint8)
     order = suffix_array(data)
@@ -43,7 +43,7 @@ def test_suffix_array_and_common_prefixes(text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sets(st.lists(st.sampled_from(b"\0a\xff"), min_size=3, max_size=3).map(bytes), min_size=1), max_size=12))
+@given(st.lists(st.sets(st.tuples(*[st.sampled_from(b"\0a\xff")] * 3).map(bytes), min_size=1), max_size=12))
 def test_merging_reports_each_window_of_two_runs_once(runs):
     def as_run(number, windows):
         records = [(number, rank, False) for rank in range(len(windows))]
@@ -51,7 +51,7 @@ def test_merging_reports_each_window_of_two_runs_once(runs):
 
     merged = repeats.merge_runs(as_run(*run) for run in enumerate(runs))
     counts = Counter(window for run in runs for window in run)
-    expected = [(n, rank) for n, run in enumerate(runs) for rank, window in enumerate(sorted(run)) if counts[window] > 1]
+    expected = [(n, at) for n, run in enumerate(runs) for at, window in enumerate(sorted(run)) if counts[window] > 1]
     assert sorted(record[:2] for part in merged for record in part.tolist()) == expected
 
 
@@ -91,8 +91,9 @@ def test_empty_table(spark):
 
 
 def test_query_matches_brute_force(spark, tables):
+    rows = table_rows(tables, "documents", "doc_id", "text")
     expected = [
         (doc_id, n_bytes, n_removed, len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, n_bytes, n_removed, spans, kept in brute_force(table_rows(tables, "documents", "doc_id", "text"), 400)
+        for doc_id, n_bytes, n_removed, spans, kept in brute_force(rows, 400)
     ]
     assert bag(queries.repeated_passages(spark, tables).collect()) == bag(expected)

@@ -32,7 +32,7 @@ def test_gradients_match_finite_differences():
 
 def test_planted_weights_and_thresholds_are_recovered():
     generator = np.random.default_rng(16)
-    dense, weights, thresholds = generator.random((20_000, 4)) < 0.3, np.array([2, -1, 0.5, 0]), np.array([-0.5, 1, 2.5])
+    dense, weights, thresholds = generator.random((20_000, 4)) < 0.3, [2, -1, 0.5, 0], [-0.5, 1, 2.5]
     grades = np.searchsorted(thresholds, dense @ weights + generator.logistic(size=20_000))
     fitted = ordinal.fit_ordinal(ordinal.SparseRows(20_000, 4, *np.nonzero(dense), np.ones(dense.sum())), grades)
     assert np.concatenate(fitted) == pytest.approx([*weights, *thresholds], abs=0.1)
@@ -72,5 +72,6 @@ def test_without_labels_everything_is_harmless(spark):
 def test_query_agrees_with_the_labels_and_uses_three_grades(spark, tables):
     scores = {row.doc_id: row for row in queries.toxicity_grades(spark, tables).collect()}
     assert len(scores) == len(table_rows(tables, "documents", "doc_id"))
-    assert np.mean([scores[doc_id].toxic == toxic for doc_id, toxic in table_rows(tables, "labels", "doc_id", "toxic")]) > 0.97
+    labels = table_rows(tables, "labels", "doc_id", "toxic")
+    assert np.mean([scores[doc_id].toxic == toxic for doc_id, toxic in labels]) > 0.97
     assert {row.grade for row in scores.values()} == {0, 1, 2}
