@@ -44,6 +44,9 @@ def with_new_text(docs: DataFrame, rest: Column, text: Column) -> list[Column]:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` in the shared folder, and free the shuffle files that it took to compute."""
+    """Checkpoint ``df`` in the shared folder, and free the shuffle files that it took to compute.
+
+    Spark reads that setting when a DataFrame is made, not when it runs, hence the new one.
+    """
     with tuned(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
-        return materialize(df)
+        return materialize(df.select("*"))
