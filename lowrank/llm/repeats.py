@@ -3,7 +3,7 @@
 Call such a string a *window*. Comparing every shard with every other would take quadratic time, so
 windows are dealt to shards by their content:
 
-1. *Anchors* are short strings at positions that their own first bytes choose. They are counted over
+1. *Anchors* are short strings at positions that their own bytes choose. They are counted over
    the corpus. A window that holds a unique anchor is itself unique, and needs no sorting.
 2. Every other window belongs to the least anchor in it. Neighbouring windows with the same anchor
    travel as one *piece*. Pieces are sorted by anchor and cut into shards of equal size.
@@ -85,10 +85,17 @@ def _anchor_bytes(length: int) -> int:
 
 
 def _anchors(length: int, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The anchors' positions and hashes. A run of one byte has none, since it would have one at every position."""
+    """The anchors' positions and hashes.
+
+    Both ends of a string have a say in the choice, so that in repetitive text the strings that span a
+    change are chosen too. A run of one byte has no anchor, since it would have one at every position.
+    """
     width = _anchor_bytes(length)
     fours, eights = numbers_at(data, "<u4"), numbers_at(data, "<u8")
-    draws = fours[: max(len(data) - width + 1, 0)] * np.uint32(arrays.GOLDEN >> 32)
+    count, multiplier = max(len(data) - width + 1, 0), np.uint32(arrays.GOLDEN >> 32)
+    draws = fours[:count] * multiplier
+    draws ^= fours[width - 4 : width - 4 + count]
+    draws *= multiplier
     positions = np.flatnonzero(draws < (1 << 32) // _ANCHOR_SPACING)
     positions = positions[fours[positions] != fours[positions + 1]]
     hashes = arrays.scramble(eights[positions])
