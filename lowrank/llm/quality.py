@@ -31,7 +31,10 @@ COUNTS = (
     "n_capitals",
     "n_non_letters",
 )
+
+# The sketches' accuracy (a rank error near 0.3%), and the tasks that share the first merge of one group's sketches.
 SKETCH_SIZE = 1024
+MERGE_SALTS = 512
 
 
 @dataclass(frozen=True)
@@ -121,12 +124,19 @@ def signal_sketches(measured: DataFrame) -> DataFrame:
     """One row per ``group`` of [lang, source], with ``n_docs`` and a sketch of each signal.
 
     They cover the documents that pass the base rule. Every task sketches its own rows before the
-    shuffle, so a large source costs no more than a small one. Sketches of several batches can be
-    saved, and their union given to ``adaptive_thresholds``.
+    shuffle, and the sketches are merged in two levels, so no task gets all those of a large source.
+    Sketches of several batches can be saved, and their union given to ``adaptive_thresholds``.
     """
     sketches = [F.kll_sketch_agg_double(signal.value(), SKETCH_SIZE).alias(signal.name) for signal in SIGNALS]
     lengths = F.kll_sketch_agg_double(F.col("n_words").cast("double"), SKETCH_SIZE).alias("length")
-    return measured.where(~F.col("base_failed")).groupBy(_group()).agg(F.count("*").alias("n_docs"), lengths, *sketches)
+    passing = measured.where(~F.col("base_failed")).withColumn("salt", F.spark_partition_id() % MERGE_SALTS)
+    return _merged(passing.groupBy(_group(), "salt").agg(F.count("*").alias("n_docs"), lengths, *sketches), "group")
+
+
+def _merged(sketches: DataFrame, key: str) -> DataFrame:
+    names = ["length", *(signal.name for signal in SIGNALS)]
+    merged = (F.kll_merge_agg_double(name, SKETCH_SIZE).alias(name) for name in names)
+    return sketches.groupBy(key).agg(F.sum("n_docs").alias("n_docs"), *merged)
 
 
 def adaptive_thresholds(sketches: DataFrame, fence: float = 3.0, min_docs: int = 200) -> DataFrame:
@@ -145,11 +155,7 @@ def adaptive_thresholds(sketches: DataFrame, fence: float = 3.0, min_docs: int =
         return F.struct(lower.alias("lower"), upper.alias("upper"), margin.alias("margin")).alias(signal.name)
 
     scoped = sketches.withColumn("scope", F.explode(F.array(*(F.slice("group", 1, depth) for depth in range(3)))))
-    names = ["length", *(signal.name for signal in SIGNALS)]
-    merged = scoped.groupBy("scope").agg(
-        F.sum("n_docs").alias("n_docs"), *(F.kll_merge_agg_double(name, SKETCH_SIZE).alias(name) for name in names)
-    )
-    usable = merged.where((F.col("n_docs") >= min_docs) | (F.size("scope") == 0)).select(
+    usable = _merged(scoped, "scope").where((F.col("n_docs") >= min_docs) | (F.size("scope") == 0)).select(
         "scope", F.struct(quantile("length", 0.5).alias("typical_words"), *map(limits, SIGNALS)).alias("limits")
     )
     narrowest = F.max_by("limits", F.size("scope")).alias("limits")
