@@ -4,9 +4,12 @@
    shingles of its own can match nothing, which settles most of them.
 2. *Twins*, which have the same size and the same shared shingles, have the same answers and become
    one set. That covers exact copies, and copies that differ by a serial number or a date.
-3. Sets that look alike are gathered into *tiles* of bounded size. The index holds, per prefix token,
-   one block for each tile, and a set skips the blocks whose best position is too late for it.
-4. Each set visits the remaining tiles, where a ``SetIndex`` answers it. Only link counts and one
+3. Sets that look alike are gathered into *tiles* of bounded size. Where they fill many tiles, those
+   that are linked to the most typical of them form a *star*. They share its component, and so need
+   no answers about each other. That keeps the work on a huge group of near copies linear.
+4. The index holds, per prefix token, one block for each tile. A set skips the blocks whose best
+   position is too late for it, and all blocks of its own star at once.
+5. Each set visits the remaining tiles, where a ``SetIndex`` answers it. Only link counts and one
    edge per set leave a tile, never the pairs.
 
 Shingles are compared by hashes of 57 bits or more.
@@ -37,27 +40,34 @@ LANE_TOKENS = 1 << 21
 
 _BYTES_PER_SHINGLE = 6
 _HASH_BITS = 57
+_NO_STAR = -1
 _SETS = "block bigint, row bigint, doc_id bigint, size bigint, twins binary, family bigint, tokens array<bigint>"
 
 
-def jaccard_components(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """Per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+def jaccard_components(
+    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, *, count_links: bool = False
+) -> DataFrame:
+    """Per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_shingles`` and ``component_id``.
 
     Two rows are linked if their sets of shingles have at least this ``similarity``, with A-Z
     lower-cased. ``component_id`` is the least id that links lead to. A text with fewer words than a
     shingle has one shingle, and a null or wordless one has none and no links. Repeated rows are
     copies of each other. A null id links like any other, but names no component. Other columns are ignored.
+
+    ``count_links`` adds each row's exact ``n_links``. The members of a star then have to answer each
+    other too, which takes time quadratic in the number of different near copies of one text.
     """
     corpus = Corpus(docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")))
-    linked = _link(corpus, shingle_words, Threshold.of(similarity))
-    return linked.selectExpr("doc_id", "size AS n_shingles", "leader.doc_id AS component_id", "n_links")
+    linked = _link(corpus, shingle_words, Threshold.of(similarity), count_links)
+    result = linked.selectExpr("doc_id", "size AS n_shingles", "leader.doc_id AS component_id", "n_links")
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Keep one row, with the least id, of each component of ``jaccard_components``. The columns stay as they are."""
     rest = F.col("text").isNotNull().alias("has_text"), carried(docs, "text")
     corpus = Corpus(docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), *rest))
-    linked = _link(corpus, shingle_words, Threshold.of(similarity))
+    linked = _link(corpus, shingle_words, Threshold.of(similarity), count_links=False)
     dropped = linked.where(F.col("row") != F.col("leader.row")).select("block", "row")
 
     def others(block: Block, own: pa.Table) -> Columns:
@@ -68,8 +78,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
     return kept.select(with_new_text(docs, F.col("carried"), F.when(F.col("has_text"), F.col("text"))))
 
 
-def _link(corpus: Corpus, shingle_words: int, threshold: Threshold) -> DataFrame:
-    """Each document's address, id and size, its ``n_links``, and the ``leader`` of its component."""
+def _link(corpus: Corpus, shingle_words: int, threshold: Threshold, count_links: bool) -> DataFrame:
+    """Each document's address, id and size, the ``leader`` of its component, and the ``n_links`` that were found."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     frequencies = corpus.count(partial(_count_shingles, shingle_words), _BYTES_PER_SHINGLE, exact=False)
@@ -85,7 +95,9 @@ def _link(corpus: Corpus, shingle_words: int, threshold: Threshold) -> DataFrame
             F.first("tokens").alias("tokens"),
         )
     )
-    outcomes = _outcomes(sets, stored(_answers(_in_tiles(sets), threshold)), threshold)
+    tiled = _in_tiles(sets, threshold, with_stars=not count_links)
+    spokes = tiled.where(~F.col("star").isin(_NO_STAR, F.col("id"))).selectExpr("explode(array(id, star))", "star", "1")
+    outcomes = _outcomes(sets, stored(_answers(tiled, threshold).union(spokes)), threshold)
     joined = join_lookup(documents.drop("tokens", "family"), outcomes, ["twins"], "left")
     return joined.withColumns({"leader": F.coalesce("leader", itself), "n_links": F.coalesce("n_links", F.lit(0))})
 
@@ -140,13 +152,37 @@ def _ordered_sets(width: int, threshold: Threshold, block: Block, totals: list[n
     }
 
 
-def _in_tiles(sets: DataFrame) -> DataFrame:
-    """Add ``tile``. A family, the sets with the same least hash, is split by its size; no result depends on how."""
-    n_tiles = F.ceil(F.sum(F.size("tokens")) / TILE_TOKENS).alias("n_tiles")
-    large = stored(sets.groupBy("family").agg(n_tiles).where(F.col("n_tiles") > 1))
-    tile = F.xxhash64("family", F.pmod(F.xxhash64("twins"), F.coalesce("n_tiles", F.lit(1))))
-    joined = join_lookup(sets, large, ["family"], "left")
-    return joined.select(tile.alias("tile"), "family", "id", "size", "copies", "tokens")
+def _in_tiles(sets: DataFrame, threshold: Threshold, with_stars: bool) -> DataFrame:
+    """Add ``tile`` and ``star``. No result depends on either.
+
+    A family, the sets with the same least hash, is split into tiles by its size. The pivot of a large
+    family is the set that has the least of its own, and whose rarest token is the most frequent.
+    """
+    n_tokens = F.size("tokens")
+    typical = F.struct(n_tokens / F.col("size"), F.shiftright(F.col("tokens")[0], _HASH_BITS), "copies", "id")
+    families = sets.groupBy("family").agg(
+        F.ceil(F.sum(n_tokens) / TILE_TOKENS).alias("n_tiles"),
+        F.max_by(F.struct("id", "size", "tokens"), typical).alias("pivot"),
+    )
+    large = stored(families.where(F.col("n_tiles") > 1))
+    tile = F.xxhash64("family", F.pmod(F.xxhash64("twins"), F.coalesce("n_tiles", F.lit(1)))).alias("tile")
+    joined = join_lookup(sets, large.drop("pivot"), ["family"], "left")
+    tiled = joined.select(tile, "family", "id", "size", "copies", "tokens")
+    return stored(_in_stars(tiled, large, threshold) if with_stars else tiled.withColumn("star", F.lit(_NO_STAR)))
+
+
+def _in_stars(sets: DataFrame, large: DataFrame, threshold: Threshold) -> DataFrame:
+    """Each set tries one pivot, that of the largest family which holds its middle token. If linked, that is its star.
+
+    The middle token is neither one of the set's rare edits nor the most common boilerplate.
+    """
+    entries = large.select(F.explode("pivot.tokens").alias("middle"), F.struct("n_tiles", "pivot.id").alias("entry"))
+    holders = stored(entries.groupBy("middle").agg(F.max("entry")["id"].alias("star")))
+    trying = join_lookup(sets.withColumn("middle", F.expr("tokens[size(tokens) div 2]")), holders, ["middle"], "left")
+    paired = join_lookup(trying, large.select(F.col("pivot.id").alias("star"), "pivot"), ["star"], "left")
+    overlap = F.array_size(F.array_intersect("pivot.tokens", "tokens")).cast("bigint")
+    linked = threshold.is_met(overlap, F.col("size"), F.col("pivot.size"))
+    return paired.select(*sets.columns, F.when(linked, F.col("star")).otherwise(_NO_STAR).alias("star"))
 
 
 def _visits(sets: DataFrame, threshold: Threshold) -> DataFrame:
@@ -160,18 +196,20 @@ def _visits(sets: DataFrame, threshold: Threshold) -> DataFrame:
         remaining = (F.col("n_tokens") - F.col("at")).cast("bigint")
         return entries.withColumn("reach", threshold.scaled_reach(size, remaining))
 
-    blocks = (
-        prefix_entries(F.ceil(2 * p * size / (p + q)))
-        .groupBy("token", "tile")
-        .agg(F.min(F.struct("size", "id")).alias("first"), F.max("reach").alias("best_reach"))
-    )
-    worth_a_visit = (
-        (F.col("first") < F.struct("size", "id"))
-        & (p * size <= F.col("best_reach"))
-        & (p * F.col("first.size") <= F.col("reach"))
-    )
-    probes = prefix_entries(F.ceil(p * size / q)).drop("tile")
-    return probes.join(blocks, "token").where(worth_a_visit).select("id", "n_tokens", "tile").distinct()
+    def summed_up(entries: DataFrame, *keys: str) -> DataFrame:
+        return entries.groupBy(*keys).agg(F.min("first").alias("first"), F.max("best_reach").alias("best_reach"))
+
+    def not_skipped(probes: DataFrame) -> DataFrame:
+        within_reach = (p * size <= F.col("best_reach")) & (p * F.col("first.size") <= F.col("reach"))
+        return probes.where((F.col("first") < F.struct("size", "id")) & within_reach).drop("first", "best_reach")
+
+    index = prefix_entries(F.ceil(2 * p * size / (p + q)))
+    index = index.withColumns({"first": F.struct("size", "id"), "best_reach": F.col("reach")})
+    blocks = stored(summed_up(index, "token", "star", "tile"))
+    probes = prefix_entries(F.ceil(p * size / q)).drop("tile").withColumnRenamed("star", "own_star")
+    foreign = (F.col("star") != F.col("own_star")) | (F.col("star") == _NO_STAR)
+    admitted = not_skipped(probes.join(stored(summed_up(blocks, "token", "star")), "token").where(foreign))
+    return not_skipped(admitted.join(blocks, ["token", "star"])).select("id", "n_tokens", "tile").distinct()
 
 
 def _answers(sets: DataFrame, threshold: Threshold) -> DataFrame:

@@ -66,7 +66,7 @@ def toxicity_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's group under a Jaccard similarity of 0.9 between three-word shingles, and its number of links."""
+    """Every document's group under a Jaccard similarity of 0.9 between three-word shingles."""
     return jaccard.jaccard_components(read_table(spark, sf_dir, "documents"), shingle_words=3, similarity=0.9)
 
 

@@ -52,8 +52,20 @@ def test_components_and_links_match_brute_force(spark, small_blocks, monkeypatch
     monkeypatch.setattr(jaccard, "LANE_TOKENS", 5000)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     rows = corpus_with_copies()
-    found = jaccard.jaccard_components(with_columns(documents(spark, rows), "size row block"), width, similarity)
-    assert bag(found.collect()) == bag(brute_force(rows, width, similarity))
+    docs, expected = with_columns(documents(spark, rows), "size row block"), brute_force(rows, width, similarity)
+    assert bag(jaccard.jaccard_components(docs, width, similarity).collect()) == bag(row[:3] for row in expected)
+    assert bag(jaccard.jaccard_components(docs, width, similarity, count_links=True).collect()) == bag(expected)
+
+
+def test_a_huge_group_of_near_copies_does_not_visit_all_its_tiles(spark, monkeypatch):
+    visits, plan_visits = [], jaccard._visits
+    monkeypatch.setattr(jaccard, "_visits", lambda *arguments: visits.append(plan_visits(*arguments)) or visits[0])
+    monkeypatch.setattr(jaccard, "TILE_TOKENS", 5000)
+    prose = Prose(23)
+    text = prose.text(200)
+    rows = [(doc_id, prose.edited(text, doc_id % 4)) for doc_id in range(3000)]
+    assert {row.component_id for row in jaccard.jaccard_components(documents(spark, rows)).collect()} == {0}
+    assert visits[0].count() < 3 * len(rows)
 
 
 def test_one_row_of_each_component_stays_unchanged(spark):
@@ -74,7 +86,7 @@ def test_empty_table(spark):
 
 def test_query_matches_brute_force(spark, tables):
     expected = brute_force(table_rows(tables, "documents", "doc_id", "text"), 3, 0.9)
-    assert bag(queries.similar_documents(spark, tables).collect()) == bag(expected)
+    assert bag(queries.similar_documents(spark, tables).collect()) == bag(row[:3] for row in expected)
 
 
 def index_of(sets, threshold):
