@@ -1,6 +1,8 @@
 """Operators that prepare text for training language models. The rest of the library does not depend on them.
 
 All of them take a DataFrame with the columns that their docstring names, and read every text in
-full. A null text counts as empty. Operators that keep the caller's other columns replace those that
-have the name of a result column; their working columns never clash with the caller's.
+full. Ids are integers, and a null text counts as empty.
+
+Operators that keep the caller's other columns replace those that have the name of a result column.
+Their working columns never clash with the caller's.
 """

@@ -3,7 +3,9 @@
 Exploding every n-gram into a row, counting, and joining the counts back shuffles many times the
 corpus, and sends all occurrences of a frequent n-gram to one task. Instead, documents are packed
 into compressed blocks. Each block sends its distinct keys once, with their local counts, to the
-shards that own them, and gets the totals back in the same order, so the answers need no keys.
+shards that own them, and gets the totals back in the same order, so the answers need no keys. Beyond
+some 100 GB of text there are so many shards that a block would have only a few keys for each. The
+keys then go by way of relays, which keeps the rows long and merges frequent keys once more.
 
 Blocks and totals are checkpointed. A retried task therefore always sees the same blocks, and
 (block, row) identifies a document whatever its id.
@@ -11,6 +13,7 @@ Blocks and totals are checkpointed. A retried task therefore always sees the sam
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -24,16 +27,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lowrank.functions.kernels import Batches, map_batches
-from lowrank.llm.arrays import Tally, binary_array, binary_parts, list_array, resized, run_starts
+from lowrank.llm.arrays import Tally, binary_array, binary_parts, list_array, resized, run_starts, scramble
 from lowrank.llm.frames import stored
+from lowrank.llm.words import numbers_at
 
 # The text in a block and the keys in a shard. A task needs about 25 and 80 bytes of memory for each.
 BLOCK_BYTES = 4 << 20
 SHARD_KEYS = 1 << 20
 
+# The most rows into which a block or a relay cuts its keys.
+MAX_FAN_OUT = 1 << 14
+
 # A count takes one byte. This value in it says that the count is the next one in a list of large counts.
 _LARGE = 255
 _COUNTS = "small binary, large array<bigint>"
+_REQUESTS = f"block bigint, shard bigint, keys binary, {_COUNTS}"
+_ANSWERS = f"block bigint, shard bigint, n_counted bigint, n_distinct bigint, {_COUNTS}"
 
 Columns = dict[str, np.ndarray | pa.Array | list]
 
@@ -67,43 +76,23 @@ class Corpus:
         self.n_bytes = self._blocks.agg(F.sum("n_bytes")).first()[0] or 0
 
     def count(
-        self, local_counts: Callable[[Block], tuple[np.ndarray, np.ndarray]], bytes_per_key: int, *, exact: bool
+        self, local_counts: Callable[[Block], tuple[np.ndarray, np.ndarray]], bytes_per_key: int, key_bytes: int
     ) -> DataFrame:
         """Add up, over all blocks, the counts of the distinct ascending hashes that ``local_counts`` gives.
 
-        ``bytes_per_key`` is the expected text per key, and sets the number of shards. Unless
-        ``exact``, only half of each key is sent, and about one total in 4,000 is too large; none is
-        too small. The result is for ``map_counted``. Its column ``n_counted`` adds up to the sum of
-        all counts, and ``n_distinct`` to the number of keys with a total above 0.
+        ``bytes_per_key`` is the expected text per key, and sets the number of shards. Within a shard,
+        keys are told apart by ``key_bytes`` of their bytes. With 4, about one total in 4,000 is too
+        large, and with 6 one in 250 million; none is ever too small. The result is for ``map_counted``.
+        Its column ``n_counted`` adds up to the sum of all counts, and ``n_distinct`` to the number of
+        keys with a total above 0.
         """
-        n_shards = self.n_bytes // (bytes_per_key * SHARD_KEYS) + 1
-        key_type = np.dtype(np.uint64 if exact else np.uint32)
+        hop = _Hop(self.n_bytes // (bytes_per_key * SHARD_KEYS) + 1, key_bytes, MAX_FAN_OUT)
 
         def ask(batches: Batches) -> Batches:
-            for batch in batches:
-                for index in range(len(batch)):
-                    block = _block_at(batch, index)
-                    keys, counts = local_counts(block)
-                    shards = ((keys >> 32) * np.uint64(n_shards) >> 32).view(np.int64)
-                    starts = np.flatnonzero(run_starts(shards))
-                    offsets = np.append(starts, len(keys))
-                    sent = binary_array(offsets * key_type.itemsize, keys.astype(key_type))
-                    address = {"block": np.full(len(starts), block.id), "shard": shards[starts]}
-                    yield pa.record_batch(address | {"keys": sent} | _pack_counts(offsets, counts))
-
-        def answer(requests: pa.Table) -> pa.Table:
-            offsets, data = binary_parts(requests["keys"].combine_chunks())
-            offsets //= key_type.itemsize
-            tally = Tally(data.view(key_type).astype(np.uint64) << (64 - 8 * key_type.itemsize))
-            totals = tally.totals(_unpack_counts(requests))
-            once = np.arange(len(requests)) == 0
-            sums = {"n_counted": once * totals.sum(), "n_distinct": once * np.count_nonzero(totals)}
-            address = {"block": requests["block"], "shard": requests["shard"]}
-            return pa.table(address | sums | _pack_counts(offsets, tally.spread(totals)))
-
-        requests = map_batches(self._blocks, ask, f"block bigint, shard bigint, keys binary, {_COUNTS}")
-        schema = f"block bigint, shard bigint, n_counted bigint, n_distinct bigint, {_COUNTS}"
-        return stored(requests.groupBy("shard").applyInArrow(answer, schema))
+            for block in (_block_at(batch, index) for batch in batches for index in range(len(batch))):
+                yield hop.requests(block.id, 0, *local_counts(block))
+
+        return _answers(map_batches(self._blocks, ask, _REQUESTS), hop)
 
     def map_counted(
         self, counts: Sequence[DataFrame], function: Callable[[Block, list[np.ndarray]], Columns], schema: str
@@ -131,6 +120,61 @@ class Corpus:
         return self._blocks.groupBy("block").cogroup(notes.groupBy("block")).applyInArrow(apply, schema)
 
 
+class _Hop:
+    """One shuffle on the way to ``n_shards`` shards. Each of its targets stands for ``n_behind`` of them."""
+
+    def __init__(self, n_shards: int, key_bytes: int, max_fan_out: int):
+        self._fan_out = min(n_shards, max_fan_out)
+        self.n_behind = math.ceil(n_shards / self._fan_out)
+        self._sent_bytes = min(key_bytes + math.ceil(math.log(self.n_behind, 256)), 8)
+        self.onward = _Hop(self.n_behind, key_bytes, max_fan_out) if self.n_behind > 1 else None
+
+    def requests(self, asker: int, parent: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """Ascending keys, cut into one row per target. The high bits choose the target, and the low bytes are sent."""
+        targets = ((keys >> 32) * np.uint64(self._fan_out) >> 32).view(np.int64)
+        starts = np.flatnonzero(run_starts(targets))
+        offsets = np.append(starts, len(keys))
+        low_bytes = np.ndarray(len(keys), f"V{self._sent_bytes}", keys, strides=(8,)).copy().view(np.uint8)
+        address = {"block": np.full(len(starts), asker), "shard": parent * self._fan_out + targets[starts]}
+        sent = binary_array(offsets * self._sent_bytes, low_bytes)
+        return pa.record_batch(address | {"keys": sent} | _pack_counts(offsets, counts))
+
+    def tally(self, requests: pa.Table) -> Tally:
+        _, data = binary_parts(requests["keys"].combine_chunks())
+        return Tally(scramble(numbers_at(data, "<u8")[: -1 : self._sent_bytes] << (64 - 8 * self._sent_bytes)))
+
+
+def _answers(requests: DataFrame, hop: _Hop) -> DataFrame:
+    """One row per request, with the totals of its keys. A relay merges some requests and asks on like a block."""
+
+    def answer(own: pa.Table) -> pa.Table:
+        tally = hop.tally(own)
+        totals = tally.totals(_unpack_counts(own))
+        return _replies(own, tally.spread(totals), totals.sum(), np.count_nonzero(totals))
+
+    def ask_on(own: pa.Table) -> pa.Table:
+        tally, relay, target = hop.tally(own), own["relay"][0].as_py(), own["shard"][0].as_py()
+        return pa.table(hop.onward.requests(relay, target, tally.keys, tally.totals(_unpack_counts(own))))
+
+    def hand_back(own: pa.Table, replies: pa.Table) -> pa.Table:
+        totals = hop.tally(own).spread(_unpack_counts(replies.sort_by("shard")))
+        return _replies(own, totals, *(replies[name].to_numpy().sum() for name in ("n_counted", "n_distinct")))
+
+    if hop.onward is None:
+        return stored(requests.groupBy("shard").applyInArrow(answer, _ANSWERS))
+    relay = F.col("shard") * hop.n_behind + F.pmod(F.xxhash64("block"), F.lit(hop.n_behind))
+    relays = stored(requests.withColumn("relay", relay)).groupBy("relay")
+    onward = _answers(relays.applyInArrow(ask_on, _REQUESTS), hop.onward)
+    return stored(relays.cogroup(onward.groupBy("block")).applyInArrow(hand_back, _ANSWERS))
+
+
+def _replies(requests: pa.Table, totals: np.ndarray, n_counted: int, n_distinct: int) -> pa.Table:
+    offsets, _ = binary_parts(requests["small"].combine_chunks())
+    once = np.arange(len(requests)) == 0
+    sums = {"n_counted": once * n_counted, "n_distinct": once * n_distinct}
+    return pa.table({"block": requests["block"], "shard": requests["shard"]} | sums | _pack_counts(offsets, totals))
+
+
 def _compress(rows: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)

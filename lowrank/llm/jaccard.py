@@ -82,7 +82,7 @@ def _link(corpus: Corpus, shingle_words: int, threshold: Threshold, count_links:
     """Each document's address, id and size, the ``leader`` of its component, and the ``n_links`` that were found."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
-    frequencies = corpus.count(partial(_count_shingles, shingle_words), _BYTES_PER_SHINGLE, exact=False)
+    frequencies = corpus.count(partial(_count_shingles, shingle_words), _BYTES_PER_SHINGLE, key_bytes=4)
     documents = stored(corpus.map_counted([frequencies], partial(_ordered_sets, shingle_words, threshold), _SETS))
     itself = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     sets = stored(

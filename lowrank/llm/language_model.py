@@ -67,7 +67,7 @@ def score_documents(docs: DataFrame, train: Column, order: int = 3) -> Scoring:
         raise ValueError(f"the order must be between 1 and {MAX_ORDER}")
     trained = F.coalesce(train, F.lit(False)).alias("trained")
     corpus = Corpus(docs.select(F.col("doc_id").cast("bigint"), trained, whole_text().alias("text")))
-    counts = [corpus.count(partial(_count, n), _BYTES_PER_NGRAM[n - 1], exact=True) for n in range(1, order + 1)]
+    counts = [corpus.count(partial(_count, n), _BYTES_PER_NGRAM[n - 1], key_bytes=8) for n in range(1, order + 1)]
     n_tokens, n_types = counts[0].agg(F.sum("n_counted"), F.sum("n_distinct")).first()
     size = TrainingSize(docs.where(trained).count(), n_tokens or 0, n_types or 0)
     weights = fit_weights(*_held_out_counts(corpus, counts, size), uniform=1 / (size.n_types + 1))

@@ -60,7 +60,7 @@ def find_repeats(docs: DataFrame, length: int = 400, *, whole_characters: bool =
         raise ValueError(f"the length must be between {MIN_LENGTH} and {MAX_LENGTH} bytes")
     added = StructType.fromDDL(_ADDED)
     corpus = Corpus(docs.select(whole_text().alias("text"), carried(docs, "text", *added.names)))
-    anchor_counts = corpus.count(partial(_count_anchors, length), _ANCHOR_SPACING, exact=False)
+    anchor_counts = corpus.count(partial(_count_anchors, length), _ANCHOR_SPACING, key_bytes=4)
     piece_schema = "anchor bigint, digest bigint, block bigint, start bigint, text binary"
     pieces = stored(corpus.map_counted([anchor_counts], partial(_pieces, length), piece_schema))
 

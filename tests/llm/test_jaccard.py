@@ -80,8 +80,9 @@ def test_one_row_of_each_component_stays_unchanged(spark):
     assert bag(kept.collect()) == bag(expected.collect())
 
 
-def test_empty_table(spark):
-    assert jaccard.jaccard_components(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
+def test_a_table_without_words(spark, rows):
+    assert bag(jaccard.jaccard_components(documents(spark, rows)).collect()) == [(row[0], 0, row[0]) for row in rows]
 
 
 def test_query_matches_brute_force(spark, tables):

@@ -78,6 +78,14 @@ def test_nothing_to_mix(spark, rows):
     assert mixing.mix_sources(documents(spark, rows), queries.alternating_weights).documents.collect() == []
 
 
+def test_a_text_longer_than_many_shards_is_taken_whole(spark):
+    docs = documents(spark, [(1, "word " * 300_000)])
+    copies = mixing.mix_sources(docs, {"web": 1}, share=2.4, shard_blocks=10).documents
+    assert sorted((row.epoch, row.size, len(row.text)) for row in copies.collect()) == [
+        (epoch, 300_000, 1_500_000) for epoch in (0, 1)
+    ]
+
+
 def test_query_targets_and_amounts(spark, tables):
     rows = table_rows(tables, "documents", "doc_id", "text", "source")
     sizes = defaultdict(list)

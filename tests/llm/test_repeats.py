@@ -90,6 +90,10 @@ def test_empty_table(spark):
     assert found(documents(spark, []), 400) == []
 
 
+def test_a_table_of_nothing_but_null_texts(spark):
+    assert repeats.remove_repeats(documents(spark, [(1, None)] * 2).select("text")).collect() == [("",)] * 2
+
+
 def test_query_matches_brute_force(spark, tables):
     rows = table_rows(tables, "documents", "doc_id", "text")
     expected = [
