@@ -2,7 +2,7 @@
 
 A group with few cells is gathered in one task and finished there. All larger groups advance
 together, by one pass over their rows per step, in which tasks emit D×d numbers per group. The
-number of jobs does not depend on the number of groups, and no group is ever named on the driver.
+number of jobs does not depend on the number of groups, and their keys are never collected.
 """
 
 from __future__ import annotations

@@ -53,20 +53,19 @@ def load_model(spark: SparkSession, path: str) -> Model:
 class RecordLog:
     """A folder of numbered records, of which the highest complete one is current.
 
-    Of the records that this object writes it keeps the last ``keep``, or all if that is ``None``.
+    Of the records that this object writes it keeps the last ``keep``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keep: int | None = 3):
+    def __init__(self, spark: SparkSession, folder: str, keep: int = 3):
         self._spark, self._folder, self._keep = spark, folder, keep
         self._written: deque[storage.OwnPath] = deque()
 
     def append(self, number: int, record: dict) -> None:
         target = storage.OwnPath(self._spark, f"{self._folder}/{number:012d}", ".parquet")
         write_record(self._spark, target.path, record)
-        if self._keep is not None:
-            self._written.append(target)
-            if len(self._written) > self._keep:
-                self._written.popleft().remove()
+        self._written.append(target)
+        if len(self._written) > self._keep:
+            self._written.popleft().remove()
 
     def latest(self) -> tuple[int, dict] | None:
         """The number and content of the current record, or ``None`` if there is none."""

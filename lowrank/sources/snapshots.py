@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import posixpath
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from lowrank.operators.ranking import latest_per_key
 from lowrank.sources import storage
 
-# The most folders of changes that a reader of a keyed table has to merge.
+# The most folders of changes that a reader has to merge.
 MAX_PENDING_CHANGES = 32
 
 
@@ -65,39 +65,44 @@ class SnapshotTable:
         return target
 
 
-class KeyedTable(SnapshotTable):
-    """A table that holds, for each key, the row that is greatest in ``newest_by``.
+class MergedTable(SnapshotTable):
+    """A table that holds the ``merge`` of all batches given to it. That must not depend on how they are grouped.
 
-    A merge stores only its own batch, and readers lay these changes over the snapshot. They are
-    folded into a new snapshot once they outweigh the old one, so over time a merge costs in
+    An update stores only its own batch, and readers lay these changes over the snapshot. They are
+    folded into a new snapshot once they outweigh the old one, so over time an update costs in
     proportion to its batch rather than to the table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], newest_by: Sequence[str], keep: int = 3):
+    def __init__(self, spark: SparkSession, folder: str, merge: Callable[[DataFrame], DataFrame], keep: int = 3):
         super().__init__(spark, folder, keep)
-        self.keys, self.newest_by = list(keys), list(newest_by)
+        self._merge = merge
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         snapshot, changes = self._current()
         rows = self._scan(snapshot + changes, schema)
-        return self._newest(rows) if changes else rows
+        return self._merge(rows) if changes else rows
 
-    def upsert(self, updates: DataFrame) -> None:
-        """Merge rows in. Neither the order of the merges nor merging a row twice affects the outcome."""
+    def upsert(self, updates: DataFrame, version: int | None = None) -> None:
+        """Merge rows in, under the given or else the next version number."""
         snapshot, changes = self._current()
         outweighed = storage.size(self._spark, changes) >= storage.size(self._spark, snapshot)
         if len(changes) < MAX_PENDING_CHANGES and not outweighed:
-            self._generations[-1].append(self._add(self._newest(updates), "changes"))
+            self._generations[-1].append(self._add(self._merge(updates), "changes", version))
         else:
-            self.write(self._newest(self._scan(snapshot + changes, updates.schema).unionByName(updates)))
+            self.write(self._merge(self._scan(snapshot + changes, updates.schema).unionByName(updates)), version)
 
     def _current(self) -> tuple[list[str], list[str]]:
         snapshot = self._complete("snapshot")[-1:]
         base = max(map(_number, snapshot), default=-1)
         return snapshot, [folder for folder in self._complete("changes") if _number(folder) > base]
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, self.newest_by)
+
+class KeyedTable(MergedTable):
+    """Holds, for each key, the row that is greatest in ``newest_by``, whatever the order or repeats of the updates."""
+
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], newest_by: Sequence[str], keep: int = 3):
+        self.keys, self.newest_by = list(keys), list(newest_by)
+        super().__init__(spark, folder, lambda rows: latest_per_key(rows, self.keys, self.newest_by), keep)
 
 
 def _number(folder: str) -> int:

@@ -14,14 +14,14 @@ from lowrank.linalg.axes import VARIANCE_FLOOR
 from lowrank.operators.model_tables import ModelSchedule
 from lowrank.operators.rows import complete_rows
 from lowrank.operators.statistics import sound_batches
-from lowrank.sources.snapshots import SnapshotTable
+from lowrank.sources.snapshots import MergedTable
 
 
 class _RunningTotals:
     """A table of sums and maxima, whose version is the number of the last batch in it.
 
     The table is the only copy of the totals, so a late row can revise any key without a state store
-    that holds them all a second time.
+    that holds them all a second time. A batch writes only the keys that it touches.
     """
 
     schema: str
@@ -30,7 +30,7 @@ class _RunningTotals:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._table = SnapshotTable(spark, f"{folder}/totals")
+        self._table = MergedTable(spark, f"{folder}/totals", self._added_up)
 
     def _writer(self, stream: DataFrame, to_terms: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
         def add_batch(batch: DataFrame, number: int) -> None:
@@ -38,13 +38,15 @@ class _RunningTotals:
                 # Already counted, but operators upstream commit their state only if the batch is run.
                 batch.write.format("noop").mode("append").save()
                 return
-            terms = to_terms(batch).unionByName(self._totals())
-            figures = [name for name in terms.columns if name not in self.keys]
-            merged = ((F.max if name in self.maxima else F.sum)(name).alias(name) for name in figures)
-            self._table.write(terms.groupBy(*self.keys).agg(*merged), number)
+            self._table.upsert(to_terms(batch), number)
 
         return stream.writeStream.foreachBatch(add_batch).option("checkpointLocation", f"{self._folder}/checkpoint")
 
+    def _added_up(self, terms: DataFrame) -> DataFrame:
+        figures = [name for name in terms.columns if name not in self.keys]
+        merged = ((F.max if name in self.maxima else F.sum)(name).alias(name) for name in figures)
+        return terms.groupBy(*self.keys).agg(*merged)
+
     def _totals(self) -> DataFrame:
         return self._table.read(self.schema)
 

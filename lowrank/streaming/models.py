@@ -26,6 +26,9 @@ from lowrank.sources.records import RecordLog
 
 log = logging.getLogger(__name__)
 
+# The published results that a running stream keeps.
+KEPT_RESULTS = 100
+
 
 class _SummaryStream(ABC):
     """Summarises each micro-batch on the executors, merges that into a saved state, and publishes.
@@ -38,7 +41,7 @@ class _SummaryStream(ABC):
         self._spark, self._folder, self._width, self._column = spark, folder, width, column
         self._parameters = {"width": width, **parameters}
         self._states = RecordLog(spark, f"{folder}/state")
-        self.published = RecordLog(spark, f"{folder}/published", keep=None)
+        self.published = RecordLog(spark, f"{folder}/published", keep=KEPT_RESULTS)
 
     @abstractmethod
     def _summarise(self, batch: DataFrame):

@@ -55,6 +55,13 @@ def test_every_line_is_written_once(spark, deliver, folder, tmp_path):
     ]
 
 
+def test_a_small_batch_does_not_rewrite_the_totals(spark, deliver, folder, tmp_path):
+    for batches in ([(site, site, 1, [1.0], [[1.0]]) for site in range(50)], [(99, 7, 1, [3.0], [[9.0]])]):
+        deliver(batches, SCHEMAS["batch_sums"], lambda stream: SiteMoments(spark, folder).writer(stream, 1))
+    assert spark.read.parquet(str(max(tmp_path.glob("job/totals/0*")))).count() == 1
+    assert SiteMoments(spark, folder).current().where("n_batches > 1").collect() == [(7, 0, 2, 2, 2.0, 1.0)]
+
+
 def test_a_resent_batch_of_sums_counts_once(spark, deliver, folder):
     first, second, nameless = (1, 7, 2, [4.0], [[10.0]]), (2, 7, 2, [12.0], [[74.0]]), (3, None, 1, [1.0], [[1.0]])
     for batches in ([first, first, nameless], [second], [first, second, (4, 8, 0, [0.0], [[0.0]])]):
