@@ -126,12 +126,10 @@ def fit_mixture(
     with cached(df.select(id_column, column)) as rows:
         overall, matrix = moments_of(rows, column, width), dense_matrix(rows, column, width)
         min_noise = max(MIN_NOISE_SHARE * float(np.trace(overall.covariance)) / width, VARIANCE_FLOOR)
-        climbs = [
-            _Climb(partial(_by_nearest, view, centres), dim, min_noise)
-            for view in _views(all_axes(overall).first(dim))
-            for cells in [summarise_cells(rows, id_column, column, width, k, seed, view)]
-            for centres in cells.best_centres(k, restarts, seed)
-        ]
+        climbs = []
+        for view in _views(all_axes(overall).first(dim)):
+            starts = summarise_cells(rows, id_column, column, width, k, seed, view).best_centres(k, restarts, seed)
+            climbs += [_Climb(partial(_by_nearest, view, centres), dim, min_noise) for centres in starts]
         _advance(matrix, climbs, k)
         for passes in range(1, max_passes + 1):
             _advance(matrix, climbs, k)

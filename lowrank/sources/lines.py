@@ -62,16 +62,17 @@ def read_lines(spark: SparkSession, path: str, parse: Parser | None = None) -> D
     within its split, and a count per split turns that into its place in the file. The scan is
     checkpointed first, because Spark may split the files differently each time it plans one.
     """
-    return read_lines_and_first(spark, path, parse or (lambda lines: lines), F.lit(0))[0]
+    return number_lines(scan_text(spark, path), parse or (lambda lines: lines), F.lit(0))[0]
 
 
-def read_lines_and_first(spark: SparkSession, path: str, parse: Parser, number: Column) -> tuple[DataFrame, int | None]:
-    """As ``read_lines``. Also gives the first ``number`` of the parsed lines that is not null, at no extra pass."""
+def number_lines(raw: DataFrame, parse: Parser, number: Column) -> tuple[DataFrame, int | None]:
+    """``read_lines`` for the result of ``scan_text``. Also gives the parsed lines' first non-null ``number``."""
+    spark = raw.sparkSession
     with _small_open_cost(spark):
-        scanned = materialize(parse(scan_text(spark, path)))
+        scanned = materialize(parse(raw))
         splits = _count_splits(scanned, number)
         if len(marked := _marked_heads(splits)):
-            scanned = _restore_marks(scanned, scan_text(spark, path), marked, parse)
+            scanned = _restore_marks(scanned, raw, marked, parse)
             splits = _count_splits(scanned, number)
     splits = _split_offsets(splits)
     offsets = pa.Table.from_pandas(splits[[*SPLIT, "file_name", "_to_line_no", "_to_line_id"]], preserve_index=False)

@@ -22,7 +22,7 @@ from lowrank.operators.matrix_text import (
 )
 from lowrank.session import materialize
 from lowrank.sources import storage
-from lowrank.sources.lines import read_lines, read_lines_and_first, scan_text, write_lines
+from lowrank.sources.lines import number_lines, read_lines, scan_text, write_lines
 
 QUARANTINE_COLUMNS = ("file_name", "line_no", "reason", "bad_field", "line")
 
@@ -65,12 +65,13 @@ def read_matrix(spark: SparkSession, path: str, width: int | None = None) -> Tex
     Only the lines that are no rows keep their text. Without a ``width``, it is guessed from a few
     lines, and in the rare case that the first numeric line has another, the files are read again.
     """
-    assumed = usual_width(scan_text(spark, path)) if width is None else width
+    raw = scan_text(spark, path)
+    assumed = usual_width(raw) if width is None else width
 
     def parse(lines: DataFrame) -> DataFrame:
         return without_row_text(parse_rows(lines), assumed)
 
-    lines, first_width = read_lines_and_first(spark, path, parse, F.array_size("features"))
+    lines, first_width = number_lines(raw, parse, F.array_size("features"))
     if width is None and first_width not in (assumed, None):
         return read_matrix(spark, path, first_width)
     return TextMatrix(lines, first_width if width is None else width)
