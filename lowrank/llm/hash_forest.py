@@ -6,19 +6,23 @@ and is stored as the sorted array of these strings. A node of the tree is a rang
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 
 from lowrank.llm.arrays import ranges
 
 HASH_BITS = 64
+QUERIES_PER_DESCENT = 128
 
 
 class HashForest:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, n_trees: int, seed: int):
         self._ids, self._vectors = ids, vectors
         self._centre = vectors.mean(axis=0)
-        radii = np.linalg.norm(vectors - self._centre, axis=1)
-        self._radius_range = radii.min(), radii.max()
+        lengths = np.linalg.norm(vectors - self._centre, axis=1)
+        self._length_range = lengths.min(), lengths.max()
         shape = (n_trees, vectors.shape[1], HASH_BITS)
         self._planes = np.random.default_rng(seed).standard_normal(shape, np.float32)
         self._strings = self._hash(vectors)
@@ -38,11 +42,16 @@ class HashForest:
         return strings
 
     def search(
-        self, ids: np.ndarray, queries: np.ndarray, k: int, recall: float
-    ) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each query, the ids and distances of the ``k`` nearest rows found that do not have its id."""
-        starts, ends = self._descend(self._hash(queries))
-        return [self._ascend(ids[at], queries[at], starts[at], ends[at], k, recall) for at in range(len(queries))]
+        self, ids: np.ndarray, queries: np.ndarray, radii: np.ndarray, k: int, allowed_miss: float
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the ids and distances of the ``k`` nearest rows found within its radius, but for its own id.
+
+        Each of the true ones is overlooked with a chance below ``allowed_miss``.
+        """
+        for first in range(0, len(queries), QUERIES_PER_DESCENT):
+            paths = zip(*self._descend(self._hash(queries[first : first + QUERIES_PER_DESCENT])))
+            for at, path in enumerate(paths, first):
+                yield self._ascend(ids[at], queries[at], radii[at], path, k, allowed_miss)
 
     def _descend(self, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """By query, depth and tree: the range of entries that share that many leading bits with the query."""
@@ -54,10 +63,10 @@ class HashForest:
         return starts, ends
 
     def _ascend(
-        self, query_id: int, query: np.ndarray, starts: np.ndarray, ends: np.ndarray, k: int, recall: float
+        self, query_id: int, query: np.ndarray, radius: float, path: tuple, k: int, allowed_miss: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """From the longest match in any tree, go up in all trees together until a nearer row is unlikely to be left."""
-        seen = self._ids == query_id
+        (starts, ends), seen = path, self._ids == query_id
         rows, distances = np.zeros(0, np.int64), np.zeros(0)
         for depth in range(np.flatnonzero((ends > starts).any(axis=1))[-1], -1, -1):
             reached = np.full(len(seen), depth == 0)
@@ -70,9 +79,10 @@ class HashForest:
             gaps -= query
             distances = np.append(distances, np.sqrt(np.vecdot(gaps, gaps)))
             rows, distances = self._nearest(np.append(rows, new), distances, k)
-            if len(rows) == k and self._chance_missed(query, distances[-1], depth) < 1 - recall:
+            radius = min(radius, distances[-1]) if len(rows) == k else radius
+            if self._chance_missed(query, radius, depth) < allowed_miss:
                 break
-        return self._ids[rows], distances
+        return self._ids[rows[distances <= radius]], distances[distances <= radius]
 
     def _nearest(self, rows: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         if len(rows) > k:
@@ -84,12 +94,34 @@ class HashForest:
     def _chance_missed(self, query: np.ndarray, distance: float, depth: int) -> float:
         """At most this likely, a row within ``distance`` shares fewer than ``depth`` bits with the query in every tree.
 
-        A plane separates two vectors with a chance of their angle over π. The law of cosines gives the
-        widest angle that the row can have, over all radii that occur in the shard.
+        A plane separates two vectors with a chance of their angle over π.
         """
-        own_radius = np.linalg.norm(query - self._centre)
-        radius = np.clip(np.sqrt(max(own_radius**2 - distance**2, 0)), *self._radius_range)
-        if not own_radius * radius > 0:
-            return 1.0
-        angle = np.arccos(np.clip((own_radius**2 + radius**2 - distance**2) / (2 * own_radius * radius), -1, 1))
+        angle = widest_angle(np.linalg.norm(query - self._centre), distance, *self._length_range)
         return (1 - (1 - angle / np.pi) ** depth) ** len(self._planes)
+
+
+def widest_angle(length: float, distance: float, shortest: float, longest: float) -> float:
+    """By the law of cosines, between a vector of ``length`` and any within ``distance`` of a length in range."""
+    other = np.clip(np.sqrt(max(length**2 - distance**2, 0)), shortest, longest)
+    if not length * other > 0:
+        return np.pi
+    return np.arccos(np.clip((length**2 + other**2 - distance**2) / (2 * length * other), -1, 1))
+
+
+def likely_prefixes(margins: np.ndarray, angle: float, allowed_miss: float) -> np.ndarray:
+    """The prefixes that a vector within ``angle`` of the query may have, but for a chance of ``allowed_miss``.
+
+    ``margins`` are the products of the query's direction with one standard normal vector per bit.
+    The smaller a margin, the likelier the other vector is on the far side of that plane.
+    """
+    if not angle < np.pi / 2:
+        return np.arange(1 << len(margins))
+    prefixes, chances = np.zeros(1, np.int64), np.ones(1)
+    for level, margin in enumerate(margins):
+        one = math.erfc(-margin / max(math.tan(angle), 1e-9) / math.sqrt(2)) / 2
+        prefixes, chances = np.append(2 * prefixes, 2 * prefixes + 1), np.append(chances * (1 - one), chances * one)
+        order = np.argsort(chances)
+        n_dropped = np.searchsorted(np.cumsum(chances[order]), allowed_miss / (len(margins) - level))
+        allowed_miss -= chances[order[:n_dropped]].sum()
+        prefixes, chances = prefixes[order[n_dropped:]], chances[order[n_dropped:]]
+    return prefixes

@@ -1,23 +1,35 @@
-"""Approximate nearest neighbours by Euclidean distance, with a hash-prefix forest per shard of the vectors."""
+"""Approximate nearest neighbours by Euclidean distance, with hash-prefix forests.
+
+A short hash prefix puts each vector into a *region* of about one shard's size, and each shard has
+its own forest. A crowded region is split into several shards by id. A query searches its own region
+first, which tells how far it has to look, and then only the regions that are likely to hold something closer.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from lowrank.functions.kernels import to_numpy
+from lowrank.functions.kernels import Batches, map_batches, to_numpy
+from lowrank.functions.vectors import sq_length
+from lowrank.llm.arrays import key_groups
 from lowrank.llm.frames import stored
-from lowrank.llm.hash_forest import HashForest
+from lowrank.llm.hash_forest import HashForest, likely_prefixes, widest_angle
 from lowrank.operators.joins import join_lookup
-from lowrank.session import ship_package
 
 # The memory for the vectors and trees of one shard, and for one block of queries.
 SHARD_BYTES = 32 << 20
 QUERY_BLOCK_BYTES = 16 << 20
 
-_QUERIES_PER_DESCENT = 128
+# The part of the allowed misses that comes from regions left out. The rest comes from the forests.
+REGION_SHARE = 0.3
+
+_REGION = ["width", "prefix"]
+_VISIT = ["vec_id", "embedding", "radius", *_REGION]
 
 
 def nearest_neighbours(
@@ -36,38 +48,26 @@ def nearest_neighbours(
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be at least 1, and recall above 0 and at most 1")
-    ship_package(vectors.sparkSession)
-    rows = _usable(vectors).withColumn("width", F.size("embedding"))
-    asked = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    asked = stored(asked.withColumn("width", F.size("embedding")))
-
-    def n_parts(df: DataFrame, extra_bytes: int, budget: int, name: str) -> DataFrame:
-        return df.groupBy("width").agg(F.ceil(F.count("*") * (8 * F.col("width") + extra_bytes) / budget).alias(name))
+    rows, length = _usable(vectors), F.sqrt(sq_length(F.col("embedding").cast("array<double>")))
+    n_shards = _n_parts(12 * n_trees, SHARD_BYTES).alias("n_shards")
+    outlines = F.ceil(F.log2(n_shards)).alias("depth"), F.min(length).alias("shortest"), F.max(length).alias("longest")
+    spaces = stored(rows.groupBy("width").agg(*outlines))
 
-    shards = n_parts(rows, 12 * n_trees, SHARD_BYTES, "n_shards")
-    grid = stored(shards.join(n_parts(asked, 48 * k, QUERY_BLOCK_BYTES, "n_blocks"), "width"))
+    def in_regions(df: DataFrame) -> DataFrame:
+        sized = join_lookup(df, spaces, ["width"])
+        return map_batches(sized, partial(_with_prefixes, seed), sized.withColumn("prefix", F.col("depth")).schema)
 
-    def dealt(df: DataFrame, shard: Column, block: Column):
-        cells = join_lookup(df, grid, ["width"]).withColumn("shard", shard).withColumn("block", block)
-        return cells.select("width", "shard", "block", "vec_id", "embedding").groupBy("width", "shard", "block")
+    placed = stored(in_regions(rows).select("vec_id", "embedding", *_REGION))
+    regions = stored(placed.groupBy(*_REGION).agg(n_shards))
+    search = partial(_search, placed, regions, k, (1 - REGION_SHARE) * (1 - recall), n_trees, seed)
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        forest = HashForest(*_ids_and_vectors(shard), n_trees, seed)
-        query_ids, query_vectors = _ids_and_vectors(block)
-        found = []
-        for first in range(0, len(block), _QUERIES_PER_DESCENT):
-            some = slice(first, first + _QUERIES_PER_DESCENT)
-            found += forest.search(query_ids[some], query_vectors[some], k, recall)
-        ids, distances = zip(*found)
-        owners = np.repeat(query_ids, [len(own) for own in ids])
-        return pa.table({"query_id": owners, "vec_id": np.concatenate(ids), "distance": np.concatenate(distances)})
-
-    cells = dealt(rows, _one_of("n_shards"), _each_of("n_blocks")).cogroup(
-        dealt(asked, _each_of("n_shards"), _one_of("n_blocks"))
-    )
-    found = cells.applyInArrow(search, "query_id bigint, vec_id bigint, distance double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "distance").where(F.col("rank") <= k)
+    least = F.min(F.struct("embedding", "width")).alias("least")
+    asked = stored(in_regions(_usable(queries).groupBy("vec_id").agg(least).select("vec_id", "least.*")))
+    at_home = stored(_ranked(search(asked.withColumn("radius", F.lit(np.inf))), k))
+    radii = at_home.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "distance AS radius")
+    bounded = asked.join(radii, "vec_id", "left").fillna(np.inf, "radius")
+    visits = map_batches(bounded, partial(_visits, REGION_SHARE * (1 - recall), seed), bounded.select(_VISIT).schema)
+    return _ranked(at_home.drop("rank").union(search(stored(visits))), k)
 
 
 def measured_recall(found: DataFrame, exact: DataFrame) -> float:
@@ -78,9 +78,68 @@ def measured_recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _usable(df: DataFrame) -> DataFrame:
-    finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
+    finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < np.inf, F.lit(False)))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
-    return df.select(F.col("vec_id").cast("bigint"), "embedding").where(usable)
+    return df.select(F.col("vec_id").cast("bigint"), "embedding", F.size("embedding").alias("width")).where(usable)
+
+
+def _n_parts(extra_bytes: int, budget: int) -> Column:
+    return F.ceil(F.count("*") * (8 * F.col("width") + extra_bytes) / budget)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "distance").where(F.col("rank") <= k)
+
+
+def _of_one_width(batches: Batches) -> Batches:
+    return (rows for batch in batches for rows in key_groups([batch], "width"))
+
+
+def _margins(seed: int, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """For rows of one width: their lengths, and their products with the normal vectors that define the regions."""
+    vectors, depth = to_numpy(rows["embedding"]).astype(np.float64), rows["depth"][0].as_py()
+    planes = np.random.default_rng([seed, 1]).standard_normal((vectors.shape[1], depth))
+    return np.linalg.norm(vectors, axis=1), vectors @ planes
+
+
+def _with_prefixes(seed: int, batches: Batches) -> Batches:
+    for rows in _of_one_width(batches):
+        _, margins = _margins(seed, rows)
+        yield rows.append_column("prefix", pa.array((margins > 0) @ (1 << np.arange(margins.shape[1])[::-1])))
+
+
+def _visits(allowed_miss: float, seed: int, batches: Batches) -> Batches:
+    """Each query once for every further region that it has to search."""
+    for queries in _of_one_width(batches):
+        facts = queries.select(["prefix", "radius", "shortest", "longest"]).to_pydict().values()
+        for at, (length, margins, own, *limits) in enumerate(zip(*_margins(seed, queries), *facts)):
+            prefixes = likely_prefixes(margins / length, widest_angle(length, *limits), allowed_miss)
+            if len(others := prefixes[prefixes != own]):
+                copies = queries.select(_VISIT[:-1]).take(np.full(len(others), at))
+                yield copies.append_column("prefix", pa.array(others))
+
+
+def _search(
+    placed: DataFrame, regions: DataFrame, k: int, allowed_miss: float, n_trees: int, seed: int, visits: DataFrame
+) -> DataFrame:
+    """Bring each block of a region's visitors together with each of its shards."""
+    visitors = visits.groupBy(*_REGION).agg(_n_parts(48 * k, QUERY_BLOCK_BYTES).alias("n_blocks"))
+    grid = stored(regions.join(visitors, _REGION))
+
+    def dealt(df: DataFrame, shard: Column, block: Column) -> GroupedData:
+        cells = join_lookup(df, grid, _REGION).withColumn("shard", shard).withColumn("block", block)
+        return cells.drop("n_shards", "n_blocks").groupBy(*_REGION, "shard", "block")
+
+    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+        forest = HashForest(*_ids_and_vectors(shard.sort_by("vec_id")), n_trees, seed)
+        ids, distances = zip(*forest.search(*_ids_and_vectors(block), block["radius"].to_numpy(), k, allowed_miss))
+        owners = np.repeat(block["vec_id"].to_numpy(), [len(own) for own in ids])
+        return pa.table({"query_id": owners, "vec_id": np.concatenate(ids), "distance": np.concatenate(distances)})
+
+    shards = dealt(placed, _one_of("n_shards"), _each_of("n_blocks"))
+    blocks = dealt(visits.select(_VISIT), _each_of("n_shards"), _one_of("n_blocks"))
+    return shards.cogroup(blocks).applyInArrow(search, "query_id bigint, vec_id bigint, distance double")
 
 
 def _one_of(count: str) -> Column:
@@ -92,5 +151,4 @@ def _each_of(count: str) -> Column:
 
 
 def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_by("vec_id")
     return rows["vec_id"].to_numpy(), to_numpy(rows["embedding"].combine_chunks()).astype(np.float64)

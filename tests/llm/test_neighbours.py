@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from lowrank.llm import neighbours, queries
-from lowrank.llm.hash_forest import HashForest
+from lowrank.llm.hash_forest import HashForest, likely_prefixes
 from tests.llm.samples import bag, table_rows, with_columns
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -29,7 +29,7 @@ def shaped_vectors(shape, count, generator):
 def test_recall_is_reached_without_comparing_everything(shape, most_compared):
     vectors, ids = shaped_vectors(shape, 5000, np.random.default_rng(12)), np.arange(5000)
     forest = HashForest(ids, vectors, n_trees=96, seed=0)
-    answers = forest.search(ids[:100], vectors[:100], 10, 0.9)
+    answers = forest.search(ids[:100], vectors[:100], np.full(100, np.inf), 10, allowed_miss=0.1)
     found = {(query, other) for query, (own, _) in enumerate(answers) for other in own}
     assert np.mean([(row[0], row[2]) in found for row in brute_force(list(zip(ids, vectors)), range(100))]) >= 0.9
     assert forest.n_compared <= most_compared * 100 * 5000
@@ -48,6 +48,27 @@ def test_shards_and_query_blocks_give_the_exact_answer_at_full_recall(spark, mon
     assert neighbours.measured_recall(neighbours.nearest_neighbours(table, asked), exact) >= 0.9
 
 
+@pytest.mark.parametrize("angle, most_probed", [(0.2, 0.005), (0.6, 0.15)])
+def test_likely_prefixes_hold_the_neighbour_as_often_as_promised(angle, most_probed):
+    generator, held, probed = np.random.default_rng(14), [], []
+    for along, across in generator.standard_normal((500, 2, 14)):
+        prefixes = likely_prefixes(along, angle, allowed_miss=0.05)
+        held.append((np.cos(angle) * along + np.sin(angle) * across > 0) @ 2 ** np.arange(14)[::-1] in prefixes)
+        probed.append(len(prefixes) / 2**14)
+    assert np.mean(held) > 0.92 and np.mean(probed) < most_probed
+
+
+def test_clear_neighbours_are_found_in_a_few_regions(spark, monkeypatch):
+    searched, search = [], neighbours._search
+    monkeypatch.setattr(neighbours, "_search", lambda *given: searched.append(given[-1].count()) or search(*given))
+    monkeypatch.setattr(neighbours, "SHARD_BYTES", 50_000)
+    rows = list(enumerate((shaped_vectors("far clusters", 4000, np.random.default_rng(15)) - 1000).tolist()))
+    table = spark.createDataFrame(rows, VECTORS)
+    found = {row[::2] for row in neighbours.nearest_neighbours(table, table.where("vec_id < 100")).collect()}
+    assert np.mean([row[::2] in found for row in brute_force(rows, range(100))]) >= 0.9
+    assert sum(searched) < 0.2 * 100 * 128
+
+
 def test_odd_rows(spark):
     usable = [(1, [1.0, 0.0]), (2, [1.0, 3.0]), (2, [1.0, 3.0]), (3, [5.0, 0.0]), (4, [1.0, 0.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
