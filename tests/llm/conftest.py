@@ -10,6 +10,12 @@ def tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(autouse=True)
+def few_partitions(configure):
+    """These operators run many short stages, whose time goes into starting tasks."""
+    configure("spark.sql.shuffle.partitions", 3)
+
+
 @pytest.fixture
 def small_blocks(monkeypatch):
     """Spreads a small corpus over many blocks and shards, as a large one would be."""
