@@ -96,8 +96,9 @@ def _link(corpus: Corpus, shingle_words: int, threshold: Threshold, count_links:
         )
     )
     tiled = _in_tiles(sets, threshold, with_stars=not count_links)
-    spokes = tiled.where(~F.col("star").isin(_NO_STAR, F.col("id"))).selectExpr("explode(array(id, star))", "star", "1")
-    outcomes = _outcomes(sets, stored(_answers(tiled, threshold).union(spokes)), threshold)
+    spokes = tiled.where(~F.col("star").isin(_NO_STAR, F.col("id")))
+    from_stars = spokes.selectExpr("explode(array(id, star)) AS id", "star AS root", "1 AS n_links")
+    outcomes = _outcomes(sets, stored(_answers(tiled, threshold).union(from_stars)), threshold)
     joined = join_lookup(documents.drop("tokens", "family"), outcomes, ["twins"], "left")
     return joined.withColumns({"leader": F.coalesce("leader", itself), "n_links": F.coalesce("n_links", F.lit(0))})
 
