@@ -6,7 +6,7 @@
 training document is deleted from the counts in turn and predicted from the rest, and
 expectation-maximisation finds the weights under which these held-out tokens are most likely.
 
-No n-gram is pruned, and the counts are never gathered in one place. N-grams are told apart by 64-bit hashes.
+No n-gram is pruned, and the counts are never gathered in one place. N-grams are told apart by their hashes.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ MAX_ORDER = 4
 BUCKET_EDGES = np.array([1, 2, 3, 5, 9, 17, 33, 65, 257, 1025, 4097, 16385, 65537, 1 << 20])
 
 _START, _END = np.uint64(1), np.uint64(2)
-_BYTES_PER_NGRAM = (24, 8, 6, 6)
+# By order: the text per distinct n-gram of a block, and the bytes of its hash that are sent to its shard.
+_SIZING = {1: (24, 8), 2: (8, 6), 3: (6, 6), 4: (6, 6)}
 _N_BUCKETS = len(BUCKET_EDGES) + 1
 _SCORES = (
     "doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, "
@@ -67,7 +68,7 @@ def score_documents(docs: DataFrame, train: Column, order: int = 3) -> Scoring:
         raise ValueError(f"the order must be between 1 and {MAX_ORDER}")
     trained = F.coalesce(train, F.lit(False)).alias("trained")
     corpus = Corpus(docs.select(F.col("doc_id").cast("bigint"), trained, whole_text().alias("text")))
-    counts = [corpus.count(partial(_count, n), _BYTES_PER_NGRAM[n - 1], key_bytes=8) for n in range(1, order + 1)]
+    counts = [corpus.count(partial(_count, n), *_SIZING[n]) for n in range(1, order + 1)]
     n_tokens, n_types = counts[0].agg(F.sum("n_counted"), F.sum("n_distinct")).first()
     size = TrainingSize(docs.where(trained).count(), n_tokens or 0, n_types or 0)
     weights = fit_weights(*_held_out_counts(corpus, counts, size), uniform=1 / (size.n_types + 1))
