@@ -19,8 +19,7 @@ from tokenizers import Tokenizer
 
 from lowrank.llm.arrays import binary_array, binary_parts, list_array, offsets_of
 
-# The text that is tokenized at once, the chunks in one call of the tokenizer, and the size of a worker's cache.
-SLICE_BYTES = 2 << 20
+# The chunks in one call of the tokenizer, and the size of a worker's cache.
 CALL_CHUNKS = 4096
 CACHE_BYTES = 32 << 20
 
@@ -39,8 +38,9 @@ def use_threads(count: int) -> None:
     os.environ.update(TOKENIZERS_PARALLELISM=str(count > 1).lower(), RAYON_NUM_THREADS=str(count))
 
 
-def encode_batch(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+def encode_batch(tokenizer: Tokenizer, texts: pa.Array) -> list[list[int]]:
+    encodings = tokenizer.encode_batch_fast(texts.to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False)
+    return [encoding.ids for encoding in encodings]
 
 
 def never_cut(data: np.ndarray) -> np.ndarray:
@@ -54,9 +54,9 @@ class ChunkCache:
     half that came last goes, since frequent words are met early.
     """
 
-    def __init__(self, cuts: Callable[[np.ndarray], np.ndarray], describe: Callable[[list[str]], pa.RecordBatch]):
+    def __init__(self, cuts: Callable[[np.ndarray], np.ndarray], describe: Callable[[pa.Array], pa.RecordBatch]):
         self._cuts, self._describe = cuts, describe
-        self._chunks, self._rows = pa.array([], pa.binary()), describe([])
+        self._chunks, self._rows = pa.array([], pa.binary()), describe(pa.array([], pa.string()))
 
     def rows_of(self, texts: pa.Array) -> tuple[np.ndarray, pa.RecordBatch]:
         """The rows for all chunks of ``texts`` in order, after the offsets at which each text's rows start."""
@@ -79,7 +79,7 @@ class ChunkCache:
         places[missing] = len(self._chunks) + np.arange(len(missing))
         new = distinct.take(missing)
         calls = pairwise([*range(0, len(new), CALL_CHUNKS), len(new)])
-        described = [self._describe(new[start:end].cast(pa.string()).to_pylist()) for start, end in calls]
+        described = [self._describe(new[start:end].cast(pa.string())) for start, end in calls]
         self._chunks, self._rows = pa.concat_arrays([self._chunks, new]), pa.concat_batches([self._rows, *described])
         return places
 

@@ -23,6 +23,7 @@ from lowrank.llm.piece_models import MARKER, Kind, Piece, PieceModel, build_toke
 
 ADDED = {"ids": "array<int>", "n_tokens": "bigint", "parity": "boolean", "round_trip": "boolean"}
 
+_SLICE_BYTES = 2 << 20
 _UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -42,7 +43,7 @@ def encode_pieces(docs: DataFrame, model_file: str, *, threads: int | None = Non
     def encode(batches: Batches) -> Batches:
         chunks.use_threads(threads)
         encoder, decoder = _encoder(content), _decoder(content)
-        for rows in resized(batches, "text", chunks.SLICE_BYTES):
+        for rows in resized(batches, "text", _SLICE_BYTES):
             ids, parity = encoder.encode(rows["text"])
             round_trip = pc.equal(decoder.decode(ids), rows["text"].cast(pa.string()))
             n_tokens = ids.value_lengths().cast(pa.int64())
@@ -62,7 +63,7 @@ def decode_pieces(ids: Column | str, model_file: str) -> Column:
     content = Path(model_file).read_bytes()
 
     def decode(lists: pa.Array) -> pa.Array:
-        bounds = slice_bounds(lists.value_lengths().to_numpy(), chunks.SLICE_BYTES)
+        bounds = slice_bounds(lists.value_lengths().to_numpy(), _SLICE_BYTES)
         texts = [_decoder(content).decode(lists[start:end]) for start, end in bounds]
         return pa.chunked_array(texts, pa.string()).combine_chunks()
 
@@ -101,9 +102,10 @@ class PieceEncoder:
         cuts[1:] = self._never_joined.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         return cuts
 
-    def _describe(self, texts: list[str]) -> pa.RecordBatch:
+    def _describe(self, texts: pa.Array) -> pa.RecordBatch:
         ids = chunks.encode_batch(self._tokenizer, texts)
-        differs = [ours != theirs for ours, theirs in zip(ids, self._original.encode(texts, num_threads=1))]
+        expected = self._original.encode(texts.to_pylist(), num_threads=1)
+        differs = [ours != theirs for ours, theirs in zip(ids, expected)]
         return pa.record_batch({"ids": pa.array(ids, chunks.IDS), "differs": pa.array(differs, pa.bool_())})
 
 

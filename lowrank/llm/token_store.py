@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import string
 import zlib
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -19,17 +19,21 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from lowrank.functions.kernels import Batches, arrow_function, map_batches
 from lowrank.llm import chunks
-from lowrank.llm.arrays import list_array, list_parts, offsets_of, resized
+from lowrank.llm.arrays import binary_array, binary_parts, list_array, list_parts, offsets_of, resized
 from lowrank.llm.frames import whole_text
 from lowrank.operators.joins import join_lookup
 
 ROWS = "doc_id bigint, part int, start_in_part bigint, n_tokens bigint, ids array<int>"
 PARTS = "part int, part_start bigint"
 
+# The text that is looked up in the cache at once, and the new chunks that are encoded as one text.
+_SLICE_BYTES = 6 << 20
+_JOINED_CHUNKS = 64
+
 # The last but one byte of every white space character beyond ASCII, in UTF-8.
 _IN_WIDE_SPACE = b"\x80\x81\x9a\xa0\xc2"
 
@@ -55,7 +59,7 @@ def write_token_store(
     def encode(batches: Batches) -> Batches:
         chunks.use_threads(threads)
         cache, part, written = _chunk_cache(definition), TaskContext.get().partitionId(), 0
-        for rows in resized(batches, "text", chunks.SLICE_BYTES):
+        for rows in resized(batches, "text", _SLICE_BYTES):
             offsets, ids = list_parts(chunks.joined_ids(*cache.rows_of(rows["text"])))
             ids = np.insert(ids, offsets[1:], end_id)
             offsets += np.arange(len(offsets))
@@ -71,16 +75,17 @@ def write_token_store(
             written += offsets[-1]
 
     order = F.asc_nulls_last("doc_id")
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(whole_text()).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     layout = {
         "compression": "zstd",
+        "orc.compression.zstd.level": 1,
         "orc.stripe.size": stripe_bytes,
         "orc.create.index": True,
         "orc.row.index.stride": index_stride,
         "orc.bloom.filter.columns": "doc_id",
     }
     ordered = texts.repartitionByRange(order).sortWithinPartitions(order, "text")
-    map_batches(ordered, encode, ROWS).write.options(**layout).orc(path)
+    map_batches(ordered.withColumn("text", F.make_valid_utf8("text")), encode, ROWS).write.options(**layout).orc(path)
     _write_parts(spark, path)
 
 
@@ -118,11 +123,32 @@ def _chunk_cache(definition: str) -> chunks.ChunkCache:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    if not _splits_like_byte_level(tokenizer):
+        return chunks.ChunkCache(chunks.never_cut, partial(_encode_each, tokenizer))
+    vocabulary = tokenizer.get_vocab()
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+    return chunks.ChunkCache(_byte_level_cuts, partial(_encode_joined, tokenizer, token_bytes))
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch({"ids": pa.array(chunks.encode_batch(tokenizer, texts), chunks.IDS)})
+
 
-    def describe(texts: list[str]) -> pa.RecordBatch:
-        return pa.record_batch({"ids": pa.array(chunks.encode_batch(tokenizer, texts), chunks.IDS)})
+def _encode_joined(tokenizer: Tokenizer, token_bytes: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
+    """As ``_encode_each`` in half the time. Neighbours that meet at a cut are encoded as one text.
 
-    return chunks.ChunkCache(_byte_level_cuts if _splits_like_byte_level(tokenizer) else chunks.never_cut, describe)
+    A byte-level token has one character per byte, which tells where the ids of each chunk end.
+    """
+    offsets, data = binary_parts(texts)
+    apart = ~_byte_level_cuts(data)[offsets[:-1]]
+    apart[::_JOINED_CHUNKS] = True
+    joined = binary_array(offsets[np.append(apart, True)], data).cast(pa.string())
+    _, ids = list_parts(_encode_each(tokenizer, joined)["ids"])
+    id_offsets = offsets_of(token_bytes[ids])
+    if id_offsets[-1] != offsets[-1]:
+        return _encode_each(tokenizer, texts)
+    return pa.record_batch({"ids": list_array(np.searchsorted(id_offsets, offsets), ids)})
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -149,7 +175,10 @@ def _splits_like_byte_level(tokenizer: Tokenizer) -> bool:
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
     if splitter["type"] != "ByteLevel" or splitter["add_prefix_space"] or not splitter["use_regex"]:
         return False
-    return not any(
-        token.rstrip or token.single_word or _byte_level_cuts(np.frombuffer(token.content.encode(), np.uint8)).any()
-        for token in tokenizer.get_added_tokens_decoder().values()
-    )
+    return all(map(_stays_in_its_chunk, tokenizer.get_added_tokens_decoder().values()))
+
+
+def _stays_in_its_chunk(token: AddedToken) -> bool:
+    if token.lstrip or token.rstrip or token.single_word or not token.content.isascii():
+        return False
+    return not _byte_level_cuts(np.frombuffer(token.content.encode(), np.uint8)).any()
