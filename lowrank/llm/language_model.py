@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lowrank.llm.arrays import Tally, extend_hashes, owners_of, run_sums, scramble
 from lowrank.llm.blocks import Block, Columns, Corpus
-from lowrank.llm.frames import whole_text
+from lowrank.llm.frames import stored, whole_text
 from lowrank.llm.words import Words
 
 MAX_ORDER = 4
@@ -121,7 +121,8 @@ def _held_out_counts(
     sums = [f"sum_{n}" for n in range(1, len(counts) + 1)]
     schema = ", ".join(["cell bigint", "n bigint", *(f"{name} double" for name in sums)])
     cells = corpus.map_counted(counts, partial(_held_out_cells, size), schema)
-    table = cells.groupBy("cell").agg(*(F.sum(name).alias(name) for name in ("n", *sums))).toArrow().sort_by("cell")
+    merged = stored(cells.groupBy("cell").agg(*(F.sum(name).alias(name) for name in ("n", *sums))))
+    table = merged.toArrow().sort_by("cell")
     keys, n_events = table["cell"].to_numpy(), table["n"].to_numpy()
     buckets = np.stack([keys >> (8 * index + 4) & 15 for index in range(len(counts))])
     return buckets, np.stack([table[name].to_numpy() / n_events for name in sums]), n_events
