@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +15,9 @@ from lowrank.operators.joins import join_lookup
 
 ALLOW, BLOCK = "allow", "block"
 
+# How many frequent tokens a URL in the FP-tree may have. It bounds the work, and no result depends on it.
+TREE_TOKENS = 10
+
 _BLOCKED_ITEM = "verdict=block"
 _MINED = "tokens array<string>, confidence double, support double, index_token string"
 _ADDED = ("host", "path", "rule", "verdict", "mined_rule", "confidence")
@@ -72,54 +77,110 @@ def listed_verdicts(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def mine_block_rules(
-    labelled: DataFrame,
-    *,
-    min_support: float = 0.002,
-    min_confidence: float = 0.95,
-    min_urls: int = 5,
-    max_tokens: int = 10,
+    labelled: DataFrame, *, min_support: float = 0.002, min_confidence: float = 0.95, min_urls: int = 5
 ) -> DataFrame:
-    """Find, with FP-growth, the token combinations that predict the ``verdict`` block for a ``url``.
+    """Find, with FP-growth, all token combinations that predict the ``verdict`` block for a ``url``.
 
     A rule must fit at least ``min_urls`` blocked URLs and a share ``min_support`` of all labelled ones,
     and at least ``min_confidence`` of the URLs that it fits must be blocked. A rule is dropped if a
     part of it is a rule too. Each URL counts once, as blocked if any of its rows says so; rows with
-    a null take no part. The combinations of a URL double with each token, so a URL is mined by its
-    first ``max_tokens``. Confidence is then measured, and rules are matched, on all tokens.
+    a null take no part. Every token of every URL is mined, and rules can have any length.
+
+    FP-growth lists every frequent combination, and their number doubles with each token that URLs
+    share. The rules within URLs of more than ``TREE_TOKENS`` frequent tokens are therefore grown one
+    token at a time instead. The result is the same wherever that line is drawn.
     """
     examples = stored(
         labelled.select("url", "verdict")
         .dropna()
         .groupBy("url")
         .agg(F.bool_or(F.col("verdict") == BLOCK).alias("blocked"))
-        .select("blocked", url_tokens(F.col("url")).alias("held"))
+        .select(F.monotonically_increasing_id().alias("row"), "blocked", url_tokens(F.col("url")).alias("held"))
     )
     n_urls = examples.count()
-    if n_urls < max(min_urls, 1):
+    min_blocked = max(min_urls, math.ceil(min_support * n_urls), 1)
+    if n_urls < min_blocked:
         return labelled.sparkSession.createDataFrame([], _MINED)
-    label = F.when(F.col("blocked"), F.array(F.lit(_BLOCKED_ITEM))).otherwise(F.array())
-    baskets = examples.select(F.concat(F.slice("held", 1, max_tokens), label).alias("items"))
-    miner = FPGrowth(minSupport=max(min_support, (min_urls - 0.5) / n_urls), minConfidence=min_confidence)
-    blocking = miner.fit(baskets).associationRules.where(F.col("consequent")[0] == _BLOCKED_ITEM)
-    candidates = stored(_indexed(stored(blocking.select(F.sort_array("antecedent").alias("tokens"))), examples))
-
-    n_blocked = F.count_if("blocked")
-    confident = stored(
-        _matches(examples, candidates)
-        .groupBy("tokens", "index_token")
-        .agg((n_blocked / F.count("*")).alias("confidence"), (n_blocked / n_urls).alias("support"))
-        .where(F.col("confidence") >= min_confidence)
-    )
+    evidence = _Evidence(examples, min_blocked, min_confidence)
+    is_long = F.size("held") > TREE_TOKENS
+    trimmed = stored(_with_only(evidence.frequent, examples.where(is_long)))
+    from_tree = evidence.measured(_tree_rules(examples.union(trimmed).where(~is_long), min_blocked, min_confidence))
+    grown = _grown_levels(trimmed.where(is_long & F.col("blocked")), evidence)
+    confident = stored(reduce(DataFrame.unionByName, grown, from_tree).where(evidence.is_confident).distinct())
+
     implied = _matches(confident.select(F.col("tokens").alias("held")), confident).where("held != tokens")
     needed = confident.join(implied.select(F.col("held").alias("tokens")), "tokens", "anti")
-    return stored(needed.select("tokens", "confidence", "support", "index_token"))
+    support = (F.col("n_blocked") / n_urls).alias("support")
+    return stored(needed.select("tokens", evidence.confidence.alias("confidence"), support, "index_token"))
+
+
+class _Evidence:
+    """Counts, among all labelled URLs, the ``n_blocked`` and ``n_allowed`` that hold a combination of ``tokens``."""
+
+    def __init__(self, examples: DataFrame, min_blocked: int, min_confidence: float):
+        self._examples, self._min_blocked = examples, min_blocked
+        self.confidence = F.col("n_blocked") / (F.col("n_blocked") + F.col("n_allowed"))
+        self.is_confident = self.confidence >= min_confidence
+        singles = examples.withColumn("index_token", F.explode("held")).withColumn("tokens", F.array("index_token"))
+        self.frequent = stored(self._counted(singles))
+
+    def measured(self, combinations: DataFrame) -> DataFrame:
+        """Those with enough support. Each is filed under its rarest token, so that few URLs have to try it."""
+        entries = combinations.select("tokens", F.explode("tokens").alias("index_token"))
+        rarest = F.min(F.struct(F.col("n_blocked") + F.col("n_allowed"), "index_token"))["index_token"]
+        counted = entries.join(self.frequent.drop("tokens"), "index_token")
+        index = stored(counted.groupBy("tokens").agg(rarest.alias("index_token")))
+        return self._counted(_matches(self._examples, index))
 
+    def _counted(self, matches: DataFrame) -> DataFrame:
+        counts = F.count_if("blocked").alias("n_blocked"), F.count_if(~F.col("blocked")).alias("n_allowed")
+        return matches.groupBy("tokens", "index_token").agg(*counts).where(F.col("n_blocked") >= self._min_blocked)
 
-def _indexed(rules: DataFrame, examples: DataFrame) -> DataFrame:
-    """Add the ``index_token`` under which a rule is filed: its rarest, so that few URLs have to try it."""
-    frequencies = examples.select(F.explode("held").alias("token")).groupBy("token").count()
-    entries = rules.select("tokens", F.explode("tokens").alias("token")).join(frequencies, "token")
-    return entries.groupBy("tokens").agg(F.min(F.struct("count", "token"))["token"].alias("index_token"))
+
+def _with_only(singles: DataFrame, examples: DataFrame) -> DataFrame:
+    """The examples with only those of their tokens that ``singles`` lists."""
+    entries = examples.select("row", "blocked", F.explode("held").alias("index_token"))
+    kept = join_lookup(entries, singles.select("index_token"), ["index_token"])
+    return kept.groupBy("row", "blocked").agg(F.sort_array(F.collect_list("index_token")).alias("held"))
+
+
+def _tree_rules(examples: DataFrame, min_blocked: int, min_confidence: float) -> DataFrame:
+    """The ``tokens`` of FP-growth's rules for these examples. Further allowed URLs could only lower a confidence."""
+    n_examples = examples.count()
+    if n_examples < min_blocked:
+        return examples.sparkSession.createDataFrame([], "tokens array<string>")
+    label = F.when(F.col("blocked"), F.array(F.lit(_BLOCKED_ITEM))).otherwise(F.array())
+    miner = FPGrowth(minSupport=(min_blocked - 0.5) / n_examples, minConfidence=min_confidence)
+    rules = miner.fit(examples.select(F.concat("held", label).alias("items"))).associationRules
+    blocking = rules.where(F.col("consequent")[0] == _BLOCKED_ITEM)
+    return stored(blocking.select(F.sort_array("antecedent").alias("tokens")))
+
+
+def _grown_levels(long_urls: DataFrame, evidence: _Evidence) -> Iterator[DataFrame]:
+    """By rising length, the measured combinations within ``long_urls`` that may be, or lead to, a shortest rule.
+
+    A combination grows only while it is frequent and not yet confident, and each of its tokens rules
+    out an allowed URL that the others let through. Tokens that always come together never pile up.
+    """
+    if long_urls.isEmpty():
+        return
+    level = evidence.frequent
+    baskets = stored(_with_only(level.where(~evidence.is_confident), long_urls).select("held").distinct())
+    later = F.explode(F.filter("held", lambda token: token > F.array_max("tokens"))).alias("added")
+    each_part = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token))).alias("part")
+    while not level.isEmpty():
+        yield level
+        growing = level.where(~evidence.is_confident)
+        longer = _matches(baskets, growing).select("tokens", later).select(F.array_append("tokens", F.col("added")))
+        parts = longer.toDF("tokens").distinct().select("tokens", each_part)
+        viable = stored(
+            parts.join(growing.select(F.col("tokens").alias("part"), "n_allowed"), "part")
+            .groupBy("tokens")
+            .agg(F.count("*").alias("n_parts"), F.min("n_allowed").alias("ceiling"))
+            .where(F.col("n_parts") == F.size("tokens"))
+        )
+        narrower = evidence.measured(viable).join(viable, "tokens").where("n_allowed < ceiling")
+        level = stored(narrower.select(level.columns))
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
