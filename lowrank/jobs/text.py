@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lowrank.errors import TooFewRowsError
 from lowrank.jobs.groups import fit_listed_groups, reduce_by_group
+from lowrank.linalg.em import fit_matrix
 from lowrank.linalg.model import FitSettings, Model
 from lowrank.operators.fitting import fit
 from lowrank.operators.rows import project
@@ -20,6 +24,7 @@ from lowrank.sources.matrix_files import (
 from lowrank.sources.records import save_model
 from lowrank.sources.storage import new_outputs, require_absent
 from lowrank.sources.tables import write_table
+from lowrank.sources.text_moments import read_moments
 
 
 def reduce_file(
@@ -47,23 +52,37 @@ def reduce_file(
 def fit_components_file(
     spark: SparkSession, source: str, output: str, settings: FitSettings = FitSettings(), strict: bool = False
 ) -> Model:
-    """Fit a text matrix and write only its components, as the plain file ``output``."""
+    """Fit a text matrix and write only its components, as the plain file ``output``.
+
+    The text is scanned once and its rows are not stored, unless they are wide enough to need a pass per step.
+    """
     require_absent(spark, output)
     paths = new_outputs(spark, output, "quarantine")
-    model = _screen_and_fit(read_matrix(spark, source), paths.quarantine, settings, strict)
+    if summary := read_moments(spark, source, settings.max_iter):
+        moments, bad_lines = summary
+        with _screened(bad_lines, paths.quarantine, strict):
+            model = fit_matrix(moments, settings)
+    else:
+        model = _screen_and_fit(read_matrix(spark, source), paths.quarantine, settings, strict)
     write_components(spark, model.components, output)
     return model
 
 
 def _screen_and_fit(matrix: TextMatrix, quarantine: str, settings: FitSettings, strict: bool) -> Model:
+    with _screened(matrix, quarantine, strict):
+        if matrix.width is None:
+            raise TooFewRowsError("the input has no numeric line")
+        return fit(matrix.rows, settings, width=matrix.width)
+
+
+@contextmanager
+def _screened(matrix: TextMatrix, quarantine: str, strict: bool) -> Iterator[None]:
+    """Fail on a bad line before the block, or write the bad lines after it. A failed fit leaves no output."""
     if strict:
         matrix.require_clean()
-    if matrix.width is None:
-        raise TooFewRowsError("the input has no numeric line")
-    model = fit(matrix.rows, settings, width=matrix.width)
+    yield
     if not strict:
         write_table(matrix.rejected, quarantine)
-    return model
 
 
 def apply_components(

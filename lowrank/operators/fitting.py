@@ -21,6 +21,11 @@ Strategy = Literal["auto", "scatter", "iterative"]
 COLUMNS_PER_PASS = 100
 
 
+def scatter_pays(width: int, sweeps: int) -> bool:
+    """Whether the scatter matrix fits a task, and costs less than the passes that it saves."""
+    return width <= min(MAX_SCATTER_WIDTH, COLUMNS_PER_PASS * sweeps)
+
+
 @contextmanager
 def prepared(
     df: DataFrame, sweeps: int, column: str = "features", width: int | None = None, strategy: Strategy = "auto"
@@ -34,7 +39,7 @@ def prepared(
     if strategy not in ("auto", "scatter", "iterative"):
         raise ValueError(f"unknown strategy {strategy!r}")
     width = vector_width(df, column) if width is None else width
-    if strategy == "scatter" or (strategy == "auto" and width <= min(MAX_SCATTER_WIDTH, COLUMNS_PER_PASS * sweeps)):
+    if strategy == "scatter" or (strategy == "auto" and scatter_pays(width, sweeps)):
         yield moments_of(df, column, width)
     elif df.is_cached:
         yield dense_matrix(df, column, width)

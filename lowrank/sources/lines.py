@@ -66,7 +66,11 @@ def read_lines(spark: SparkSession, path: str, parse: Parser | None = None) -> D
 
 
 def number_lines(raw: DataFrame, parse: Parser, number: Column) -> tuple[DataFrame, int | None]:
-    """``read_lines`` for the result of ``scan_text``. Also gives the parsed lines' first non-null ``number``."""
+    """``read_lines`` for the result of ``scan_text``. Also gives the parsed lines' first non-null ``number``.
+
+    ``parse`` may let a line, other than the first of a file, stand for later ones of its split. It
+    then says in ``_lines`` and ``_bytes`` how much each line stands for.
+    """
     spark = raw.sparkSession
     with _small_open_cost(spark):
         scanned = materialize(parse(raw))
@@ -86,7 +90,7 @@ def number_lines(raw: DataFrame, parse: Parser, number: Column) -> tuple[DataFra
         "_ordinal + _to_line_id AS line_id",
         "file_name",
         "_ordinal + _to_line_no AS line_no",
-        *scanned.drop(*SPLIT, "_ordinal", "_file_bytes", "_bytes").columns,
+        *scanned.drop(*SPLIT, "_ordinal", "_file_bytes", "_bytes", "_lines").columns,
     )
     first = next(map(int, splits["number"].dropna()), None)
     return numbered.withMetadata("line_id", {LINE_COUNT: int(splits["lines"].sum())}), first
@@ -117,7 +121,7 @@ def _count_splits(scanned: DataFrame, number: Column) -> pd.DataFrame:
     """One row per split: no more than Spark itself has listed in order to plan the scan."""
     counts = scanned.groupBy(*SPLIT, "_file_bytes").agg(
         F.min("_ordinal").alias("first"),
-        F.count("*").alias("lines"),
+        (F.sum("_lines") if "_lines" in scanned.columns else F.count("*")).alias("lines"),
         F.sum("_bytes").alias("bytes"),
         F.min_by(number, F.when(number.isNotNull(), F.col("_ordinal"))).alias("number"),
     )
