@@ -22,7 +22,7 @@ from lowrank.operators.arff import (
     without_kept_text,
 )
 from lowrank.operators.labels import encode_labels
-from lowrank.session import materialize
+from lowrank.session import materialize, side_jobs
 from lowrank.sources.arff_files import ArffFiles, rejected_lines
 from lowrank.sources.lines import write_line_files
 from lowrank.sources.matrix_files import write_matrix
@@ -37,16 +37,18 @@ def arff_to_matrix(files: ArffFiles, output: str, classes: Sequence[str], class_
     the tables ``_quarantine``, ``_skipped`` (files without ``@data``) and ``_labels`` (each class
     label found, with its row count and code). It returns the last of these.
     """
-    paths = new_outputs(files.lines.sparkSession, output, "matrix", "quarantine", "skipped", "labels")
+    spark = files.lines.sparkSession
+    paths = new_outputs(spark, output, "matrix", "quarantine", "skipped", "labels")
     parsed = parse_labelled_rows(files.lines, files.headers, class_column)
     encoded = encoded_cells(classes).alias("features")
     parsed = materialize(without_kept_text(parsed).select(*files.lines.columns, "reason", "label", encoded))
     rows = kept_rows(parsed)
-    write_table(rejected_lines(parsed), paths.quarantine)
-    write_table(_skipped_files(files.headers), paths.skipped)
-    write_line_files(rows, paths.matrix, join_decimals(F.col("features")), "line_id")
-    found = rows.dropna(subset="label").groupBy("label").agg(F.count("*").alias("n_rows"))
-    return write_table(encode_labels(found, classes), paths.labels)
+    with side_jobs(spark) as start:
+        start(write_line_files, rows, paths.matrix, join_decimals(F.col("features")), "line_id")
+        start(write_table, rejected_lines(parsed), paths.quarantine)
+        start(write_table, _skipped_files(files.headers), paths.skipped)
+        found = rows.dropna(subset="label").groupBy("label").agg(F.count("*").alias("n_rows"))
+        return write_table(encode_labels(found, classes), paths.labels)
 
 
 def arff_reduce(
@@ -66,10 +68,11 @@ def arff_reduce(
     paths = new_outputs(spark, output, "matrix", "rejected", "skipped", "C", "reduced", "model", "quarantine")
     parsed = labelled_vectors(files.lines, files.headers, n_numeric, classes, class_column)
     parsed = materialize(without_kept_text(parsed))
-    write_table(rejected_lines(parsed), paths.rejected)
-    write_table(_skipped_files(files.headers, ~has_layout(n_numeric, class_column)), paths.skipped)
     rows = kept_rows(parsed).withColumn("features", F.array_append("features", F.col("code").cast("double")))
-    write_matrix(rows, paths.matrix, order_by="line_id")
+    with side_jobs(spark) as start:
+        start(write_table, rejected_lines(parsed), paths.rejected)
+        start(write_table, _skipped_files(files.headers, ~has_layout(n_numeric, class_column)), paths.skipped)
+        write_matrix(rows, paths.matrix, order_by="line_id")
     return reduce_file(spark, paths.matrix, output, settings, strict=True)
 
 
@@ -91,9 +94,10 @@ def reduce_by_header(
     paths = new_outputs(files.lines.sparkSession, output, *names)
     parsed = materialize(without_kept_text(coded_vectors(files.lines, files.headers, classes, class_column)))
     rows = kept_rows(parsed)
-    write_table(rejected_lines(parsed), paths.rejected)
-    write_table(_skipped_files(files.headers), paths.skipped)
-    write_line_files(rows, paths.matrix, join_decimals(F.col("features")), "line_id")
+    with side_jobs(rows.sparkSession) as start:
+        start(write_table, rejected_lines(parsed), paths.rejected)
+        start(write_table, _skipped_files(files.headers), paths.skipped)
+        write_line_files(rows, paths.matrix, join_decimals(F.col("features")), "line_id")
 
     described = "file_name", layout_id(), F.col("attributes.name").alias("names"), F.size("attributes").alias("n_cols")
     layouts = write_table(files.headers.dropna(subset="data_line").select(*described), paths.layouts)

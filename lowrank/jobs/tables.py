@@ -16,7 +16,7 @@ from lowrank.operators.labels import Classes, encode_labels
 from lowrank.operators.matrix import small_batches
 from lowrank.operators.model_tables import current_models
 from lowrank.operators.rows import complete_rows, faulty_rows, with_coordinates
-from lowrank.session import cached, materialize
+from lowrank.session import cached, materialize, side_jobs
 from lowrank.sources.matrix_files import write_components, write_matrix
 from lowrank.sources.records import load_model, save_model
 from lowrank.sources.snapshots import KeyedTable
@@ -36,8 +36,9 @@ def reduce_table(
     paths = new_outputs(spark, output, "model", "reduced", "quarantine")
     rows = complete_rows(df, width, column)
     save_model(spark, fit(rows, settings, column, width), paths.model)
-    write_table(faulty_rows(df, width, column), paths.quarantine)
-    return write_table(with_coordinates(rows, load_model(spark, paths.model).components, column), paths.reduced)
+    with side_jobs(spark) as start:
+        start(write_table, faulty_rows(df, width, column), paths.quarantine)
+        return write_table(with_coordinates(rows, load_model(spark, paths.model).components, column), paths.reduced)
 
 
 def reduce_labelled_table(
@@ -63,10 +64,11 @@ def reduce_labelled_table(
     usable = complete_rows(coded, width, column).dropna(subset="code")
     with small_batches(spark, width), cached(usable.select(id_column, "code", features.alias("features"))) as rows:
         model = fit(rows, settings, width=width + 1)
-        write_table(coded.withColumn("reason", reason).dropna(subset="reason"), paths.quarantine)
-        write_matrix(rows, paths.matrix, order_by=id_column)
-        write_components(spark, model.components, paths.C, as_folder=True)
-        return write_table(with_coordinates(rows, model.components), paths.reduced)
+        with side_jobs(spark) as start:
+            start(write_matrix, rows, paths.matrix, order_by=id_column)
+            start(write_table, coded.withColumn("reason", reason).dropna(subset="reason"), paths.quarantine)
+            write_components(spark, model.components, paths.C, as_folder=True)
+            return write_table(with_coordinates(rows, model.components), paths.reduced)
 
 
 def _codes_fit_floats(classes: Classes) -> bool:
@@ -89,8 +91,9 @@ def fit_groups(
     """
     paths = new_outputs(df.sparkSession, output, "models", "unfitted")
     groups = materialize(fit_by_group(df, keys, settings, column, max_width=max_width))
-    write_table(groups.where(F.isnull("components")).select(*keys, "n_rows", "reason"), paths.unfitted)
-    return write_table(groups.dropna(subset="components").drop("reason"), paths.models)
+    with side_jobs(df.sparkSession) as start:
+        start(write_table, groups.where(F.isnull("components")).select(*keys, "n_rows", "reason"), paths.unfitted)
+        return write_table(groups.dropna(subset="components").drop("reason"), paths.models)
 
 
 def upsert_reduced_rows(table: KeyedTable, batch: DataFrame, components: np.ndarray) -> None:

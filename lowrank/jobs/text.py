@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lowrank.errors import TooFewRowsError
 from lowrank.jobs.groups import fit_listed_groups, reduce_by_group
 from lowrank.linalg.em import fit_matrix
 from lowrank.linalg.model import FitSettings, Model
+from lowrank.linalg.moments import Moments
 from lowrank.operators.fitting import fit
 from lowrank.operators.rows import project
+from lowrank.session import side_jobs
 from lowrank.sources.matrix_files import (
     TextMatrix,
     read_components,
@@ -42,10 +41,13 @@ def reduce_file(
     """
     paths = new_outputs(spark, output, "C", "reduced", "model", "quarantine")
     matrix = read_matrix(spark, source)
-    model = _screen_and_fit(matrix, paths.quarantine, settings, strict)
-    save_model(spark, model, paths.model)
-    write_components(spark, model.components, paths.C, as_folder=True)
-    write_matrix(project(matrix.rows, model.components), paths.reduced, "reduced", "line_id", single_file)
+    model = _fit_rows(matrix, settings, strict)
+    with side_jobs(spark) as start:
+        start(write_matrix, project(matrix.rows, model.components), paths.reduced, "reduced", "line_id", single_file)
+        if not strict:
+            start(write_table, matrix.rejected, paths.quarantine)
+        save_model(spark, model, paths.model)
+        write_components(spark, model.components, paths.C, as_folder=True)
     return model
 
 
@@ -58,31 +60,21 @@ def fit_components_file(
     """
     require_absent(spark, output)
     paths = new_outputs(spark, output, "quarantine")
-    if summary := read_moments(spark, source, settings.max_iter):
-        moments, bad_lines = summary
-        with _screened(bad_lines, paths.quarantine, strict):
-            model = fit_matrix(moments, settings)
-    else:
-        model = _screen_and_fit(read_matrix(spark, source), paths.quarantine, settings, strict)
+    moments, matrix = read_moments(spark, source, settings.max_iter) or (None, read_matrix(spark, source))
+    model = _fit_rows(matrix, settings, strict, moments)
+    if not strict:
+        write_table(matrix.rejected, paths.quarantine)
     write_components(spark, model.components, output)
     return model
 
 
-def _screen_and_fit(matrix: TextMatrix, quarantine: str, settings: FitSettings, strict: bool) -> Model:
-    with _screened(matrix, quarantine, strict):
-        if matrix.width is None:
-            raise TooFewRowsError("the input has no numeric line")
-        return fit(matrix.rows, settings, width=matrix.width)
-
-
-@contextmanager
-def _screened(matrix: TextMatrix, quarantine: str, strict: bool) -> Iterator[None]:
-    """Fail on a bad line before the block, or write the bad lines after it. A failed fit leaves no output."""
+def _fit_rows(matrix: TextMatrix, settings: FitSettings, strict: bool, moments: Moments | None = None) -> Model:
+    """Given the ``moments`` of the rows, only the bad lines of ``matrix`` are needed."""
     if strict:
         matrix.require_clean()
-    yield
-    if not strict:
-        write_table(matrix.rejected, quarantine)
+    if matrix.width is None:
+        raise TooFewRowsError("the input has no numeric line")
+    return fit_matrix(moments, settings) if moments else fit(matrix.rows, settings, width=matrix.width)
 
 
 def apply_components(

@@ -8,11 +8,12 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from lowrank.sources import storage
@@ -91,6 +92,24 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def side_jobs(spark: SparkSession) -> Iterator[Callable[..., None]]:
+    """Gives ``start(action, *arguments)``, which runs a Spark action beside the block, in the caller's job group.
+
+    Small outputs then use the cores that a large one leaves idle. The block ends only when all of
+    them have, also after an error, and fails if one of them did.
+    """
+    started = []
+    with ThreadPoolExecutor() as pool:
+
+        def start(action: Callable, *arguments, **options) -> None:
+            started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments, **options))
+
+        yield start
+    for job in started:
+        job.result()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Put this package on the executors' path, once per application.
 

@@ -2,6 +2,7 @@
 
 import os
 import re
+import threading
 from types import SimpleNamespace
 
 import numpy as np
@@ -162,6 +163,29 @@ def test_file_jobs_store_no_text_of_good_rows_and_run_few_jobs(spark, tmp_path,
     assert count_jobs(spark, lambda: job(spark, f"{tmp_path}/m.txt", f"{tmp_path}/out")) <= most_jobs
 
 
+def test_side_jobs_overlap_and_stay_in_the_callers_job_group(spark):
+    meeting = threading.Barrier(3, timeout=60)
+
+    def action():
+        meeting.wait()
+        spark.range(5).collect()
+
+    def run():
+        with session.side_jobs(spark) as start:
+            start(action)
+            start(action)
+            action()
+
+    assert count_jobs(spark, run) == 3
+
+
+def test_a_failed_side_job_fails_the_block_once_the_others_are_done(spark, tmp_path):
+    with pytest.raises(ZeroDivisionError), session.side_jobs(spark) as start:
+        start(divmod, 1, 0)
+        start(spark.range(5).write.parquet, f"{tmp_path}/out")
+    assert (tmp_path / "out" / "_SUCCESS").exists()
+
+
 def test_rows_carry_only_a_key_of_a_small_tables_models(spark, awkward_dir):
     assert re.search(r"evaluate\(features#\d+, _model#\d+L\)", plan_of(reduction.project(spark, awkward_dir)))
 
