@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from itertools import cycle
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +43,30 @@ def _small_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each node hands its smaller neighbours, and itself, to its least neighbour."""
     moved = F.when(F.col("parent") == F.col("least"), F.col("child")).otherwise(F.col("parent"))
     return links.join(nodes.withColumnRenamed("node", "child"), "child").select(moved.alias("moved"), "least")
+
+
+def thinned(parts: Iterable[np.ndarray], budget: int) -> Iterator[np.ndarray]:
+    """Within a task, replace edges (rows of two nodes) by stars that connect the same, holding about ``budget``."""
+    held, n_held = [], 0
+    for part in parts:
+        held.append(part)
+        n_held += len(part)
+        if n_held > budget:
+            held = [_stars(np.concatenate(held))]
+            if len(held[0]) > budget // 2:
+                yield held.pop()
+            n_held = sum(map(len, held))
+    if n_held:
+        yield _stars(np.concatenate(held))
+
+
+def _stars(edges: np.ndarray) -> np.ndarray:
+    """Each root hooks itself to the least one next to its tree, and the trees are flattened, until no edge is left."""
+    nodes, ends = np.unique_inverse(edges)
+    roots = np.arange(len(nodes))
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+        while not np.array_equal(above := roots[roots], roots):
+            roots = above
+        ends = roots[ends]
+    return np.stack([nodes, nodes[roots]], axis=1)[nodes != nodes[roots]]

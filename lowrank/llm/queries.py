@@ -6,10 +6,11 @@ import os
 from collections.abc import Sequence
 from itertools import cycle, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lowrank.llm import (
+    centroids,
     jaccard,
     language_model,
     mixing,
@@ -17,11 +18,16 @@ from lowrank.llm import (
     pieces,
     quality,
     repeats,
+    simhash,
     token_store,
     toxicity,
     urls,
+    whitening,
 )
 from lowrank.llm.frames import stored, whole_text, word_count
+from lowrank.operators.frames import with_evaluated
+from lowrank.operators.rows import complete_rows
+from lowrank.plans.inputs import complete_sql
 from lowrank.session import fresh_path
 
 SCHEMAS = {
@@ -140,3 +146,92 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     measured = stored(quality.measure_quality(read_table(spark, sf_dir, "documents")).drop("text"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return quality.judge_quality(measured).select("doc_id", *counts, "base_failed", "kept", "failed_signals")
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's cluster among 40 after five steps, with the inertias and a digest of its centroid."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    fitted = centroids.fit_centroids(vectors, centroids.Grid(width=64, scale=256), 40, steps=5, seed=2)
+    assigned = stored(centroids.assign_clusters(vectors, fitted).drop("embedding"))
+    clusters = centroids.describe_clusters(assigned, fitted).select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    described = assigned.join(F.broadcast(clusters), "cluster")
+    return described.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def _assignment_sql(step: int) -> str:
+    return f"""
+assigned_{step} AS MATERIALIZED (
+    SELECT vec_id, point, cluster,
+           list_sum(list_transform(point, lambda x, i: (x - centroid[i]) * (x - centroid[i])))::BIGINT AS distance
+    FROM points, centroids_{step} QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY distance, cluster) = 1
+), sums_{step} AS (
+    SELECT cluster, i, sum(point[i]) AS total, count(*) AS n
+    FROM assigned_{step}, range(1, 65) AS places(i) GROUP BY ALL
+), centroids_{step + 1} AS MATERIALIZED (
+    SELECT cluster, coalesce(moved, centroid) AS centroid FROM centroids_{step} LEFT JOIN (
+        SELECT cluster, list(((total - (total % n + n) % n) // n)::BIGINT ORDER BY i) AS moved
+        FROM sums_{step} GROUP BY cluster
+    ) USING (cluster)
+)"""
+
+
+EMBEDDING_CLUSTERS_SQL = f"""
+WITH points AS MATERIALIZED (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)::BIGINT) AS point,
+           row_number() OVER (ORDER BY sha256('2:' || vec_id), embedding) - 1 AS row_no
+    FROM embeddings WHERE {complete_sql("embedding", 64)}
+), centroids_0 AS (
+    SELECT row_no::INT AS cluster, point AS centroid FROM points WHERE row_no < 40
+), {",".join(map(_assignment_sql, range(6)))}
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM assigned_5 JOIN centroids_5 USING (cluster)"""
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The eight leading whitened coordinates of every embedding, taken on an integer grid far from the origin.
+
+    ``deviation`` is n² times the vector's squared distance from the mean, exactly, or null where that
+    outgrows a ``bigint``. ``identity_error`` is measured on the coordinates that are returned.
+    """
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    width = whitening.usual_width(embeddings)
+    vectors = with_evaluated(embeddings, "embedding", F.transform("embedding", _on_offset_grid))
+    fitted = whitening.fit_whitening(vectors, n_components=8, width=width)
+    deviation = _scaled_deviation(complete_rows(vectors, width, "embedding"), fitted.n_rows).alias("deviation")
+    rows = stored(whitening.whiten(vectors, fitted).select("vec_id", deviation, "whitened"))
+    error = whitening.identity_error(rows, len(fitted.variances))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(fitted.n_rows).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(fitted.explained), "index").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def _on_offset_grid(entry: Column) -> Column:
+    """floor(1024·entry) + 100000, or null, which rules the vector out, if that is no ``bigint``."""
+    return F.when(F.abs(entry) < 2.0**53, F.floor(1024 * entry.cast("double")) + 100_000)
+
+
+def _scaled_deviation(vectors: DataFrame, n_rows: int) -> Column:
+    """The sum of (n·x − S)² over the entries x of an integer ``embedding``, with S summed over all ``vectors``."""
+    entries = vectors.select(F.posexplode("embedding").alias("index", "x"))
+    totals = sorted(entries.groupBy("index").agg(F.try_sum("x")).collect())
+    sums = F.array(*(F.lit(total).cast("bigint") for _, total in totals)).cast("array<bigint>")
+    gaps = F.zip_with("embedding", sums, lambda x, total: F.try_subtract(F.try_multiply(x, F.lit(n_rows)), total))
+    return F.aggregate(gaps, F.lit(0).cast("bigint"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
+
+
+def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's SimHash of three-word shingles in hexadecimal, and its group under a distance of three bits."""
+    grouped = simhash.simhash_components(read_table(spark, sf_dir, "documents"), shingle_words=3, radius=3)
+    return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

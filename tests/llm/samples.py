@@ -71,6 +71,11 @@ def documents(spark, rows, partitions: int = 3):
     return spark.createDataFrame(full, DOCUMENTS).repartition(partitions)
 
 
+def embeddings(spark, rows, partitions: int = 3):
+    """A table of embeddings from rows of (id, vector)."""
+    return spark.createDataFrame(rows, "vec_id bigint, embedding array<float>").repartition(partitions)
+
+
 def with_columns(df, names: str):
     """Add columns with these names, each holding its name."""
     return df.selectExpr("*", *(f"'{name}' AS `{name}`" for name in names.split()))
