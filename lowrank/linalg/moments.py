@@ -45,6 +45,10 @@ class Sweep:
         return float(self.squares.sum())
 
     def merge(self, other: Sweep, probe: np.ndarray) -> Sweep:
+        return self.merge_by(other, (other.mean - self.mean) @ probe)
+
+    def merge_by(self, other: Sweep, gap_scores: np.ndarray) -> Sweep:
+        """``merge`` without the probe, given its product with the other's mean minus this one's."""
         n_rows = self.n_rows + other.n_rows
         gap = other.mean - self.mean
         pull = gap * (self.n_rows * other.n_rows / n_rows)
@@ -52,7 +56,7 @@ class Sweep:
             n_rows,
             self.mean + gap * (other.n_rows / n_rows),
             self.squares + other.squares + pull * gap,
-            self.product + other.product + np.outer(pull, gap @ probe),
+            self.product + other.product + np.outer(pull, gap_scores),
         )
 
 

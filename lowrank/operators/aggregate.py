@@ -1,17 +1,19 @@
-"""Aggregation of Arrow batches into one mergeable summary."""
+"""Aggregation of Arrow batches into one mergeable summary, or into one per key."""
 
 from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lowrank.functions.kernels import Batches, map_batches
+from lowrank.session import materialize, shuffle_partitions
 
 State = TypeVar("State")
 
@@ -41,7 +43,7 @@ def tree_aggregate(
             yield reduce(merge, states, first)
 
     partials = map_batches(df, lambda batches: _pack(merged(summarise(batches))), PACKED)
-    fan_in = max(2, min(MAX_FAN_IN, MERGE_BYTES // max(state_bytes, 1)))
+    fan_in = _fan_in(state_bytes)
     count = partials.rdd.getNumPartitions()
     if count > fan_in:
         # Counting ran any shuffles in `df`. Going on from the counted partitions does not run them again.
@@ -52,6 +54,38 @@ def tree_aggregate(
     return next(merged(pickle.loads(row.packed) for row in partials.collect()), None)
 
 
+def merge_down(
+    partials: DataFrame,
+    keys: Sequence[str],
+    merge_runs: Callable[[Batches, list[str]], Batches],
+    state_bytes: int | Column,
+) -> DataFrame:
+    """Merge the ``partials`` of each key in a tree, until a single task can take what is left of any key.
+
+    ``merge_runs`` gets rows that are sorted by the columns it is told, and must give one row for each
+    run of equal values in them. A node of the tree takes one key's partials from a bounded number of
+    tasks, fewer the more ``state_bytes`` they have, and a key's nodes go to different tasks. With few
+    tasks there is nothing to do. The partials are checkpointed, so a lost executor costs no pass over the rows.
+    """
+    level = materialize(partials.withColumn("_node", F.spark_partition_id()))
+    count = level.rdd.getNumPartitions()
+    if isinstance(state_bytes, Column):
+        state_bytes = (level.agg(F.max(state_bytes)).first()[0] or 0) if count > 2 else 0
+    fan_in, run = _fan_in(state_bytes), [*keys, "_node"]
+    while count > fan_in:
+        count = math.ceil(count / fan_in)
+        n_tasks = max(count, shuffle_partitions(partials.sparkSession))
+        nodes = level.select(*keys, F.expr(f"_node div {fan_in} AS _node"), *partials.drop(*keys).columns)
+        task = F.pmod(F.hash(*keys) + F.col("_node"), F.lit(n_tasks)).cast("int")
+        dealt = nodes.repartitionById(n_tasks, task).sortWithinPartitions(*run)
+        level = map_batches(dealt, lambda batches: merge_runs(batches, run), nodes.schema.toNullable())
+    return level.drop("_node")
+
+
+def _fan_in(state_bytes: int) -> int:
+    return max(2, min(MAX_FAN_IN, MERGE_BYTES // max(state_bytes, 1)))
+
+
 def _pack(values: Iterable[object]) -> Batches:
     """Carry NumPy-backed objects through a DataFrame, one per row of a binary column."""
     for value in values:

@@ -71,7 +71,7 @@ def subspace_agreement(df: DataFrame, key: str, width: int, count: int = 3) -> D
 
     The rows are read once: the shared axes come from pooling the groups' moments.
     """
-    groups = materialize(grouped_moments(df, [key]))
+    groups = materialize(grouped_moments(df, [key], max_width=width))
     shared = _subspace(pool_moments(groups, width), count)
 
     def compare(batches: Batches) -> Batches:

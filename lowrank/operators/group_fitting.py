@@ -48,16 +48,15 @@ def fit_by_group(
     Groups may have any width. Giving the greatest as ``max_width`` saves the pass that measures it.
     """
     keys, width = list(keys), F.size(column)
-    if (max_width or df.agg(F.max(width)).first()[0] or 0) <= MAX_SCATTER_WIDTH:
-        return _fit_from_moments(df, keys, settings, column, starts)
-    narrow = _fit_from_moments(df.where(width <= MAX_SCATTER_WIDTH), keys, settings, column, starts)
+    max_width = max_width or df.agg(F.max(width)).first()[0] or 0
+    if max_width <= MAX_SCATTER_WIDTH:
+        return _fit_from_moments(grouped_moments(df, keys, column, max_width), keys, settings, starts)
+    moments = grouped_moments(df.where(width <= MAX_SCATTER_WIDTH), keys, column)
+    narrow = _fit_from_moments(moments, keys, settings, starts)
     return narrow.union(_fit_from_rows(df.where(width > MAX_SCATTER_WIDTH), keys, settings, column, starts))
 
 
-def _fit_from_moments(
-    df: DataFrame, keys: list[str], settings: FitSettings, column: str, starts: DataFrame | None
-) -> DataFrame:
-    groups = grouped_moments(df, keys, column)
+def _fit_from_moments(groups: DataFrame, keys: list[str], settings: FitSettings, starts: DataFrame | None) -> DataFrame:
     if starts is not None:
         groups = groups.join(starts.select(*keys, "components", "noise_variance"), keys)
 
@@ -65,7 +64,7 @@ def _fit_from_moments(
         for batch in filter(len, batches):
             yield pa.record_batch({key: batch.column(key) for key in keys} | _as_columns(_fit_batch(batch, settings)))
 
-    return map_batches(groups, fit_batches, keyed_schema(df, keys, MODEL_COLUMNS))
+    return map_batches(groups, fit_batches, keyed_schema(groups, keys, MODEL_COLUMNS))
 
 
 def _fit_batch(batch: pa.RecordBatch, settings: FitSettings) -> list[Outcome]:

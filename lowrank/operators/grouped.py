@@ -1,8 +1,8 @@
 """The moments of each group of rows.
 
 Each task reduces the rows of a frequent key to one small partial before the shuffle, so a group with
-a third of the table is never gathered anywhere. Rows of rare keys are shuffled as they are, since a
-partial would be larger, so millions of small groups do no harm either.
+a third of the table is never gathered anywhere, and its partials are merged in a tree. Rows of rare keys
+are shuffled as they are, since a partial would be larger, so millions of small groups do no harm either.
 """
 
 from __future__ import annotations
@@ -16,18 +16,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lowrank.functions.kernels import Batches, coalesce_batches, map_batches, to_arrow, to_numpy
 from lowrank.linalg.moments import Moments, merge_optional
-from lowrank.operators.aggregate import tree_aggregate
+from lowrank.operators.aggregate import merge_down, tree_aggregate
 
 # A task groups this many bytes of rows at a time, and emits its partials once they take too much.
 TASK_BUFFER_BYTES = 16 << 20
 HELD_MOMENTS_BYTES = 40 << 20
 
-# Fewer rows of a key than this, within one buffer, are cheaper to shuffle as they are.
+# Fewer rows of a key than this, within one buffer, are cheaper to shuffle as they are. So are rows
+# whose scatter matrix would be more than this many times their size.
 MIN_SUMMARISED_ROWS = 16
+MAX_GROWTH = 4
 
 # The most that `collect_moments` brings back.
 COLLECT_CELLS = 1 << 25
@@ -40,15 +43,20 @@ VECTOR = pa.list_(pa.float64())
 Group = tuple[tuple, Moments]
 
 
-def grouped_moments(df: DataFrame, keys: Sequence[str], column: str = "features") -> DataFrame:
+def grouped_moments(
+    df: DataFrame, keys: Sequence[str], column: str = "features", max_width: int | None = None
+) -> DataFrame:
     """One row per group, null keys included: ``n_rows``, ``mean`` and the flattened ``scatter``.
 
-    Groups may differ in width, but the vectors within one must not.
+    Groups may differ in width, but the vectors within one must not. Giving the greatest as
+    ``max_width`` saves the small job that measures it.
     """
     keys = list(keys)
     schema = keyed_schema(df, keys, MOMENT_COLUMNS)
     partials = map_batches(df.select(*keys, column), lambda batches: _summarise(batches, keys, column), schema)
-    gathered = partials.repartition(*keys).sortWithinPartitions(*keys)
+    width = max_width or F.size("mean").cast("bigint")
+    merged = merge_down(partials, keys, _merge_sorted, 8 * width * width)
+    gathered = merged.repartition(*keys).sortWithinPartitions(*keys)
     return map_batches(gathered, lambda batches: _merge_sorted(batches, keys), schema)
 
 
@@ -57,7 +65,9 @@ def _summarise(batches: Batches, keys: list[str], column: str) -> Batches:
     held: dict[tuple, Moments] = {}
     for batch in coalesce_batches(batches, TASK_BUFFER_BYTES):
         key_schema, members = batch.select(keys).schema, _members(batch, keys)
-        is_rare = pc.less(pc.list_value_length(members["_rows"]), MIN_SUMMARISED_ROWS)
+        widths = to_numpy(batch[column].value_lengths().fill_null(0))[members["_row_min"].to_numpy()]
+        fewest = np.maximum(widths // MAX_GROWTH, MIN_SUMMARISED_ROWS)
+        is_rare = pc.less(pc.list_value_length(members["_rows"]), fewest)
         alone = batch.take(members["_rows"].filter(is_rare).combine_chunks().flatten())
         as_moments = [np.ones(len(alone), np.int64), alone[column].cast(VECTOR), to_arrow(np.empty((len(alone), 0)))]
         yield pa.record_batch([*alone.select(keys).columns, *as_moments], [*keys, *MOMENT_NAMES])
@@ -112,7 +122,7 @@ def pool_moments(groups: DataFrame, width: int) -> Moments | None:
 def collect_moments(df: DataFrame, key: str, width: int, column: str = "features") -> dict[object, Moments]:
     """The moments of a few groups, such as classes or folds, by key. Too many groups are an error."""
     most = max(2, COLLECT_CELLS // (width**2 + 64))
-    table = grouped_moments(df, [key], column).limit(most + 1).toArrow()
+    table = grouped_moments(df, [key], column, width).limit(most + 1).toArrow()
     if len(table) > most:
         raise ValueError(f"{key} has more than {most} values; use grouped_moments to keep them distributed")
     return dict(zip(table.column(key).to_pylist(), read_moments(table)))

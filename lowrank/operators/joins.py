@@ -15,6 +15,9 @@ from lowrank.session import materialize, shuffle_partitions
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_SALT = 500_000
 
+# The limit for a lookup with one short row per file or split: over a million of them, or well over 100 TB.
+LISTING_BROADCAST_BYTES = 256 << 20
+
 
 def join_lookup(
     facts: DataFrame,
@@ -24,18 +27,22 @@ def join_lookup(
     *,
     lookup_bytes: int | None = None,
     broadcast_bytes: int | None = None,
+    rows_per_salt: int | None = None,
     reused: bool = False,
+    together: str | None = None,
 ) -> DataFrame:
     """Inner or left join on ``keys``: by broadcast if ``lookup`` is small enough, else salted.
 
     Without ``lookup_bytes`` the lookup is measured first, so it should be a stored table or a
     checkpoint rather than a long computation. If the result is ``reused`` by several jobs, a salted
-    join is checkpointed, so that the facts are shuffled only once.
+    join is checkpointed, so that the facts are shuffled only once. If the facts have a column named
+    ``together``, and each of its values lies within one task, that also holds for the result.
     """
     size = measure_bytes(lookup) if lookup_bytes is None else lookup_bytes
     if fits_broadcast(size, broadcast_bytes):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    joined = salted_join(facts, lookup, keys, how)
+    joined = salted_join(facts, lookup, keys, how, rows_per_salt)
+    joined = joined.repartition(together) if together in facts.columns else joined
     return materialize(joined) if reused else joined
 
 
@@ -48,17 +55,20 @@ def measure_bytes(df: DataFrame) -> int:
     return df.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()[0][0]
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_salt: int | None = None
+) -> DataFrame:
     """A shuffle join that deals the facts of each hot key over many tasks, and copies its lookup rows.
 
     With P shuffle partitions only the P most frequent keys can hold more than a partition's fair
     share, so the list of hot keys is bounded and other keys are joined as they are. The salt is a
-    hash of the row, so a retried task sends every row where it went before.
+    hash of the row, so a retried task sends every row where it went before. Facts with very large
+    rows should ask for fewer ``rows_per_salt``.
     """
-    keys = list(keys)
+    keys, rows_per_salt = list(keys), rows_per_salt or ROWS_PER_SALT
     partitions = shuffle_partitions(facts.sparkSession)
-    counts = facts.groupBy(keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > ROWS_PER_SALT)
-    salts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(4 * partitions)).alias("_salts")
+    counts = facts.groupBy(keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > rows_per_salt)
+    salts = F.least(F.ceil(F.col("_rows") / rows_per_salt), F.lit(4 * partitions)).alias("_salts")
     hottest = counts.orderBy(F.desc("_rows"), *keys).limit(partitions).select(*keys, salts)
     hot = F.broadcast(facts.sparkSession.createDataFrame(hottest.toArrow(), hottest.schema))
 

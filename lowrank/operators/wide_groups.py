@@ -1,8 +1,9 @@
 """Fits per group for vectors too wide for a scatter matrix.
 
 A group with few cells is gathered in one task and finished there. All larger groups advance
-together, by one pass over their rows per step, in which tasks emit D×d numbers per group. The
-number of jobs does not depend on the number of groups, and their keys are never collected.
+together, by one pass over their rows per step, in which tasks emit D×d numbers per group. These
+are merged in a tree. The number of jobs does not depend on the number of groups, and their keys are
+never collected.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ from lowrank.functions.kernels import Batches, map_batches, to_numpy
 from lowrank.linalg.group_fit import PendingFit
 from lowrank.linalg.model import FitSettings, Model
 from lowrank.linalg.moments import Sweep
+from lowrank.operators.aggregate import merge_down
 from lowrank.operators.joins import join_lookup
 from lowrank.operators.matrix import DenseBlock
 from lowrank.session import materialize
@@ -30,12 +33,34 @@ from lowrank.session import materialize
 GATHERED_CELLS = 1 << 23
 BLOCK_CELLS = 1 << 21
 
+# The most rows, and the most blocks, of one group that a task gets when they have to be shuffled to be joined.
+ROWS_PER_SALT = 4096
+BLOCKS_PER_SALT = 8
+
 # An object of a group, pickled. A group is `open` while it takes part in the shared passes.
 _PACKED = "group bigint, open boolean, packed binary"
 
 Packed = tuple[int, bool, object]
 
 
+class _Partial(NamedTuple):
+    """The sweep of some rows, and the ``scores`` of their mean, with which it can be merged far from the probe."""
+
+    sweep: Sweep
+    scores: np.ndarray
+
+    @classmethod
+    def of(cls, rows: np.ndarray, fit: PendingFit) -> _Partial:
+        """Scores are measured from the group's mean, which is known for every sweep whose last digits matter."""
+        sweep = DenseBlock(rows).sweep(fit.probe)
+        return cls(sweep, (sweep.mean - fit.model.mean if fit.sweeps else sweep.mean) @ fit.probe)
+
+    def merge(self, other: _Partial) -> _Partial:
+        gap = other.scores - self.scores
+        sweep = self.sweep.merge_by(other.sweep, gap)
+        return _Partial(sweep, self.scores + gap * (other.sweep.n_rows / sweep.n_rows))
+
+
 def fit_wide_groups(
     rows: DataFrame, groups: DataFrame, starts_of: Callable[[pa.RecordBatch], list[Model]], settings: FitSettings
 ) -> DataFrame:
@@ -46,8 +71,9 @@ def fit_wide_groups(
     """
     numbers = {"group": F.monotonically_increasing_id(), "open": F.col("n_cells") > GATHERED_CELLS}
     groups = materialize(groups.withColumns(numbers))
-    numbered = join_lookup(rows, groups.select("key", *numbers), ["key"]).drop("key")
-    blocks = materialize(map_batches(numbered, lambda batches: _pack(_blocks(batches)), _PACKED))
+    numbered = join_lookup(rows, groups.select("key", *numbers), ["key"], rows_per_salt=ROWS_PER_SALT).drop("key")
+    blocks = map_batches(numbered, lambda batches: _pack(_blocks(batches)), _PACKED)
+    blocks = materialize(blocks.sortWithinPartitions("group"))
 
     def start(batches: Batches) -> Iterator[Packed]:
         for batch in batches:
@@ -60,13 +86,17 @@ def fit_wide_groups(
             fit = fit.after(block.sweep(fit.probe), settings)
         return fit
 
+    def step(fit: PendingFit, parts: Iterable[_Partial]) -> PendingFit:
+        return fit.after(reduce(_Partial.merge, parts).sweep, settings)
+
     fits = map_batches(groups, lambda batches: _pack(start(batches)), _PACKED)
     small, large = _deliver(fits.where("NOT open"), blocks.where("NOT open"), finish), materialize(fits.where("open"))
-    while n_bytes := large.where("open").agg(F.sum(F.length("packed"))).first()[0]:
+    sizes = F.sum(F.length("packed")).alias("total"), F.max(F.length("packed")).alias("largest")
+    while (n_bytes := large.where("open").agg(*sizes).first()).total:
         asking = large.where("open").select("group", F.col("packed").alias("fit"))
-        paired = join_lookup(blocks, asking, ["group"], lookup_bytes=n_bytes)
-        sweeps = map_batches(paired, lambda batches: _pack(_sweeps(batches)), _PACKED)
-        large = materialize(_deliver(large, sweeps, lambda fit, parts: fit.after(_merged(parts, fit), settings)))
+        paired = join_lookup(blocks, asking, ["group"], lookup_bytes=n_bytes.total, rows_per_salt=BLOCKS_PER_SALT)
+        partials = map_batches(paired, lambda batches: _pack(_sweeps(batches)), _PACKED)
+        large = materialize(_deliver(large, merge_down(partials, ["group"], _merge_runs, n_bytes.largest), step))
     return small.union(large).join(groups.select("group", "key"), "group").select("key", "packed")
 
 
@@ -84,11 +114,14 @@ def _sweeps(batches: Batches) -> Iterator[Packed]:
     """One partial sweep for each run of blocks of the same group."""
     for (group, packed_fit), run in groupby(_rows(batches), itemgetter("group", "fit")):
         fit = pickle.loads(packed_fit)
-        yield group, True, _merged((DenseBlock(pickle.loads(row["packed"])).sweep(fit.probe) for row in run), fit)
+        yield group, True, reduce(_Partial.merge, (_Partial.of(pickle.loads(row["packed"]), fit) for row in run))
 
 
-def _merged(sweeps: Iterable[Sweep], fit: PendingFit) -> Sweep:
-    return reduce(lambda left, right: left.merge(right, fit.probe), sweeps)
+def _merge_runs(batches: Batches, columns: list[str]) -> Batches:
+    for values, run in groupby(_rows(batches), itemgetter(*columns)):
+        merged = reduce(_Partial.merge, (pickle.loads(row["packed"]) for row in run))
+        row = dict(zip(columns, values), open=True, packed=pickle.dumps(merged, protocol=5))
+        yield pa.RecordBatch.from_pylist([row])
 
 
 def _deliver(fits: DataFrame, parts: DataFrame, advance: Callable[[PendingFit, Iterable], PendingFit]) -> DataFrame:
