@@ -11,12 +11,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from lowrank.errors import LowRankError
-from lowrank.jobs import arff, resumable, sparse, tables, text
+from lowrank.jobs import archive, arff, documents, resumable, sparse, tables, text, withdrawals
 from lowrank.linalg.model import FitSettings
 from lowrank.operators.rows import complete_rows
 from lowrank.operators.sparse import SparseMatrix
 from lowrank.session import session_builder
 from lowrank.sources.arff_files import read_arff
+from lowrank.sources.storage import require_absent
+from lowrank.sources.tables import write_table
 
 Arguments = argparse.Namespace
 
@@ -43,6 +45,15 @@ OPTIONS = {
     "layout": {"--width": {"type": int, "help": "take only files with this many numbers and then the class"}},
     "column": {"--column": {"default": "features", "help": "the column of vectors (default: %(default)s)"}},
     "keys": {"--keys": {"nargs": "+", "required": True, "help": "the columns that identify a group"}},
+    "subject": {"--key": {"required": True, "help": "the column that names a row's subject"}},
+    "withdrawal": {
+        "--model": {"required": True, "help": "the OUTPUT of fit-revocable or of an earlier withdraw"},
+        "--requests": {"required": True, "help": "Parquet table with the keys of the subjects to withdraw"},
+    },
+    "archive": {
+        "--axes": {"type": int, "default": 8, "help": "coordinates per row (default: %(default)s)"},
+        "--tolerance": {"type": float, "required": True, "help": "the greatest error that a cell may have"},
+    },
     "rows": {"--rows": {"required": True, "help": "Parquet table with the row_id of every row"}},
 }
 
@@ -93,6 +104,13 @@ def _validate(spark: SparkSession, args: Arguments) -> None:
     text.validate_matrix_files(spark, args.input, args.output).groupBy("reason").count().orderBy("reason").show()
 
 
+@command("arff-schemas")
+def _arff_schemas(spark: SparkSession, args: Arguments) -> None:
+    """Write each ARFF file's attributes to the table OUTPUT, reading only the header of a large file."""
+    require_absent(spark, args.output)
+    write_table(read_arff(spark, args.input).headers, args.output)
+
+
 @command("arff-to-matrix", "classes")
 def _arff_to_matrix(spark: SparkSession, args: Arguments) -> None:
     """Turn ARFF files into numeric text, with the class encoded."""
@@ -136,6 +154,39 @@ def _reduce_sparse(spark: SparkSession, args: Arguments) -> None:
     sparse.reduce_sparse(matrix, args.output, _settings(args))
 
 
+@command("reduce-texts", "fit")
+def _reduce_texts(spark: SparkSession, args: Arguments) -> None:
+    """Reduce a Parquet table of doc_id and text by the TF-IDF weights of its terms."""
+    documents.reduce_texts(spark.read.parquet(args.input), args.output, _settings(args))
+
+
+@command("fit-revocable", "subject", "width", "column", "fit")
+def _fit_revocable(spark: SparkSession, args: Arguments) -> None:
+    """Fit a Parquet table's complete rows so that subjects can be withdrawn later."""
+    rows = complete_rows(spark.read.parquet(args.input), args.width, args.column)
+    withdrawals.fit_revocable(rows, args.output, args.width, args.key, _settings(args), args.column)
+
+
+@command("withdraw", "withdrawal", "width", "column")
+def _withdraw(spark: SparkSession, args: Arguments) -> None:
+    """Take subjects out of a revocable model. INPUT needs to hold only their rows."""
+    rows = complete_rows(spark.read.parquet(args.input), args.width, args.column)
+    withdrawals.withdraw(rows, spark.read.parquet(args.requests), args.model, args.output, args.column)
+
+
+@command("archive", "archive", "width", "column")
+def _archive(spark: SparkSession, args: Arguments) -> None:
+    """Compress the vectors of a Parquet table, with a guaranteed error per cell."""
+    table = spark.read.parquet(args.input)
+    archive.archive_table(table, args.output, args.width, args.axes, args.tolerance, args.column)
+
+
+@command("restore", "column")
+def _restore(spark: SparkSession, args: Arguments) -> None:
+    """Write the rows of the archive with the prefix INPUT to the table OUTPUT."""
+    write_table(archive.restore_table(spark, args.input, args.column), args.output)
+
+
 def build_parser() -> argparse.ArgumentParser:
     description = "Probabilistic PCA on Spark. The default COMMAND is reduce."
     parser = argparse.ArgumentParser(prog="lowrank", description=description)
@@ -169,7 +220,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("lowrank").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
-    except (LowRankError, FileExistsError, AnalysisException) as error:
+    except (LowRankError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         print(f"lowrank: {error}", file=sys.stderr)
         return 1
     return 0

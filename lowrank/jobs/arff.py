@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lowrank.functions.kernels import Batches, map_batches
 from lowrank.functions.text import join_decimals
 from lowrank.jobs.groups import fit_listed_groups, reduce_by_group
 from lowrank.jobs.text import reduce_file
@@ -23,9 +25,9 @@ from lowrank.operators.arff import (
 )
 from lowrank.operators.labels import encode_labels
 from lowrank.session import materialize, side_jobs
-from lowrank.sources.arff_files import ArffFiles, rejected_lines
+from lowrank.sources.arff_files import REJECTED_COLUMNS, ArffFiles, rejected_lines
 from lowrank.sources.lines import write_line_files
-from lowrank.sources.matrix_files import write_matrix
+from lowrank.sources.split_sink import in_splits, sift_by_split, write_by_split
 from lowrank.sources.storage import new_outputs
 from lowrank.sources.tables import write_table
 
@@ -36,21 +38,35 @@ def arff_to_matrix(files: ArffFiles, output: str, classes: Sequence[str], class_
     Writes ``_matrix`` (a folder of text per file, rows in order, missing values as empty fields) and
     the tables ``_quarantine``, ``_skipped`` (files without ``@data``) and ``_labels`` (each class
     label found, with its row count and code). It returns the last of these.
+
+    One pass parses the rows and writes them where they were read. No row is stored or shuffled.
     """
-    spark = files.lines.sparkSession
+    spark = files.headers.sparkSession
     paths = new_outputs(spark, output, "matrix", "quarantine", "skipped", "labels")
-    parsed = parse_labelled_rows(files.lines, files.headers, class_column)
-    encoded = encoded_cells(classes).alias("features")
-    parsed = materialize(without_kept_text(parsed).select(*files.lines.columns, "reason", "label", encoded))
-    rows = kept_rows(parsed)
-    with side_jobs(spark) as start:
-        start(write_line_files, rows, paths.matrix, join_decimals(F.col("features")), "line_id")
-        start(write_table, rejected_lines(parsed), paths.quarantine)
+    parsed = parse_labelled_rows(in_splits(files.lines), files.headers, class_column)
+    text = F.when(F.isnull("reason"), join_decimals(encoded_cells(classes))).otherwise(F.col("line"))
+    rows = parsed.withColumns({"line": text, "n_rows": F.lit(None).cast("bigint")})
+    reported = (*REJECTED_COLUMNS, "label", "n_rows")
+    rows = rows.select("split_no", "line_id", *reported)
+    counted = map_batches(rows, _with_label_counts, rows.schema.toNullable())
+    report = F.when(F.expr("reason IS NOT NULL OR n_rows IS NOT NULL"), F.struct(*reported))
+    sifting = sift_by_split(counted, paths.matrix, F.col("line"), report, per_file=True)
+    with sifting as reports, side_jobs(spark) as start:
+        start(write_table, rejected_lines(reports), paths.quarantine)
         start(write_table, _skipped_files(files.headers), paths.skipped)
-        found = rows.dropna(subset="label").groupBy("label").agg(F.count("*").alias("n_rows"))
+        found = reports.dropna(subset="n_rows").groupBy("label").agg(F.sum("n_rows").alias("n_rows"))
         return write_table(encode_labels(found, classes), paths.labels)
 
 
+def _with_label_counts(batches: Batches) -> Batches:
+    """Follow each batch by one row for each of its labels, which holds only the ``label`` and its ``n_rows``."""
+    for batch in batches:
+        labels, counts = batch["label"].drop_null().value_counts().flatten()
+        blank = {field.name: pa.nulls(len(labels), field.type) for field in batch.schema}
+        yield pa.record_batch(dict(zip(batch.column_names, batch.columns)))
+        yield pa.record_batch(blank | {"label": labels, "n_rows": counts})
+
+
 def arff_reduce(
     files: ArffFiles,
     output: str,
@@ -64,15 +80,14 @@ def arff_reduce(
     Writes the complete rows as the text ``_matrix``, and fits that with ``reduce_file``, which adds
     its own outputs. Other rows go to ``_rejected``, and files of another layout to ``_skipped``.
     """
-    spark = files.lines.sparkSession
+    spark = files.headers.sparkSession
     paths = new_outputs(spark, output, "matrix", "rejected", "skipped", "C", "reduced", "model", "quarantine")
-    parsed = labelled_vectors(files.lines, files.headers, n_numeric, classes, class_column)
-    parsed = materialize(without_kept_text(parsed))
-    rows = kept_rows(parsed).withColumn("features", F.array_append("features", F.col("code").cast("double")))
-    with side_jobs(spark) as start:
-        start(write_table, rejected_lines(parsed), paths.rejected)
+    parsed = labelled_vectors(in_splits(files.lines), files.headers, n_numeric, classes, class_column)
+    text = join_decimals(F.array_append("features", F.col("code").cast("double")))
+    rejection = F.when(F.col("reason").isNotNull(), F.struct(*REJECTED_COLUMNS))
+    with sift_by_split(parsed, paths.matrix, text, rejection) as rejected, side_jobs(spark) as start:
         start(write_table, _skipped_files(files.headers, ~has_layout(n_numeric, class_column)), paths.skipped)
-        write_matrix(rows, paths.matrix, order_by="line_id")
+        write_table(rejected, paths.rejected)
     return reduce_file(spark, paths.matrix, output, settings, strict=True)
 
 
@@ -91,13 +106,14 @@ def reduce_by_header(
     ``_reduced`` (``file_name, row_no, c0, ...``), which it returns.
     """
     names = "matrix", "C", "layouts", "models", "unfitted", "rejected", "skipped", "reduced"
-    paths = new_outputs(files.lines.sparkSession, output, *names)
-    parsed = materialize(without_kept_text(coded_vectors(files.lines, files.headers, classes, class_column)))
+    paths = new_outputs(files.headers.sparkSession, output, *names)
+    coded = coded_vectors(in_splits(files.lines), files.headers, classes, class_column)
+    parsed = materialize(without_kept_text(coded))
     rows = kept_rows(parsed)
     with side_jobs(rows.sparkSession) as start:
         start(write_table, rejected_lines(parsed), paths.rejected)
         start(write_table, _skipped_files(files.headers), paths.skipped)
-        write_line_files(rows, paths.matrix, join_decimals(F.col("features")), "line_id")
+        write_by_split(rows, paths.matrix, join_decimals(F.col("features")), per_file=True)
 
     described = "file_name", layout_id(), F.col("attributes.name").alias("names"), F.size("attributes").alias("n_cols")
     layouts = write_table(files.headers.dropna(subset="data_line").select(*described), paths.layouts)

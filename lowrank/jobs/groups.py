@@ -31,6 +31,7 @@ def reduce_by_group(rows: DataFrame, models: DataFrame, key: str, dim: int, path
     """Write and return ``file_name, row_no, c0, ...`` for the rows whose group has a model."""
     packed = models.select(key, pack_model("components").alias("model"))
     lookup, row_models = share_models(packed, "model", measure_bytes(packed))
-    reduced = join_lookup(rows, lookup, [key]).withColumn("reduced", row_models.project("features", "model"))
-    numbered = number_within_files(materialize(reduced.select("file_name", "line_no", "reduced")))
+    reduced = row_models.project("features", "model").alias("reduced")
+    modelled = join_lookup(rows, lookup, [key], together="split_no")
+    numbered = number_within_files(modelled.select("file_name", "split_no", "line_id", reduced))
     return write_table(numbered.select("file_name", "row_no", *spread("reduced", "c", dim)), path)

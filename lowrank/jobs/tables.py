@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowrank.functions.vectors import vector_fault
+from lowrank.linalg.axes import Axes
 from lowrank.linalg.model import FitSettings
+from lowrank.operators.alignment import align_components
 from lowrank.operators.fitting import fit
 from lowrank.operators.group_fitting import fit_by_group
 from lowrank.operators.labels import Classes, encode_labels
@@ -96,6 +98,18 @@ def fit_groups(
         return write_table(groups.dropna(subset="components").drop("reason"), paths.models)
 
 
+def align_models(models: DataFrame, axes: Axes, output: str) -> DataFrame:
+    """Turn every model of a table onto the shared ``axes``, as ``align_components`` explains.
+
+    Writes ``_aligned``, which it returns, and lists the other models with their ``reason`` in ``_unaligned``.
+    """
+    paths = new_outputs(models.sparkSession, output, "aligned", "unaligned")
+    outcomes = materialize(align_components(models, axes))
+    with side_jobs(models.sparkSession) as start:
+        start(write_table, outcomes.dropna(subset="reason").drop("rotation", "aligned", "residual"), paths.unaligned)
+        return write_table(outcomes.where(F.isnull("reason")).drop("reason"), paths.aligned)
+
+
 def upsert_reduced_rows(table: KeyedTable, batch: DataFrame, components: np.ndarray) -> None:
     """Reduce a batch and merge it into a table that holds the newest row of each key.
 

@@ -2,27 +2,37 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lowrank.errors import TooFewRowsError
+from lowrank.functions.text import join_decimals
 from lowrank.jobs.groups import fit_listed_groups, reduce_by_group
 from lowrank.linalg.em import fit_matrix
 from lowrank.linalg.model import FitSettings, Model
 from lowrank.linalg.moments import Moments
 from lowrank.operators.fitting import fit
+from lowrank.operators.matrix_text import diagnose_lines, is_row
 from lowrank.operators.rows import project
-from lowrank.session import side_jobs
+from lowrank.session import cached, side_jobs
 from lowrank.sources.matrix_files import (
+    QUARANTINE_COLUMNS,
     TextMatrix,
     read_components,
     read_matrices,
-    read_matrix,
+    require_none,
+    scan_matrix,
+    survey_matrix,
     write_components,
     write_matrix,
 )
 from lowrank.sources.records import save_model
+from lowrank.sources.split_sink import sift_by_split
 from lowrank.sources.storage import new_outputs, require_absent
 from lowrank.sources.tables import write_table
+from lowrank.sources.text_files import TextFiles
 from lowrank.sources.text_moments import read_moments
 
 
@@ -38,16 +48,20 @@ def reduce_file(
 
     Writes ``_C`` (one line per feature), ``_reduced`` (one line per row, in input order), the whole
     ``_model``, and the bad lines as ``_quarantine``. If ``strict``, a bad line is an error instead.
+
+    The text is scanned twice, to fit and to reduce. No row is stored, and none is shuffled except
+    for a ``single_file``. Rows that are wide enough to need a pass per step are cached for those passes.
     """
     paths = new_outputs(spark, output, "C", "reduced", "model", "quarantine")
-    matrix = read_matrix(spark, source)
-    model = _fit_rows(matrix, settings, strict)
-    with side_jobs(spark) as start:
-        start(write_matrix, project(matrix.rows, model.components), paths.reduced, "reduced", "line_id", single_file)
-        if not strict:
-            start(write_table, matrix.rejected, paths.quarantine)
-        save_model(spark, model, paths.model)
-        write_components(spark, model.components, paths.C, as_folder=True)
+    moments, matrix = _first_scan(spark, source, settings, strict)
+    with nullcontext(matrix.rows) if moments else cached(matrix.rows) as rows:
+        model = fit_matrix(moments, settings) if moments else fit(rows, settings, width=matrix.width)
+        with side_jobs(spark) as start:
+            start(write_matrix, project(rows, model.components), paths.reduced, "reduced", "line_id", single_file)
+            if not strict:
+                start(write_table, matrix.rejected, paths.quarantine)
+            save_model(spark, model, paths.model)
+            write_components(spark, model.components, paths.C, as_folder=True)
     return model
 
 
@@ -60,31 +74,49 @@ def fit_components_file(
     """
     require_absent(spark, output)
     paths = new_outputs(spark, output, "quarantine")
-    moments, matrix = read_moments(spark, source, settings.max_iter) or (None, read_matrix(spark, source))
-    model = _fit_rows(matrix, settings, strict, moments)
+    moments, matrix = _first_scan(spark, source, settings, strict)
+    model = fit_matrix(moments, settings) if moments else fit(matrix.rows, settings, width=matrix.width)
     if not strict:
         write_table(matrix.rejected, paths.quarantine)
     write_components(spark, model.components, output)
     return model
 
 
-def _fit_rows(matrix: TextMatrix, settings: FitSettings, strict: bool, moments: Moments | None = None) -> Model:
-    """Given the ``moments`` of the rows, only the bad lines of ``matrix`` are needed."""
+def _first_scan(
+    spark: SparkSession, source: str, settings: FitSettings, strict: bool
+) -> tuple[Moments | None, TextMatrix]:
+    """The matrix, with the moments of its rows unless they are too wide for that."""
+    files = TextFiles(spark, source)
+    moments, matrix = read_moments(files, settings.max_iter) or (None, survey_matrix(files))
     if strict:
         matrix.require_clean()
     if matrix.width is None:
         raise TooFewRowsError("the input has no numeric line")
-    return fit_matrix(moments, settings) if moments else fit(matrix.rows, settings, width=matrix.width)
+    return moments, matrix
 
 
 def apply_components(
     spark: SparkSession, source: str, components_path: str, output: str, strict: bool = False, single_file: bool = False
 ) -> None:
-    """Reduce a text matrix with components written earlier. Writes ``_reduced`` and ``_quarantine``."""
+    """Reduce a text matrix with components written earlier. Writes ``_reduced`` and ``_quarantine``.
+
+    Unless a ``single_file`` is asked for, the text is parsed once, and nothing is stored or shuffled.
+    """
     paths = new_outputs(spark, output, "reduced", "quarantine")
     components = read_components(spark, components_path)
-    rows = read_matrix(spark, source, len(components)).screen(paths.quarantine, strict)
-    write_matrix(project(rows, components), paths.reduced, "reduced", "line_id", single_file)
+    files, width = TextFiles(spark, source), len(components)
+    if single_file:
+        rows = survey_matrix(files, width).screen(paths.quarantine, strict)
+        write_matrix(project(rows, components), paths.reduced, "reduced", "line_id", single_file)
+        return
+    lines = diagnose_lines(scan_matrix(files, width).lines, width)
+    reduced = project(lines.withColumn("features", F.when(is_row(width), F.col("features"))), components)
+    rejection = F.when(F.col("reason").isNotNull(), F.struct(*QUARANTINE_COLUMNS))
+    with sift_by_split(reduced, paths.reduced, join_decimals(F.col("reduced")), rejection) as rejected:
+        if strict:
+            require_none(rejected)
+        else:
+            write_table(rejected, paths.quarantine)
 
 
 def reduce_each_file(

@@ -52,17 +52,17 @@ def usual_width(lines: DataFrame) -> int | None:
 
 
 def without_row_text(parsed: DataFrame, width: int | None) -> DataFrame:
-    """Null the ``line`` of the rows. Only bad lines are ever shown again, so this makes a stored copy far smaller."""
-    return parsed.withColumn("line", F.when(~_is_row(width), F.col("line")))
+    """Null the ``line`` of the rows. Only bad lines are ever shown again."""
+    return parsed.withColumn("line", F.when(~is_row(width), F.col("line")))
 
 
-def _is_row(width: Column | int | None) -> Column:
+def is_row(width: Column | int | None) -> Column:
     return F.coalesce(F.array_size("features") == F.lit(width), F.lit(False))
 
 
 def matrix_rows(parsed: DataFrame, width: Column | int | None) -> DataFrame:
     """The numeric lines of the given width."""
-    return parsed.where(_is_row(width))
+    return parsed.where(is_row(width))
 
 
 def diagnose_lines(parsed: DataFrame, width: Column | int | None) -> DataFrame:
@@ -72,7 +72,7 @@ def diagnose_lines(parsed: DataFrame, width: Column | int | None) -> DataFrame:
     first_fault = F.get(F.array_compact("_faults"), 0)
     blank = strip(F.col("line")) == ""
     verdict = {
-        "reason": F.when(blank, "blank").when(~_is_row(width), F.coalesce(first_fault, F.lit("wrong_width"))),
+        "reason": F.when(blank, "blank").when(~is_row(width), F.coalesce(first_fault, F.lit("wrong_width"))),
         "bad_field": F.when(~blank, F.array_position("_faults", first_fault) - 1).cast("int"),
     }
     return examined.withColumns(verdict).drop("_faults")
@@ -80,7 +80,7 @@ def diagnose_lines(parsed: DataFrame, width: Column | int | None) -> DataFrame:
 
 def bad_lines(parsed: DataFrame, width: Column | int | None) -> DataFrame:
     """The lines that are no rows, diagnosed."""
-    return diagnose_lines(parsed.where(~_is_row(width)), width).drop("features")
+    return diagnose_lines(parsed.where(~is_row(width)), width).drop("features")
 
 
 def matrix_shapes(parsed: DataFrame) -> DataFrame:

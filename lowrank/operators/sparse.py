@@ -7,6 +7,7 @@ with the number of stored cells, and the results equal those of the same matrix
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -138,6 +139,20 @@ class SparseBlock:
     def sum_by_feature(self, terms: np.ndarray) -> np.ndarray:
         return np.bincount(self.features, terms, self.width).astype(float, copy=False)
 
+    def weighted(self, weights: np.ndarray) -> SparseBlock:
+        """With each column times its weight."""
+        return self._with_values(self.values * weights[self.features])
+
+    def of_unit_length(self) -> SparseBlock:
+        """With each row scaled to length 1, unless it is zero."""
+        norms = np.sqrt(self.sum_by_row(self.values**2))
+        return self._with_values(self.values / np.where(norms > 0, norms, 1).repeat(self.lengths))
+
+    def _with_values(self, values: np.ndarray) -> SparseBlock:
+        changed = copy(self)
+        changed.values = values
+        return changed
+
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The uncentred rows times a dense matrix."""
         return np.stack([self.sum_by_row(column[self.features] * self.values) for column in matrix.T.copy()]).T

@@ -14,6 +14,7 @@ from lowrank.session import fresh_path
 from lowrank.sources import matrix_files
 from lowrank.sources.arff_files import arff_from_lines
 from lowrank.sources.tables import read_table
+from lowrank.sources.text_files import TextFiles
 
 
 def parse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def write_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the complete observations as a text matrix in id order, and return its cells as read back."""
     path = fresh_path(spark, "observations")
     matrix_files.write_matrix(observation_rows(spark, data_dir), path, order_by="obs_id")
-    written = matrix_files.read_matrix(spark, path, OBSERVATION_WIDTH).rows
+    written = matrix_files.scan_matrix(TextFiles(spark, path), OBSERVATION_WIDTH).rows
     return cells(written.withColumnRenamed("line_id", "row_no"), "features", "row_no")
 
 

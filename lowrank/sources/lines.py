@@ -1,184 +1,45 @@
-"""Text files as tables of numbered lines, and back.
+"""Tables of numbered lines, from text files and back to them.
 
-Headerless matrices have no keys: a row is known by its place. Spark promises no row order, so the
-place becomes a column as the files are read, and the writers sort by it.
+The writers here take rows in any arrangement, and sort them. Rows that are still where they were read
+need no sorting; see ``split_sink``.
 """
 
 from __future__ import annotations
 
 import math
-import posixpath
-import re
-from collections.abc import Callable
-from contextlib import AbstractContextManager
-from urllib.parse import unquote
-
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from lowrank.operators.joins import join_lookup
-from lowrank.operators.ranking import number_rows
-from lowrank.session import materialize, shuffle_partitions, tuned
-
-# The folder in which `write_line_files` puts the parts of one file, and Spark's name for an empty one.
-PARTS_FOLDER = re.compile(r"/file_name=([^/]*)/[^/]*\Z")
-EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
-# What identifies a split, and how large the table of their offsets may get before it is no longer
-# broadcast. That is over a million splits, or well over 100 TB.
-SPLIT = ("_path", "_split")
-OFFSETS_BROADCAST_BYTES = 256 << 20
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-# Opening a file takes about as long as parsing this many bytes. Spark's far higher guess would give
-# one task a whole large file and the others a few small ones each.
-OPEN_COST_BYTES = 16 << 10
+from lowrank.operators.joins import LISTING_BROADCAST_BYTES, join_lookup
+from lowrank.session import materialize, shuffle_partitions
+from lowrank.sources.splits import LINE_COUNT
+from lowrank.sources.text_files import TextFiles
 
-# The metadata of `line_id` that holds the number of lines read, and the bounds on the lines in a part.
-LINE_COUNT = "line_count"
+# The bounds on the lines in a part.
 LINES_PER_PART = (10_000, 4_000_000)
 
-# Enough for a trillion lines in one file.
-LINE_NUMBER_BITS = 40
-
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
-# The endings of the files that Spark decompresses as it reads them.
-COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
 
-Parser = Callable[[DataFrame], DataFrame]
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read a file, folder or glob as ``line_id, file_name, line_no, line``, which ``TextFiles`` explains.
 
-
-def read_lines(spark: SparkSession, path: str, parse: Parser | None = None) -> DataFrame:
-    """Read a file, folder or glob as ``line_id, file_name, line_no, line``.
-
-    ``line_no`` counts from 0 within a file, and ``line_id`` from 0 over all files in name order.
-    Only LF ends a line, so a CR stays in the text, and so does the byte-order mark of an
-    uncompressed file. The parts in a ``file_name=NAME`` folder are read as the one file NAME.
-    Columns that ``parse`` adds are computed once, however often the result is used.
-
-    The lines are not shuffled and a large file is read by many tasks. Each line gets its place
-    within its split, and a count per split turns that into its place in the file. The scan is
-    checkpointed first, because Spark may split the files differently each time it plans one.
+    The lines are counted once. They are neither stored nor shuffled, and a large file is read by many tasks.
     """
-    return number_lines(scan_text(spark, path), parse or (lambda lines: lines), F.lit(0))[0]
+    return TextFiles(spark, path).lines().drop("split_no")
 
 
-def number_lines(raw: DataFrame, parse: Parser, number: Column) -> tuple[DataFrame, int | None]:
-    """``read_lines`` for the result of ``scan_text``. Also gives the parsed lines' first non-null ``number``.
+def number_within_files(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows`` and add ``row_no``, which counts from 0 the lines of each file that are left in them.
 
-    ``parse`` may let a line, other than the first of a file, stand for later ones of its split. It
-    then says in ``_lines`` and ``_bytes`` how much each line stands for.
-    """
-    spark = raw.sparkSession
-    with _small_open_cost(spark):
-        scanned = materialize(parse(raw))
-        splits = _count_splits(scanned, number)
-        if len(marked := _marked_heads(splits)):
-            scanned = _restore_marks(scanned, raw, marked, parse)
-            splits = _count_splits(scanned, number)
-    splits = _split_offsets(splits)
-    offsets = pa.Table.from_pandas(splits[[*SPLIT, "file_name", "_to_line_no", "_to_line_id"]], preserve_index=False)
-    lookup = spark.createDataFrame(
-        offsets, "_path string, _split bigint, file_name string, _to_line_no bigint, _to_line_id bigint"
-    )
-    placed = join_lookup(
-        scanned, lookup, SPLIT, lookup_bytes=offsets.nbytes, broadcast_bytes=OFFSETS_BROADCAST_BYTES, reused=True
-    )
-    numbered = placed.selectExpr(
-        "_ordinal + _to_line_id AS line_id",
-        "file_name",
-        "_ordinal + _to_line_no AS line_no",
-        *scanned.drop(*SPLIT, "_ordinal", "_file_bytes", "_bytes", "_lines").columns,
-    )
-    first = next(map(int, splits["number"].dropna()), None)
-    return numbered.withMetadata("line_id", {LINE_COUNT: int(splits["lines"].sum())}), first
-
-
-def scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` with its size, its split, and an ``_ordinal`` that counts up within the split."""
-    with _small_open_cost(spark):
-        return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path AS _path",
-            "_metadata.file_block_start AS _split",
-            "monotonically_increasing_id() AS _ordinal",
-            "_metadata.file_size AS _file_bytes",
-            "octet_length(value) AS _bytes",
-            "value AS line",
-        )
-
-
-def _small_open_cost(spark: SparkSession) -> AbstractContextManager:
-    settings = {
-        "spark.sql.files.openCostInBytes": OPEN_COST_BYTES,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-    }
-    return tuned(spark, settings)
-
-
-def _count_splits(scanned: DataFrame, number: Column) -> pd.DataFrame:
-    """One row per split: no more than Spark itself has listed in order to plan the scan."""
-    counts = scanned.groupBy(*SPLIT, "_file_bytes").agg(
-        F.min("_ordinal").alias("first"),
-        (F.sum("_lines") if "_lines" in scanned.columns else F.count("*")).alias("lines"),
-        F.sum("_bytes").alias("bytes"),
-        F.min_by(number, F.when(number.isNotNull(), F.col("_ordinal"))).alias("number"),
-    )
-    return counts.toArrow().to_pandas()
-
-
-def _marked_heads(splits: pd.DataFrame) -> pd.DataFrame:
-    """The first splits of the files with a byte-order mark. Spark drops it, which leaves three bytes unaccounted for.
-
-    It looks like two if the last line has no line feed.
+    The rows of each ``split_no`` must be in one task. They are counted there, and only the counts move.
     """
-    missing = splits["_file_bytes"] - (splits["bytes"] + splits["lines"]).groupby(splits["_path"]).transform("sum")
-    heads = splits[missing.isin([2, 3]) & (splits["_split"] == 0)]
-    return heads.loc[[not path.endswith(COMPRESSED) for path in heads["_path"]], [*SPLIT, "first"]]
-
-
-def _restore_marks(scanned: DataFrame, raw: DataFrame, marked: pd.DataFrame, parse: Parser) -> DataFrame:
-    """Replace the first line of each marked file by that line with its mark, parsed anew."""
-    heads = F.broadcast(scanned.sparkSession.createDataFrame(marked, "_path string, _split bigint, first bigint"))
-    firsts = raw.join(heads, list(SPLIT)).groupBy(*SPLIT, "first", "_file_bytes").agg(
-        F.min_by("_bytes", "_ordinal").alias("_bytes"),
-        F.concat(F.lit(BYTE_ORDER_MARK), F.min_by("line", "_ordinal")).alias("line"),
-    )
-    others = scanned.join(heads.withColumnRenamed("first", "_ordinal"), [*SPLIT, "_ordinal"], "left_anti")
-    return others.unionByName(materialize(parse(firsts.withColumnRenamed("first", "_ordinal"))))
-
-
-def _split_offsets(splits: pd.DataFrame) -> pd.DataFrame:
-    """The splits in reading order, with what turns their ordinals into line numbers."""
-    paths = [unquote(uri) for uri in splits["_path"]]
-    splits = splits.assign(file_name=_file_names(paths), part=[_sort_key(path) for path in paths])
-    splits = splits.assign(file=splits["file_name"].map(_sort_key)).sort_values(["file", "part", "_split"])
-    end = splits["first"] + splits["lines"]
-    splits["_to_line_no"] = splits.groupby("file_name")["lines"].cumsum() - end
-    splits["_to_line_id"] = splits["lines"].cumsum() - end
-    return splits
-
-
-def _file_names(paths: list[str]) -> list[str]:
-    """Each path relative to the folder that holds them all, or the name its parts folder gives."""
-    root_length = posixpath.commonprefix(paths).rfind("/") + 1
-
-    def name(path: str) -> str:
-        folder = PARTS_FOLDER.search(path)
-        return unquote(folder[1]).removeprefix(EMPTY_NAME) if folder else path[root_length:]
-
-    return [name(path) for path in paths]
-
-
-def _sort_key(name: str) -> str:
-    """Name order, in which Spark's ``part-100000`` follows its ``part-99999``."""
-    return re.sub(r"part-(\d{5,})", lambda part: f"part-{part[1]:0>12}", name)
-
-
-def number_within_files(rows: DataFrame) -> DataFrame:
-    """Add ``row_no``, which counts from 0 the lines of each file that are left in ``rows``."""
-    return number_rows(rows, ["file_name"], "line_no", "row_no", id_bits=LINE_NUMBER_BITS)
+    in_order = rows.sortWithinPartitions("split_no", "file_name", "line_id")
+    ranked = materialize(in_order.withColumn("_rank", F.monotonically_increasing_id()))
+    counts = ranked.groupBy("file_name", "split_no").agg(F.count("*").alias("n"), F.max("_rank").alias("last"))
+    shift = F.sum("n").over(Window.partitionBy("file_name").orderBy("split_no")) - 1 - F.col("last")
+    shifts = materialize(counts.select("file_name", "split_no", shift.alias("_shift")))
+    shifted = join_lookup(ranked, shifts, ["file_name", "split_no"], broadcast_bytes=LISTING_BROADCAST_BYTES)
+    return shifted.select(*rows.columns, (F.col("_rank") + F.col("_shift")).alias("row_no"))
 
 
 def write_lines(df: DataFrame, path: str, line: Column, order_by: str | None = None, single_file: bool = False) -> None:

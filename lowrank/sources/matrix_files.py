@@ -14,6 +14,7 @@ from lowrank.functions.vectors import is_finite
 from lowrank.operators.joins import join_lookup
 from lowrank.operators.matrix_text import (
     bad_lines,
+    is_row,
     matrix_rows,
     matrix_shapes,
     parse_rows,
@@ -22,33 +23,38 @@ from lowrank.operators.matrix_text import (
 )
 from lowrank.session import materialize
 from lowrank.sources import storage
-from lowrank.sources.lines import number_lines, read_lines, scan_text, write_lines
+from lowrank.sources.lines import write_lines
+from lowrank.sources.split_sink import write_by_split
+from lowrank.sources.splits import condensed
+from lowrank.sources.text_files import TextFiles
 
 QUARANTINE_COLUMNS = ("file_name", "line_no", "reason", "bad_field", "line")
 
 
 @dataclass(frozen=True)
 class TextMatrix:
-    """Parsed text lines and the width that makes one a row: a number, or a column if it varies by file."""
+    """Parsed text lines and the width that makes one a row: a number, or a column if it varies by file.
+
+    ``suspects`` are a few stored lines that include all bad ones, if a scan has already picked those out.
+    """
 
     lines: DataFrame
     width: int | Column | None
+    suspects: DataFrame | None = None
 
     @property
     def rows(self) -> DataFrame:
-        """``line_id``, ``file_name``, ``line_no`` and ``features`` of every good line."""
-        return matrix_rows(self.lines, self.width).select("line_id", "file_name", "line_no", "features")
+        """The place of every good line, as ``TextFiles`` gives it, and its ``features``."""
+        return matrix_rows(self.lines, self.width).select("line_id", "file_name", "line_no", "split_no", "features")
 
     @property
     def rejected(self) -> DataFrame:
         """Every other line, unchanged, with its place and what is wrong with it."""
-        return bad_lines(self.lines, self.width).select(*QUARANTINE_COLUMNS)
+        return bad_lines(self.lines if self.suspects is None else self.suspects, self.width).select(*QUARANTINE_COLUMNS)
 
     def require_clean(self) -> None:
         """Fail on the first bad line, if there is one."""
-        if bad := self.rejected.drop("line").orderBy("file_name", "line_no").first():
-            field = "" if bad.bad_field is None else f", field {bad.bad_field}"
-            raise BadInputError(f"{bad.file_name}, line {bad.line_no}{field} (counting from 0): {bad.reason}")
+        require_none(self.rejected)
 
     def screen(self, quarantine: str, strict: bool = False) -> DataFrame:
         """Return the rows after writing the bad lines to ``quarantine``, or if ``strict``, fail on the first."""
@@ -59,37 +65,61 @@ class TextMatrix:
         return self.rows
 
 
+def require_none(rejected: DataFrame) -> None:
+    """Fail on the first of the ``rejected`` lines, if there is one."""
+    if bad := rejected.drop("line").orderBy("file_name", "line_no").first():
+        field = "" if bad.bad_field is None else f", field {bad.bad_field}"
+        raise BadInputError(f"{bad.file_name}, line {bad.line_no}{field} (counting from 0): {bad.reason}")
+
+
 def read_matrix(spark: SparkSession, path: str, width: int | None = None) -> TextMatrix:
     """Read all files under ``path``, in name order, as one matrix.
 
-    Only the lines that are no rows keep their text. Without a ``width``, it is guessed from a few
-    lines, and in the rare case that the first numeric line has another, the files are read again.
+    One scan counts the lines and stores the bad ones. The rows are not stored: each use reads them
+    from the files. Without a ``width``, it is guessed from a few lines, and in the rare case that the
+    first numeric line has another, the scan is repeated.
     """
-    raw = scan_text(spark, path)
-    assumed = usual_width(raw) if width is None else width
+    return survey_matrix(TextFiles(spark, path), width)
+
 
-    def parse(lines: DataFrame) -> DataFrame:
-        return without_row_text(parse_rows(lines), assumed)
+def survey_matrix(files: TextFiles, width: int | None = None) -> TextMatrix:
+    """``read_matrix`` for files that are listed already."""
+    assumed = usual_width(files.unnumbered) if width is None else width
 
-    lines, first_width = number_lines(raw, parse, F.array_size("features"))
+    def bad_only(lines: DataFrame) -> DataFrame:
+        return parse_rows(condensed(parse_rows(lines), ~is_row(assumed)))
+
+    suspects, first_width = files.store(bad_only, F.when(F.isnull("line"), assumed).otherwise(F.array_size("features")))
     if width is None and first_width not in (assumed, None):
-        return read_matrix(spark, path, first_width)
-    return TextMatrix(lines, first_width if width is None else width)
+        return survey_matrix(files, first_width)
+    return scan_matrix(files, first_width if width is None else width, suspects.dropna(subset="line"))
+
+
+def scan_matrix(files: TextFiles, width: int | None, suspects: DataFrame | None = None) -> TextMatrix:
+    """The files as a matrix of known width. Nothing is parsed until the rows or the bad lines are used."""
+    return TextMatrix(without_row_text(parse_rows(files.lines()), width), width, suspects)
 
 
 def read_matrices(spark: SparkSession, path: str) -> tuple[TextMatrix, DataFrame]:
     """Read each file under ``path`` as a matrix of its own width. Also gives each file's ``n_rows`` and ``n_cols``."""
-    lines = read_lines(spark, path, parse_rows)
+    lines, _ = TextFiles(spark, path).store(parse_rows)
     files = materialize(matrix_shapes(lines).select("file_name", "n_rows", "n_cols"))
-    return TextMatrix(join_lookup(lines, files.drop("n_rows"), ["file_name"], reused=True), F.col("n_cols")), files
+    measured = join_lookup(lines, files.drop("n_rows"), ["file_name"], reused=True, together="split_no")
+    return TextMatrix(measured, F.col("n_cols")), files
 
 
 def write_matrix(
     df: DataFrame, path: str, column: str = "features", order_by: str | None = None, single_file: bool = False
 ) -> None:
-    """Write a column of vectors to a new folder as text that reads back without loss."""
+    """Write a column of vectors to a new folder as text that reads back without loss.
+
+    Ordering costs a shuffle, except by ``line_id`` for rows that still have the ``split_no`` they were read with.
+    """
     storage.require_absent(df.sparkSession, path)
-    write_lines(df, path, join_decimals(F.col(column)), order_by, single_file)
+    if order_by == "line_id" and "split_no" in df.columns and not single_file:
+        write_by_split(df, path, join_decimals(F.col(column)))
+    else:
+        write_lines(df, path, join_decimals(F.col(column)), order_by, single_file)
 
 
 def export_table(df: DataFrame, path: str) -> None:

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 from pyspark.sql import SparkSession
 
+# The calls to a file system that `for_each` has under way at a time.
+CONCURRENT_CALLS = 16
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -45,10 +49,14 @@ def new_outputs(spark: SparkSession, prefix: str, *names: str) -> SimpleNamespac
     return SimpleNamespace(**paths)
 
 
+def literal(path: str) -> str:
+    """The pattern that matches only this path."""
+    return "".join(f"\\{char}" if char in "*?[]{}" else char for char in path)
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match ``pattern``, in name order."""
-    literal = "".join(f"\\{char}" if char in "*?[]{}" else char for char in folder)
-    filesystem, location = _locate(spark, f"{literal}/{pattern}")
+    filesystem, location = _locate(spark, f"{literal(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 
@@ -63,6 +71,16 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def decoded_start(spark: SparkSession, path: str, count: int) -> bytes:
+    """The first ``count`` bytes of a file, after the decompression that Spark's readers would apply."""
+    codecs = getattr(spark._jvm, "org.apache.spark.io.HadoopCodecStreams")
+    stream = codecs.createInputStream(spark._jsc.hadoopConfiguration(), _locate(spark, path)[1])
+    try:
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file under a hidden name and rename it, so that nobody sees it half written."""
     require_absent(spark, path)
@@ -77,12 +95,23 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     rename(spark, pending, path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     filesystem, location = _locate(spark, source)
     if not filesystem.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")
 
 
+def for_each(call: Callable, items: Iterable) -> list:
+    """``call`` on every item, several at a time, since a call to a remote file system mostly waits."""
+    with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
+        return list(pool.map(call, items))
+
+
 class OwnPath:
     """A path with a fresh random name. Whatever is there was made by this run, so it is safe to remove."""
 

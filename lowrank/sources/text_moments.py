@@ -1,7 +1,7 @@
-"""The moments of a text matrix from a single scan, for jobs that never need its rows again.
+"""The moments of a text matrix from a single scan, which stores none of its rows.
 
 Each task folds its rows into one summary as it parses them. What is checkpointed is that summary, the
-bad lines, and two lines per split and batch, which is enough to give the bad lines their places.
+bad lines, and one row per split and batch, which is enough to give all lines their places.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lowrank.functions.kernels import Batches, coalesce_batches, map_batches, never_null, to_numpy
@@ -22,8 +22,8 @@ from lowrank.operators.aggregate import tree_aggregate
 from lowrank.operators.fitting import scatter_pays
 from lowrank.operators.matrix import require_finite, small_batches
 from lowrank.operators.matrix_text import parse_rows, usual_width, without_row_text
-from lowrank.sources.lines import number_lines, scan_text
-from lowrank.sources.matrix_files import TextMatrix
+from lowrank.sources.matrix_files import TextMatrix, scan_matrix
+from lowrank.sources.text_files import TextFiles
 
 _FOLDED = (
     "_path string, _split bigint, _ordinal bigint, _file_bytes bigint, line string, features array<double>, "
@@ -31,20 +31,19 @@ _FOLDED = (
 )
 
 
-def read_moments(spark: SparkSession, path: str, sweeps: int) -> tuple[Moments, TextMatrix] | None:
-    """The moments of the rows that ``read_matrix`` would give, and a matrix of only its bad lines.
+def read_moments(files: TextFiles, sweeps: int) -> tuple[Moments, TextMatrix] | None:
+    """What ``survey_matrix`` gives, and from the same scan the moments of its rows.
 
     The result is ``None`` without a numeric line, or if the rows are so wide that ``sweeps`` passes
     over them cost less. The files are scanned again if the first numeric line has an unusual width.
     """
-    raw = scan_text(spark, path)
-    width = usual_width(raw)
+    width = usual_width(files.unnumbered)
     while width is not None and scatter_pays(width, sweeps):
         assumed = width
-        with small_batches(spark, assumed):
-            lines, width = number_lines(raw, partial(_folded, assumed), F.array_size("features"))
+        with small_batches(files.unnumbered.sparkSession, assumed):
+            lines, width = files.store(partial(_folded, assumed), F.array_size("features"))
         if width == assumed:
-            return _merged(lines, width), TextMatrix(lines.dropna(subset="line").drop("moments"), width)
+            return _merged(lines, width), scan_matrix(files, width, lines.dropna(subset="line").drop("moments"))
     return None
 
 
@@ -71,14 +70,10 @@ def _fold(width: int, batches: Batches) -> Batches:
 
 
 def _stand_ins(batch: pa.RecordBatch) -> np.ndarray:
-    """For each line, the one that stands for it.
-
-    Bad lines stand for themselves, and so does the first of a split, which may have lost a byte-order
-    mark. Of a split's other rows, the first stands for all.
-    """
+    """For each line, the one that stands for it. Bad lines stand for themselves, and a split's first row for all."""
     begins_split = np.ones(len(batch), bool)
     begins_split[1:] = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("_path", "_split")))
-    rows = np.flatnonzero(to_numpy(batch["line"].is_null()) & ~begins_split)
+    rows = np.flatnonzero(to_numpy(batch["line"].is_null()))
     splits = np.cumsum(begins_split)[rows]
     stand_ins = np.arange(len(batch))
     stand_ins[rows] = rows[np.searchsorted(splits, splits)]

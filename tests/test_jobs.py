@@ -46,9 +46,8 @@ def arff_text(rows, labels, declared="{yes,no,maybe}"):
 
 
 @pytest.mark.parametrize("options", [(), ("--single-file",)])
-def test_reduce(spark, run, output, configure, monkeypatch, tmp_path, caplog, options):
+def test_reduce(spark, run, output, configure, tmp_path, caplog, options):
     configure("spark.sql.files.maxPartitionBytes", 3000)
-    monkeypatch.setattr("lowrank.sources.lines.LINES_PER_PART", (1, 11))
     (tmp_path / "in" / "a.txt").write_text("x,y\n" + as_text(ROWS[:20]))
     (tmp_path / "in" / "b.txt").write_bytes(as_text(ROWS[20:]).replace("\n", "\r\n").encode() + b"1,2")
     with caplog.at_level(logging.INFO, "lowrank"):
@@ -56,7 +55,8 @@ def test_reduce(spark, run, output, configure, monkeypatch, tmp_path, caplog, op
     expected = formulas.fit(ROWS, 2, steps=7)
     assert_close(matrix_of(tmp_path / "out_C"), expected.components)
     assert_close(matrix_of(tmp_path / "out_reduced"), ROWS @ expected.components)
-    assert len(list(tmp_path.glob("out_reduced/part-*"))) == (1 if options else 11)
+    n_splits = sum(-(-path.stat().st_size // 3000) for path in (tmp_path / "in").iterdir())
+    assert len(list(tmp_path.glob("out_reduced/part-*"))) == (1 if options else n_splits)
     assert_close(load_model(spark, str(tmp_path / "out_model")).mean, ROWS.mean(axis=0))
     assert set(output("quarantine").collect()) == {
         ("a.txt", 0, "not_a_number", 0, "x,y"),

@@ -18,7 +18,7 @@ from lowrank.operators.fitting import fit
 from lowrank.operators.matrix import moments_of
 from lowrank.plans import learning, reduction, scoring, statistics, text
 from lowrank.plans.inputs import sparse_matrix
-from lowrank.sources import lines
+from lowrank.sources import lines, splits
 from lowrank.sources.matrix_files import read_matrix
 from tests import formulas
 from tests.brute_force import Expected
@@ -80,9 +80,9 @@ def test_results_do_not_depend_on_broadcasts(spark, no_broadcasts, monkeypatch,
     assert_same_rows(plan(spark, awkward_dir), getattr(Expected(awkward_dir), plan.__name__)())
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, lines.OFFSETS_BROADCAST_BYTES])
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.LISTING_BROADCAST_BYTES])
 def test_numbered_lines_are_not_shuffled_on_each_use(spark, no_broadcasts, monkeypatch, tmp_path, broadcast_bytes):
-    monkeypatch.setattr(lines, "OFFSETS_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(splits, "LISTING_BROADCAST_BYTES", broadcast_bytes)
     (tmp_path / "numbers.txt").write_text("\n".join(map(str, range(20_000))))
     numbered = lines.read_lines(spark, str(tmp_path))
     assert numbered.where("line_id = line AND line_no = line").count() == 20_000
@@ -111,11 +111,11 @@ def test_rows_are_numbered_across_every_level(spark):
     assert sorted(numbered.collect()) == [(key, id, place) for key in "ab" for place, id in enumerate(ids)]
 
 
-@pytest.mark.parametrize("rows_per_group", [4, 32])
+@pytest.mark.parametrize("rows_per_group", [4, 32, 128])
 def test_more_groups_than_a_task_holds_at_once(spark, configure, rows_per_group):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     rows = planted(300 * rows_per_group, 200)
-    keys = np.arange(len(rows)) % 300
+    keys = np.arange(len(rows)) % 300 if rows_per_group < 100 else np.arange(len(rows)) // rows_per_group
     assert 300 * 200**2 * 8 > 2 * grouped.HELD_MOMENTS_BYTES
     groups = grouped.collect_moments(vectors(spark, rows, partitions=2, key=keys), "key", 200)
     assert len(groups) == 300

@@ -7,14 +7,15 @@ from lowrank.errors import BadInputError, TooFewRowsError
 from lowrank.jobs.text import fit_components_file
 from lowrank.linalg.model import FitSettings
 from lowrank.session import materialize
-from lowrank.sources import lines
+from lowrank.sources import splits, text_files
 from lowrank.sources.matrix_files import read_matrix
+from lowrank.sources.text_files import TextFiles
 from lowrank.sources.text_moments import read_moments
 from tests import formulas
 from tests.support import as_text, assert_close, planted
 
 ROWS = planted(300)
-MARK = lines.BYTE_ORDER_MARK
+MARK = splits.BYTE_ORDER_MARK
 
 FOLDERS = {
     "junk between splits": ["x,y\n" + as_text(ROWS[:150]) + "\n1,2\n" + as_text(ROWS[150:299]), as_text(ROWS[299:])],
@@ -29,7 +30,7 @@ def test_moments_and_bad_lines_are_those_of_the_whole_matrix(spark, configure, t
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 31)
     for number, text in enumerate(texts):
         (tmp_path / f"{number}.txt").write_text(text, encoding="utf-8")
-    moments, bad_lines = read_moments(spark, str(tmp_path), sweeps=10)
+    moments, bad_lines = read_moments(TextFiles(spark, str(tmp_path)), sweeps=10)
     assert moments.n_rows == len(ROWS)
     assert_close(moments.mean, ROWS.mean(axis=0))
     assert_close(moments.covariance, np.cov(ROWS.T, bias=True))
@@ -38,7 +39,7 @@ def test_moments_and_bad_lines_are_those_of_the_whole_matrix(spark, configure, t
 
 def test_the_components_job_does_not_store_the_rows(spark, monkeypatch, tmp_path):
     stored = []
-    monkeypatch.setattr(lines, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
+    monkeypatch.setattr(text_files, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
     (tmp_path / "m.txt").write_text(as_text(planted(5000)))
     assert fit_components_file(spark, f"{tmp_path}/m.txt", f"{tmp_path}/out").n_rows == 5000
     assert len(stored) == 1
@@ -48,7 +49,7 @@ def test_the_components_job_does_not_store_the_rows(spark, monkeypatch, tmp_path
 def test_rows_too_wide_for_their_moments_are_fitted_by_passes(spark, tmp_path):
     rows, settings = planted(20, 201), FitSettings(dim=2, max_iter=2)
     (tmp_path / "m.txt").write_text(as_text(rows))
-    assert read_moments(spark, f"{tmp_path}/m.txt", settings.max_iter) is None
+    assert read_moments(TextFiles(spark, f"{tmp_path}/m.txt"), settings.max_iter) is None
     model = fit_components_file(spark, f"{tmp_path}/m.txt", f"{tmp_path}/out", settings)
     assert_close(model.components, formulas.fit(rows, 2, steps=2).components)
 
