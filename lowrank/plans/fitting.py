@@ -10,6 +10,7 @@ from lowrank.functions.vectors import spread
 from lowrank.jobs.learning import fit_without_outliers
 from lowrank.jobs.resumable import fit_resumably
 from lowrank.jobs.tables import CurrentModels, fit_groups
+from lowrank.jobs.withdrawals import fit_revocable, withdraw
 from lowrank.linalg.em import fit_matrix
 from lowrank.linalg.model import FitSettings, Model
 from lowrank.linalg.moments import Remembered
@@ -177,3 +178,20 @@ def fit_from_sample_start(spark: SparkSession, data_dir: str, output: str | None
         warm_steps=np.int32(warm.iterations),
         passes_saved=np.int32(cold.iterations - warm.iterations),
     )
+
+
+def downdate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a model of all observations, then take the withdrawn specimens out of it by their moments alone."""
+    observations, saved = observation_rows(spark, data_dir), fresh_path(spark, "all")
+    fit_revocable(observations, saved, OBSERVATION_WIDTH, "specimen_id")
+    requests = read_table(spark, data_dir, "withdrawals")
+    model, n_removed = withdraw(observations, requests, saved, fresh_path(spark, "remaining"))
+    return local_frame(
+        spark,
+        feature=positions(model.width),
+        mean=model.mean,
+        c=model.components,
+        noise_variance=model.noise_variance,
+        n_rows=model.n_rows,
+        n_removed=n_removed,
+    )

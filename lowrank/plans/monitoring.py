@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lowrank.functions.vectors import spread
+from lowrank.jobs import tables
 from lowrank.operators import comparison
+from lowrank.operators.frames import cells
 from lowrank.plans.inputs import (
     OBSERVATION_AXES,
     OBSERVATION_WIDTH,
@@ -12,6 +16,7 @@ from lowrank.plans.inputs import (
     observation_axes,
     observation_rows,
 )
+from lowrank.session import fresh_path
 from lowrank.sources.tables import read_table
 
 
@@ -37,3 +42,11 @@ def site_subspace_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month of measurement against the model of the month before, to see when a refit is due."""
     return comparison.monthly_drift(observation_rows(spark, data_dir), "measured_at", OBSERVATION_AXES)
+
+
+def align_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored site model turned onto the axes of all observations, and how far it then still is from them."""
+    axes = observation_axes(observation_rows(spark, data_dir))
+    aligned = tables.align_models(read_table(spark, data_dir, "site_models"), axes, fresh_path(spark, "site_models"))
+    rows = cells(aligned.withColumn("dim", F.size("rotation")), "aligned", "model_id", "site_id", "dim", "residual")
+    return rows.select("model_id", "feature", "site_id", *spread("value", "a", OBSERVATION_AXES), "dim", "residual")

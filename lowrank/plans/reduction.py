@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lowrank.functions.vectors import sq_length, subtract
 from lowrank.jobs import tables
+from lowrank.jobs.archive import archive_table, open_archive
+from lowrank.jobs.documents import reduce_texts
 from lowrank.linalg.model import FitSettings
+from lowrank.operators.compression import PACKED_COLUMNS, restore_rows
 from lowrank.operators.fitting import fit, fit_standardized
-from lowrank.operators.frames import cells
+from lowrank.operators.frames import cells, with_evaluated
 from lowrank.operators.model_tables import ModelSchedule
 from lowrank.operators.rows import assemble, complete_rows, with_coordinates
 from lowrank.plans.inputs import (
@@ -60,6 +65,32 @@ def reduce_wide_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reduce_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in three coordinates, from the TF-IDF weights of the terms in a thousandth of them or more."""
+    return reduce_texts(read_table(spark, data_dir, "documents"), fresh_path(spark, "documents"))
+
+
+def compress_wide_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the wide profiles on eight axes, to within 10 per cell, and measure the errors of what is restored."""
+    profiles, archive = read_table(spark, data_dir, "wide_profiles"), fresh_path(spark, "profiles")
+    archive_table(profiles, archive, PROFILE_WIDTH, n_axes=8, tolerance=10, column="levels")
+    packed, axes = open_archive(spark, archive)
+    paired = packed.select("profile_id", *PACKED_COLUMNS).join(profiles.select("profile_id", "levels"), "profile_id")
+    errors = F.transform(subtract("restored", "levels"), lambda gap: F.abs(gap))
+    compared = with_evaluated(restore_rows(paired, axes, "restored"), "errors", errors)
+    return compared.select(
+        "profile_id",
+        F.size("patches").alias("n_patched"),
+        F.aggregate("restored", F.lit(0.0), lambda total, cell: total + cell).alias("restored_sum"),
+        _unless_negligible(F.array_max("errors")).alias("max_error"),
+        _unless_negligible(sq_length("errors")).alias("sq_error"),
+    )
+
+
+def _unless_negligible(error: Column) -> Column:
+    return F.when(error < 1e-6, 0.0).otherwise(error)
+
+
 def project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation times the components that were in force at its site when it was measured."""
     schedule = ModelSchedule.of_components(read_table(spark, data_dir, "site_models"), OBSERVATION_WIDTH)

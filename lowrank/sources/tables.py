@@ -31,6 +31,8 @@ SCHEMAS = {
         "model_id bigint, site_id bigint, valid_from timestamp_ntz, means array<double>, "
         "components array<array<double>>, noise_variance double"
     ),
+    "withdrawals": "withdrawal_id bigint, specimen_id bigint, requested_at timestamp_ntz",
+    "documents": "doc_id bigint, text string",
     "class_codes": "class_name string, code int",
     "sites": "site_id bigint, site_name string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",

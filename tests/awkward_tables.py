@@ -36,6 +36,8 @@ def write_awkward_tables(folder):
         "lineitem": _lineitem(random),
         "class_codes": pa.table({"class_name": list(CLASSES), "code": pa.array(CLASSES.values(), pa.int32())}),
         "sites": pa.table({"site_id": [1, 2, 3, 5, 6, 7, 99], "site_name": ["a", "a", None, "b", "c", "d", "idle"]}),
+        "withdrawals": _withdrawals(),
+        "documents": _documents(),
     }
     for name, table in tables.items():
         (folder / f"{name}.parquet").mkdir()
@@ -254,3 +256,17 @@ def _lineitem(random):
         }
     )
     return pa.concat_tables([table, table.slice(50, 10)])
+
+
+def _withdrawals():
+    specimens = [11] * 20 + [None, 10**9, *range(-95, -40), -95]
+    times = [None] + [YEAR_START] * (len(specimens) - 1)
+    return pa.table({"withdrawal_id": _ids(len(specimens)), "specimen_id": specimens, "requested_at": times})
+
+
+def _documents():
+    random = np.random.default_rng(10)
+    words = "İstanbul ΟΔΟΣ οδος Straße STRASSE é e\u0301 漢字 x1y a_b it's ǅ Ⅷ ½ \uff41 \U00010400 the THE The".split()
+    texts = [" ".join(random.choice(words, random.integers(1, 30))) for _ in range(70)]
+    texts += [None, "", "12 34", texts[0], texts[0], "the " * 50_000]
+    return pa.table({"doc_id": _ids(len(texts)), "text": texts})

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import cache, cached_property
+from itertools import groupby
 from types import SimpleNamespace
 
 import numpy as np
@@ -430,3 +431,49 @@ class Expected(Tables):
         lost = varies * np.mean((centred - centred @ components @ np.linalg.pinv(components)) ** 2, axis=0)
         share = lost / np.where(varies, variance, np.nan)
         return frame(feature=range(4096), variance=variance, lost_variance=lost, lost_share=share)
+
+    def downdate_model(self):
+        withdrawn = set(field(self.table("withdrawals"), "specimen_id")) - {None}
+        rows = matrix([row for row in self.observations if row.specimen_id not in withdrawn])
+        fit, counts = formulas.fit(rows, 3), {"n_rows": len(rows), "n_removed": len(self.rows) - len(rows)}
+        return frame(feature=range(16), mean=rows.mean(axis=0), c=fit.components, noise_variance=fit.noise, **counts)
+
+    def align_models(self):
+        target, aligned = formulas.axes(self.rows) * np.sqrt(formulas.spectrum(self.rows)[0][:3]), []
+        for model in self.table("site_models"):
+            if complete_matrix(model.components, 16):
+                left, overlaps, right = np.linalg.svd(np.transpose(model.components) @ target, full_matrices=False)
+                turned = model.components @ left @ right
+                figures = len(left), np.linalg.norm(turned - target) / np.linalg.norm(target)
+                if overlaps.min() > 1e-9:
+                    aligned += [(model.model_id, at, model.site_id, *row, *figures) for at, row in enumerate(turned)]
+        return records(aligned, "model_id feature site_id a0 a1 a2 dim residual")
+
+    def reduce_documents(self):
+        docs = self.table("documents")
+        runs = (groupby(doc.text or "", str.isalpha) for doc in docs)
+        bags = [Counter("".join(run).lower() for is_term, run in own if is_term) for own in runs]
+        holders = Counter(term for bag in bags for term in bag)
+        terms = sorted(term for term, count in holders.items() if 1000 * count >= len(docs))
+        counts = np.zeros((len(docs), len(terms) + 1))
+        features = defaultdict(lambda: -1, zip(terms, range(len(terms))))
+        for row, bag in zip(counts, bags):
+            row[[features[term] for term in bag]] = list(bag.values())
+        rows = counts[:, :-1] * np.log([len(docs) / holders[term] for term in terms])
+        rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-300)
+        n_terms = np.count_nonzero(counts[:, :-1], axis=1)
+        return frame(doc_id=field(docs, "doc_id"), n_terms=n_terms, c=rows @ formulas.fit(rows, 3).components)
+
+    def compress_wide_profiles(self):
+        values, axes = formulas.spectrum(self.levels)
+        flat, mean = axes[:, :8][:, values[:8] > 1e-6], self.levels.mean(axis=0)
+        errors = mean + (self.levels - mean) @ flat @ flat.T - self.levels
+        patched = np.abs(errors) > 10
+        errors[patched] = 0
+        figures = {"max_error": np.abs(errors).max(axis=1), "sq_error": (errors**2).sum(axis=1)}
+        return frame(
+            profile_id=field(self.profiles, "profile_id"),
+            n_patched=patched.sum(axis=1),
+            restored_sum=(self.levels + errors).sum(axis=1),
+            **{name: figure * (figure >= 1e-6) for name, figure in figures.items()},
+        )
