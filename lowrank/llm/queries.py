@@ -108,10 +108,20 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What every document loses when all repeated strings of 400 bytes go, and a digest of what it keeps."""
+    """What every document loses when all repeated strings of 400 bytes go, and the ``text`` that it keeps.
+
+    The digest is of the kept bytes. In ``text``, what is left of a character that a cut divides reads as U+FFFD.
+    """
     found = repeats.find_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"), length=400)
-    n_spans, digest = F.size("spans").cast("bigint"), F.sha2("kept", 256)
-    return found.select("doc_id", "n_bytes", "n_removed", n_spans.alias("n_spans"), digest.alias("kept_sha256"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        "spans",
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+    )
 
 
 def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:

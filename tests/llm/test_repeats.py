@@ -97,7 +97,7 @@ def test_a_table_of_nothing_but_null_texts(spark):
 def test_query_matches_brute_force(spark, tables):
     rows = table_rows(tables, "documents", "doc_id", "text")
     expected = [
-        (doc_id, n_bytes, n_removed, len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, n_bytes, n_removed, spans, kept in brute_force(rows, 400)
+        (*sizes, len(spans), hashlib.sha256(kept).hexdigest(), spans, kept.decode(errors="replace"))
+        for *sizes, spans, kept in brute_force(rows, 400)
     ]
-    assert bag(queries.repeated_passages(spark, tables).collect()) == bag(expected)
+    assert sorted(queries.repeated_passages(spark, tables).collect()) == sorted(expected)
