@@ -26,7 +26,7 @@ from lowrank.sources.matrix_files import (
     scan_matrix,
     survey_matrix,
     write_components,
-    write_matrix,
+    write_in_input_order,
 )
 from lowrank.sources.records import save_model
 from lowrank.sources.split_sink import sift_by_split
@@ -57,7 +57,7 @@ def reduce_file(
     with nullcontext(matrix.rows) if moments else cached(matrix.rows) as rows:
         model = fit_matrix(moments, settings) if moments else fit(rows, settings, width=matrix.width)
         with side_jobs(spark) as start:
-            start(write_matrix, project(rows, model.components), paths.reduced, "reduced", "line_id", single_file)
+            start(write_in_input_order, project(rows, model.components), paths.reduced, "reduced", single_file)
             if not strict:
                 start(write_table, matrix.rejected, paths.quarantine)
             save_model(spark, model, paths.model)
@@ -107,7 +107,7 @@ def apply_components(
     files, width = TextFiles(spark, source), len(components)
     if single_file:
         rows = survey_matrix(files, width).screen(paths.quarantine, strict)
-        write_matrix(project(rows, components), paths.reduced, "reduced", "line_id", single_file)
+        write_in_input_order(project(rows, components), paths.reduced, "reduced", single_file)
         return
     lines = diagnose_lines(scan_matrix(files, width).lines, width)
     reduced = project(lines.withColumn("features", F.when(is_row(width), F.col("features"))), components)
@@ -129,7 +129,7 @@ def reduce_each_file(
     """
     paths = new_outputs(spark, output, "models", "unfitted", "reduced", "quarantine")
     matrices, files = read_matrices(spark, source)
-    rows = matrices.screen(paths.quarantine, strict)
+    rows = matrices.stored().screen(paths.quarantine, strict)
     models = fit_listed_groups(rows, files, "file_name", settings, paths.models, paths.unfitted)
     return reduce_by_group(rows, models, "file_name", settings.dim, paths.reduced)
 

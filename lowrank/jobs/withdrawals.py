@@ -7,7 +7,6 @@ from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lowrank.errors import StateMismatchError
 from lowrank.linalg.em import fit_matrix

@@ -85,9 +85,12 @@ def bad_lines(parsed: DataFrame, width: Column | int | None) -> DataFrame:
 
 def matrix_shapes(parsed: DataFrame) -> DataFrame:
     """Per file: its lines, its rows and their width, the range of numeric widths, and whether all is well."""
-    by_width = parsed.groupBy("file_name", F.array_size("features").alias("width")).agg(
-        F.count("*").alias("n"), F.min("line_id").alias("first_line")
-    )
+    return shapes_from_counts(parsed.withColumns({"width": F.array_size("features"), "n": F.lit(1)}))
+
+
+def shapes_from_counts(counts: DataFrame) -> DataFrame:
+    """``matrix_shapes`` for rows that each stand for ``n`` lines of one ``width``, from their ``line_id`` on."""
+    by_width = counts.groupBy("file_name", "width").agg(F.sum("n").alias("n"), F.min("line_id").alias("first_line"))
     first_numeric = F.when(F.col("width").isNotNull(), F.col("first_line"))
     shapes = by_width.groupBy("file_name").agg(
         F.sum("n").alias("n_lines"),

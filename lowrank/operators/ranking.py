@@ -12,16 +12,15 @@ ROW_BITS = 16
 COUNT_BITS = 24
 
 
-def number_rows(df: DataFrame, keys: Sequence[str], order_by: str, name: str, id_bits: int = 64) -> DataFrame:
+def number_rows(df: DataFrame, keys: Sequence[str], order_by: str, name: str) -> DataFrame:
     """Number the rows of each group from 0, by an integer column that is unique within the group.
 
     A plain ``row_number`` would sort a whole group in one task. Here rows are numbered within short
     ranges of ids, and each range is offset by the rows in the ranges before it, which are added up
-    in the same way. ``id_bits`` says how large the ids get; smaller ids need fewer levels. ``df``
-    is read more than once.
+    in the same way. ``df`` is read more than once.
     """
     weighted = df.withColumns({"_id": F.col(order_by).cast("bigint"), "_weight": F.lit(1)})
-    return _weight_before(weighted, list(keys), id_bits, ROW_BITS).select(*df.columns, F.col("_before").alias(name))
+    return _weight_before(weighted, list(keys), 64, ROW_BITS).select(*df.columns, F.col("_before").alias(name))
 
 
 def _weight_before(df: DataFrame, keys: list[str], id_bits: int, window_bits: int) -> DataFrame:

@@ -27,7 +27,7 @@ from lowrank.linalg.moments import Sweep
 from lowrank.operators.aggregate import merge_down
 from lowrank.operators.joins import join_lookup
 from lowrank.operators.matrix import DenseBlock
-from lowrank.session import materialize
+from lowrank.session import cached, materialize
 
 # The most cells of a group that one task fits on its own (64 MiB), and the cells in a block of rows.
 GATHERED_CELLS = 1 << 23
@@ -92,11 +92,12 @@ def fit_wide_groups(
     fits = map_batches(groups, lambda batches: _pack(start(batches)), _PACKED)
     small, large = _deliver(fits.where("NOT open"), blocks.where("NOT open"), finish), materialize(fits.where("open"))
     sizes = F.sum(F.length("packed")).alias("total"), F.max(F.length("packed")).alias("largest")
-    while (n_bytes := large.where("open").agg(*sizes).first()).total:
-        asking = large.where("open").select("group", F.col("packed").alias("fit"))
-        paired = join_lookup(blocks, asking, ["group"], lookup_bytes=n_bytes.total, rows_per_salt=BLOCKS_PER_SALT)
-        partials = map_batches(paired, lambda batches: _pack(_sweeps(batches)), _PACKED)
-        large = materialize(_deliver(large, merge_down(partials, ["group"], _merge_runs, n_bytes.largest), step))
+    with cached(blocks.where("open")) as shared:
+        while (n_bytes := large.where("open").agg(*sizes).first()).total:
+            asking = large.where("open").select("group", F.col("packed").alias("fit"))
+            paired = join_lookup(shared, asking, ["group"], lookup_bytes=n_bytes.total, rows_per_salt=BLOCKS_PER_SALT)
+            partials = map_batches(paired, lambda batches: _pack(_sweeps(batches)), _PACKED)
+            large = materialize(_deliver(large, merge_down(partials, ["group"], _merge_runs, n_bytes.largest), step))
     return small.union(large).join(groups.select("group", "key"), "group").select("key", "packed")
 
 

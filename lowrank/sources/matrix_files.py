@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from lowrank.errors import BadInputError
 from lowrank.functions.text import join_decimals
 from lowrank.functions.vectors import is_finite
-from lowrank.operators.joins import join_lookup
+from lowrank.operators.joins import LISTING_BROADCAST_BYTES, join_lookup
 from lowrank.operators.matrix_text import (
     bad_lines,
     is_row,
     matrix_rows,
-    matrix_shapes,
     parse_rows,
+    shapes_from_counts,
     usual_width,
     without_row_text,
 )
@@ -52,6 +52,10 @@ class TextMatrix:
         """Every other line, unchanged, with its place and what is wrong with it."""
         return bad_lines(self.lines if self.suspects is None else self.suspects, self.width).select(*QUARANTINE_COLUMNS)
 
+    def stored(self) -> TextMatrix:
+        """With the parsed lines checkpointed, for a job that would otherwise parse them many times."""
+        return replace(self, lines=materialize(self.lines))
+
     def require_clean(self) -> None:
         """Fail on the first bad line, if there is one."""
         require_none(self.rejected)
@@ -101,25 +105,37 @@ def scan_matrix(files: TextFiles, width: int | None, suspects: DataFrame | None
 
 
 def read_matrices(spark: SparkSession, path: str) -> tuple[TextMatrix, DataFrame]:
-    """Read each file under ``path`` as a matrix of its own width. Also gives each file's ``n_rows`` and ``n_cols``."""
-    lines, _ = TextFiles(spark, path).store(parse_rows)
-    files = materialize(matrix_shapes(lines).select("file_name", "n_rows", "n_cols"))
-    measured = join_lookup(lines, files.drop("n_rows"), ["file_name"], reused=True, together="split_no")
-    return TextMatrix(measured, F.col("n_cols")), files
+    """Read each file under ``path`` as a matrix of its own width. Also gives each file's ``n_rows`` and ``n_cols``.
+
+    One scan counts the lines of every width. Each use of the matrices reads the files again.
+    """
+
+    def by_width(lines: DataFrame) -> DataFrame:
+        width = F.array_size("features").alias("width")
+        return condensed(parse_rows(lines), F.lit(False), width).withColumn("n", F.col("_lines"))
+
+    source = TextFiles(spark, path)
+    counts, _ = source.store(by_width)
+    files = materialize(shapes_from_counts(counts).select("file_name", "n_rows", "n_cols"))
+    options = {"broadcast_bytes": LISTING_BROADCAST_BYTES, "reused": True, "together": "split_no"}
+    lines = join_lookup(source.lines(), files.drop("n_rows"), ["file_name"], **options)
+    return TextMatrix(without_row_text(parse_rows(lines), F.col("n_cols")), F.col("n_cols")), files
 
 
 def write_matrix(
     df: DataFrame, path: str, column: str = "features", order_by: str | None = None, single_file: bool = False
 ) -> None:
-    """Write a column of vectors to a new folder as text that reads back without loss.
-
-    Ordering costs a shuffle, except by ``line_id`` for rows that still have the ``split_no`` they were read with.
-    """
+    """Write a column of vectors to a new folder as text that reads back without loss. Ordering costs a shuffle."""
     storage.require_absent(df.sparkSession, path)
-    if order_by == "line_id" and "split_no" in df.columns and not single_file:
-        write_by_split(df, path, join_decimals(F.col(column)))
+    write_lines(df, path, join_decimals(F.col(column)), order_by, single_file)
+
+
+def write_in_input_order(rows: DataFrame, path: str, column: str = "features", single_file: bool = False) -> None:
+    """``write_matrix`` for rows that are still in the tasks that read them. Only a ``single_file`` needs a shuffle."""
+    if single_file:
+        write_matrix(rows, path, column, "line_id", single_file)
     else:
-        write_lines(df, path, join_decimals(F.col(column)), order_by, single_file)
+        write_by_split(rows, path, join_decimals(F.col(column)))
 
 
 def export_table(df: DataFrame, path: str) -> None:

@@ -86,11 +86,11 @@ def with_ordinals(scan: DataFrame) -> DataFrame:
     return scan.withColumns({"_ordinal": F.monotonically_increasing_id(), "_bytes": F.octet_length("line")})
 
 
-def condensed(lines: DataFrame, wanted: Column) -> DataFrame:
-    """The ``wanted`` lines, and per split a null line that stands for the ``_lines`` and ``_bytes`` of the rest."""
+def condensed(lines: DataFrame, wanted: Column, *kinds: Column) -> DataFrame:
+    """The ``wanted`` lines. For the others, a null line per split and kind holds their ``_lines`` and ``_bytes``."""
     kept = F.when(wanted, F.col("_ordinal")).alias("_kept"), F.when(wanted, F.col("line")).alias("line")
     sizes = F.min("_ordinal").alias("_ordinal"), F.count("*").alias("_lines"), F.sum("_bytes").alias("_bytes")
-    return lines.groupBy(*SPLIT, "_file_bytes", *kept).agg(*sizes).drop("_kept")
+    return lines.groupBy(*SPLIT, "_file_bytes", *kept, *kinds).agg(*sizes).drop("_kept")
 
 
 class SplitTable:

@@ -45,7 +45,7 @@ class TextFiles:
         return self._scan.select("line")
 
     def lines(self) -> DataFrame:
-        """The numbered lines, read from the files on each use. A first scan counts them, unless ``store`` has."""
+        """The numbered lines, read from the files on each use. A scan counts them first, unless one has."""
         self._splits = self._splits or SplitTable(with_ordinals(self._scan))
         return self._splits.numbered(with_ordinals(self._scan))
 
@@ -70,19 +70,21 @@ class TextFiles:
 
         Both are conditions on ``line``, and a last line must be wanted. Every file has a row for its
         line 0, whose text is null unless it is wanted. A large file is read only as far as its head.
-        Small files, and large ones whose head does not end early, are skimmed split by split.
+        Small files, and large ones whose head does not end early, are skimmed split by split. If all
+        are small, that also counts them for ``lines``.
         """
         is_large = F.col("_file_bytes") > HEAD_BYTES
-        heads = condensed(with_ordinals(self._scan.where(~is_large)), wanted)
         if self._scan.where(is_large).rdd.getNumPartitions():
             starts = self._starts(is_large, wanted, last)
             ends = starts.groupBy("_path").agg(F.bool_or(_ends_head(last)).alias("ended"))
             unended = F.col("_path").isin([path for path, _ in ends.where("NOT ended").collect()])
-            skimmed = condensed(with_ordinals(self._scan.where(unended)), wanted)
-            heads = heads.union(starts.where(~unended)).union(skimmed)
-        heads = materialize(heads)
-        numbered = SplitTable(heads, matters=F.col("line").isNotNull()).numbered(heads)
-        return numbered.where("line IS NOT NULL OR line_no = 0").select("file_name", "line_no", "line")
+            skimmed = condensed(with_ordinals(self._scan.where(~is_large | unended)), wanted)
+            heads = materialize(skimmed.union(starts.where(~unended)))
+            splits = SplitTable(heads, matters=F.col("line").isNotNull())
+        else:
+            heads = materialize(condensed(with_ordinals(self._scan), wanted))
+            splits = self._splits = SplitTable(heads)
+        return splits.numbered(heads).where("line IS NOT NULL OR line_no = 0").select("file_name", "line_no", "line")
 
     def _starts(self, chosen: Column, wanted: Column, last: Column) -> DataFrame:
         """The condensed first lines of the ``chosen`` files, each from a task of its own that breaks off."""
