@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
+# A fit has converged when no parameter can lower the penalised loss by more than this per unit, in nats.
+TOLERANCE = 0.05
+MAX_STEPS = 2000
+
+# The earlier steps from which the curvature is estimated.
+_MEMORY = 20
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -46,33 +56,92 @@ def gradients(scores: np.ndarray, thresholds: np.ndarray, grades: np.ndarray) ->
     return too_high - too_low, by_edge[1:-1]
 
 
+def loss(scores: np.ndarray, thresholds: np.ndarray, grades: np.ndarray) -> float:
+    """The negative log-likelihood, in the same factors as its ``gradients``."""
+    edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
+    outside = np.logaddexp(0, scores - edges[grades + 1]) + np.logaddexp(0, edges[grades] - scores)
+    return float(np.sum(outside - np.log(-np.expm1(-np.diff(edges)))[grades]))
+
+
+class OrdinalFit(NamedTuple):
+    weights: np.ndarray
+    thresholds: np.ndarray
+    converged: bool
+
+
 def fit_ordinal(
-    features: SparseRows, grades: np.ndarray, *, l1: float = 1.0, l2: float = 0.01, steps: int = 300
-) -> tuple[np.ndarray, np.ndarray]:
+    features: SparseRows, grades: np.ndarray, *, l1: float = 1.0, l2: float = 0.01, start: OrdinalFit | None = None
+) -> OrdinalFit:
     """The weights and thresholds for ``grades`` from 0, under an elastic-net penalty on the weights.
 
-    Steps are proximal AdaGrad with momentum, which gives rare words as much room as frequent ones. The
-    thresholds are a first value and the logarithms of the gaps after it, so they stay in order.
+    The thresholds are a first value and the logarithms of the gaps after it, so they stay in order.
+    A ``start`` with another number of thresholds gives only its weights.
     """
     n_weights, n_thresholds = features.n_columns, int(grades.max(initial=0))
-    at_most = np.cumsum(np.bincount(grades, minlength=1) + 0.5)
-    start = np.log(at_most[:-1] / (at_most[-1] - at_most[:-1]))
-    point = np.concatenate([np.zeros(n_weights), start[:1], np.log(np.diff(start))])
-    is_weight = np.arange(len(point)) < n_weights
+    if not n_thresholds:
+        return OrdinalFit(np.zeros(n_weights), np.zeros(0), True)
+    at_most = np.cumsum(np.bincount(grades) + 0.5)
+    prior = np.log(at_most[:-1] / (at_most[-1] - at_most[:-1]))
+    first = start.thresholds if start and len(start.thresholds) == n_thresholds else prior
+    point = np.concatenate([start.weights if start else np.zeros(n_weights), first[:1], np.log(np.diff(first))])
 
     def unpack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weights, first, log_gaps = np.split(values, [n_weights, n_weights + 1])
-        return weights, np.cumsum(np.append(first, np.exp(log_gaps)))
+        weights, lowest, log_gaps = np.split(values, [n_weights, n_weights + 1])
+        return weights, np.cumsum(np.append(lowest, np.exp(log_gaps)))
 
-    ahead, squares = point, np.ones(len(point))
-    for _ in range(steps if n_thresholds else 0):
-        weights, thresholds = unpack(ahead)
-        by_score, by_threshold = gradients(features.times(weights), thresholds, grades)
+    def smooth_part(values: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, thresholds = unpack(values)
+        scores = features.times(weights)
+        by_score, by_threshold = gradients(scores, thresholds, grades)
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.diff(thresholds))
         gradient = np.append(features.transposed_times(by_score) + l2 * weights, by_gap)
-        squares += gradient**2
-        rates = 0.3 / np.sqrt(squares)
-        moved = ahead - rates * gradient
-        moved = np.sign(moved) * np.maximum(np.abs(moved) - rates * l1 * is_weight, 0)
-        point, ahead = moved, moved + 0.9 * (moved - point)
-    return unpack(point)
+        return loss(scores, thresholds, grades) + l2 / 2 * weights @ weights, gradient
+
+    with np.errstate(all="ignore"):
+        point, converged = _minimise(smooth_part, l1 * (np.arange(len(point)) < n_weights), point)
+    return OrdinalFit(*unpack(point), converged)
+
+
+def _minimise(
+    smooth_part: Callable[[np.ndarray], tuple[float, np.ndarray]], penalties: np.ndarray, point: np.ndarray
+) -> tuple[np.ndarray, bool]:
+    """Orthant-wise quasi-Newton descent (Andrew and Gao, 2007) on a smooth function plus ``penalties`` · |point|."""
+    value, gradient = smooth_part(point)
+    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_MEMORY)
+    for _ in range(MAX_STEPS):
+        slope = gradient + np.where(point != 0, penalties * np.sign(point), np.clip(-gradient, -penalties, penalties))
+        if np.abs(slope).max() <= TOLERANCE:
+            return point, True
+        # A weight at zero may only leave it downhill, and no weight may cross zero within a step.
+        signs, is_free = np.where(point != 0, np.sign(point), -np.sign(slope)), (point != 0) | (slope != 0)
+        direction = -_inverse_curvature_times(slope, [(step * is_free, change * is_free) for step, change in history])
+        for size in 0.5 ** np.arange(40):
+            trial = point + size * direction
+            trial[(penalties > 0) & (np.sign(trial) != signs)] = 0
+            new_value, new_gradient = smooth_part(trial)
+            gain = value - new_value + penalties @ (np.abs(point) - np.abs(trial))
+            if gain > max(1e-4 * slope @ (point - trial), 0):
+                history.append((trial - point, new_gradient - gradient))
+                point, value, gradient = trial, new_value, new_gradient
+                break
+        else:
+            if not history:
+                break
+            history.clear()
+    return point, False
+
+
+def _inverse_curvature_times(vector: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The two-loop recursion of L-BFGS over the steps and their changes of gradient."""
+    pairs = [(step, change, step @ change) for step, change in history if step @ change > 0]
+    if not pairs:
+        return vector / np.abs(vector).max()
+    shares = []
+    for step, change, curvature in reversed(pairs):
+        shares.append(step @ vector / curvature)
+        vector = vector - shares[-1] * change
+    _, latest, curvature = pairs[-1]
+    vector = vector * curvature / (latest @ latest)
+    for (step, change, curvature), share in zip(pairs, reversed(shares)):
+        vector = vector + (share - change @ vector / curvature) * step
+    return vector

@@ -3,13 +3,19 @@
 Features are the words of a text and their first four and six bytes, which stand in for stems in any
 language. A feature's value grows with the logarithm of its count and is not divided by the length
 of the text, so an insult does not get lost in a long document. One weight vector serves all grades.
+
+Every feature of the labelled texts takes part, and the L1 penalty alone decides which get a weight.
+The executors sum the gradient over all of them. Those that would lower the loss join a working set,
+whose weights are then fitted, until no other feature would.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
-from dataclasses import dataclass, fields
+import pickle
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,74 +23,98 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lowrank.functions.kernels import Batches, map_batches
-from lowrank.llm.arrays import Tally, find_sorted, list_array, list_parts, owners_of, resized
+from lowrank.llm.arrays import Tally, find_sorted, owners_of, resized
 from lowrank.llm.frames import stored, whole_text
-from lowrank.llm.ordinal import SparseRows, exceedance, fit_ordinal
+from lowrank.llm.ordinal import TOLERANCE, OrdinalFit, SparseRows, exceedance, fit_ordinal, gradients
 from lowrank.llm.words import AT_PUNCTUATION, Words
 
 STEM_BYTES = (4, 6)
 
-_SLICE_BYTES = 4 << 20
+# The working set grows by this many features at a time, or by as many as it has, at most this often.
+LEAST_GROWTH = 512
+MAX_PASSES = 50
+
+_SLICE_BYTES = 2 << 20
 _FILTER_BITS = 20
 _SEVERITY = "doc_id bigint, toxic boolean, toxic_probability double, expected_severity double, grade int"
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """``features`` are ascending hashes, with one weight each. Grades run from 0 to the number of ``thresholds``."""
+    """``features`` are ascending hashes, with one weight each. Grades run from 0 to the number of ``thresholds``.
+
+    ``converged`` says that the fit reached the optimum over all features, those without a weight included.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
+    converged: bool = True
 
     def to_json(self) -> str:
-        return json.dumps({field.name: getattr(self, field.name).tolist() for field in fields(self)})
+        return json.dumps({name: np.asarray(value).tolist() for name, value in vars(self).items()})
 
     @classmethod
     def from_json(cls, text: str) -> SeverityModel:
         saved = json.loads(text)
-        return cls(np.array(saved["features"], np.uint64), np.array(saved["weights"]), np.array(saved["thresholds"]))
+        numbers = np.array(saved["features"], np.uint64), np.array(saved["weights"]), np.array(saved["thresholds"])
+        return cls(*numbers, saved.get("converged", True))
 
 
 def fit_severity(
-    docs: DataFrame,
-    grades: DataFrame,
-    *,
-    max_rows: int = 25_000,
-    max_features: int = 2048,
-    split_top_grade: bool = False,
+    docs: DataFrame, grades: DataFrame, *, max_rows: int = 25_000, l1: float = 1.0, split_top_grade: bool = False
 ) -> SeverityModel:
     """Fit to the ``docs`` (``doc_id``, ``text``) that ``grades`` (``doc_id``, ``grade``) covers. Grade 0 is harmless.
 
-    The sample is the ``max_rows`` labelled ids with the least hashes. Spark picks the ``max_features``
-    features that tell most about the grade in it, and only their values are gathered for the
-    fit. An id or a text that is labelled twice counts once, with its highest grade. Null ids and null
-    or negative grades are left out. Without a grade above 0 the model calls everything harmless.
+    The sample is the ``max_rows`` labelled ids with the least hashes. Its texts stay on the executors,
+    and only the counts of the working set's features are gathered. A greater ``l1`` gives fewer features
+    a weight. An id or a text that is labelled twice counts once, with its highest grade. Null ids and
+    null or negative grades are left out. Without a grade above 0, as with empty tables, the model calls
+    everything harmless.
 
     For labels that only say yes or no, ``split_top_grade`` adds a grade: the half of the top grade
-    that a first fit finds worse moves up, and the model is fitted again.
+    that a first fit finds worse moves up, and the model is fitted again. The two upper grades then
+    show the weight of the evidence, not a severity that anybody has judged.
     """
     labelled = grades.where(F.col("doc_id").isNotNull() & (F.col("grade") >= 0))
     highest = F.max(F.col("grade").cast("bigint")).alias("grade")
     chosen = labelled.groupBy("doc_id").agg(highest).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     texts = docs.select("doc_id", whole_text().alias("text"))
-    sample = stored(texts.join(F.broadcast(chosen), "doc_id").groupBy("text").agg(highest))
-
-    features = _telling_features(sample, max_features)
-    matrix, known = _gather(sample, features, max_rows)
-    weights, thresholds = fit_ordinal(matrix, known)
-    if split_top_grade and len(thresholds):
-        scores, is_top = matrix.times(weights), known == len(thresholds)
-        weights, thresholds = fit_ordinal(matrix, known + (is_top & (scores > np.median(scores[is_top]))))
-    return SeverityModel(features[weights != 0], weights[weights != 0], thresholds)
+    sample = _Sample(texts.join(F.broadcast(chosen), "doc_id").groupBy("text").agg(highest), max_rows)
+
+    known = sample.grades
+    model, scores = _fit(sample, known, l1, SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)))
+    if split_top_grade and len(model.thresholds):
+        is_top = known == len(model.thresholds)
+        model, _ = _fit(sample, known + (is_top & (scores > np.median(scores[is_top]))), l1, model)
+    return model
+
+
+def _fit(sample: _Sample, grades: np.ndarray, l1: float, start: SeverityModel) -> tuple[SeverityModel, np.ndarray]:
+    """The model, and the scores that it gives the sample."""
+    features, fit = start.features, OrdinalFit(start.weights, start.thresholds, False)
+    for _ in range(MAX_PASSES):
+        matrix = sample.columns(features)
+        fit = fit_ordinal(matrix, grades, l1=l1, start=fit)
+        scores, is_used = matrix.times(fit.weights), fit.weights != 0
+        by_score, _ = gradients(scores, fit.thresholds, grades)
+        added = sample.steepest(by_score, l1 + TOLERANCE, max(LEAST_GROWTH, int(is_used.sum())), features)
+        model = SeverityModel(features[is_used], fit.weights[is_used], fit.thresholds, fit.converged and not len(added))
+        if not len(added):
+            break
+        places = np.searchsorted(model.features, added)
+        features = np.insert(model.features, places, added)
+        fit = fit._replace(weights=np.insert(model.weights, places, 0))
+    return model, scores
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """Per row: ``doc_id``, ``toxic``, ``toxic_probability``, ``expected_severity`` and the median ``grade``.
 
-    A document is toxic if a grade above 0 is more likely than not. A null or empty text gets what the
-    thresholds alone give. Repeated rows and null ids are scored like others, and other columns are
-    ignored. Nothing is shuffled.
+    A document is toxic if a grade above 0 is more likely than not, so a score exactly on a threshold
+    gets the lower grade. A null or empty text gets what the thresholds alone give. Repeated rows and
+    null ids are scored like others, other columns are ignored, and an empty table gives an empty
+    result. Nothing is shuffled, and one text needs about 20 times its size in memory.
     """
 
     def score(batches: Batches) -> Batches:
@@ -127,45 +157,79 @@ def feature_values(texts: pa.Array, features: np.ndarray) -> SparseRows:
     return SparseRows(len(texts), len(features), *np.divmod(cells, max(len(features), 1)), np.log2(1 + counts))
 
 
-def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
-    """The features whose texts differ most from all texts in their grades, by chi-squared. Each needs two texts."""
-    grade_sizes = dict(sample.groupBy("grade").count().collect())
-    n_texts = sum(grade_sizes.values())
-    if len(grade_sizes) < 2:
-        return np.zeros(0, np.uint64)
-
-    def count(batches: Batches) -> Batches:
-        for rows in resized(batches, "text", _SLICE_BYTES):
-            for owners, hashes in _occurrences(rows["text"]):
-                tally, grades = Tally(hashes), rows["grade"].to_numpy()[owners]
-                once = tally.first_in_owner(owners).astype(np.int64)
-                counts = {f"n_{grade}": tally.totals(once * (grades == grade)) for grade in grade_sizes}
-                yield pa.record_batch({"feature": tally.keys.view(np.int64)} | counts)
-
-    n = sum(F.sum(f"n_{grade}") for grade in grade_sizes)
-    expected = {grade: n * size / n_texts for grade, size in sorted(grade_sizes.items())}
-    surprise = sum((F.sum(f"n_{grade}") - usual) ** 2 / usual for grade, usual in expected.items())
-    schema = ", ".join(["feature bigint", *(f"n_{grade} bigint" for grade in grade_sizes)])
-    ranked = map_batches(sample, count, schema).groupBy("feature").agg(n.alias("n"), surprise.alias("surprise"))
-    best = ranked.where("n > 1").orderBy(F.desc("surprise"), "feature").limit(max_features).collect()
-    return np.sort(np.array([row.feature for row in best], np.int64).view(np.uint64))
-
+class _Counts(NamedTuple):
+    """The ``features`` of the texts with these ``keys``. Each is in ``n_texts`` of them, which follow in ``texts``."""
 
-def _gather(sample: DataFrame, features: np.ndarray, max_rows: int) -> tuple[SparseRows, np.ndarray]:
-    """The sample's feature values and grades, in an order that does not depend on the partitioning."""
+    keys: np.ndarray
+    features: np.ndarray
+    n_texts: np.ndarray
+    texts: np.ndarray
+    counts: np.ndarray
 
-    def reduce(batches: Batches) -> Batches:
-        for rows in resized(batches, "text", _SLICE_BYTES):
-            matrix = feature_values(rows["text"], features)
-            offsets = np.searchsorted(matrix.rows, np.arange(len(rows) + 1))
-            columns, values = matrix.columns.astype(np.int32), matrix.values.astype(np.float32)
-            entries = {"columns": list_array(offsets, columns), "values": list_array(offsets, values)}
-            yield pa.record_batch({"key": rows["key"], "grade": rows["grade"]} | entries)
-
-    schema = "key bigint, grade bigint, columns array<int>, values array<float>"
-    reduced = map_batches(sample.withColumn("key", F.xxhash64("text")), reduce, schema)
-    table = reduced.orderBy("key").limit(max_rows).toArrow()
-    offsets, columns = list_parts(table["columns"].combine_chunks())
-    values = list_parts(table["values"].combine_chunks())[1].astype(np.float64)
-    matrix = SparseRows(len(table), len(features), owners_of(offsets), columns.astype(np.int64), values)
-    return matrix, table["grade"].to_numpy()
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> _Counts:
+        owners, hashes = map(np.concatenate, zip(*_occurrences(rows["text"])))
+        tally = Tally(hashes)
+        cells, counts = np.unique_counts(tally.spread(np.arange(len(tally.keys))) * len(rows) + owners)
+        numbers = np.bincount(cells // len(rows)), cells % len(rows), counts
+        narrow = (values.astype(np.min_scalar_type(values.max(initial=0))) for values in numbers)
+        return cls(rows["key"].to_numpy(), tally.keys, *narrow)
+
+    def entries(self, sampled: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per entry of a ``sampled`` text: its place among those keys, its place among the features, and its count."""
+        rows, is_sampled = find_sorted(sampled, self.keys)
+        kept = is_sampled[self.texts]
+        return rows[self.texts[kept]], np.repeat(np.arange(len(self.features)), self.n_texts)[kept], self.counts[kept]
+
+
+class _Sample:
+    """The counts of all features in some graded texts, stored in blocks. Rows are in the order of the texts' hashes."""
+
+    def __init__(self, texts: DataFrame, max_rows: int):
+        def pack(batches: Batches) -> Batches:
+            for rows in resized(batches, "text", _SLICE_BYTES):
+                listed = pa.ListArray.from_arrays([0, len(rows)], rows.select(["key", "grade"]).to_struct_array())
+                yield pa.record_batch({"rows": listed, "counts": [pickle.dumps(_Counts.of(rows), protocol=5)]})
+
+        schema = "rows array<struct<key: bigint, grade: bigint>>, counts binary"
+        self._blocks = stored(map_batches(texts.withColumn("key", F.xxhash64("text")), pack, schema))
+        listed = self._blocks.select(F.inline("rows")).orderBy("key").limit(max_rows).toArrow()
+        self._keys, self.grades = listed["key"].to_numpy(), listed["grade"].to_numpy()
+
+    def columns(self, features: np.ndarray) -> SparseRows:
+        """The values of these features, in an order that does not depend on the partitioning."""
+        keys = self._keys
+
+        def select(block: _Counts) -> dict[str, np.ndarray]:
+            (rows, own, counts), (columns, is_wanted) = block.entries(keys), find_sorted(features, block.features)
+            wanted = is_wanted[own]
+            return {"cell": rows[wanted] * len(features) + columns[own[wanted]], "n": counts[wanted].astype(np.int32)}
+
+        cells = self._from_blocks(select, "cell bigint, n int").where(F.lit(len(features) > 0))
+        found = cells.toArrow().sort_by("cell")
+        places = np.divmod(found["cell"].to_numpy(), max(len(features), 1))
+        return SparseRows(len(keys), len(features), *places, np.log2(1 + found["n"].to_numpy()))
+
+    def steepest(self, by_score: np.ndarray, least: float, count: int, excluded: np.ndarray) -> np.ndarray:
+        """Up to ``count`` features whose gradient exceeds ``least``: those where it is largest for their frequency."""
+        keys = self._keys
+
+        def gradient(block: _Counts) -> dict[str, np.ndarray]:
+            rows, own, counts = block.entries(keys)
+            sums = np.bincount(own, by_score[rows] * np.log2(1.0 + counts), len(block.features)).astype(np.float64)
+            columns = {"feature": block.features.view(np.int64), "slope": sums, "n": block.n_texts.astype(np.int32)}
+            is_new = ~find_sorted(excluded, block.features)[1]
+            return {name: values[is_new] for name, values in columns.items()}
+
+        partial = self._from_blocks(gradient, "feature bigint, slope double, n int")
+        summed = partial.groupBy("feature").agg(F.abs(F.sum("slope")).alias("slope"), F.sum("n").alias("n"))
+        promise = F.round(F.col("slope") / F.sqrt("n"), 6)
+        chosen = stored(summed.where(F.col("slope") > least).orderBy(promise.desc(), "feature").limit(count))
+        return np.sort(chosen.toArrow()["feature"].to_numpy().view(np.uint64))
+
+    def _from_blocks(self, function: Callable[[_Counts], dict[str, np.ndarray]], schema: str) -> DataFrame:
+        def apply(batches: Batches) -> Batches:
+            cells = (cell for batch in batches for cell in batch["counts"])
+            return (pa.record_batch(function(pickle.loads(cell.as_buffer()))) for cell in cells)
+
+        return map_batches(self._blocks.select("counts"), apply, schema)

@@ -1,7 +1,14 @@
+import math
+import re
+import string
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lowrank.llm import ordinal, queries, toxicity
+from lowrank.llm.words import Words
 from tests.llm.samples import Prose, bag, documents, table_rows, with_columns, with_odd_rows
 
 # Made up for the test: words that stand for rude, abusive and threatening ones.
@@ -26,6 +33,7 @@ def test_gradients_match_finite_differences():
         above = np.pad(ordinal.exceedance(values[:30], values[30:]), [(0, 0), (1, 1)], constant_values=(1, 0))
         return -np.log(-np.diff(above)[np.arange(30), grades]).sum()
 
+    assert ordinal.loss(point[:30], point[30:], grades) == pytest.approx(loss(point))
     numeric = [(loss(point + step) - loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(33)]
     assert np.concatenate(ordinal.gradients(point[:30], point[30:], grades)) == pytest.approx(numeric, abs=1e-5)
 
@@ -35,7 +43,66 @@ def test_planted_weights_and_thresholds_are_recovered():
     dense, weights, thresholds = generator.random((20_000, 4)) < 0.3, [2, -1, 0.5, 0], [-0.5, 1, 2.5]
     grades = np.searchsorted(thresholds, dense @ weights + generator.logistic(size=20_000))
     fitted = ordinal.fit_ordinal(ordinal.SparseRows(20_000, 4, *np.nonzero(dense), np.ones(dense.sum())), grades)
-    assert np.concatenate(fitted) == pytest.approx([*weights, *thresholds], abs=0.1)
+    assert np.concatenate(fitted[:2]) == pytest.approx([*weights, *thresholds], abs=0.1)
+    assert fitted.converged
+
+
+def test_a_fit_that_is_cut_short_says_so(monkeypatch):
+    monkeypatch.setattr(ordinal, "MAX_STEPS", 1)
+    rows = np.arange(50)
+    assert not ordinal.fit_ordinal(ordinal.SparseRows(50, 2, rows, rows % 2, np.ones(50)), rows % 2).converged
+
+
+def plain_features(text):
+    """The count of each word, under 0, and of each stem, under its length."""
+    words = re.findall(f"[^\\s{re.escape(string.punctuation)}]+".encode(), (text or "").encode().lower())
+    return Counter((size, word[: size or None]) for word in words for size in (0, 4, 6) if len(word) >= size)
+
+
+def hash_of(size, word):
+    words = Words(pa.array([word]))
+    return int((words.stem_hashes(size)[1] if size else words.hashes())[0])
+
+
+def test_scores_equal_plain_python_and_the_weights_are_optimal_over_all_features(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "LEAST_GROWTH", 8)
+    graded = list(graded_texts(120))
+    rows = with_odd_rows([text for _, text, _ in graded])
+    labels = [(doc_id, grade) for (doc_id, _), (*_, grade) in zip(rows, graded)]
+    model = toxicity.fit_severity(documents(spark, rows[:120]), spark.createDataFrame(labels, GRADES))
+    weights, counts = dict(zip(model.features.tolist(), model.weights)), [plain_features(text) for _, text in rows]
+    weights = {feature: weights.get(hash_of(*feature), 0) for feature in set().union(*counts)}
+    scores = [sum(weights[feature] * math.log2(1 + n) for feature, n in own.items()) for own in counts]
+    above = [[1 / (1 + math.exp(threshold - score)) for threshold in model.thresholds] for score in scores]
+    scored = toxicity.score_severity(documents(spark, rows), model).select("doc_id", "expected_severity").collect()
+    assert bag(scored) == [pytest.approx(row) for row in bag((row[0], sum(own)) for row, own in zip(rows, above))]
+
+    slopes = Counter()
+    for own, chances, (_, grade) in zip(counts, above, labels):
+        residual = sum([1, *chances, 0][grade : grade + 2]) - 1
+        slopes.update({feature: residual * math.log2(1 + n) for feature, n in own.items()})
+    assert model.converged
+    for feature, slope in slopes.items():
+        weight = weights[feature]
+        assert (abs(slope + 0.01 * weight + np.sign(weight)) if weight else abs(slope) - 1) <= ordinal.TOLERANCE
+
+
+def test_thousands_of_offending_words_all_get_a_weight(spark):
+    """The offending words are random letters."""
+    prose = Prose(23, n_words=300)
+    offending = ["".join(prose.random.choices("chjqwxyz", k=9)) for _ in range(2500)]
+    rows = [(n, " ".join(prose.words(12) + [offending[n // 2 % 2500]] * (n % 2))) for n in range(35_000)]
+    docs, labels = documents(spark, rows), spark.range(25_000).selectExpr("id AS doc_id", "id % 2 AS grade")
+    model = toxicity.fit_severity(docs, labels)
+    assert model.converged and len(model.features) > 2048
+    held_out = toxicity.score_severity(docs.where("doc_id >= 25000"), model)
+    assert held_out.where("toxic = (doc_id % 2 = 1)").count() >= 9900
+
+
+def test_a_score_exactly_on_a_threshold_gets_the_lower_grade(spark):
+    model = toxicity.SeverityModel(np.array([hash_of(0, b"ugh")], np.uint64), np.array([2.0]), np.array([0.0, 2.0]))
+    scored = toxicity.score_severity(documents(spark, [(0, "fine"), (1, "Ugh!"), (2, "ugh ugh")]), model)
+    assert bag(scored.select("doc_id", "toxic", "grade").collect()) == [(0, False, 0), (1, True, 1), (2, True, 2)]
 
 
 def test_held_out_grades_are_predicted(spark):
@@ -43,7 +110,7 @@ def test_held_out_grades_are_predicted(spark):
     buried = (1000, f"{Prose(14).text(20_000)} zorkill maulix {Prose(14).text(20_000)}")
     docs = with_columns(documents(spark, [*(row[:2] for row in rows), buried]), "grade key toxic")
     labels = [(doc_id, grade) for doc_id, _, grade in rows[:700]] + [(3, 0), (0, None), (1, -1), (None, 3), (5000, 3)]
-    model = toxicity.fit_severity(docs, spark.createDataFrame(labels, GRADES), max_rows=600, max_features=256)
+    model = toxicity.fit_severity(docs, spark.createDataFrame(labels, GRADES), max_rows=600)
     assert len(model.thresholds) == 3 and np.all(np.diff(model.thresholds) > 0)
     scored = toxicity.score_severity(docs, toxicity.SeverityModel.from_json(model.to_json()))
     scores = {row.doc_id: row for row in scored.collect()}
