@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +14,6 @@ from lowrank.operators.joins import join_lookup
 
 ALLOW, BLOCK = "allow", "block"
 
-# How many frequent tokens a URL in the FP-tree may have. It bounds the work, and no result depends on it.
-TREE_TOKENS = 10
-
 _BLOCKED_ITEM = "verdict=block"
 _MINED = "tokens array<string>, confidence double, support double, index_token string"
 _ADDED = ("host", "path", "rule", "verdict", "mined_rule", "confidence")
@@ -77,18 +73,19 @@ def listed_verdicts(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def mine_block_rules(
-    labelled: DataFrame, *, min_support: float = 0.002, min_confidence: float = 0.95, min_urls: int = 5
+    labelled: DataFrame, *, min_support: float = 0.002, min_confidence: float = 0.95, risk: float = 0.01
 ) -> DataFrame:
     """Find, with FP-growth, all token combinations that predict the ``verdict`` block for a ``url``.
 
-    A rule must fit at least ``min_urls`` blocked URLs and a share ``min_support`` of all labelled ones,
-    and at least ``min_confidence`` of the URLs that it fits must be blocked. A rule is dropped if a
-    part of it is a rule too. Each URL counts once, as blocked if any of its rows says so; rows with
-    a null take no part. Every token of every URL is mined, and rules can have any length.
+    At least ``min_confidence`` of the URLs that a rule fits must be blocked. Those must be a share
+    ``min_support`` of all labelled URLs, and so many that random labels would give any rule at all with
+    a probability of at most ``risk``. So there are no rules if blocked URLs are as common as the
+    confidence asked for, and none for an empty table. A rule is dropped if a part of it is a rule too.
+    Each URL counts once, as blocked if any of its rows says so; rows with a null take no part.
 
-    FP-growth lists every frequent combination, and their number doubles with each token that URLs
-    share. The rules within URLs of more than ``TREE_TOKENS`` frequent tokens are therefore grown one
-    token at a time instead. The result is the same wherever that line is drawn.
+    Every token of every URL is mined, and rules can have any length. FP-growth lists all frequent
+    combinations, whose number doubles with each token that many URLs share. So tokens that only ever
+    occur together are one item, and a rule asks for all of them.
     """
     examples = stored(
         labelled.select("url", "verdict")
@@ -97,90 +94,60 @@ def mine_block_rules(
         .agg(F.bool_or(F.col("verdict") == BLOCK).alias("blocked"))
         .select(F.monotonically_increasing_id().alias("row"), "blocked", url_tokens(F.col("url")).alias("held"))
     )
-    n_urls = examples.count()
-    min_blocked = max(min_urls, math.ceil(min_support * n_urls), 1)
-    if n_urls < min_blocked:
-        return labelled.sparkSession.createDataFrame([], _MINED)
-    evidence = _Evidence(examples, min_blocked, min_confidence)
-    is_long = F.size("held") > TREE_TOKENS
-    trimmed = stored(_with_only(evidence.frequent, examples.where(is_long)))
-    from_tree = evidence.measured(_tree_rules(examples.union(trimmed).where(~is_long), min_blocked, min_confidence))
-    grown = _grown_levels(trimmed.where(is_long & F.col("blocked")), evidence)
-    confident = stored(reduce(DataFrame.unionByName, grown, from_tree).where(evidence.is_confident).distinct())
-
+    n_urls, n_blocked = examples.agg(F.count("*"), F.count_if("blocked")).first()
+    no_rules = labelled.sparkSession.createDataFrame([], _MINED)
+    if not 0 < n_blocked < min_confidence * n_urls:
+        return no_rules
+
+    def fewest_blocked(n_items: int) -> int:
+        log_tries = math.log(n_urls / risk) + n_items * math.log(2)
+        return math.ceil(max(min_support * n_urls, beyond_chance(n_blocked / n_urls, min_confidence, log_tries)))
+
+    entries = examples.select("row", "blocked", F.explode("held").alias("item"))
+    items = _frequent_items(entries, fewest_blocked(0))
+    baskets = _baskets(entries, items, min_confidence)
+    n_baskets, longest = baskets.agg(F.count("*"), F.max(F.size(F.array_remove("items", _BLOCKED_ITEM)))).first()
+    if n_baskets < (fewest := fewest_blocked(longest or 0)):
+        return no_rules
+
+    miner = FPGrowth(minSupport=(fewest - 0.5) / n_baskets, minConfidence=min_confidence)
+    blocking = miner.fit(baskets).associationRules.where(F.col("consequent")[0] == _BLOCKED_ITEM)
+    support = (F.round(F.col("support") * n_baskets) / n_urls).alias("support")
+    confident = _indexed(stored(blocking.select("antecedent", "confidence", support)), items)
     implied = _matches(confident.select(F.col("tokens").alias("held")), confident).where("held != tokens")
-    needed = confident.join(implied.select(F.col("held").alias("tokens")), "tokens", "anti")
-    support = (F.col("n_blocked") / n_urls).alias("support")
-    return stored(needed.select("tokens", evidence.confidence.alias("confidence"), support, "index_token"))
-
-
-class _Evidence:
-    """Counts, among all labelled URLs, the ``n_blocked`` and ``n_allowed`` that hold a combination of ``tokens``."""
-
-    def __init__(self, examples: DataFrame, min_blocked: int, min_confidence: float):
-        self._examples, self._min_blocked = examples, min_blocked
-        self.confidence = F.col("n_blocked") / (F.col("n_blocked") + F.col("n_allowed"))
-        self.is_confident = self.confidence >= min_confidence
-        singles = examples.withColumn("index_token", F.explode("held")).withColumn("tokens", F.array("index_token"))
-        self.frequent = stored(self._counted(singles))
-
-    def measured(self, combinations: DataFrame) -> DataFrame:
-        """Those with enough support. Each is filed under its rarest token, so that few URLs have to try it."""
-        entries = combinations.select("tokens", F.explode("tokens").alias("index_token"))
-        rarest = F.min(F.struct(F.col("n_blocked") + F.col("n_allowed"), "index_token"))["index_token"]
-        counted = entries.join(self.frequent.drop("tokens"), "index_token")
-        index = stored(counted.groupBy("tokens").agg(rarest.alias("index_token")))
-        return self._counted(_matches(self._examples, index))
-
-    def _counted(self, matches: DataFrame) -> DataFrame:
-        counts = F.count_if("blocked").alias("n_blocked"), F.count_if(~F.col("blocked")).alias("n_allowed")
-        return matches.groupBy("tokens", "index_token").agg(*counts).where(F.col("n_blocked") >= self._min_blocked)
-
-
-def _with_only(singles: DataFrame, examples: DataFrame) -> DataFrame:
-    """The examples with only those of their tokens that ``singles`` lists."""
-    entries = examples.select("row", "blocked", F.explode("held").alias("index_token"))
-    kept = join_lookup(entries, singles.select("index_token"), ["index_token"])
-    return kept.groupBy("row", "blocked").agg(F.sort_array(F.collect_list("index_token")).alias("held"))
-
-
-def _tree_rules(examples: DataFrame, min_blocked: int, min_confidence: float) -> DataFrame:
-    """The ``tokens`` of FP-growth's rules for these examples. Further allowed URLs could only lower a confidence."""
-    n_examples = examples.count()
-    if n_examples < min_blocked:
-        return examples.sparkSession.createDataFrame([], "tokens array<string>")
-    label = F.when(F.col("blocked"), F.array(F.lit(_BLOCKED_ITEM))).otherwise(F.array())
-    miner = FPGrowth(minSupport=(min_blocked - 0.5) / n_examples, minConfidence=min_confidence)
-    rules = miner.fit(examples.select(F.concat("held", label).alias("items"))).associationRules
-    blocking = rules.where(F.col("consequent")[0] == _BLOCKED_ITEM)
-    return stored(blocking.select(F.sort_array("antecedent").alias("tokens")))
+    return stored(confident.join(implied.select(F.col("held").alias("tokens")), "tokens", "anti"))
 
 
-def _grown_levels(long_urls: DataFrame, evidence: _Evidence) -> Iterator[DataFrame]:
-    """By rising length, the measured combinations within ``long_urls`` that may be, or lead to, a shortest rule.
+def beyond_chance(base_rate: float, confidence: float, log_tries: float) -> float:
+    """The blocked URLs at which chance reaches ``confidence`` once in e^``log_tries`` at most (Chernoff's bound)."""
+    shares = (confidence, base_rate), (1 - confidence, 1 - base_rate)
+    return confidence * log_tries / sum(asked * math.log(asked / usual) for asked, usual in shares if asked)
 
-    A combination grows only while it is frequent and not yet confident, and each of its tokens rules
-    out an allowed URL that the others let through. Tokens that always come together never pile up.
-    """
-    if long_urls.isEmpty():
-        return
-    level = evidence.frequent
-    baskets = stored(_with_only(level.where(~evidence.is_confident), long_urls).select("held").distinct())
-    later = F.explode(F.filter("held", lambda token: token > F.array_max("tokens"))).alias("added")
-    each_part = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token))).alias("part")
-    while not level.isEmpty():
-        yield level
-        growing = level.where(~evidence.is_confident)
-        longer = _matches(baskets, growing).select("tokens", later).select(F.array_append("tokens", F.col("added")))
-        parts = longer.toDF("tokens").distinct().select("tokens", each_part)
-        viable = stored(
-            parts.join(growing.select(F.col("tokens").alias("part"), "n_allowed"), "part")
-            .groupBy("tokens")
-            .agg(F.count("*").alias("n_parts"), F.min("n_allowed").alias("ceiling"))
-            .where(F.col("n_parts") == F.size("tokens"))
-        )
-        narrower = evidence.measured(viable).join(viable, "tokens").where("n_allowed < ceiling")
-        level = stored(narrower.select(level.columns))
+
+def _frequent_items(entries: DataFrame, fewest_blocked: int) -> DataFrame:
+    """Each set of ``tokens`` that occur in the same URLs, named as an ``item`` by the first, with its counts."""
+    counts = F.count("*").alias("n_urls"), F.count_if("blocked").alias("n_blocked")
+    holders = F.bit_xor(F.xxhash64("row")).alias("holders")
+    frequent = entries.groupBy("item").agg(*counts, holders).where(F.col("n_blocked") >= fewest_blocked)
+    alike = frequent.groupBy("n_urls", "n_blocked", "holders")
+    return stored(alike.agg(F.min("item").alias("item"), F.collect_list("item").alias("tokens")))
+
+
+def _baskets(entries: DataFrame, items: DataFrame, min_confidence: float) -> DataFrame:
+    """Each URL's ``items`` and label. An item that is a rule by itself is part of no other, and goes alone."""
+    alone = F.when(F.col("n_blocked") / F.col("n_urls") >= min_confidence, F.col("item")).alias("alone")
+    held = join_lookup(entries, items.select("item", alone), ["item"]).groupBy("row", "blocked", "alone")
+    label = F.when(F.col("blocked"), F.array(F.lit(_BLOCKED_ITEM))).otherwise(F.array())
+    return stored(held.agg(F.concat(F.collect_list("item"), label).alias("items")).select("items"))
+
+
+def _indexed(rules: DataFrame, items: DataFrame) -> DataFrame:
+    """Spell out the ``tokens`` of each rule, and file it under the rarest, so that few URLs have to try it."""
+    parts = join_lookup(rules.withColumn("item", F.explode("antecedent")), items, ["item"])
+    tokens = F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens")
+    rarest = F.min(F.struct("n_urls", "item"))["item"].alias("index_token")
+    spelled = parts.groupBy(*rules.columns).agg(tokens, rarest)
+    return stored(spelled.select("tokens", "confidence", "support", "index_token"))
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
