@@ -19,10 +19,10 @@ from lowrank.sources.tables import write_table
 def reduce_texts(
     docs: DataFrame, output: str, settings: FitSettings = FitSettings(), min_share: float = 0.001
 ) -> DataFrame:
-    """Fit the TF-IDF matrix of ``docs`` (a unique ``doc_id`` and a ``text``), and reduce every document.
+    """Fit the TF-IDF matrix of ``docs`` (a non-null ``doc_id`` and a ``text``), and reduce every document.
 
     The features are the terms in at least ``min_share`` of the documents. The matrix stays sparse, and
-    its entries are shuffled once. Writes ``_model``, ``_terms`` (each feature with its term, document
+    only term counts are shuffled. Writes ``_model``, ``_terms`` (each feature with its term, document
     count and components) and ``_reduced`` (``doc_id``, its ``n_terms`` and coordinates), which it returns.
     """
     spark = docs.sparkSession

@@ -87,11 +87,6 @@ class RowMatrix:
         """The row count, means and sums of squares, which cost a pass unless one has been made."""
         return self._first_sweep or self.sweep(np.empty((self.width, 0)))
 
-    def map_blocks(self, function: Callable) -> RowMatrix:
-        """The matrix of what ``function`` makes of each block, anew in every pass."""
-        to_blocks = self._to_blocks
-        return RowMatrix(self._frame, self.width, lambda batches: map(function, to_blocks(batches)))
-
     def transform(self, function: Callable[..., dict[str, np.ndarray]], schema: str) -> DataFrame:
         """A DataFrame of the columns that ``function`` computes from each block."""
         to_blocks = self._to_blocks

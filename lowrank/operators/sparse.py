@@ -6,8 +6,8 @@ with the number of stored cells, and the results equal those of the same matrix
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from copy import copy
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -101,9 +101,31 @@ class SparseMatrix:
         width = self.width
 
         def to_blocks(batches: Batches) -> Iterator[SparseBlock]:
-            return (SparseBlock(batch, width) for batch in coalesce_batches(batches, max(BLOCK_BYTES, 32 * width)))
+            for batch in coalesce_batches(batches, block_bytes(width)):
+                features, values = (to_numpy(batch[part].flatten()) for part in parts)
+                lengths = to_numpy(batch["feature"].value_lengths())
+                yield SparseBlock(width, to_numpy(batch["row_id"]), lengths, features, values)
 
-        return RowMatrix(materialize(vectors), width, to_blocks)
+        return stored_blocks(vectors, width, to_blocks)
+
+
+def block_bytes(width: int) -> int:
+    return max(BLOCK_BYTES, 32 * width)
+
+
+def stored_blocks(df: DataFrame, width: int, to_blocks: Callable[[Batches], Iterable[SparseBlock]]) -> RowMatrix:
+    """The matrix of the blocks made from ``df``. They are checkpointed whole, so a pass converts no cell."""
+
+    def pack(batches: Batches) -> Batches:
+        for block in to_blocks(batches):
+            features = block.features.astype(np.min_scalar_type(width))
+            packed = pickle.dumps((block.row_ids, block.lengths, features, block.values), protocol=5)
+            yield pa.record_batch({"block": [packed]})
+
+    def unpack(batches: Batches) -> Iterator[SparseBlock]:
+        return (SparseBlock(width, *pickle.loads(cell.as_buffer())) for batch in batches for cell in batch["block"])
+
+    return RowMatrix(materialize(map_batches(df, pack, "block binary")), width, unpack)
 
 
 def _summed(entries: DataFrame) -> DataFrame:
@@ -122,12 +144,9 @@ class SparseBlock:
     Scores X of centred rows sum to zero, so ZᵀX equals YᵀX, which needs the stored cells only.
     """
 
-    def __init__(self, batch: pa.RecordBatch, width: int):
-        self.width = width
-        self.row_ids = to_numpy(batch.column("row_id"))
-        self.lengths = to_numpy(batch.column("feature").value_lengths())
-        self.features = to_numpy(batch.column("feature").flatten()).astype(np.intp)
-        self.values = to_numpy(batch.column("value").flatten())
+    def __init__(self, width: int, row_ids: np.ndarray, lengths: np.ndarray, features: np.ndarray, values: np.ndarray):
+        self.width, self.row_ids, self.lengths = width, row_ids, lengths
+        self.features, self.values = features.astype(np.intp), values
         self._filled = np.flatnonzero(self.lengths)
         self._starts = (np.cumsum(self.lengths) - self.lengths)[self._filled]
 
@@ -139,20 +158,6 @@ class SparseBlock:
     def sum_by_feature(self, terms: np.ndarray) -> np.ndarray:
         return np.bincount(self.features, terms, self.width).astype(float, copy=False)
 
-    def weighted(self, weights: np.ndarray) -> SparseBlock:
-        """With each column times its weight."""
-        return self._with_values(self.values * weights[self.features])
-
-    def of_unit_length(self) -> SparseBlock:
-        """With each row scaled to length 1, unless it is zero."""
-        norms = np.sqrt(self.sum_by_row(self.values**2))
-        return self._with_values(self.values / np.where(norms > 0, norms, 1).repeat(self.lengths))
-
-    def _with_values(self, values: np.ndarray) -> SparseBlock:
-        changed = copy(self)
-        changed.values = values
-        return changed
-
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The uncentred rows times a dense matrix."""
         return np.stack([self.sum_by_row(column[self.features] * self.values) for column in matrix.T.copy()]).T

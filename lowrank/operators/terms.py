@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lowrank.functions.kernels import Batches, coalesce_batches, to_numpy
 from lowrank.operators.frames import positions
-from lowrank.operators.joins import join_lookup
-from lowrank.operators.matrix import RowMatrix
-from lowrank.operators.sparse import SparseMatrix
+from lowrank.operators.matrix import BATCH_BYTES, RowMatrix
+from lowrank.operators.sparse import SparseBlock, block_bytes, stored_blocks
+from lowrank.session import tuned
 
 
 @dataclass(frozen=True)
@@ -30,8 +33,8 @@ class Vocabulary:
 
 
 def terms_of(text: Column) -> Column:
-    """The maximal runs of Unicode letters, lower-cased. A null text gives null."""
-    return F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0), lambda run: F.lower(run))
+    """The maximal runs of Unicode letters, lower-cased and joined by spaces. A null text has none."""
+    return F.lower(F.concat_ws(" ", F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)))
 
 
 def find_vocabulary(texts: DataFrame, min_share: float = 0.001, column: str = "text") -> Vocabulary:
@@ -41,19 +44,31 @@ def find_vocabulary(texts: DataFrame, min_share: float = 0.001, column: str = "t
     it holds at most the distinct terms of an average text, divided by ``min_share``.
     """
     n_documents = texts.count()
-    occurrences = texts.select(F.explode(F.array_distinct(terms_of(F.col(column)))).alias("term"))
-    counts = occurrences.groupBy("term").agg(F.count("*").alias("n_documents"))
+    occurrences = texts.select(F.explode(F.array_distinct(F.split(terms_of(F.col(column)), " "))).alias("term"))
+    counts = occurrences.where(F.col("term") != "").groupBy("term").agg(F.count("*").alias("n_documents"))
     frequent = counts.where(F.col("n_documents") >= math.ceil(Fraction(str(min_share)) * n_documents))
     terms = frequent.toArrow().sort_by("term")
     return Vocabulary(terms.add_column(0, "feature", pa.array(positions(len(terms)))), n_documents)
 
 
 def tf_idf_matrix(texts: DataFrame, vocabulary: Vocabulary, id_column: str, column: str = "text") -> RowMatrix:
-    """One row per text, by its unique id: each term's count times its ``idf``, scaled to length 1 unless it is zero."""
-    features = texts.sparkSession.createDataFrame(vocabulary.terms.select(["term", "feature"]))
-    row_id = F.col(id_column).cast("bigint").alias("row_id")
-    occurrences = texts.select(row_id, F.explode(terms_of(F.col(column))).alias("term"), F.lit(1.0).alias("value"))
-    entries = join_lookup(occurrences, features, ["term"], lookup_bytes=vocabulary.terms.nbytes)
-    idf = vocabulary.idf
-    counts = SparseMatrix(texts.select(row_id), entries, len(idf)).by_rows()
-    return counts.map_blocks(lambda block: block.weighted(idf).of_unit_length())
+    """One row per text: each term's count times its ``idf``, scaled to length 1 unless it is zero.
+
+    Nothing is shuffled. A term with the weight 0 keeps its cell, so a row has a cell for each of its terms.
+    """
+    terms, idf = vocabulary.terms["term"].combine_chunks(), vocabulary.idf
+
+    def to_blocks(batches: Batches) -> Iterator[SparseBlock]:
+        for batch in coalesce_batches(batches, block_bytes(len(terms))):
+            words = pc.split_pattern(batch["terms"], " ")
+            found = to_numpy(pc.index_in(words.flatten(), terms).fill_null(-1))
+            cells, counts = np.unique_counts((to_numpy(words.value_parent_indices()) * len(terms) + found)[found >= 0])
+            rows, features = np.divmod(cells, len(terms))
+            weights = counts * idf[features]
+            norms = np.sqrt(np.bincount(rows, weights**2))[rows]
+            lengths = np.bincount(rows, minlength=len(batch)).astype(np.int32)
+            yield SparseBlock(len(terms), to_numpy(batch["id"]), lengths, features, weights / np.where(norms, norms, 1))
+
+    rows = texts.select(F.col(id_column).cast("bigint").alias("id"), terms_of(F.col(column)).alias("terms"))
+    with tuned(texts.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES}):
+        return stored_blocks(rows, len(terms), to_blocks)

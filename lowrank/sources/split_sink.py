@@ -9,6 +9,8 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,19 +77,21 @@ def _pending_parts(df: DataFrame, path: str, name: Column, text: Column, per_fil
         named = df.select(name.alias("part"), text.alias("text"), "line_id").sortWithinPartitions("part", "line_id")
         named.drop("line_id").write.option("maxRecordsPerFile", 0).partitionBy("part").text(pending.path)
         yield pending.path
-        _publish(spark, storage.glob(spark, pending.path, "part=[0-9]*/part-*"), path, per_file)
+        _publish(spark, pending.path, path, per_file)
     finally:
         pending.remove()
 
 
-def _publish(spark: SparkSession, parts: list[str], path: str, per_file: bool) -> None:
-    names = [part.split("/")[-2].removeprefix("part=").split("-", 1) for part in parts]
+def _publish(spark: SparkSession, pending: str, path: str, per_file: bool) -> None:
+    written = storage.glob(spark, pending, "part=[0-9]*")
+    parts = storage.for_each(lambda folder: storage.glob(spark, folder, "part-*"), written)
+    if any(len(own) != 1 for own in parts):
+        raise ValueError("the rows of a split were spread over several tasks; repartition them by split_no")
+    names = [posixpath.basename(folder).removeprefix("part=").split("-", 1) for folder in written]
     digits = max([5, *(len(split_no) for split_no, _ in names)])
     folders = [f"{path}/file_name={file_name or EMPTY_NAME}" if per_file else path for _, file_name in names]
     targets = [f"{folder}/part-{split_no.zfill(digits)}.txt" for folder, (split_no, _) in zip(folders, names)]
-    if len(set(targets)) < len(targets):
-        raise ValueError("the rows of a split were spread over several tasks; repartition them by split_no")
     storage.make_folder(spark, path)
-    storage.for_each(lambda folder: storage.make_folder(spark, folder), set(folders))
-    storage.for_each(lambda move: storage.rename(spark, *move), zip(parts, targets))
+    storage.for_each(partial(storage.make_folder, spark), set(folders))
+    storage.for_each(partial(storage.rename, spark), chain.from_iterable(parts), targets)
     storage.write_bytes(spark, f"{path}/_SUCCESS", b"")

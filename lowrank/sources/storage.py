@@ -106,10 +106,10 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def for_each(call: Callable, items: Iterable) -> list:
-    """``call`` on every item, several at a time, since a call to a remote file system mostly waits."""
+def for_each(call: Callable, *arguments: Iterable) -> list:
+    """``map``, with several calls at a time, since a call to a remote file system mostly waits."""
     with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
-        return list(pool.map(call, items))
+        return list(pool.map(call, *arguments))
 
 
 class OwnPath:
