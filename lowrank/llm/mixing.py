@@ -1,9 +1,10 @@
 """Mix sources to target weights, into output shards that each look like a random sample of the mix.
 
-The documents of a source are laid end to end in a pseudo-random order, as many times over as its
-target needs, and that stream is cut into blocks of equal length. A binary tree then splits the exact
-block quotas of all sources among the shards, by one multivariate hypergeometric draw per node. This
-gives every shard what a global shuffle of the blocks would, but each shard finds its part alone.
+The documents of a source are laid end to end in a pseudo-random order, once per epoch, and that stream
+is cut into blocks of equal length, of which its target is a whole number. A binary tree then splits the
+exact block quotas of all sources among the shards, by one multivariate hypergeometric draw per node.
+Each shard draws that many blocks from a permutation of every source's, and the mix is the documents in
+the drawn blocks. So every shard gets what a global shuffle of the blocks would, but finds its part alone.
 """
 
 from __future__ import annotations
@@ -29,13 +30,15 @@ MAX_SOURCES = 100_000
 # NumPy draws from fewer than 10⁹ items, so blocks get longer in mixes that would have more than this.
 MAX_BLOCKS = 900_000_000
 
+_ADDED = ("size", "epoch", "block", "shard", "position")
+
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
 
 
 @dataclass(frozen=True)
 class Mix:
-    """``targets`` has source, source_size, weight and target. ``documents`` has one row per copy taken."""
+    """``targets`` has source, source_size, weight, target and n_blocks. ``documents`` has one row per copy taken."""
 
     targets: DataFrame
     documents: DataFrame
@@ -61,13 +64,15 @@ def mix_sources(
 
     Documents are taken whole, so a source misses its target by at most half a document. Those of size
     0 are never taken. Repeated rows are separate documents, and a null source is a source. The result
-    keeps all columns and adds ``size``, ``epoch`` and ``shard``; it is grouped by shard and shuffled
-    within each. It depends on the data and ``seed`` only, not on the partitioning.
+    keeps all columns and adds ``size``, ``epoch``, the source's ``block`` that holds the copy's middle,
+    its ``shard``, and its ``position`` there, by which the rows are ordered. It depends on the data and
+    ``seed`` only, not on the partitioning. An empty table gives an empty mix. A text is only ever
+    counted and moved, so a very long one needs no more memory than a few copies of itself.
     """
     spark = docs.sparkSession
     identity = [name for name in ("doc_id", "text") if name in docs.columns]
     rows = docs.select(
-        carried(docs, "size", "epoch", "shard"),
+        carried(docs, *_ADDED),
         F.array(F.col("source").cast("string")).alias("source"),
         F.coalesce(word_count(whole_text()) if size is None else size.cast("bigint"), F.lit(0)).alias("size"),
         F.xxhash64(F.lit(seed), *identity).alias("draw"),
@@ -78,21 +83,25 @@ def mix_sources(
     targets = plan["target"].to_numpy()
     block_size = max(block_size, math.ceil(targets.sum() / MAX_BLOCKS))
     quotas = np.ceil(targets / block_size).astype(np.int64)
-    sources = spark.createDataFrame(plan)
+    sources = spark.createDataFrame(plan.append_column("n_blocks", pa.array(quotas)))
 
     lookup = F.broadcast(sources.withColumn("source", F.array("source")))
     middle = F.col("epoch") * F.col("source_size") + F.col("start") + F.col("size") / 2
+    last_epoch = F.least(F.floor(F.col("target") / F.col("source_size")), F.lit(max_epochs - 1)).cast("int")
     copies = (
         _end_to_end(rows, range_sizes)
         .join(lookup, "source")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .where(F.when(F.col("size") > 0, middle < F.col("target")))
-        .withColumn("block", F.floor(middle / block_size))
+        .where((F.col("size") > 0) & (F.col("n_blocks") > 0))
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
+        .withColumn("block", F.floor(F.try_divide(middle, "target") * F.col("n_blocks")))
     )
     deal = deal_blocks(spark, quotas, shard_blocks, seed)
     placed = join_lookup(copies, deal, ["source_no", "block"], lookup_bytes=48 * int(quotas.sum()))
-    shuffled = placed.repartition("shard").sortWithinPartitions("shard", F.xxhash64("draw", "epoch"), "start")
-    return Mix(sources.drop("source_no"), shuffled.select("carried.*", "size", "epoch", "shard"))
+    order = ("turn", "source_no", "start")
+    shuffled = placed.withColumn("turn", F.xxhash64("draw", "epoch")).repartition("shard")
+    position = F.row_number().over(Window.partitionBy("shard").orderBy(*order)) - 1
+    numbered = shuffled.sortWithinPartitions("shard", *order).withColumn("position", position)
+    return Mix(sources.drop("source_no"), numbered.select("carried.*", *_ADDED))
 
 
 def _plan(range_sizes: DataFrame, weights: Weights, share: float, max_epochs: int) -> pa.Table:

@@ -138,16 +138,17 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words a mix as large as the corpus takes from each document, next to its source's target."""
+    """How many words a mix as large as the corpus takes from each document, and where its ``copies`` went."""
     size, row = word_count(whole_text()).alias("size"), F.monotonically_increasing_id().alias("row")
     sizes = stored(read_table(spark, sf_dir, "documents").select("doc_id", "source", size, row))
     mix = mixing.mix_sources(sizes, alternating_weights, size=F.col("size"))
-    drawn = mix.documents.groupBy("row").agg(F.sum("size").alias("taken"))
-    taken = F.coalesce("taken", F.lit(0)).alias("taken")
+    copies = F.sort_array(F.collect_list(F.struct("shard", "position", "block"))).alias("copies")
+    drawn = mix.documents.groupBy("row").agg(F.sum("size").alias("taken"), copies)
     return (
         sizes.join(drawn, "row", "left")
+        .withColumns({"taken": F.coalesce("taken", F.lit(0)), "copies": F.coalesce("copies", F.array())})
         .join(F.broadcast(mix.targets), sizes["source"].eqNullSafe(mix.targets["source"]))
-        .select("doc_id", "size", "source_size", "target", taken, sizes["source"])
+        .select("doc_id", "size", "source_size", "target", "taken", sizes["source"], "copies")
     )
 
 

@@ -6,6 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from lowrank.llm import mixing, queries
+from lowrank.operators import joins
 from tests.llm.samples import Prose, documents, table_rows, with_columns, with_odd_rows, words_of
 
 
@@ -101,3 +102,30 @@ def test_query_targets_and_amounts(spark, tables):
         assert row.taken in [copies * row.size for copies in range(4)]
         taken[source] += row.taken
     assert all(abs(taken[name] - targets[name]) <= max(sizes[name]) / 2 for name in names)
+
+
+def test_the_query_reports_the_blocks_that_the_tree_dealt(spark, tables, monkeypatch):
+    monkeypatch.setitem(mixing.mix_sources.__kwdefaults__, "shard_blocks", 16)
+    result = queries.source_mix(spark, tables).collect()
+    names, targets = zip(*sorted({(row.source, row.target) for row in result}))
+    quotas = np.ceil(np.divide(targets, 2048)).astype(np.int64)
+    deal = {(names[at], block): shard for at, block, shard in mixing.deal_blocks(spark, quotas, 16, 0).collect()}
+    assert set(deal) == {(name, block) for name, quota in zip(names, quotas) for block in range(quota)}
+    for shard in set(deal.values()):
+        dealt = Counter(name for (name, _), own in deal.items() if own == shard)
+        assert [dealt[name] for name in names] == mixing.shard_quota(quotas, 16, shard, 0)[1].tolist()
+        positions = sorted(copy.position for row in result for copy in row.copies if copy.shard == shard)
+        assert positions == list(range(len(positions)))
+    assert all(deal[row.source, copy.block] == copy.shard for row in result for copy in row.copies)
+    assert all(row.taken == row.size * len(row.copies) for row in result)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_only_drawn_blocks_enter_the_mix(spark, monkeypatch, broadcast_bytes):
+    deal_blocks = mixing.deal_blocks
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(mixing, "deal_blocks", lambda *plan: deal_blocks(*plan).where("shard != 1"))
+    docs = documents(spark, [(doc_id, "one two three four", None, "ab"[doc_id % 2]) for doc_id in range(120)])
+    copies = mixing.mix_sources(docs, {"a": 1, "b": 2}, block_size=8, shard_blocks=20).documents.collect()
+    assert Counter(row.shard for row in copies) == {0: 40, 2: 40}
+    assert set(Counter((row.source, row.block) for row in copies).values()) == {2}
