@@ -7,10 +7,12 @@ by size rather than by place, so the parts are then renamed after their splits,
 from __future__ import annotations
 
 import posixpath
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
-from itertools import chain
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,15 @@ from lowrank.sources.splits import EMPTY_NAME
 _ASIDE = "aside"
 
 
+class _Part(NamedTuple):
+    """A written file, with the split and the file that it came from as they stand in its folder's name."""
+
+    folder: str
+    name: str
+    split_no: str
+    file_name: str
+
+
 def in_splits(lines: DataFrame) -> DataFrame:
     """Lines read from files, as they are. Any other table of lines is cut into ranges of ``line_id``, by a shuffle."""
     if "split_no" in lines.columns:
@@ -72,26 +83,40 @@ def _pending_parts(df: DataFrame, path: str, name: Column, text: Column, per_fil
     """Write a folder per ``name`` into a hidden folder beside ``path``, and publish them after the block."""
     spark = df.sparkSession
     storage.require_absent(spark, path)
-    pending = storage.OwnPath(spark, posixpath.join(posixpath.dirname(path.rstrip("/")), "_pending"))
+    hidden = storage.OwnPath(spark, posixpath.join(posixpath.dirname(path.rstrip("/")), "_pending"))
+    pending = f"{hidden.path}/parts"
     try:
         named = df.select(name.alias("part"), text.alias("text"), "line_id").sortWithinPartitions("part", "line_id")
-        named.drop("line_id").write.option("maxRecordsPerFile", 0).partitionBy("part").text(pending.path)
-        yield pending.path
-        _publish(spark, pending.path, path, per_file)
+        named.drop("line_id").write.option("maxRecordsPerFile", 0).partitionBy("part").text(pending)
+        yield pending
+        _publish(spark, pending, path, per_file)
     finally:
-        pending.remove()
+        hidden.remove()
 
 
 def _publish(spark: SparkSession, pending: str, path: str, per_file: bool) -> None:
-    written = storage.glob(spark, pending, "part=[0-9]*")
-    parts = storage.for_each(lambda folder: storage.glob(spark, folder, "part-*"), written)
-    if any(len(own) != 1 for own in parts):
+    parts = list(_written_parts(spark, pending))
+    if len({part.folder for part in parts}) < len(parts):
         raise ValueError("the rows of a split were spread over several tasks; repartition them by split_no")
-    names = [posixpath.basename(folder).removeprefix("part=").split("-", 1) for folder in written]
-    digits = max([5, *(len(split_no) for split_no, _ in names)])
-    folders = [f"{path}/file_name={file_name or EMPTY_NAME}" if per_file else path for _, file_name in names]
-    targets = [f"{folder}/part-{split_no.zfill(digits)}.txt" for folder, (split_no, _) in zip(folders, names)]
-    storage.make_folder(spark, path)
-    storage.for_each(partial(storage.make_folder, spark), set(folders))
-    storage.for_each(partial(storage.rename, spark), chain.from_iterable(parts), targets)
+    digits = max([5, *(len(part.split_no) for part in parts)])
+    n_parts, folders, moves = Counter(part.file_name for part in parts), {path}, {}
+    for part in parts:
+        target = f"{path}/file_name={part.file_name or EMPTY_NAME}" if per_file else path
+        if per_file and n_parts[part.file_name] == 1:
+            # An only part needs no number, so its folder can move as it is.
+            moves[part.folder] = target
+        else:
+            folders.add(target)
+            ending = part.name[part.name.rindex(".txt") :]
+            moves[f"{part.folder}/{part.name}"] = f"{target}/part-{part.split_no.zfill(digits)}{ending}"
+    storage.for_each(partial(storage.make_folder, spark), folders)
+    storage.rename_all(spark, moves)
     storage.write_bytes(spark, f"{path}/_SUCCESS", b"")
+
+
+def _written_parts(spark: SparkSession, pending: str) -> Iterator[_Part]:
+    """Spark lists many folders on the executors."""
+    for uri in spark.read.text(storage.literal(pending), recursiveFileLookup=True).inputFiles():
+        *_, folder, name = unquote(uri).split("/")
+        if folder != f"part={_ASIDE}":
+            yield _Part(f"{pending}/{folder}", name, *folder.removeprefix("part=").split("-", 1))

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 from pyspark.sql import SparkSession
 
 # The calls to a file system that `for_each` has under way at a time.
-CONCURRENT_CALLS = 16
+CONCURRENT_CALLS = 32
 
 
 def _locate(spark: SparkSession, path: str):
@@ -101,9 +101,23 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    filesystem, location = _locate(spark, source)
-    if not filesystem.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"could not rename {source} to {target}")
+    _renamer(spark, source)(source, target)
+
+
+def rename_all(spark: SparkSession, moves: Mapping[str, str]) -> None:
+    """Rename each key to its value, all within one file system."""
+    if moves:
+        for_each(_renamer(spark, next(iter(moves))), moves, moves.values())
+
+
+def _renamer(spark: SparkSession, example: str) -> Callable[[str, str], None]:
+    filesystem, as_path = _locate(spark, example)[0], getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+    def move(source: str, target: str) -> None:
+        if not filesystem.rename(as_path(source), as_path(target)):
+            raise OSError(f"could not rename {source} to {target}")
+
+    return move
 
 
 def for_each(call: Callable, *arguments: Iterable) -> list:

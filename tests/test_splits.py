@@ -134,6 +134,14 @@ def test_parts_follow_the_splits(spark, monkeypatch, counted_files, tmp_path, te
     assert list(map(shuffles, text_writes)) == [0, 0]
 
 
+def test_parts_keep_their_order_and_ending_under_other_output_settings(spark, configure, counted_files, tmp_path):
+    configure("mapreduce.output.fileoutputformat.compress", True)
+    configure("spark.sql.files.maxRecordsPerFile", 7)
+    write_by_split(TextFiles(spark, counted_files).lines(), f"{tmp_path}/out", F.col("line"))
+    parts = sorted(tmp_path.glob("out/part-*.txt.deflate"))
+    assert b"".join(zlib.decompress(part.read_bytes()) for part in parts).decode() == numbers(0, 9000)
+
+
 def test_a_retried_task_writes_its_parts_once(spark, counted_files, tmp_path):
     def lost_at_the_end(batches):
         yield from batches
