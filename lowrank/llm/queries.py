@@ -41,6 +41,9 @@ BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT_ID = 2
 
+# Fifty words of four letters, so that repeated passages of over fifty words go and single sentences stay.
+PASSAGE_BYTES = 250
+
 URL_RULES = (
     (urls.ALLOW, "org/"),
     (urls.BLOCK, "example.org/es/"),
@@ -108,19 +111,20 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What every document loses when all repeated strings of 400 bytes go, and the ``text`` that it keeps.
+    """What every document loses when all repeated strings of 400 bytes go, and a digest of what it keeps.
 
-    The digest is of the kept bytes. In ``text``, what is left of a character that a cut divides reads as U+FFFD.
+    Many passages of just over fifty words are shorter than that. So ``spans`` and the cleaned ``text``
+    are those of the stricter cut at ``PASSAGE_BYTES``, which removes all that the other does.
     """
-    found = repeats.find_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"), length=400)
-    return found.select(
+    cuts = {"long": repeats.Cut(400), "passages": repeats.Cut(PASSAGE_BYTES, whole_characters=True)}
+    return repeats.find_repeats_at(read_table(spark, sf_dir, "documents").select("doc_id", "text"), cuts).select(
         "doc_id",
-        "n_bytes",
-        "n_removed",
-        F.size("spans").cast("bigint").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
-        "spans",
-        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+        "long.n_bytes",
+        "long.n_removed",
+        F.size("long.spans").cast("bigint").alias("n_spans"),
+        F.sha2("long.kept", 256).alias("kept_sha256"),
+        "passages.spans",
+        F.col("passages.kept").cast("string").alias("text"),
     )
 
 

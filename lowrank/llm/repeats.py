@@ -12,21 +12,23 @@ windows are dealt to shards by their content:
    many. The sorted runs of their distinct windows are merged across shards by binary search.
 
 Hashes only rule out and route. A byte is removed only after two windows were found equal byte for byte.
+Longer windows go where the shortest one with the same start goes, so one sort serves several lengths.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial, reduce
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from lowrank.functions.kernels import Batches, map_batches
 from lowrank.llm import arrays
@@ -44,7 +46,17 @@ MIN_LENGTH, MAX_LENGTH = 8, 100_000
 _ANCHOR_SPACING = 16
 _NO_ANCHOR = np.iinfo(np.uint64).max
 _ADDED = "n_bytes bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
-_FINDINGS = "block bigint, start bigint, end bigint, shard bigint, rank bigint, repeated boolean, window binary"
+_PIECES = "anchor bigint, digest bigint, block bigint, start bigint, n_starts bigint, text binary"
+_FINDINGS = (
+    "length int, block bigint, start bigint, end bigint, shard bigint, rank bigint, repeated boolean, window binary"
+)
+
+
+class Cut(NamedTuple):
+    """The arguments of ``find_repeats``."""
+
+    length: int
+    whole_characters: bool = False
 
 
 def find_repeats(docs: DataFrame, length: int = 400, *, whole_characters: bool = False) -> DataFrame:
@@ -54,24 +66,31 @@ def find_repeats(docs: DataFrame, length: int = 400, *, whole_characters: bool =
     somewhere else, in any text or overlapping itself. All occurrences go, also the first. ``spans``
     are the maximal removed runs, as byte offsets; with ``whole_characters`` they are widened so that
     ``kept`` is UTF-8. Texts shorter than ``length``, and null ones, lose nothing. Repeated rows
-    repeat each other's text. Ids play no part, and all other columns are kept.
+    repeat each other's text. Ids play no part, all other columns are kept, and an empty table gives
+    an empty result. A text is never divided between blocks, and needs about 25 times its size in memory.
     """
-    if not MIN_LENGTH <= length <= MAX_LENGTH:
+    rows = docs.select("text", carried(docs, "text", *StructType.fromDDL(_ADDED).names).alias("rest"))
+    return find_repeats_at(rows, {"found": Cut(length, whole_characters)}).select("rest.*", "found.*")
+
+
+def find_repeats_at(docs: DataFrame, cuts: Mapping[str, Cut]) -> DataFrame:
+    """Replace ``text`` by one struct for each of the named ``cuts``, with the columns that ``find_repeats`` adds."""
+    lengths = sorted({cut.length for cut in cuts.values()})
+    if not MIN_LENGTH <= lengths[0] <= lengths[-1] <= MAX_LENGTH:
         raise ValueError(f"the length must be between {MIN_LENGTH} and {MAX_LENGTH} bytes")
-    added = StructType.fromDDL(_ADDED)
-    corpus = Corpus(docs.select(whole_text().alias("text"), carried(docs, "text", *added.names)))
-    anchor_counts = corpus.count(partial(_count_anchors, length), _ANCHOR_SPACING, key_bytes=4)
-    piece_schema = "anchor bigint, digest bigint, block bigint, start bigint, text binary"
-    pieces = stored(corpus.map_counted([anchor_counts], partial(_pieces, length), piece_schema))
+    corpus = Corpus(docs.select(whole_text().alias("text"), carried(docs, "text", *cuts)))
+    anchor_counts = corpus.count(partial(_count_anchors, lengths[0]), _ANCHOR_SPACING, key_bytes=4)
+    pieces = stored(corpus.map_counted([anchor_counts], partial(_pieces, lengths[0], lengths[-1]), _PIECES))
 
     order = ("anchor", "digest", "block", "start")
     ordered = pieces.repartitionByRange(*order).sortWithinPartitions(*order)
-    findings = stored(map_batches(ordered, partial(_search_shards, length, SHARD_BYTES), _FINDINGS))
-    within_shards = findings.where(F.col("window").isNull()).select("block", "start", "end")
-    spans = within_shards.union(_across_shards(findings.where(F.col("window").isNotNull()), length))
+    findings = stored(map_batches(ordered, partial(_search_shards, lengths, SHARD_BYTES), _FINDINGS))
+    within_shards = findings.where(F.col("window").isNull()).select("block", "start", "end", "length")
+    across = (_across_shards(findings.where(F.length("window") == length), length) for length in lengths)
 
-    schema = StructType([corpus.schema["carried"], *added.fields])
-    return corpus.map_with(spans, partial(_cut, whole_characters), schema).select("carried.*", *added.names)
+    schema = StructType([corpus.schema["carried"], *(StructField(name, StructType.fromDDL(_ADDED)) for name in cuts)])
+    spans = reduce(DataFrame.union, across, within_shards)
+    return corpus.map_with(spans, partial(_all_cuts, dict(cuts)), schema).select("carried.*", *cuts)
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -109,8 +128,8 @@ def _count_anchors(length: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
     return tally.keys, tally.totals()
 
 
-def _pieces(length: int, block: Block, totals: list[np.ndarray]) -> Columns:
-    """``start`` counts bytes from the start of the block."""
+def _pieces(length: int, longest: int, block: Block, totals: list[np.ndarray]) -> Columns:
+    """``start`` counts bytes from the start of the block. A piece owns the windows at its first ``n_starts`` bytes."""
     offsets, data = arrays.binary_parts(block.texts)
     positions, hashes = _anchors(length, data)
     slack = length - _anchor_bytes(length)
@@ -138,13 +157,17 @@ def _pieces(length: int, block: Block, totals: list[np.ndarray]) -> Columns:
     most = 4 * length
     n_parts = -((starts - ends) // most)
     starts = np.repeat(starts, n_parts) + most * arrays.ranges(0, n_parts)
-    ends = np.minimum(np.repeat(ends, n_parts), starts + most) + length - 1
+    n_starts = np.minimum(np.repeat(ends, n_parts) - starts, most)
+    # A longer window can repeat only if all the shortest ones within it are open.
+    limits = open_ends[np.searchsorted(open_ends, starts, "right")] + length - 1
+    ends = np.minimum(starts + n_starts + longest - 1, limits)
     texts = [data[start:end].tobytes() for start, end in zip(starts.tolist(), ends.tolist())]
     return {
         "anchor": np.repeat(least, n_parts).view(np.int64),
         "digest": np.fromiter(map(zlib.crc32, texts), np.int64),
         "block": np.full(len(texts), block.id),
         "start": starts,
+        "n_starts": n_starts,
         "text": pa.array(texts, pa.binary()),
     }
 
@@ -158,62 +181,72 @@ def _united(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts[is_new], reached[np.roll(is_new, -1)]
 
 
-def _search_shards(length: int, shard_bytes: int, batches: Batches) -> Batches:
+def _search_shards(lengths: Sequence[int], shard_bytes: int, batches: Batches) -> Batches:
     first_shard = TaskContext.get().partitionId() << 32
-    for shard, pieces in enumerate(arrays.resized(batches, "text", shard_bytes), first_shard):
-        yield from _search_shard(length, shard, pieces)
-
-
-def _search_shard(length: int, shard: int, pieces: pa.RecordBatch) -> Batches:
-    """Yields the spans that repeat within the shard, then the sorted distinct windows of its first and last anchor.
-
-    Equal pieces enter the suffix array once, with their number as a weight.
-    """
-    anchors, blocks, starts = (pieces[name].to_numpy() for name in ("anchor", "block", "start"))
-    distinct = pieces["text"].dictionary_encode()
-    codes = distinct.indices.to_numpy()
-    offsets, data = arrays.binary_parts(distinct.dictionary)
-    n_windows = np.diff(offsets) - length + 1
-
-    order = suffix_array(data)
-    groups = np.cumsum(common_prefixes(data, order) < length)
-    owners = arrays.owners_of(offsets)[order]
-    is_window = order - offsets[owners] < n_windows[owners]
-    order, groups, owners = order[is_window], groups[is_window], owners[is_window]
-    is_repeated = np.zeros(len(data), bool)
-    is_repeated[order] = np.bincount(groups, np.bincount(codes)[owners])[groups] > 1
-
-    run_edges = np.flatnonzero(np.diff(is_repeated, prepend=False, append=False))
-    first_runs = np.searchsorted(run_edges[::2], offsets)
-    n_runs = np.diff(first_runs)[codes]
-    runs, rows = arrays.ranges(first_runs[codes], n_runs), np.repeat(np.arange(len(pieces)), n_runs)
-    shifts = starts - offsets[codes]
-    run_starts, run_ends = shifts[rows] + run_edges[2 * runs], shifts[rows] + run_edges[2 * runs + 1]
-    yield _findings(blocks[rows], run_starts, run_ends + length - 1)
-
-    example_rows = np.empty(len(n_windows), np.int64)
-    example_rows[codes] = np.arange(len(pieces))
-    at_border = np.isin(anchors[example_rows], anchors[[0, -1]])
-    chosen = arrays.run_starts(groups) & at_border[owners]
-    places, rows = order[chosen], example_rows[owners[chosen]]
-    all_windows = np.lib.stride_tricks.sliding_window_view(data, length)
-    for first, last in arrays.slice_bounds(np.full(len(places), length), 4 << 20):
-        at, row = places[first:last], rows[first:last]
-        yield _findings(
-            blocks[row],
-            shifts[row] + at,
-            shifts[row] + at + length,
-            shard=np.full(len(at), shard),
-            rank=np.arange(first, last),
-            repeated=is_repeated[at],
-            window=arrays.binary_array(np.arange(len(at) + 1) * length, all_windows[at]),
-        )
-
-
-def _findings(blocks: np.ndarray, starts: np.ndarray, ends: np.ndarray, **of_windows) -> pa.RecordBatch:
+    for number, pieces in enumerate(arrays.resized(batches, "text", shard_bytes), first_shard):
+        shard = _Shard(number, pieces)
+        for length in lengths:
+            yield from shard.search(length)
+
+
+class _Shard:
+    """The sorted suffixes of some pieces. Equal pieces enter the suffix array once, with their number as a weight."""
+
+    def __init__(self, number: int, pieces: pa.RecordBatch):
+        self._number, self._pieces = number, pieces
+        texts, n_starts = pieces["text"].dictionary_encode().indices.to_numpy(), pieces["n_starts"].to_numpy()
+        _, self._examples, self._codes, self._weights = np.unique_all(n_starts * len(pieces) + texts)
+        self._n_starts = n_starts[self._examples]
+        self._offsets, self._data = arrays.binary_parts(pieces["text"].take(self._examples))
+        order = suffix_array(self._data)
+        owners = arrays.owners_of(self._offsets)[order]
+        owned = np.flatnonzero(order - self._offsets[owners] < self._n_starts[owners])
+        self._order, self._owners = order[owned], owners[owned]
+        # What two suffixes have in common is the least that any neighbours between them have.
+        shared = common_prefixes(self._data, order)[: owned[-1] + 1]
+        self._shared = np.minimum.reduceat(shared, np.append(0, owned[:-1] + 1))
+
+    def search(self, length: int) -> Batches:
+        """The spans that repeat within the shard, then the sorted distinct windows of its first and last anchor."""
+        anchors, blocks, starts = (self._pieces[name].to_numpy() for name in ("anchor", "block", "start"))
+        offsets, codes = self._offsets, self._codes
+        is_window = self._order + length <= offsets[self._owners + 1]
+        order, owners = self._order[is_window], self._owners[is_window]
+        groups = np.cumsum(self._shared < length)[is_window]
+        is_repeated = np.zeros(len(self._data), bool)
+        is_repeated[order] = np.bincount(groups, self._weights[owners])[groups] > 1
+
+        run_edges = np.flatnonzero(np.diff(is_repeated, prepend=False, append=False))
+        first_runs = np.searchsorted(run_edges[::2], offsets)
+        n_runs = np.diff(first_runs)[codes]
+        runs, rows = arrays.ranges(first_runs[codes], n_runs), np.repeat(np.arange(len(codes)), n_runs)
+        shifts = starts - offsets[codes]
+        run_starts, run_ends = shifts[rows] + run_edges[2 * runs], shifts[rows] + run_edges[2 * runs + 1]
+        yield _findings(length, blocks[rows], run_starts, run_ends + length - 1)
+
+        at_border = np.isin(anchors[self._examples], anchors[[0, -1]])
+        chosen = arrays.run_starts(groups) & at_border[owners]
+        places, rows = order[chosen], self._examples[owners[chosen]]
+        for first, last in arrays.slice_bounds(np.full(len(places), length), 4 << 20):
+            at, row = places[first:last], rows[first:last]
+            windows = np.lib.stride_tricks.sliding_window_view(self._data, length)[at]
+            yield _findings(
+                length,
+                blocks[row],
+                shifts[row] + at,
+                shifts[row] + at + length,
+                shard=np.full(len(at), self._number),
+                rank=np.arange(first, last),
+                repeated=is_repeated[at],
+                window=arrays.binary_array(np.arange(len(at) + 1) * length, windows),
+            )
+
+
+def _findings(length: int, blocks: np.ndarray, starts: np.ndarray, ends: np.ndarray, **of_windows) -> pa.RecordBatch:
     types = {"shard": pa.int64(), "rank": pa.int64(), "repeated": pa.bool_(), "window": pa.binary()}
     rest = of_windows or {name: pa.nulls(len(blocks), kind) for name, kind in types.items()}
-    return pa.record_batch({"block": blocks, "start": starts, "end": ends} | rest)
+    lengths = np.full(len(blocks), length, np.int32)
+    return pa.record_batch({"length": lengths, "block": blocks, "start": starts, "end": ends} | rest)
 
 
 def _across_shards(windows: DataFrame, length: int) -> DataFrame:
@@ -231,7 +264,7 @@ def _across_shards(windows: DataFrame, length: int) -> DataFrame:
                 yield pa.record_batch({name: found[name].copy() for name in ("block", "start", "end")})
 
     runs = ordered.withColumn("run", F.xxhash64("lane", "shard"))
-    return map_batches(runs, merge, "block bigint, start bigint, end bigint")
+    return map_batches(runs, merge, "block bigint, start bigint, end bigint").withColumn("length", F.lit(length))
 
 
 def _sorted_run(rows: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -265,7 +298,13 @@ def merge_runs(runs: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.nda
         yield merge_last_two()
 
 
-def _cut(whole_characters: bool, block: Block, spans: pa.Table) -> Columns:
+def _all_cuts(cuts: dict[str, Cut], block: Block, spans: pa.Table) -> Columns:
+    lengths = spans["length"].to_numpy()
+    found = {name: _cut(cut.whole_characters, block, spans.filter(lengths == cut.length)) for name, cut in cuts.items()}
+    return {"carried": block.rows["carried"]} | found
+
+
+def _cut(whole_characters: bool, block: Block, spans: pa.Table) -> pa.StructArray:
     offsets, data = arrays.binary_parts(block.texts)
     starts, ends = spans["start"].to_numpy(), spans["end"].to_numpy()
     rows = np.searchsorted(offsets, starts, "right") - 1
@@ -284,10 +323,10 @@ def _cut(whole_characters: bool, block: Block, spans: pa.Table) -> Columns:
     edges = np.stack([starts - rows, ends - rows], 1).ravel()
     is_kept = np.repeat(np.arange(len(edges) + 1) % 2 == 0, np.diff(edges, prepend=0, append=len(data)))
     in_text = pa.StructArray.from_arrays([starts - spaced_offsets[rows], ends - spaced_offsets[rows]], ["start", "end"])
-    return {
-        "carried": block.rows["carried"],
+    fields = {
         "n_bytes": np.diff(offsets),
         "n_removed": n_removed,
         "spans": arrays.list_array(span_offsets, in_text),
         "kept": arrays.binary_array(offsets - arrays.offsets_of(n_removed), data[is_kept]),
     }
+    return pa.record_batch(fields).to_struct_array()

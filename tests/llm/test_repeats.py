@@ -94,10 +94,28 @@ def test_a_table_of_nothing_but_null_texts(spark):
     assert repeats.remove_repeats(documents(spark, [(1, None)] * 2).select("text")).collect() == [("",)] * 2
 
 
+def test_one_sort_serves_several_lengths(spark, small_blocks, monkeypatch):
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 4000)
+    prose = Prose(8)
+    popular, draw = prose.text(100), prose.random.randrange
+    texts = [prose.text(draw(9)) + popular[draw(300) : draw(200, 600)] + prose.text(draw(3)) for _ in range(60)]
+    rows, lengths = with_odd_rows(texts), (20, 150, 400)
+    result = repeats.find_repeats_at(documents(spark, rows), {f"at{n}": repeats.Cut(n) for n in lengths}).collect()
+    for length in lengths:
+        fields = ((row.doc_id, *row[f"at{length}"]) for row in result)
+        own = ((*sizes, [*map(tuple, spans)], bytes(kept)) for *sizes, spans, kept in fields)
+        assert bag(own) == bag(brute_force(rows, length))
+
+
 def test_query_matches_brute_force(spark, tables):
     rows = table_rows(tables, "documents", "doc_id", "text")
-    expected = [
-        (*sizes, len(spans), hashlib.sha256(kept).hexdigest(), spans, kept.decode(errors="replace"))
-        for *sizes, spans, kept in brute_force(rows, 400)
-    ]
-    assert sorted(queries.repeated_passages(spark, tables).collect()) == sorted(expected)
+    result = {row.doc_id: row for row in queries.repeated_passages(spark, tables).collect()}
+    assert len(result) == len(rows)
+    for doc_id, n_bytes, n_removed, spans, kept in brute_force(rows, 400):
+        assert result[doc_id][1:5] == (n_bytes, n_removed, len(spans), hashlib.sha256(kept).hexdigest())
+    for (doc_id, text), (*_, spans, _) in zip(rows, brute_force(rows, queries.PASSAGE_BYTES)):
+        edges = [0, *(edge for span in spans for edge in span), None]
+        between = (text.encode()[start:end] for start, end in zip(edges[::2], edges[1::2]))
+        assert result[doc_id].text == "".join(part.decode(errors="ignore") for part in between)
+        n_cut = sum(end - start for start, end in result[doc_id].spans)
+        assert n_cut == len(text.encode()) - len(result[doc_id].text.encode())
