@@ -36,10 +36,14 @@ from lowrank.llm.blocks import Block, Columns, Corpus
 from lowrank.llm.frames import carried, stored, whole_text, with_new_text
 from lowrank.llm.suffix_arrays import common_prefixes, suffix_array
 from lowrank.llm.words import numbers_at
+from lowrank.session import shuffle_partitions
 
 # The text in a shard, and the windows' bytes that one lane of the merge holds.
 SHARD_BYTES = 1 << 19
 LANE_BYTES = 16 << 20
+# A range of pieces costs little if they are copies and much if they differ, so tasks get short ranges.
+RANGE_PIECES = 8192
+RANGES_PER_PARTITION = 16
 # The shortest and longest windows. A piece is at most five windows long and must fit a shard.
 MIN_LENGTH, MAX_LENGTH = 8, 100_000
 
@@ -83,7 +87,8 @@ def find_repeats_at(docs: DataFrame, cuts: Mapping[str, Cut]) -> DataFrame:
     pieces = stored(corpus.map_counted([anchor_counts], partial(_pieces, lengths[0], lengths[-1]), _PIECES))
 
     order = ("anchor", "digest", "block", "start")
-    ordered = pieces.repartitionByRange(*order).sortWithinPartitions(*order)
+    n_ranges = min(pieces.count() // RANGE_PIECES + 1, RANGES_PER_PARTITION * shuffle_partitions(docs.sparkSession))
+    ordered = pieces.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order)
     findings = stored(map_batches(ordered, partial(_search_shards, lengths, SHARD_BYTES), _FINDINGS))
     within_shards = findings.where(F.col("window").isNull()).select("block", "start", "end", "length")
     across = (_across_shards(findings.where(F.length("window") == length), length) for length in lengths)
