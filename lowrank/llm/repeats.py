@@ -36,6 +36,7 @@ from lowrank.llm.blocks import Block, Columns, Corpus
 from lowrank.llm.frames import carried, stored, whole_text, with_new_text
 from lowrank.llm.suffix_arrays import common_prefixes, suffix_array
 from lowrank.llm.words import numbers_at
+from lowrank.operators.joins import join_lookup
 from lowrank.session import shuffle_partitions
 
 # The text in a shard, and the windows' bytes that one lane of the merge holds.
@@ -52,7 +53,8 @@ _NO_ANCHOR = np.iinfo(np.uint64).max
 _ADDED = "n_bytes bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 _PIECES = "anchor bigint, digest bigint, block bigint, start bigint, n_starts bigint, text binary"
 _FINDINGS = (
-    "length int, block bigint, start bigint, end bigint, shard bigint, rank bigint, repeated boolean, window binary"
+    "length int, block bigint, start bigint, end bigint, "
+    "anchor bigint, shard bigint, rank bigint, repeated boolean, window binary"
 )
 
 
@@ -240,6 +242,7 @@ class _Shard:
                 blocks[row],
                 shifts[row] + at,
                 shifts[row] + at + length,
+                anchor=anchors[row],
                 shard=np.full(len(at), self._number),
                 rank=np.arange(first, last),
                 repeated=is_repeated[at],
@@ -248,7 +251,7 @@ class _Shard:
 
 
 def _findings(length: int, blocks: np.ndarray, starts: np.ndarray, ends: np.ndarray, **of_windows) -> pa.RecordBatch:
-    types = {"shard": pa.int64(), "rank": pa.int64(), "repeated": pa.bool_(), "window": pa.binary()}
+    types = dict.fromkeys(("anchor", "shard", "rank"), pa.int64()) | {"repeated": pa.bool_(), "window": pa.binary()}
     rest = of_windows or {name: pa.nulls(len(blocks), kind) for name, kind in types.items()}
     lengths = np.full(len(blocks), length, np.int32)
     return pa.record_batch({"length": lengths, "block": blocks, "start": starts, "end": ends} | rest)
@@ -257,11 +260,14 @@ def _findings(length: int, blocks: np.ndarray, starts: np.ndarray, ends: np.ndar
 def _across_shards(windows: DataFrame, length: int) -> DataFrame:
     """The spans of the windows that are alone in their shard, but occur in another.
 
-    Windows are dealt to lanes by a hash of all their bytes. What a lane gets of a shard is still sorted.
+    Each anchor that is in several shards gets as many lanes as its windows fill, and deals them by a
+    hash of all their bytes. What a lane gets of a shard is still sorted, and mostly one long run.
     """
-    n_lanes = windows.count() * length // LANE_BYTES + 1
-    dealt = windows.withColumn("lane", F.pmod(F.xxhash64("window"), F.lit(n_lanes)))
-    ordered = dealt.repartition("lane").sortWithinPartitions("lane", "shard", "rank")
+    n_lanes = F.ceil(F.count("*") * length / LANE_BYTES).alias("n_lanes")
+    anchors = windows.groupBy("anchor").agg(n_lanes, (F.min("shard") < F.max("shard")).alias("divided"))
+    divided = join_lookup(windows, stored(anchors.where("divided").drop("divided")), ["anchor"])
+    dealt = divided.withColumn("lane", F.xxhash64("anchor", F.pmod(F.xxhash64("window"), "n_lanes")))
+    ordered = dealt.drop("anchor", "n_lanes").repartition("lane").sortWithinPartitions("lane", "shard", "rank")
 
     def merge(batches: Batches) -> Batches:
         for _, runs in groupby(arrays.key_groups(batches, "run"), key=lambda run: run["lane"][0].as_py()):
