@@ -15,10 +15,12 @@ from itertools import combinations
 
 import numpy as np
 
-from lowrank.llm.arrays import hash_order, ranges, run_starts, scramble, slice_bounds
+from lowrank.llm.arrays import GOLDEN, ranges, run_starts, scramble, slice_bounds
 
 BITS = 64
 
+_FILTER_BITS = 20
+
 
 def ball_size(radius: int) -> int:
     """How many variants a fingerprint has, in a search within ``radius``."""
@@ -54,8 +56,9 @@ class Balls:
         n_parts = math.ceil(counts.sum() / budget)
 
         def expand(part: int, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
-            owners = np.repeat(np.arange(first, last), counts[first:last])
-            variants = fingerprints[owners] ^ self._flips[ranges(starts[first:last], counts[first:last])]
+            variants = self._flips.take(ranges(starts[first:last], counts[first:last]))
+            variants ^= fingerprints[first:last].repeat(counts[first:last])
+            owners = np.arange(first, last, dtype=np.int32).repeat(counts[first:last])
             own = scramble(variants) % n_parts == part if n_parts > 1 else slice(None)
             return variants[own], owners[own]
 
@@ -83,11 +86,19 @@ def _mask(bits) -> int:
 
 def _collisions(fingerprints: np.ndarray, variants: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every variant with several owners, its nearest owner paired with each of the others."""
-    order = hash_order(scramble(variants))
+    suspects = _maybe_shared(variants)
+    order = suspects[np.argsort(variants[suspects])]
     is_first = run_starts(variants[order])
-    is_shared = ~(is_first & np.roll(is_first, -1))
-    order, is_first = order[is_shared], is_first[is_shared]
-    meetings, owners = np.cumsum(is_first) - 1, owners[order]
+    meetings, owners = np.cumsum(is_first) - 1, owners[order].astype(np.int64)
     distances = np.bitwise_count(fingerprints[owners] ^ variants[order])
-    owners = owners[np.argsort(meetings * BITS + distances, kind="stable")]
+    owners = owners[np.lexsort((owners, meetings * BITS + distances))]
     return owners[is_first][meetings[~is_first]], owners[~is_first]
+
+
+def _maybe_shared(variants: np.ndarray) -> np.ndarray:
+    """The positions of all variants that occur twice, and of a few more, from a quick sort of short digests."""
+    digests = (variants * GOLDEN >> 32).astype(np.uint32)
+    ordered = np.sort(digests)
+    is_suspect = np.zeros(1 << _FILTER_BITS, bool)
+    is_suspect[ordered[~run_starts(ordered)] >> 32 - _FILTER_BITS] = True
+    return np.flatnonzero(is_suspect.take(digests >> 32 - _FILTER_BITS))
