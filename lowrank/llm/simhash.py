@@ -29,8 +29,8 @@ SEED = 42
 # The variants in an average shard, at most. A task sorts up to twice as many at a time, at 60 bytes each.
 SHARD_VARIANTS = 1 << 20
 
-# With this many shards to a task, their unequal sizes even out.
-MIN_TASK_SHARDS = 8
+# The fewest shards in a task, over which their unequal sizes even out, and the most, which take a minute or so.
+TASK_SHARDS = (8, 1024)
 
 # A ball has 43,745 members at this radius, and 679,121 at the next.
 MAX_RADIUS = 6
@@ -39,7 +39,7 @@ _BATCH_BYTES = 4 << 20
 _LOWEST_BITS = np.uint64(0x0101010101010101)
 
 
-def fingerprint(text: Column, shingle_words: int = 3) -> Column:
+def fingerprint(text: Column, shingle_words: int = 5) -> Column:
     """The SimHash of a text as a ``bigint``: a bit is set if it is set in more than half of the shingles' hashes.
 
     Shingles are runs of ``shingle_words`` words with A-Z lower-cased, joined by spaces and hashed by
@@ -81,9 +81,9 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
     """
     if not 0 <= radius <= MAX_RADIUS:
         raise ValueError(f"the radius must be between 0 and {MAX_RADIUS} bits")
-    n_tasks = shuffle_partitions(fingerprints.sparkSession)
-    n_shards = max(fingerprints.count() * ball_size(radius) // SHARD_VARIANTS, MIN_TASK_SHARDS * n_tasks)
-    balls = Balls(radius, n_shards.bit_length())
+    n_shards, (fewest, most) = fingerprints.count() * ball_size(radius) // SHARD_VARIANTS, TASK_SHARDS
+    n_tasks = max(shuffle_partitions(fingerprints.sparkSession), n_shards // most)
+    balls = Balls(radius, max(n_shards, fewest * n_tasks).bit_length())
     parities = (
         F.shiftleft((F.bit_count(F.col("fingerprint").bitwiseAND(group)) % 2).cast("bigint"), bit)
         for bit, group in enumerate(balls.groups.view(np.int64).tolist())
@@ -105,7 +105,7 @@ def _meet(balls: Balls, budget: int, batches: Batches) -> Batches:
         yield pa.record_batch(list(np.ascontiguousarray(links.T).view(np.int64)), ["left", "right"])
 
 
-def simhash_components(docs: DataFrame, *, shingle_words: int = 3, radius: int = 3) -> DataFrame:
+def simhash_components(docs: DataFrame, *, shingle_words: int = 5, radius: int = 3) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): its ``doc_id``, ``fingerprint`` and ``component_id``.
 
     Documents are linked if their fingerprints differ in at most ``radius`` bits, and a component is
@@ -118,7 +118,7 @@ def simhash_components(docs: DataFrame, *, shingle_words: int = 3, radius: int =
     return rows.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
-def drop_simhash_duplicates(docs: DataFrame, *, shingle_words: int = 3, radius: int = 3) -> DataFrame:
+def drop_simhash_duplicates(docs: DataFrame, *, shingle_words: int = 5, radius: int = 3) -> DataFrame:
     """Keep one row, with the least id, of each of the ``simhash_components``. The columns stay as they are."""
     return _with_leaders(docs, [carried(docs)], shingle_words, radius).where("row = leader.row").select("carried.*")
 

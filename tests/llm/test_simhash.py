@@ -124,14 +124,14 @@ def test_components_equal_brute_force(spark, monkeypatch, width, radius, broadca
 
 def test_a_tied_vote_leaves_the_bit_clear(spark):
     first, second = (xxhash.xxh64_intdigest(shingle, 42) for shingle in (b"a b c", b"b c d"))
-    assert spark.range(1).select(fingerprint(F.lit("A b C d"))).first()[0] % 2**64 == first & second
+    assert spark.range(1).select(fingerprint(F.lit("A b C d"), 3)).first()[0] % 2**64 == first & second
 
 
 def test_one_row_of_each_component_stays_with_its_columns(spark):
     text, other = Prose(2).text(900), Prose(3).text(50)
     rows = [(5, text), (3, text + " more"), (None, text), (8, other), (8, other), (9, None), (11, " ")]
     docs = with_columns(documents(spark, rows), "fingerprint row carried a.b")
-    kept = drop_simhash_duplicates(docs)
+    kept = drop_simhash_duplicates(docs, shingle_words=3)
     assert kept.columns == docs.columns
     assert bag(kept.collect()) == bag(docs.where("doc_id IN (3, 8, 9)").distinct().collect())
 
