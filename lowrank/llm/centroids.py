@@ -7,21 +7,19 @@ No vector is ever shuffled: a pass sends the centroids out and merges one table
 
 from __future__ import annotations
 
-import math
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lowrank.errors import BadInputError
 from lowrank.functions.kernels import Batches, map_batches, on_batches, to_arrow, to_numpy
 from lowrank.llm.arrays import run_starts
 from lowrank.llm.frames import carried, stored
-from lowrank.llm.orchard import Nearest, NeighbourLists
+from lowrank.llm.orchard import ExactSearch, Nearest, as_integers
 from lowrank.operators.aggregate import tree_aggregate
 from lowrank.operators.frames import positions
 from lowrank.operators.rows import complete_rows
@@ -29,9 +27,9 @@ from lowrank.operators.rows import complete_rows
 # Every task gets the neighbour lists of all centroids, which take 160 MiB at this many.
 MAX_CLUSTERS = 4096
 
-# The components in a block of vectors, and the most vectors, each of which has a visited flag per centroid.
-BLOCK_CELLS = 1 << 19
-BLOCK_ROWS = 8192
+# The components in a block, which should fit the processor's cache, and the most vectors in one.
+BLOCK_CELLS = 1 << 17
+BLOCK_ROWS = 4096
 
 
 @dataclass(frozen=True)
@@ -41,18 +39,11 @@ class Grid:
     width: int
     scale: float = 256
 
-    @property
-    def reach(self) -> int:
-        """The largest magnitude at which all squared distances still fit a ``bigint``."""
-        return math.isqrt((2**63 - 1) // self.width) // 2
-
     def points(self, vectors: np.ndarray) -> np.ndarray:
-        """In the narrowest integer type that holds them. A component out of reach is an error."""
+        """In the narrowest integer type that holds them, up to 32 bits, and otherwise as doubles."""
         points = np.floor(vectors.astype(np.float64) * self.scale)
-        peak = np.abs(points).max(initial=0)
-        if peak > self.reach:
-            raise BadInputError(f"a component is beyond ±{self.reach / self.scale:.6g}; choose a smaller scale")
-        return points.astype(np.min_scalar_type(-int(peak) - 1))
+        peak = int(np.abs(points).max(initial=0))
+        return points.astype(np.min_scalar_type(-peak - 1)) if peak < 2**31 else points
 
     def blocks(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
         step = min(BLOCK_CELLS // self.width + 1, BLOCK_ROWS)
@@ -61,7 +52,7 @@ class Grid:
 
 @dataclass(frozen=True)
 class Centroids:
-    """Row i of ``points`` is the centroid of cluster i, on the ``grid``."""
+    """Row i of ``points`` is the centroid of cluster i on the ``grid``, in Python integers."""
 
     grid: Grid
     points: np.ndarray
@@ -83,7 +74,7 @@ def fit_centroids(vectors: DataFrame, grid: Grid, n_clusters: int, *, steps: int
     usable = complete_rows(vectors.select("vec_id", "embedding"), grid.width, "embedding")
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     chosen = usable.orderBy(draw.asc_nulls_last(), "embedding").limit(n_clusters).collect()
-    centroids = grid.points(np.reshape([row.embedding for row in chosen], (-1, grid.width))).astype(np.int64)
+    centroids = as_integers(grid.points(np.reshape([row.embedding for row in chosen], (-1, grid.width))))
     if chosen and steps:
         blocks = _packed(usable, grid)
         for _ in range(steps):
@@ -104,15 +95,16 @@ def _packed(usable: DataFrame, grid: Grid) -> DataFrame:
 
 def _moved(blocks: DataFrame, centroids: np.ndarray) -> np.ndarray:
     """One step. Sums that could outgrow 64 bits go on as Python integers."""
-    lists = NeighbourLists(centroids)
+    search = ExactSearch(centroids)
 
     def sums_and_counts(batches: Batches) -> Iterator[np.ndarray]:
         for points in (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["points"]):
-            clusters = lists.search(points).cluster
+            clusters = search.nearest(points).cluster
             order = np.argsort(clusters)
             starts = np.flatnonzero(run_starts(clusters[order]))
             counted = np.column_stack([points[order], np.ones(len(points), np.int64)])
-            totals = np.zeros((len(lists.centroids), counted.shape[1]), np.int64)
+            counted = as_integers(counted) if counted.dtype == np.float64 else counted
+            totals = np.zeros((len(search.centroids), counted.shape[1]), counted.dtype)
             totals[clusters[order[starts]]] = np.add.reduceat(counted, starts)
             yield totals
 
@@ -120,32 +112,44 @@ def _moved(blocks: DataFrame, centroids: np.ndarray) -> np.ndarray:
         may_overflow = max(np.abs(left).max(), np.abs(right).max()) >= 1 << 62
         return left.astype(object) + right if may_overflow else left + right
 
-    totals = tree_aggregate(blocks, sums_and_counts, add, centroids.nbytes)
+    totals = as_integers(tree_aggregate(blocks, sums_and_counts, add, centroids.nbytes))
     sums, counts = totals[:, :-1], totals[:, -1:]
-    return np.where(counts > 0, sums // np.maximum(counts, 1), centroids).astype(np.int64)
+    return np.where(counts > 0, sums // np.maximum(counts, 1), centroids)
 
 
 def assign_clusters(vectors: DataFrame, centroids: Centroids) -> DataFrame:
     """Add the nearest ``cluster``, the squared ``distance`` to it on the grid, and ``n_measured``, the search's cost.
 
-    Ties go to the smaller cluster number. Rows whose ``embedding`` is null, has another width, or holds
-    a null or non-finite component are left out, as are all rows if there are no centroids. Ids play no
-    part, other columns are kept, and nothing is shuffled.
+    Ties go to the smaller cluster number. A distance that outgrows a ``bigint`` is null; the cluster is
+    exact even then. Rows whose ``embedding`` is null, has another width, or holds a null or non-finite
+    component are left out, as are all rows if there are no centroids. Ids play no part, other columns
+    are kept, and nothing is shuffled.
     """
     grid = centroids.grid
     usable = complete_rows(vectors, grid.width, "embedding").where(F.lit(len(centroids.points) > 0))
-    lists = NeighbourLists(centroids.points) if len(centroids.points) else None
+    search = ExactSearch(centroids.points) if len(centroids.points) else None
 
-    def search(batch: np.ndarray) -> dict[str, np.ndarray]:
-        found = [lists.search(points) for points in grid.blocks(batch)]
+    def assign(batch: np.ndarray) -> dict[str, np.ndarray]:
+        found = map(search.nearest, grid.blocks(batch))
         return dict(zip(Nearest._fields, map(np.concatenate, zip(*found))))
 
-    nearest = on_batches(search, "cluster int, distance bigint, n_measured int", "embedding")
-    return usable.select(carried(usable, *Nearest._fields), nearest.alias("nearest")).select("carried.*", "nearest.*")
+    nearest = on_batches(assign, "cluster int, distance bigint, n_measured int", "embedding")
+    assigned = usable.select(carried(usable, *Nearest._fields), nearest.alias("nearest"))
+    return assigned.select("carried.*", "nearest.*").withColumn("distance", F.nullif("distance", F.lit(-1)))
 
 
 def describe_clusters(assigned: DataFrame, centroids: Centroids) -> DataFrame:
-    """Per ``cluster``, also an empty one: its ``centroid``, ``n_vectors``, and their summed distance as ``inertia``."""
-    listed = pa.table({"cluster": positions(len(centroids.points)), "centroid": to_arrow(centroids.points)})
-    members = assigned.groupBy("cluster").agg(F.count("*").alias("n_vectors"), F.sum("distance").alias("inertia"))
-    return assigned.sparkSession.createDataFrame(listed).join(members, "cluster", "left").fillna(0)
+    """Per ``cluster``, also an empty one: its ``centroid`` in the vectors' units, ``n_vectors`` and ``inertia``.
+
+    The inertia is the sum of the distances, or null where that outgrows a ``bigint``.
+    """
+    centres = centroids.points.astype(np.float64) / centroids.grid.scale
+    listed = pa.table({"cluster": positions(len(centres)), "centroid": to_arrow(centres)})
+    members = assigned.groupBy("cluster").agg(F.count("*").alias("n_vectors"), whole_sum("distance").alias("inertia"))
+    described = assigned.sparkSession.createDataFrame(listed).join(members, "cluster", "left")
+    return described.withColumn("inertia", F.nvl2("n_vectors", "inertia", F.lit(0))).fillna(0, "n_vectors")
+
+
+def whole_sum(column: str) -> Column:
+    """The sum of a column of integers. It is null if one of them is, or if it outgrows a ``bigint``."""
+    return F.when(F.count(column) == F.count("*"), F.sum(F.col(column).cast("decimal(28, 0)")).try_cast("bigint"))

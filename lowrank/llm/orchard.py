@@ -9,12 +9,21 @@ its distance. An entry at exactly twice the distance can tie, and ties go to the
 
 from __future__ import annotations
 
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
 from lowrank.linalg.axes import sq_lengths
 
+# Arithmetic on doubles is exact for a vector whose components and least squared distance are below this.
+EXACT_IN_DOUBLES = 2.0**50
+
+
+def as_integers(values: np.ndarray) -> np.ndarray:
+    """Whole numbers as Python's integers, which have no limit."""
+    return np.frompyfunc(int, 1, 1)(values)
+
 
 class Nearest(NamedTuple):
     """Per vector: its centroid, the squared distance to it, and how many centroids the search measured."""
@@ -25,46 +34,64 @@ class Nearest(NamedTuple):
 
 
 class NeighbourLists:
-    """The sorted lists of k centroids, which take 10·k² bytes. All squared distances must fit 63 bits."""
+    """The sorted lists of k centroids, which take 10·k² bytes. Arithmetic is in the type of the ``centroids``."""
 
     def __init__(self, centroids: np.ndarray):
-        self.centroids = centroids
-        between = np.stack([sq_lengths(centroids - centroid) for centroid in centroids])
-        self._neighbours = np.argsort(between, axis=1, kind="stable").astype(np.int16)
-        between.sort(axis=1)
-        # Between integers, `between > 4 * distance` is the same as this test, which cannot overflow.
-        self._quarters = -(-between // 4)
-
-        self._direction = np.linalg.svd(centroids - centroids.mean(axis=0), full_matrices=False).Vh[0]
-        places = centroids @ self._direction
-        self._along = np.argsort(places)
-        self._borders = (places[self._along[1:]] + places[self._along[:-1]]) / 2
-
-    def guess(self, points: np.ndarray) -> np.ndarray:
-        """The nearest centroids along the direction in which they spread most, for the price of one distance."""
-        return self._along[np.searchsorted(self._borders, points @ self._direction)]
+        self._centroids = centroids
+        self._between = np.stack([sq_lengths(centroids - centroid) for centroid in centroids])
+        self._neighbours = np.argsort(self._between, axis=1, kind="stable").astype(np.int16)
+        self._between.sort(axis=1)
 
-    def search(self, points: np.ndarray, starts: np.ndarray | None = None) -> Nearest:
+    def search(self, points: np.ndarray, starts: np.ndarray) -> Nearest:
         """All searches advance together, one list entry per turn. ``starts`` change the work, never the result."""
-        count = len(self.centroids)
-        current = self.guess(points) if starts is None else starts.copy()
-        distance = sq_lengths(points - self.centroids[current])
+        count, current = len(self._centroids), starts.astype(np.int32)
+        distance = sq_lengths(self._centroids[current] - points)
         position = np.zeros(len(points), np.int64)
         searching = np.arange(len(points))
         visited = np.zeros((len(points), count), bool)
         visited[searching, current] = True
         while len(searching):
             entry = current[searching], position[searching]
-            in_reach = self._quarters[entry] <= distance[searching]
+            in_reach = self._between[entry] <= 4 * distance[searching]
             searching, candidates = searching[in_reach], self._neighbours[entry][in_reach]
             position[searching] += 1
 
             is_new = ~visited[searching, candidates]
             rows, candidates = searching[is_new], candidates[is_new]
             visited[rows, candidates] = True
-            measured = sq_lengths(self.centroids[candidates] - points[rows])
+            measured = sq_lengths(self._centroids[candidates] - points[rows])
             wins = (measured < distance[rows]) | ((measured == distance[rows]) & (candidates < current[rows]))
             jumping = rows[wins]
             current[jumping], distance[jumping], position[jumping] = candidates[wins], measured[wins], 0
             searching = searching[position[searching] < count]
-        return Nearest(current.astype(np.int32), distance, visited.sum(axis=1, dtype=np.int32))
+        return Nearest(current, distance, visited.sum(axis=1, dtype=np.int32))
+
+
+class ExactSearch:
+    """Searches in doubles, and again in Python's integers for the rare vector that is too far out for them."""
+
+    def __init__(self, centroids: np.ndarray):
+        self.centroids, rounded = centroids, centroids.astype(np.float64)
+        self._quick_lists = NeighbourLists(rounded)
+        self._direction = np.linalg.svd(rounded - rounded.mean(axis=0), full_matrices=False).Vh[0]
+        places = rounded @ self._direction
+        self._along = np.argsort(places)
+        self._borders = (places[self._along[1:]] + places[self._along[:-1]]) / 2
+
+    @cached_property
+    def _exact_lists(self) -> NeighbourLists:
+        return NeighbourLists(as_integers(self.centroids))
+
+    def nearest(self, points: np.ndarray) -> Nearest:
+        """Distances are 64-bit integers, or -1 where they do not fit.
+
+        A search starts from the centroid that is nearest along the direction in which they spread most.
+        """
+        found = self._quick_lists.search(points, self._along[np.searchsorted(self._borders, points @ self._direction)])
+        is_far = np.maximum(found.distance, np.abs(points).max(axis=1)) >= EXACT_IN_DOUBLES
+        found = found._replace(distance=np.where(is_far, -1, found.distance).astype(np.int64))
+        if is_far.any():
+            exact = self._exact_lists.search(as_integers(points[is_far]), found.cluster[is_far])
+            found.cluster[is_far] = exact.cluster
+            found.distance[is_far] = np.where(exact.distance < 2**63, exact.distance, -1)
+        return found

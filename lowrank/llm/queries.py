@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from hashlib import sha256
 from itertools import cycle, islice
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowrank.llm import (
@@ -168,14 +169,17 @@ def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     vectors = read_table(spark, sf_dir, "embeddings")
     fitted = centroids.fit_centroids(vectors, centroids.Grid(width=64, scale=256), 40, steps=5, seed=2)
     assigned = stored(centroids.assign_clusters(vectors, fitted).drop("embedding"))
-    clusters = centroids.describe_clusters(assigned, fitted).select(
+    clusters = stored(centroids.describe_clusters(assigned, fitted).select("cluster", "inertia"))
+    total = clusters.agg(centroids.whole_sum("inertia")).first()[0]
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in fitted.points]
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id",
         "cluster",
+        "distance",
         F.col("inertia").alias("cluster_inertia"),
-        F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
-        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+        F.lit(total).cast("bigint").alias("inertia"),
+        F.get(F.lit(digests).cast("array<string>"), "cluster").alias("centroid_sha256"),
     )
-    described = assigned.join(F.broadcast(clusters), "cluster")
-    return described.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
 
 
 def _assignment_sql(step: int) -> str:

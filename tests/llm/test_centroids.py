@@ -10,14 +10,19 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from lowrank.llm import centroids, queries
-from lowrank.llm.centroids import Centroids, Grid, assign_clusters, describe_clusters, fit_centroids
-from lowrank.llm.orchard import NeighbourLists
+from lowrank.llm.centroids import Grid, assign_clusters, describe_clusters, fit_centroids
+from lowrank.llm.orchard import ExactSearch, NeighbourLists
 from lowrank.operators import aggregate
 from tests.llm.samples import bag, embeddings, with_columns
 from tests.support import assert_same_rows, plan_of, run_sql
 
 GRID = Grid(width=4, scale=8)
 UNUSABLE = [None, [], [1.0] * 3, [1.0] * 5, [None, 1.0, 1.0, 1.0], [math.nan] * 4, [1.0, 1.0, 1.0, -math.inf]]
+FAR_OUT = [[3.4e38, 1.0, 0.0, 0.0], [3.4e38, -1.0, 0.5, 0.0], [0.0, 0.2, 3e8, 0.0], [-1e17, 0.0, 0.0, 1.0]]
+
+
+def fitting(number):
+    return number if number < 2**63 else None
 
 
 def nearest(point, centres):
@@ -59,25 +64,29 @@ def test_clustered_vectors_are_measured_against_few_centroids():
     random = np.random.default_rng(0)
     centres = random.integers(-1000, 1000, (300, 6))
     points = centres[random.integers(0, 300, 5000)] + random.integers(-30, 30, (5000, 6))
-    found = NeighbourLists(centres).search(points)
+    found = ExactSearch(centres).nearest(points)
     assert (found.cluster == ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)).all()
     assert found.n_measured.mean() < 15
 
 
-@pytest.mark.parametrize(("count", "steps", "partitions"), [(7, 4, 9), (7, 0, 1), (1, 2, 2), (500, 2, 3)])
-def test_clusters_equal_brute_force(spark, monkeypatch, count, steps, partitions):
+@pytest.mark.parametrize(
+    ("count", "steps", "partitions", "outliers"),
+    [(7, 3, 5, []), (7, 0, 1, []), (1, 2, 2, []), (500, 2, 3, []), (9, 4, 2, FAR_OUT), (3, 1, 2, FAR_OUT)],
+)
+def test_clusters_equal_brute_force(spark, monkeypatch, count, steps, partitions, outliers):
     monkeypatch.setattr(centroids, "BLOCK_ROWS", 16)
     monkeypatch.setattr(aggregate, "MAX_FAN_IN", 4)
     vectors = [*np.random.default_rng(1).normal(size=(140, 4)).tolist(), *[[0.3, -0.3, 0.0, -1e-9]] * 70, *UNUSABLE]
-    rows = [*enumerate(vectors, -9), (3, vectors[12]), (4, vectors[0]), (None, vectors[1]), (None, None)]
+    rows = [*enumerate(vectors + outliers, -9), (3, vectors[12]), (4, vectors[0]), (None, vectors[1]), (None, None)]
     df = embeddings(spark, rows, partitions)
     fitted = fit_centroids(df, GRID, count, steps=steps, seed=5)
     centres, expected = lloyd(rows, count, steps, 5)
     assert fitted.points.tolist() == centres
     assigned = assign_clusters(df, fitted)
-    assert bag(assigned.select("vec_id", "cluster", "distance").collect()) == bag(expected)
+    found = assigned.select("vec_id", "cluster", "distance").collect()
+    assert bag(found) == bag((*row, fitting(distance)) for *row, distance in expected)
     distances = [[distance for _, own, distance in expected if own == at] for at in range(len(centres))]
-    described = [(at, centres[at], len(own), sum(own)) for at, own in enumerate(distances)]
+    described = [(at, [x / 8 for x in centres[at]], len(own), fitting(sum(own))) for at, own in enumerate(distances)]
     assert bag(describe_clusters(assigned, fitted).collect()) == bag(described)
 
 
@@ -88,14 +97,6 @@ def test_without_usable_vectors_there_are_no_clusters(spark, rows):
     assert assigned.collect() == describe_clusters(assigned, fitted).collect() == []
 
 
-def test_the_largest_components_stay_exact_and_larger_ones_are_refused(spark):
-    grid = Grid(width=4, scale=1)
-    df = spark.createDataFrame([(0, [float(grid.reach)] * 4)], "vec_id long, embedding array<double>")
-    assert assign_clusters(df, Centroids(grid, np.full((1, 4), -grid.reach))).first().distance == 16 * grid.reach**2
-    with pytest.raises(ValueError, match="smaller scale"):
-        fit_centroids(df, GRID, 1)
-
-
 def test_other_columns_are_kept_and_nothing_is_shuffled(spark):
     plain = spark.createDataFrame([(1, [1.0] * 4)], "vec_id long, embedding array<float>")
     df = with_columns(plain, "cluster Distance nearest carried points a.b")
