@@ -53,6 +53,7 @@ def jaccard_components(
     lower-cased. ``component_id`` is the least id that links lead to. A text with fewer words than a
     shingle has one shingle, and a null or wordless one has none and no links. Repeated rows are
     copies of each other. A null id links like any other, but names no component. Other columns are ignored.
+    An empty table gives an empty result. One text needs about 15 times its size in memory.
 
     ``count_links`` adds each row's exact ``n_links``. The members of a star then have to answer each
     other too, which takes time quadratic in the number of different near copies of one text.

@@ -45,6 +45,7 @@ def nearest_neighbours(
     A query is not compared with rows of its own id, nor with vectors of another length. Rows take no
     part if the id is null, or the vector is null, zero, or has a null or non-finite component. Repeated
     rows of ``vectors`` are separate neighbours. Of queries that share an id, the least vector is searched.
+    If either table is empty, so is the result.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be at least 1, and recall above 0 and at most 1")

@@ -34,7 +34,8 @@ def encode_pieces(docs: DataFrame, model_file: str, *, threads: int | None = Non
     checked. ``round_trip`` says that decoding the ids gives the text back, which fails where the model
     normalises it, or where it holds the marker ▁ itself. A null or empty text has no ids, and each
     repeated row is encoded. ``model_file`` is read on this machine. Each task encodes its batches on
-    ``threads`` threads, by default ``spark.task.cpus`` but at least two.
+    ``threads`` threads, by default ``spark.task.cpus`` but at least two. An empty table gives an empty
+    result, and one text needs about 15 times its size in memory.
     """
     content = Path(model_file).read_bytes()
     parse_model(content)

@@ -52,6 +52,7 @@ def write_token_store(
     ``tokenizer_file`` is a JSON file of the tokenizers library on this machine. A null or empty text
     gives just the end id. Rows with the same id are all written, ordered by text, and null ids come
     last. Other columns are not stored. The folder ``_parts``, written last, says where each file starts.
+    An empty table gives a store without rows, and one text needs about 15 times its size in memory.
     """
     spark = docs.sparkSession
     definition, threads = Path(tokenizer_file).read_text(encoding="utf-8"), chunks.task_threads(spark)

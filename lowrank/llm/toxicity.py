@@ -114,7 +114,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     A document is toxic if a grade above 0 is more likely than not, so a score exactly on a threshold
     gets the lower grade. A null or empty text gets what the thresholds alone give. Repeated rows and
     null ids are scored like others, other columns are ignored, and an empty table gives an empty
-    result. Nothing is shuffled, and one text needs about 20 times its size in memory.
+    result. Nothing is shuffled, and one text needs about 10 times its size in memory.
     """
 
     def score(batches: Batches) -> Batches:

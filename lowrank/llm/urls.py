@@ -162,7 +162,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     ``listed`` is the result of ``listed_verdicts``, and decides where it has the URL. Any other URL
     is blocked if a rule of ``mined`` fits it, and is given the most confident one (the last by its
     tokens on a tie). A null URL, or one without ``://``, has an empty host and path and is allowed.
-    Each distinct URL is judged once, and all of its rows get that verdict.
+    Each distinct URL is judged once, and all of its rows get that verdict. A URL of any length is read
+    in full, and an empty table gives an empty result.
     """
     undecided = _distinct_urls(pages).join(listed, "url", "anti").withColumn("held", url_tokens(F.col("url")))
     best = F.max(F.struct("confidence", F.col("tokens").alias("mined_rule"))).alias("best")
