@@ -19,6 +19,7 @@ from lowrank.linalg.model import FitSettings, Model, Step
 from lowrank.operators.grouped import VECTOR, grouped_moments, keyed_schema, read_moments
 from lowrank.operators.matrix import MAX_SCATTER_WIDTH
 from lowrank.operators.wide_groups import fit_wide_groups
+from lowrank.session import materialize
 
 MODEL_COLUMNS = (
     "n_rows bigint, means array<double>, components array<array<double>>, "
@@ -51,9 +52,13 @@ def fit_by_group(
     max_width = max_width or df.agg(F.max(width)).first()[0] or 0
     if max_width <= MAX_SCATTER_WIDTH:
         return _fit_from_moments(grouped_moments(df, keys, column, max_width), keys, settings, starts)
+    sizes = df.groupBy(F.struct(*keys).alias("key")).agg(F.max(width).alias("width"), F.sum(width).alias("n_cells"))
+    groups, is_wide = materialize(sizes), F.col("width") > MAX_SCATTER_WIDTH
+    wide = _fit_from_rows(df.where(width > MAX_SCATTER_WIDTH), groups.where(is_wide), keys, settings, column, starts)
+    if groups.where(~is_wide).isEmpty():
+        return wide
     moments = grouped_moments(df.where(width <= MAX_SCATTER_WIDTH), keys, column)
-    narrow = _fit_from_moments(moments, keys, settings, starts)
-    return narrow.union(_fit_from_rows(df.where(width > MAX_SCATTER_WIDTH), keys, settings, column, starts))
+    return wide.union(_fit_from_moments(moments, keys, settings, starts))
 
 
 def _fit_from_moments(groups: DataFrame, keys: list[str], settings: FitSettings, starts: DataFrame | None) -> DataFrame:
@@ -84,11 +89,10 @@ def _fit_batch(batch: pa.RecordBatch, settings: FitSettings) -> list[Outcome]:
 
 
 def _fit_from_rows(
-    df: DataFrame, keys: list[str], settings: FitSettings, column: str, starts: DataFrame | None
+    df: DataFrame, groups: DataFrame, keys: list[str], settings: FitSettings, column: str, starts: DataFrame | None
 ) -> DataFrame:
     key = F.struct(*keys).alias("key")
     rows = df.select(key, F.col(column).alias("vector"))
-    groups = rows.groupBy("key").agg(F.max(F.size("vector")).alias("width"), F.sum(F.size("vector")).alias("n_cells"))
     if starts is not None:
         groups = groups.join(starts.dropna(subset=keys).select(key, "components", "noise_variance"), "key")
     finished = fit_wide_groups(rows, groups, lambda some: _starts(some, some["width"].to_pylist(), settings), settings)

@@ -17,13 +17,16 @@ from lowrank.linalg.moments import Remembered
 from lowrank.ml import ProbabilisticPCA
 from lowrank.operators import fitting, missing, selection
 from lowrank.operators.frames import cells, local_frame, positions
+from lowrank.operators.labels import encode_labels
 from lowrank.operators.matrix import dense_matrix
 from lowrank.operators.statistics import moments_from_sums
 from lowrank.operators.warm_start import fit_until_noise_settles, sample_start
+from lowrank.plans.fit_sql import FITS_SQL
 from lowrank.plans.inputs import (
     BATCH_WIDTH,
     OBSERVATION_AXES,
     OBSERVATION_WIDTH,
+    OBSERVATIONS_SQL,
     PROFILE_WIDTH,
     embedding_rows,
     observation_rows,
@@ -103,6 +106,22 @@ def fit_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+FIT_BY_GROUP_SQL = f"""
+WITH RECURSIVE {OBSERVATIONS_SQL}, samples AS (
+    SELECT site_id AS key, id, vector FROM matrix WHERE site_id IS NOT NULL
+), {FITS_SQL}
+SELECT key AS site_id, feature, c0, c1, c2, n_rows, s AS noise_variance, iterations, converged FROM fitted_features"""
+
+
+def fit_wide_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten steps of a two-dimensional fit for each listed class of the wide profiles, to see what varies within it."""
+    profiles = encode_labels(profile_rows(spark, data_dir), read_table(spark, data_dir, "class_codes"))
+    output, settings = fresh_path(spark, "classes"), FitSettings(dim=2, max_iter=10)
+    models = fit_groups(profiles.dropna(subset="code"), output, ["code"], settings, "levels", PROFILE_WIDTH)
+    rows = cells(models, "components", "code", "n_rows", "noise_variance")
+    return rows.select("code", "feature", *spread("value", "c", settings.dim), "n_rows", "noise_variance")
+
+
 def refit_site_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's newest stored model after ten more steps on its observations, a row per entry."""
     table = CurrentModels(spark, fresh_path(spark, "current_models"))
@@ -195,3 +214,12 @@ def downdate_model(spark: SparkSession, data_dir: str) -> DataFrame:
         n_rows=model.n_rows,
         n_removed=n_removed,
     )
+
+
+DOWNDATE_MODEL_SQL = f"""
+WITH RECURSIVE {OBSERVATIONS_SQL}, samples AS (
+    SELECT 0 AS key, id, vector FROM matrix ANTI JOIN withdrawals USING (specimen_id)
+), {FITS_SQL}
+SELECT feature, mean[i] AS mean, c0, c1, c2, s AS noise_variance, n_rows,
+       (SELECT count(*) FROM matrix) - n_rows AS n_removed
+FROM fitted_features"""

@@ -477,3 +477,11 @@ class Expected(Tables):
             restored_sum=(self.levels + errors).sum(axis=1),
             **{name: figure * (figure >= 1e-6) for name, figure in figures.items()},
         )
+
+    def fit_wide_by_class(self):
+        fitted = []
+        for code, profiles in grouped(self.profiles, lambda row: self.codes.get(row.label)).items():
+            if code is not None and formulas.rank(rows := matrix(profiles, "levels")) > 2:
+                fit = formulas.fit(rows, 2, steps=10)
+                fitted += [(code, at, *row, len(rows), fit.noise) for at, row in enumerate(fit.components)]
+        return records(fitted, "code feature c0 c1 n_rows noise_variance")
