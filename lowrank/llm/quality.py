@@ -1,8 +1,11 @@
 """Quality rules whose thresholds adapt to each language and source, in built-in SQL functions only.
 
 A fixed cutoff on capitals or word length that suits English news rejects good German or good code.
-Here every (language, source) keeps a KLL quantile sketch of each signal, and a document fails when it
+Here every (language, source) keeps a quantile sketch of each signal, and a document fails when it
 lies far outside its group's quartiles. Unlike cutting off the tails, that rejects nothing in a clean group.
+
+A sketch counts values in logarithmic buckets (Masson, Rim and Lee, 2019). Sketches merge by adding
+counts, so the thresholds are the same however the documents are partitioned or batched.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lowrank.llm.frames import WORD, carried, let, stored, whole_text
+from lowrank.operators.frames import with_evaluated
 from lowrank.operators.joins import join_lookup
 
 # The base rule, which holds in every group: the fewest words, and the most words in repeated windows.
@@ -32,9 +36,11 @@ COUNTS = (
     "n_non_letters",
 )
 
-# The sketches' accuracy (a rank error near 0.3%), and the tasks that share the first merge of one group's sketches.
-SKETCH_SIZE = 1024
-MERGE_SALTS = 512
+# The ratio between neighbouring buckets. A quantile is off by at most half a percent, and the counts of
+# a text, which stay below 2³¹, and their ratios fall into fewer than 4,400 buckets.
+BUCKET_RATIO = 1.01
+
+_LENGTH = "length"
 
 
 @dataclass(frozen=True)
@@ -65,6 +71,7 @@ def measure_quality(docs: DataFrame) -> DataFrame:
     ``word_chars`` counts code points in words. ``n_lines`` counts the lines that hold a word, and
     ``n_dup_lines`` those that equal an earlier one. ``n_repeat_words`` counts the words covered by a
     five-word window that occurs more than once. A null or empty text has all counts 0, and fails.
+    One text needs about 50 times its size in memory.
     """
     text = whole_text()
     words = F.regexp_extract_all(text, F.lit(WORD), 0)
@@ -121,45 +128,63 @@ def _group() -> Column:
 
 
 def signal_sketches(measured: DataFrame) -> DataFrame:
-    """One row per ``group`` of [lang, source], with ``n_docs`` and a sketch of each signal.
+    """Per ``group`` of [lang, source] and ``signal``: the ``n`` documents in the bucket around each ``value``.
 
-    They cover the documents that pass the base rule. Every task sketches its own rows before the
-    shuffle, and the sketches are merged in two levels, so no task gets all those of a large source.
-    Sketches of several batches can be saved, and their union given to ``adaptive_thresholds``.
+    They cover the documents that pass the base rule. Every task counts its own rows before the
+    shuffle, and the buckets of a large source go to many tasks. Sketches of several batches can be
+    saved, and their union given to ``adaptive_thresholds``.
     """
-    sketches = [F.kll_sketch_agg_double(signal.value(), SKETCH_SIZE).alias(signal.name) for signal in SIGNALS]
-    lengths = F.kll_sketch_agg_double(F.col("n_words").cast("double"), SKETCH_SIZE).alias("length")
-    passing = measured.where(~F.col("base_failed")).withColumn("salt", F.spark_partition_id() % MERGE_SALTS)
-    return _merged(passing.groupBy(_group(), "salt").agg(F.count("*").alias("n_docs"), lengths, *sketches), "group")
-
+    values = {_LENGTH: F.col("n_words").cast("double")} | {signal.name: signal.value() for signal in SIGNALS}
+    named = F.array(*(F.struct(F.lit(name).alias("signal"), value.alias("value")) for name, value in values.items()))
+    bucket = F.coalesce(F.pow(BUCKET_RATIO, F.rint(F.log(BUCKET_RATIO, "value"))), F.lit(0.0)).alias("value")
+    passing = measured.where(~F.col("base_failed")).select(_group(), F.inline(named))
+    return passing.groupBy("group", "signal", bucket).agg(F.count("*").alias("n"))
+
+
+def adaptive_thresholds(
+    sketches: DataFrame, fence: float = 3.0, language_docs: int = 64, corpus_docs: int = 8
+) -> DataFrame:
+    """Per ``group``, a map of ``limits``: each signal's quartiles, and the ``margin`` that is allowed beyond them.
+
+    The margin is ``fence`` interquartile ranges. Every group's sketch is merged with ``language_docs``
+    imaginary documents at evenly spaced quantiles of its language. A group of n documents thus has a say
+    of n / (n + ``language_docs``) in its thresholds, and by default holds both quartiles from about 200
+    on. Languages are merged in the same way with ``corpus_docs``, which are fewer, as languages differ more.
+    """
+    sketches, prior = stored(sketches), None
+    for depth, n_docs in enumerate((corpus_docs, language_docs)):
+        ranks = F.lit([(place + 0.5) / n_docs for place in range(n_docs)]).cast("array<double>")
+        imagined = F.transform(ranks, lambda rank: F.struct(_quantile(rank).alias("value"), F.lit(1).alias("n")))
+        scopes = _merged(sketches, depth, prior)
+        prior = stored(scopes.select(F.col("group").alias("parent"), "signal", imagined.alias("imagined")))
 
-def _merged(sketches: DataFrame, key: str) -> DataFrame:
-    names = ["length", *(signal.name for signal in SIGNALS)]
-    merged = (F.kll_merge_agg_double(name, SKETCH_SIZE).alias(name) for name in names)
-    return sketches.groupBy(key).agg(F.sum("n_docs").alias("n_docs"), *merged)
+    lower, median, upper = (_quantile(F.lit(rank)) for rank in (0.25, 0.5, 0.75))
+    quartiles = _merged(sketches, 2, prior).withColumns({"lower": lower, "median": median, "upper": upper})
+    min_spreads = F.create_map(*(F.lit(part) for signal in SIGNALS for part in (signal.name, signal.min_spread)))
+    margin = fence * F.greatest(F.col("upper") - F.col("lower"), F.try_element_at(min_spreads, F.col("signal")))
+    limits = F.struct("signal", F.struct("lower", "median", "upper", margin.alias("margin")))
+    return quartiles.groupBy("group").agg(F.map_from_entries(F.collect_list(limits)).alias("limits"))
 
 
-def adaptive_thresholds(sketches: DataFrame, fence: float = 3.0, min_docs: int = 200) -> DataFrame:
-    """Per ``group``: ``typical_words``, and for each signal the quartiles and the ``margin`` allowed beyond them.
+def _merged(sketches: DataFrame, depth: int, prior: DataFrame | None) -> DataFrame:
+    """The sorted ``buckets`` of the groups that agree in their first ``depth`` parts, with their parent's ``prior``."""
+    summed = sketches.groupBy(F.slice("group", 1, depth).alias("group"), "signal", "value").agg(F.sum("n").alias("n"))
+    merged = summed.groupBy("group", "signal").agg(F.collect_list(F.struct("value", "n")).alias("buckets"))
+    if prior is not None:
+        paired = join_lookup(merged.withColumn("parent", F.slice("group", 1, depth - 1)), prior, ["parent", "signal"])
+        merged = paired.select("group", "signal", F.concat("buckets", "imagined").alias("buckets"))
+    total = F.aggregate("buckets.n", F.lit(0).cast("bigint"), lambda so_far, n: so_far + n)
+    return with_evaluated(with_evaluated(merged, "total", total), "buckets", F.sort_array("buckets"))
 
-    The margin is ``fence`` interquartile ranges. A group with fewer than ``min_docs`` documents takes
-    the merged sketches of its language instead, and a small language those of the whole corpus.
-    """
 
-    def quantile(name: str, rank: float) -> Column:
-        return F.kll_sketch_get_quantile_double(name, F.lit(rank))
+def _quantile(rank: Column) -> Column:
+    """The first value of the sorted ``buckets`` at which the count reaches this share of their ``total``."""
 
-    def limits(signal: Signal) -> Column:
-        lower, upper = quantile(signal.name, 0.25), quantile(signal.name, 0.75)
-        margin = fence * F.greatest(upper - lower, F.lit(signal.min_spread))
-        return F.struct(lower.alias("lower"), upper.alias("upper"), margin.alias("margin")).alias(signal.name)
+    def add(state: Column, bucket: Column) -> Column:
+        reached = F.struct(bucket["value"].alias("value"), (state["n"] + bucket["n"]).alias("n"))
+        return F.when(state["n"] < rank * F.col("total"), reached).otherwise(state)
 
-    scoped = sketches.withColumn("scope", F.explode(F.array(*(F.slice("group", 1, depth) for depth in range(3)))))
-    usable = _merged(scoped, "scope").where((F.col("n_docs") >= min_docs) | (F.size("scope") == 0)).select(
-        "scope", F.struct(quantile("length", 0.5).alias("typical_words"), *map(limits, SIGNALS)).alias("limits")
-    )
-    narrowest = F.max_by("limits", F.size("scope")).alias("limits")
-    return scoped.select("group", "scope").join(usable, "scope").groupBy("group").agg(narrowest)
+    return F.aggregate("buckets", F.expr("named_struct('value', 0D, 'n', 0L)"), add)["value"]
 
 
 def judge_quality(measured: DataFrame, thresholds: DataFrame | None = None) -> DataFrame:
@@ -168,13 +193,14 @@ def judge_quality(measured: DataFrame, thresholds: DataFrame | None = None) -> D
     ``thresholds`` default to those of ``measured`` itself, which is then read twice and should be
     stored. Ratios are noisier in short texts, so margins grow with the root of how much shorter than
     typical a text is. A value on a threshold passes, and so does a group without thresholds. A null
-    ``lang`` or ``source`` forms a group, and repeated rows are counted and judged one by one.
+    ``lang`` or ``source`` forms a group, repeated rows are counted and judged one by one, and an empty
+    table gives an empty result.
     """
     if thresholds is None:
         thresholds = stored(adaptive_thresholds(signal_sketches(measured)))
     values = F.struct(*(signal.value().alias(signal.name) for signal in SIGNALS)).alias("values")
     rows = measured.select(carried(measured, "kept", "failed_signals"), _group(), values, "n_words", "base_failed")
-    noise = F.sqrt(F.greatest(F.try_divide("limits.typical_words", "n_words"), F.lit(1.0)))
+    noise = F.sqrt(F.greatest(F.try_divide(F.col("limits")[_LENGTH]["median"], "n_words"), F.lit(1.0)))
 
     def failure(signal: Signal) -> Column:
         value, limit = F.col("values")[signal.name], F.col("limits")[signal.name]
