@@ -35,7 +35,7 @@ _SIZING = {1: (24, 8), 2: (8, 6), 3: (6, 6), 4: (6, 6)}
 _N_BUCKETS = len(BUCKET_EDGES) + 1
 _SCORES = (
     "doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, "
-    "unigram_score double, score double, perplexity double"
+    "unigram_score double, score double, left_out_score double, perplexity double"
 )
 
 
@@ -60,9 +60,13 @@ def score_documents(docs: DataFrame, train: Column, order: int = 3) -> Scoring:
 
     Tokens are the words with A-Z lower-cased, and then an end token, so a null or empty text has
     one token. The scores hold ``doc_id``, ``trained``, ``n_tokens``, ``n_known`` (tokens seen in
-    training), the text's log10 probability as ``score``, its ``perplexity``, and the ``unigram_score``
-    under add-one smoothing for comparison. Repeated rows are counted and scored one by one, a null
-    ``train`` is false, and without training rows every score is 0. Other columns are ignored.
+    training), the text's log10 probability as ``score``, and the ``unigram_score`` under add-one
+    smoothing for comparison. The model knows its training texts by heart, so to rank or filter use
+    ``left_out_score``, for which a row's own n-grams are taken out of the counts, or its ``perplexity``.
+
+    Repeated rows are counted and scored one by one, a null ``train`` is false, and without training
+    rows every score is 0. Other columns are ignored, and an empty table gives no scores. A text is never
+    divided between blocks, and needs about 25 times its size in memory.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 1 and {MAX_ORDER}")
@@ -92,7 +96,7 @@ class _Tokens:
             yield ngrams
             ngrams = extend_hashes(self.previous(ngrams, _START), self.hashes)
 
-    def previous(self, values: np.ndarray, at_start: int) -> np.ndarray:
+    def previous(self, values: np.ndarray, at_start: int | np.ndarray) -> np.ndarray:
         """The value of the token before. A context's count is that of the shorter n-gram which ends there."""
         shifted = np.roll(values, 1)
         shifted[self.offsets[:-1]] = at_start
@@ -181,18 +185,23 @@ def fit_weights(
 
 
 def _score(size: TrainingSize, weights: np.ndarray, block: Block, totals: list[np.ndarray]) -> Columns:
+    """Row 0 of the arrays is under the whole model, and row 1 without each training document's own counts."""
     tokens = _Tokens(block)
-    starts = tokens.offsets[:-1]
-    probabilities = np.full(len(tokens.hashes), 1 / (size.n_types + 1))
-    contexts = np.full(len(tokens.hashes), size.n_tokens)
+    starts, owners = tokens.offsets[:-1], owners_of(tokens.offsets)
+    probabilities = np.full((2, len(owners)), 1 / (size.n_types + 1))
+    contexts = [np.full(len(owners), size.n_tokens), size.n_tokens - tokens.trained * tokens.lengths[owners]]
     for n, (total, ngrams) in enumerate(zip(totals, tokens.ngrams()), 1):
-        counts = Tally(ngrams).spread(total)
+        tally = Tally(ngrams)
+        counts = tally.spread(total)
+        elsewhere = counts - tokens.trained * tally.count_in_owner(owners)
         if n == 1:
             n_known = run_sums(counts > 0, tokens.offsets)
             unigram_scores = np.add.reduceat(np.log10((counts + 1) / (size.n_tokens + size.n_types + 1)), starts)
-        probabilities += weights[n - 1][bucket_of(n, contexts)] * (counts / np.maximum(contexts, 1) - probabilities)
-        contexts = tokens.previous(counts, size.n_docs)
-    scores = np.add.reduceat(np.log10(probabilities), starts)
+        for mixed, seen, context in zip(probabilities, (counts, elsewhere), contexts):
+            mixed += weights[n - 1][bucket_of(n, context)] * (seen / np.maximum(context, 1) - mixed)
+        n_others = size.n_docs - tokens.trained[starts]
+        contexts = [tokens.previous(counts, size.n_docs), tokens.previous(elsewhere, n_others)]
+    scores, left_out = np.add.reduceat(np.log10(probabilities), starts, axis=1)
     return {
         "doc_id": block.rows["doc_id"],
         "trained": block.rows["trained"],
@@ -200,5 +209,6 @@ def _score(size: TrainingSize, weights: np.ndarray, block: Block, totals: list[n
         "n_known": n_known,
         "unigram_score": unigram_scores,
         "score": scores,
-        "perplexity": 10 ** (-scores / tokens.lengths),
+        "left_out_score": left_out,
+        "perplexity": 10 ** (-left_out / tokens.lengths),
     }

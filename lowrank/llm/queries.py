@@ -107,6 +107,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.lit(scoring.size.n_tokens).cast("bigint").alias("train_tokens"),
         F.col("unigram_score").alias("base_score"),
         "score",
+        "left_out_score",
         "perplexity",
     )
 

@@ -74,6 +74,14 @@ def test_scores_and_weights_match_a_plain_model(spark, small_blocks, order):
         total = sum(model.probability(own, scoring.weights) for own in terms)
         assert total == pytest.approx(1)
 
+    def left_out(doc_id, text):
+        own = PlainModel([text], order) if doc_id is not None and doc_id % 5 else None
+        terms = (model.terms(*event, own) for event in events(text, order))
+        return doc_id, sum(math.log10(model.probability(each, scoring.weights)) for each in terms)
+
+    expected = [pytest.approx(row, abs=1e-8) for row in bag(left_out(*row) for row in rows)]
+    assert bag(scoring.scores.select("doc_id", "left_out_score").collect()) == expected
+
     deleted = [(text, PlainModel([text], order)) for text in training]
     held_out = [list(model.terms(*event, own)) for text, own in deleted for event in events(text, order)]
     buckets, frequencies = np.array(held_out).T
@@ -92,7 +100,14 @@ def test_expectation_maximisation_finds_planted_weights():
 def test_without_training_rows_every_score_is_zero(spark):
     docs = documents(spark, [(1, "word " * 200_000), (2, None)])
     scores = score_documents(docs, F.lit(None).cast("boolean"), 2).scores
-    assert bag(scores.collect()) == [(1, False, 200_001, 0, 0, 0, 1), (2, False, 1, 0, 0, 0, 1)]
+    assert bag(scores.collect()) == [(1, False, 200_001, 0, 0, 0, 0, 1), (2, False, 1, 0, 0, 0, 0, 1)]
+
+
+def test_a_very_long_training_text_is_scored_in_full(spark, small_blocks):
+    rows = [(1, " ".join(phrased_texts(40)) * 30), (2, phrased_texts(1)[0])]
+    scoring, model = score_documents(documents(spark, rows), F.lit(True), 2), PlainModel([text for _, text in rows], 2)
+    scores = scoring.scores.select("doc_id", "n_tokens", "n_known", "unigram_score", "score").collect()
+    assert bag(scores) == [pytest.approx((doc_id, *model.scores(text, scoring.weights))) for doc_id, text in rows]
 
 
 def test_empty_table(spark):
@@ -110,3 +125,5 @@ def test_query_counts_match_and_the_model_beats_unigrams_on_held_out_documents(s
         expected = (doc_id in held_out, n_tokens, n_known, model.contexts[()], pytest.approx(base_score))
         assert result[doc_id][1:6] == expected
     assert sum(result[doc_id].score - result[doc_id].base_score for doc_id in held_out) > 0
+    medians = (np.median([row.perplexity for row in result.values() if row.held_out == side]) for side in (False, True))
+    assert next(medians) == pytest.approx(next(medians), rel=0.25)
