@@ -1,8 +1,9 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of tables. All
-but the last return the columns that they were given. Every stage accepts an empty table, nulls in any
-column, repeated rows and further columns; its operator's docstring says what becomes of them.
+but the last return the columns that they were given. In every stage an empty table gives an empty
+result, further columns pass through unchanged, and a text is taken whole however long it is, for which
+a task needs up to 50 times its size in memory.
 """
 
 from __future__ import annotations
@@ -15,35 +16,49 @@ from lowrank.llm.frames import WORD, carried, with_new_text
 from lowrank.session import fresh_path
 from lowrank.sources.tables import write_table
 
-# Fifty words of four letters, so that repeated passages of over fifty words go and single sentences stay.
-MIN_REPEAT_BYTES = 250
-
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the base rule, or the thresholds of their language and source."""
+    """Drop the documents that fail the base rule, or the thresholds of their language and source.
+
+    Null and empty texts go. A null language or source is one like any other, a value exactly on a
+    threshold passes, and repeated rows are judged one by one.
+    """
     return quality.filter_quality(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by a similarity of 0.8 between five-word shingles, keep the one with the least id."""
+    """Of documents linked by a similarity of 0.8 between five-word shingles, keep the one with the least id.
+
+    A null id counts as the greatest, and of equal ids one row stays. Texts without words link with nothing.
+    """
     return jaccard.drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut all occurrences of repeated passages, update ``n_chars``, and drop the documents left without a word."""
-    remaining = repeats.remove_repeats(docs, MIN_REPEAT_BYTES).where(F.col("text").rlike(WORD))
+    """Cut all occurrences of repeated passages, update ``n_chars``, and drop the documents left without a word.
+
+    So null and empty texts go, and so do repeated rows unless they are shorter than a passage. Ids play no part.
+    """
+    remaining = repeats.remove_repeats(docs, queries.PASSAGE_BYTES).where(F.col("text").rlike(WORD))
     return remaining.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw as many words as there are, by the sources' weights. A document comes once for each time it is drawn."""
+    """Draw as many words as there are, by the sources' weights. A document comes once for each time it is drawn.
+
+    Rows come shard by shard, shuffled within each. Texts without words are never drawn, a null source
+    is a source, and repeated rows are separate documents.
+    """
     rows = docs.select("doc_id", "source", "text", carried(docs, "text").alias("rest"))
     mixed = mixing.mix_sources(rows, queries.alternating_weights).documents
     return mixed.select(with_new_text(docs, F.col("rest"), F.col("text")))
 
 
 def encode_to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, checked by decoding them again."""
+    """Replace each text by its SentencePiece ids, checked by decoding them again.
+
+    Every row gives one row, and a null or empty text has no ids. The result's columns replace any of the same name.
+    """
     return pieces.encode_pieces(docs, queries.tokenizer_file(queries.PIECE_MODEL))
 
 
