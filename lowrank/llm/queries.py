@@ -115,8 +115,8 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What every document loses when all repeated strings of 400 bytes go, and a digest of what it keeps.
 
-    Many passages of just over fifty words are shorter than that. So ``spans`` and the cleaned ``text``
-    are those of the stricter cut at ``PASSAGE_BYTES``, which removes all that the other does.
+    Many passages of just over fifty words are shorter than that. So ``n_passage_bytes``, their ``spans``
+    and the cleaned ``text`` are those of the cut at ``PASSAGE_BYTES``, which removes all that the other does.
     """
     cuts = {"long": repeats.Cut(400), "passages": repeats.Cut(PASSAGE_BYTES, whole_characters=True)}
     return repeats.find_repeats_at(read_table(spark, sf_dir, "documents").select("doc_id", "text"), cuts).select(
@@ -125,6 +125,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         "long.n_removed",
         F.size("long.spans").cast("bigint").alias("n_spans"),
         F.sha2("long.kept", 256).alias("kept_sha256"),
+        F.col("passages.n_removed").alias("n_passage_bytes"),
         "passages.spans",
         F.col("passages.kept").cast("string").alias("text"),
     )

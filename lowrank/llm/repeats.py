@@ -263,11 +263,13 @@ def _across_shards(windows: DataFrame, length: int) -> DataFrame:
     Each anchor that is in several shards gets as many lanes as its windows fill, and deals them by a
     hash of all their bytes. What a lane gets of a shard is still sorted, and mostly one long run.
     """
-    n_lanes = F.ceil(F.count("*") * length / LANE_BYTES).alias("n_lanes")
-    anchors = windows.groupBy("anchor").agg(n_lanes, (F.min("shard") < F.max("shard")).alias("divided"))
-    divided = join_lookup(windows, stored(anchors.where("divided").drop("divided")), ["anchor"])
-    dealt = divided.withColumn("lane", F.xxhash64("anchor", F.pmod(F.xxhash64("window"), "n_lanes")))
-    ordered = dealt.drop("anchor", "n_lanes").repartition("lane").sortWithinPartitions("lane", "shard", "rank")
+    is_divided = (F.min("shard") < F.max("shard")).alias("is_divided")
+    anchors = stored(windows.groupBy("anchor").agg(F.count("*").alias("n"), is_divided).where("is_divided"))
+    fair_share = (anchors.agg(F.sum("n")).first()[0] or 0) // shuffle_partitions(windows.sparkSession) + 1
+    n_lanes = F.ceil(F.col("n") / min(LANE_BYTES // length, fair_share))
+    lane = F.xxhash64("anchor", F.pmod(F.xxhash64("window"), n_lanes))
+    dealt = join_lookup(windows, anchors.drop("is_divided"), ["anchor"]).withColumn("lane", lane)
+    ordered = dealt.drop("anchor", "n").repartition("lane").sortWithinPartitions("lane", "shard", "rank")
 
     def merge(batches: Batches) -> Batches:
         for _, runs in groupby(arrays.key_groups(batches, "run"), key=lambda run: run["lane"][0].as_py()):

@@ -118,4 +118,4 @@ def test_query_matches_brute_force(spark, tables):
         between = (text.encode()[start:end] for start, end in zip(edges[::2], edges[1::2]))
         assert result[doc_id].text == "".join(part.decode(errors="ignore") for part in between)
         n_cut = sum(end - start for start, end in result[doc_id].spans)
-        assert n_cut == len(text.encode()) - len(result[doc_id].text.encode())
+        assert n_cut == result[doc_id].n_passage_bytes == len(text.encode()) - len(result[doc_id].text.encode())
