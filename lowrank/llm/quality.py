@@ -11,6 +11,7 @@ counts, so the thresholds are the same however the documents are partitioned or
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,9 +75,8 @@ def measure_quality(docs: DataFrame) -> DataFrame:
     One text needs about 50 times its size in memory.
     """
     text = whole_text()
-    words = F.regexp_extract_all(text, F.lit(WORD), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    counts = let(words, lambda word_list: let(lines, lambda line_list: _counts(text, word_list, line_list)))
+    counts = let(_words(text), lambda word_list: let(lines, lambda line_list: _counts(text, word_list, line_list)))
     n_words, n_repeat_words = F.col("n_words"), F.col("n_repeat_words")
     return (
         docs.select(carried(docs, *COUNTS), counts.alias("counts"))
@@ -91,7 +91,7 @@ def _counts(text: Column, words: Column, lines: Column) -> Column:
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": let(_windows(words), _words_in_repeats),
+        "n_repeat_words": _words_in_repeats(words),
         "n_lines": F.size(lines),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\s]")),
@@ -99,27 +99,49 @@ def _counts(text: Column, words: Column, lines: Column) -> Column:
     return F.struct(*(counts[name].cast("bigint").alias(name) for name in COUNTS))
 
 
-def _windows(words: Column) -> Column:
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0)))
-    return F.transform(firsts, lambda _, at: F.concat_ws(" ", *(words[at + step] for step in range(WINDOW_WORDS))))
+def _words(text: Column) -> Column:
+    """The matches of ``WORD``, in half the time that the regular expression takes."""
+    spaced = reduce(lambda result, space: F.replace(result, F.lit(space), F.lit(" ")), "\t\n\v\f\r", text)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
-def _words_in_repeats(windows: Column) -> Column:
-    """Sorting brings equal windows together, so a long text costs n log n rather than n²."""
+def _words_in_repeats(words: Column) -> Column:
+    """Windows are compared by their hashes, and word for word only where those are equal."""
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return entry["words"].isin(F.get(ordered, at - 1)["words"], F.get(ordered, at + 1)["words"])
+    def window(values: Column, start: Column) -> list[Column]:
+        return [values[start + step] for step in range(WINDOW_WORDS)]
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def window_hashes(hashes: Column) -> Column:
+        firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - (WINDOW_WORDS - 1), F.lit(0)))
+        return F.transform(firsts, lambda _, start: F.xxhash64(*window(hashes, start)))
 
     def covered(starts: Column) -> Column:
         added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(WINDOW_WORDS)))
         return F.aggregate(added, F.lit(0), lambda total, n_words: total + n_words)
 
-    entries = F.transform(windows, lambda window, at: F.struct(window.alias("words"), at.alias("start")))
-    has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(has_repeats, let(let(F.sort_array(entries), repeated_starts), covered)).otherwise(0)
+    def count(hashes: Column) -> Column:
+        suspects = _with_twins(F.transform(hashes, _keyed))
+        spelled = F.transform(suspects, lambda start: _keyed(F.concat_ws(" ", *window(words, start)), start))
+        has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(has_repeats, let(F.sort_array(_with_twins(spelled)), covered)).otherwise(0)
+
+    return let(let(F.transform(words, lambda word: F.xxhash64(word)), window_hashes), count)
+
+
+def _keyed(key: Column, start: Column) -> Column:
+    return F.struct(key.alias("key"), start.alias("start"))
+
+
+def _with_twins(entries: Column) -> Column:
+    """The starts of the entries whose key occurs again. They are sorted, so a long text costs n log n, not n²."""
+
+    def starts(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            return entry["key"].isin(F.get(ordered, at - 1)["key"], F.get(ordered, at + 1)["key"])
+
+        return F.filter(ordered, has_twin)["start"]
+
+    return let(F.sort_array(entries), starts)
 
 
 def _group() -> Column:
