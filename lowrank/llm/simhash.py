@@ -8,19 +8,20 @@ has members. The search is exact: it finds the groups that comparing all pairs o
 from __future__ import annotations
 
 from functools import partial, reduce
-from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lowrank.functions.kernels import Batches, arrow_function, map_batches
-from lowrank.llm.arrays import key_groups, offsets_of
+from lowrank.llm.arrays import binary_parts, key_groups, offsets_of, ranges, slice_bounds
 from lowrank.llm.components import component_roots, thinned
 from lowrank.llm.frames import carried, stored
 from lowrank.llm.hamming import BITS, Balls, ball_size
+from lowrank.llm.words import AT_WHITE_SPACE
+from lowrank.llm.xxh64 import xxh64
 from lowrank.operators.joins import join_lookup
 from lowrank.session import shuffle_partitions, tuned
 
@@ -35,7 +36,7 @@ TASK_SHARDS = (8, 1024)
 # A ball has 43,745 members at this radius, and 679,121 at the next.
 MAX_RADIUS = 6
 
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 1 << 20
 _LOWEST_BITS = np.uint64(0x0101010101010101)
 
 
@@ -49,17 +50,25 @@ def fingerprint(text: Column, shingle_words: int = 5) -> Column:
         raise ValueError("a shingle needs at least one word")
 
     def of_batch(texts: pa.Array) -> pa.Array:
-        hashes = [_shingle_hashes(text, shingle_words) for text in texts.fill_null(b"").to_pylist()]
-        return pa.array(_majority(np.concatenate(hashes), np.fromiter(map(len, hashes), np.int64)))
+        bounds = slice_bounds(pc.binary_length(texts).to_numpy(), _BATCH_BYTES)
+        return pa.array(np.concatenate([_majority(*_shingles(texts[low:high], shingle_words)) for low, high in bounds]))
 
-    return arrow_function(of_batch, "bigint")(text.cast("binary"))
+    return arrow_function(of_batch, "bigint")(F.coalesce(text, F.lit("")).cast("binary"))
 
 
-def _shingle_hashes(text: bytes, width: int) -> np.ndarray:
-    """On bytes, ``lower`` and ``split`` know only ASCII letters and white space."""
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(width, len(words))))))
-    return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
+def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """All shingles' hashes, and how many each text has. With one space after each word, a shingle is a stretch."""
+    text_offsets, data = binary_parts(pc.binary_join_element_wise(texts.cast(pa.binary()), b"", b" "))
+    folded = np.frombuffer(data.tobytes().translate(AT_WHITE_SPACE), np.uint8)
+    is_kept = folded != ord(" ")
+    starts, ends = np.flatnonzero(np.diff(is_kept, prepend=False)).reshape(-1, 2).T
+    is_kept[ends] = True
+    spaced_starts, first_words = offsets_of(ends - starts + 1), np.searchsorted(starts, text_offsets)
+    widths = np.minimum(np.diff(first_words), width)
+    counts = np.where(widths > 0, np.diff(first_words) - widths + 1, 0)
+    words = ranges(first_words[:-1], counts)
+    low, high = spaced_starts[words], spaced_starts[words + widths.repeat(counts)] - 1
+    return xxh64(folded[is_kept], low, high - low, SEED), counts
 
 
 def _majority(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -112,7 +121,7 @@ def simhash_components(docs: DataFrame, *, shingle_words: int = 5, radius: int =
     named by the least id that its links reach. Null texts and those without words have the fingerprint
     0, which links like any other. Repeated rows each get their row. A null id links, but names no
     component, so one with only null ids has a null name. Other columns are ignored, and an empty table
-    gives an empty result. One text needs about 15 times its size in memory.
+    gives an empty result. One text needs about 20 times its size in memory.
     """
     rows = _with_leaders(docs, [], shingle_words, radius)
     return rows.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))

@@ -5,12 +5,15 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lowrank.llm import queries, simhash
 from lowrank.llm.components import thinned
 from lowrank.llm.hamming import Balls, ball_size
 from lowrank.llm.simhash import drop_simhash_duplicates, fingerprint, fingerprint_links, simhash_components
+from lowrank.llm.xxh64 import xxh64
 from lowrank.operators import joins
 from tests.llm.samples import Prose, bag, documents, lower_words_of, table_rows, with_columns, with_odd_rows
 
@@ -64,6 +67,14 @@ def links_of(balls, prints, budget):
     return np.concatenate([links for shard, own in shards for links in balls.links_in(shard, own, budget)])
 
 
+@settings(deadline=None, max_examples=20)
+@given(st.binary(min_size=200, max_size=200), st.integers(0, 2**64 - 1))
+def test_every_stretch_hashes_as_in_the_xxhash_library(data, seed):
+    starts, ends = np.triu_indices(len(data) + 1)
+    expected = [xxhash.xxh64_intdigest(data[start:end], seed) for start, end in zip(starts, ends)]
+    assert xxh64(np.frombuffer(data, np.uint8), starts, ends - starts, seed).tolist() == expected
+
+
 @pytest.mark.parametrize("shard_bits", [1, 7, 26])
 def test_the_shards_hold_every_variant_within_half_the_radius_once(shard_bits):
     balls, own = Balls(3, shard_bits), walks(0)[7:8]
@@ -136,6 +147,10 @@ def test_one_row_of_each_component_stays_with_its_columns(spark):
     assert bag(kept.collect()) == bag(docs.where("doc_id IN (3, 8, 9)").distinct().collect())
 
 
+def test_texts_without_words_form_one_component(spark):
+    assert unsigned_rows(simhash_components(documents(spark, [(4, None), (2, "")]))) == [(2, 0, 2), (4, 0, 2)]
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert simhash_components(documents(spark, [])).collect() == []
 
