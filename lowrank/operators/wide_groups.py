@@ -33,6 +33,10 @@ from lowrank.session import cached, materialize
 GATHERED_CELLS = 1 << 23
 BLOCK_CELLS = 1 << 21
 
+# A group is thinly spread if it is in this many times as many tasks as it would fill pieces of this size.
+MAX_SPREAD = 8
+PIECE_BYTES = 64 << 20
+
 # The most rows, and the most blocks, of one group that a task gets when they have to be shuffled to be joined.
 ROWS_PER_SALT = 4096
 BLOCKS_PER_SALT = 8
@@ -86,19 +90,42 @@ def fit_wide_groups(
             fit = fit.after(block.sweep(fit.probe), settings)
         return fit
 
+    fits = map_batches(groups, lambda batches: _pack(start(batches)), _PACKED)
+    finished = _deliver(fits.where("NOT open"), blocks.where("NOT open"), finish)
+    if not groups.where("open").isEmpty():
+        with cached(_regrouped(blocks.where("open"))) as shared:
+            finished = finished.union(_fit_together(materialize(fits.where("open")), shared, settings))
+    return finished.join(groups.select("group", "key"), "group").select("key", "packed")
+
+
+def _fit_together(fits: DataFrame, blocks: DataFrame, settings: FitSettings) -> DataFrame:
+    """Pass over the blocks until no fit is open."""
+
     def step(fit: PendingFit, parts: Iterable[_Partial]) -> PendingFit:
         return fit.after(reduce(_Partial.merge, parts).sweep, settings)
 
-    fits = map_batches(groups, lambda batches: _pack(start(batches)), _PACKED)
-    small, large = _deliver(fits.where("NOT open"), blocks.where("NOT open"), finish), materialize(fits.where("open"))
     sizes = F.sum(F.length("packed")).alias("total"), F.max(F.length("packed")).alias("largest")
-    with cached(blocks.where("open")) as shared:
-        while (n_bytes := large.where("open").agg(*sizes).first()).total:
-            asking = large.where("open").select("group", F.col("packed").alias("fit"))
-            paired = join_lookup(shared, asking, ["group"], lookup_bytes=n_bytes.total, rows_per_salt=BLOCKS_PER_SALT)
-            partials = map_batches(paired, lambda batches: _pack(_sweeps(batches)), _PACKED)
-            large = materialize(_deliver(large, merge_down(partials, ["group"], _merge_runs, n_bytes.largest), step))
-    return small.union(large).join(groups.select("group", "key"), "group").select("key", "packed")
+    while (n_bytes := fits.where("open").agg(*sizes).first()).total:
+        asking = fits.where("open").select("group", F.col("packed").alias("fit"))
+        paired = join_lookup(blocks, asking, ["group"], lookup_bytes=n_bytes.total, rows_per_salt=BLOCKS_PER_SALT)
+        partials = map_batches(paired, lambda batches: _pack(_sweeps(batches)), _PACKED)
+        fits = materialize(_deliver(fits, merge_down(partials, ["group"], _merge_runs, n_bytes.largest), step))
+    return fits
+
+
+def _regrouped(blocks: DataFrame) -> DataFrame:
+    """Shuffle thinly spread groups once into large pieces, since their partials would soon outweigh their rows."""
+    n_pieces = F.ceil(F.sum(F.length("packed")) / PIECE_BYTES).alias("n_pieces")
+    by_group = blocks.withColumn("task", F.spark_partition_id()).groupBy("group")
+    spread = by_group.agg(n_pieces, F.count_distinct("task").alias("n_tasks"))
+    thin = materialize(spread.where(F.col("n_tasks") > MAX_SPREAD * F.col("n_pieces")).drop("n_tasks"))
+    if thin.isEmpty():
+        return blocks
+    pieces = join_lookup(blocks, thin, ["group"], "left", rows_per_salt=BLOCKS_PER_SALT)
+    pieces = pieces.select(*blocks.columns, F.pmod(F.xxhash64("packed"), "n_pieces").alias("piece"))
+    moved = pieces.dropna(subset="piece").repartition("group", "piece").sortWithinPartitions("group")
+    joined = materialize(map_batches(moved, lambda batches: _pack(_joined_blocks(batches)), _PACKED))
+    return joined.union(pieces.where(F.isnull("piece")).drop("piece"))
 
 
 def _blocks(batches: Batches) -> Iterator[Packed]:
@@ -111,6 +138,18 @@ def _blocks(batches: Batches) -> Iterator[Packed]:
                 yield group, own["open"][0].as_py(), block
 
 
+def _joined_blocks(batches: Batches) -> Iterator[Packed]:
+    for group, run in groupby(_rows(batches), itemgetter("group")):
+        held, n_cells = [], 0
+        for block in (pickle.loads(row["packed"]) for row in run):
+            if held and n_cells + block.size > BLOCK_CELLS:
+                yield group, True, np.concatenate(held)
+                held, n_cells = [], 0
+            held.append(block)
+            n_cells += block.size
+        yield group, True, np.concatenate(held)
+
+
 def _sweeps(batches: Batches) -> Iterator[Packed]:
     """One partial sweep for each run of blocks of the same group."""
     for (group, packed_fit), run in groupby(_rows(batches), itemgetter("group", "fit")):
