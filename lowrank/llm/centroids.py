@@ -27,8 +27,8 @@ from lowrank.operators.rows import complete_rows
 # Every task gets the neighbour lists of all centroids, which take 160 MiB at this many.
 MAX_CLUSTERS = 4096
 
-# The components in a block, which should fit the processor's cache, and the most vectors in one.
-BLOCK_CELLS = 1 << 17
+# The components in a block, and the most vectors in one, each of which has a visited flag per centroid.
+BLOCK_CELLS = 1 << 20
 BLOCK_ROWS = 4096
 
 

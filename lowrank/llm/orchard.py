@@ -51,15 +51,17 @@ class NeighbourLists:
         visited = np.zeros((len(points), count), bool)
         visited[searching, current] = True
         while len(searching):
-            entry = current[searching], position[searching]
-            in_reach = self._between[entry] <= 4 * distance[searching]
-            searching, candidates = searching[in_reach], self._neighbours[entry][in_reach]
+            entries = current[searching] * count + position[searching]
+            in_reach = self._between.take(entries) <= 4 * distance[searching]
+            searching, candidates = searching[in_reach], self._neighbours.take(entries[in_reach])
             position[searching] += 1
 
             is_new = ~visited[searching, candidates]
             rows, candidates = searching[is_new], candidates[is_new]
             visited[rows, candidates] = True
-            measured = sq_lengths(self._centroids[candidates] - points[rows])
+            gaps = self._centroids.take(candidates, axis=0)
+            gaps -= points.take(rows, axis=0)
+            measured = np.vecdot(gaps, gaps)
             wins = (measured < distance[rows]) | ((measured == distance[rows]) & (candidates < current[rows]))
             jumping = rows[wins]
             current[jumping], distance[jumping], position[jumping] = candidates[wins], measured[wins], 0
