@@ -24,7 +24,7 @@ from lowrank.sources.matrix_files import (
     read_matrices,
     require_none,
     scan_matrix,
-    survey_matrix,
+    inspect_matrix,
     write_components,
     write_in_input_order,
 )
@@ -87,7 +87,7 @@ def _first_scan(
 ) -> tuple[Moments | None, TextMatrix]:
     """The matrix, with the moments of its rows unless they are too wide for that."""
     files = TextFiles(spark, source)
-    moments, matrix = read_moments(files, settings.max_iter) or (None, survey_matrix(files))
+    moments, matrix = read_moments(files, settings.max_iter) or (None, inspect_matrix(files))
     if strict:
         matrix.require_clean()
     if matrix.width is None:
@@ -106,7 +106,7 @@ def apply_components(
     components = read_components(spark, components_path)
     files, width = TextFiles(spark, source), len(components)
     if single_file:
-        rows = survey_matrix(files, width).screen(paths.quarantine, strict)
+        rows = inspect_matrix(files, width).screen(paths.quarantine, strict)
         write_in_input_order(project(rows, components), paths.reduced, "reduced", single_file)
         return
     lines = diagnose_lines(scan_matrix(files, width).lines, width)

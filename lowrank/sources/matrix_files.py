@@ -83,10 +83,10 @@ def read_matrix(spark: SparkSession, path: str, width: int | None = None) -> Tex
     from the files. Without a ``width``, it is guessed from a few lines, and in the rare case that the
     first numeric line has another, the scan is repeated.
     """
-    return survey_matrix(TextFiles(spark, path), width)
+    return inspect_matrix(TextFiles(spark, path), width)
 
 
-def survey_matrix(files: TextFiles, width: int | None = None) -> TextMatrix:
+def inspect_matrix(files: TextFiles, width: int | None = None) -> TextMatrix:
     """``read_matrix`` for files that are listed already."""
     assumed = usual_width(files.unnumbered) if width is None else width
 
@@ -95,7 +95,7 @@ def survey_matrix(files: TextFiles, width: int | None = None) -> TextMatrix:
 
     suspects, first_width = files.store(bad_only, F.when(F.isnull("line"), assumed).otherwise(F.array_size("features")))
     if width is None and first_width not in (assumed, None):
-        return survey_matrix(files, first_width)
+        return inspect_matrix(files, first_width)
     return scan_matrix(files, first_width if width is None else width, suspects.dropna(subset="line"))
 
 

@@ -32,7 +32,7 @@ _FOLDED = (
 
 
 def read_moments(files: TextFiles, sweeps: int) -> tuple[Moments, TextMatrix] | None:
-    """What ``survey_matrix`` gives, and from the same scan the moments of its rows.
+    """What ``inspect_matrix`` gives, and from the same scan the moments of its rows.
 
     The result is ``None`` without a numeric line, or if the rows are so wide that ``sweeps`` passes
     over them cost less. The files are scanned again if the first numeric line has an unusual width.
