@@ -8,21 +8,41 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-from lowrank.llm.arrays import ranges
+from lowrank.llm.arrays import ranges, run_starts, slice_bounds
 
 HASH_BITS = 64
-QUERIES_PER_DESCENT = 128
+
+# The queries that go through the trees together, and the numbers that they gather from the shard at a time.
+BATCH_QUERIES = 64
+GATHERED = 1 << 18
+
+
+class Matches(NamedTuple):
+    """Pairs of a query's position and a vector's id, with their distance."""
+
+    query: np.ndarray
+    vec_id: np.ndarray
+    distance: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> Matches:
+        return Matches(*(column[chosen] for column in self))
+
+    @staticmethod
+    def joined(*parts: Matches) -> Matches:
+        return Matches(*map(np.concatenate, zip((np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)), *parts)))
 
 
 class HashForest:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, n_trees: int, seed: int):
         self._ids, self._vectors = ids, vectors
         self._centre = vectors.mean(axis=0)
-        lengths = np.linalg.norm(vectors - self._centre, axis=1)
-        self._length_range = lengths.min(), lengths.max()
+        self._centred = vectors - self._centre
+        self._sq_lengths = np.vecdot(self._centred, self._centred)
+        self._length_range = np.sqrt([self._sq_lengths.min(), self._sq_lengths.max()])
         shape = (n_trees, vectors.shape[1], HASH_BITS)
         self._planes = np.random.default_rng(seed).standard_normal(shape, np.float32)
         self._strings = self._hash(vectors)
@@ -41,17 +61,17 @@ class HashForest:
             strings[tree] = np.packbits(scaled @ planes > 0, axis=1).view(">u8")[:, 0]
         return strings
 
-    def search(
-        self, ids: np.ndarray, queries: np.ndarray, radii: np.ndarray, k: int, allowed_miss: float
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, the ids and distances of the ``k`` nearest rows found within its radius, but for its own id.
+    def search(self, ids: np.ndarray, queries: np.ndarray, radii: np.ndarray, k: int, allowed_miss: float) -> Matches:
+        """For each query, the ``k`` nearest rows found within its radius, but for those of its own id.
 
         Each of the true ones is overlooked with a chance below ``allowed_miss``.
         """
-        for first in range(0, len(queries), QUERIES_PER_DESCENT):
-            paths = zip(*self._descend(self._hash(queries[first : first + QUERIES_PER_DESCENT])))
-            for at, path in enumerate(paths, first):
-                yield self._ascend(ids[at], queries[at], radii[at], path, k, allowed_miss)
+        parts = []
+        for first in range(0, len(queries), BATCH_QUERIES):
+            batch = slice(first, first + BATCH_QUERIES)
+            found = self._ascend(ids[batch], queries[batch], radii[batch].copy(), k, allowed_miss)
+            parts.append(found._replace(query=found.query + first))
+        return Matches.joined(*parts)
 
     def _descend(self, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """By query, depth and tree: the range of entries that share that many leading bits with the query."""
@@ -62,50 +82,83 @@ class HashForest:
             ends[:, :, tree] = tree * len(entries) + np.searchsorted(entries, own[:, None] | free_bits, "right")
         return starts, ends
 
-    def _ascend(
-        self, query_id: int, query: np.ndarray, radius: float, path: tuple, k: int, allowed_miss: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """From the longest match in any tree, go up in all trees together until a nearer row is unlikely to be left."""
-        (starts, ends), seen = path, self._ids == query_id
-        rows, distances = np.zeros(0, np.int64), np.zeros(0)
-        for depth in range(np.flatnonzero((ends > starts).any(axis=1))[-1], -1, -1):
-            reached = np.full(len(seen), depth == 0)
-            if depth:
-                reached[self._rows.take(ranges(starts[depth], ends[depth] - starts[depth]))] = True
-            new = np.flatnonzero(reached & ~seen)
-            seen |= reached
-            self.n_compared += len(new)
-            gaps = self._vectors[new]
-            gaps -= query
-            distances = np.append(distances, np.sqrt(np.vecdot(gaps, gaps)))
-            rows, distances = self._nearest(np.append(rows, new), distances, k)
-            radius = min(radius, distances[-1]) if len(rows) == k else radius
-            if self._chance_missed(query, radius, depth) < allowed_miss:
+    def _ascend(self, ids: np.ndarray, queries: np.ndarray, radii: np.ndarray, k: int, allowed_miss: float) -> Matches:
+        """From the longest match, all queries go up all trees together, each until a nearer row is unlikely to be left.
+
+        The ``radii`` shrink on the way, to the distance of each query's k-th match.
+        """
+        starts, ends = self._descend(self._hash(queries))
+        lengths = np.linalg.norm(queries - self._centre, axis=1)
+        unseen, active, best = ids[:, None] != self._ids, np.arange(len(queries)), Matches.joined()
+        for depth in range(np.flatnonzero((ends > starts).any(axis=(0, 2)))[-1], -1, -1):
+            for asking, rows in self._newly_reached(starts, ends, active, depth, unseen.reshape(-1)):
+                best = Matches.joined(best, *self._within(queries, radii, asking, rows))
+                best = best.take(np.lexsort((best.vec_id, best.distance, best.query)))
+                ranks = np.arange(len(best.query)) - np.searchsorted(best.query, best.query)
+                radii[best.query[ranks == k - 1]] = best.distance[ranks == k - 1]
+                best = best.take(ranks < k)
+            active = active[~(self._chance_missed(lengths[active], radii[active], depth) < allowed_miss)]
+            if not len(active):
                 break
-        return self._ids[rows[distances <= radius]], distances[distances <= radius]
+        return best
 
-    def _nearest(self, rows: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(rows) > k:
-            close = distances <= np.partition(distances, k - 1)[k - 1]
-            rows, distances = rows[close], distances[close]
-        order = np.lexsort((self._ids[rows], distances))[:k]
-        return rows[order], distances[order]
+    def _newly_reached(
+        self, starts: np.ndarray, ends: np.ndarray, active: np.ndarray, depth: int, unseen: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ``unseen`` pairs of query and row that the nodes at ``depth`` hold beside their children, by query.
 
-    def _chance_missed(self, query: np.ndarray, distance: float, depth: int) -> float:
-        """At most this likely, a row within ``distance`` shares fewer than ``depth`` bits with the query in every tree.
+        The roots all hold every row, so one of them is enough.
+        """
+        trees = slice(None if depth else 1)
+        low, high = starts[active, depth, trees], ends[active, depth, trees]
+        if depth < HASH_BITS:
+            child_low, child_high = starts[active, depth + 1, trees], ends[active, depth + 1, trees]
+            low, high = np.where(child_low == low, (child_high, high), (low, child_low))
+        bases, counts = active.repeat(low.shape[1]) * len(self._ids), (high - low).ravel()
+        for first, last in slice_bounds(counts, GATHERED):
+            pairs = self._rows.take(ranges(low.ravel()[first:last], counts[first:last]))
+            pairs += bases[first:last].astype(np.int32).repeat(counts[first:last])
+            pairs = np.sort(pairs.compress(unseen.take(pairs)))
+            if len(pairs := pairs.compress(run_starts(pairs))):
+                unseen[pairs] = False
+                self.n_compared += len(pairs)
+                asking = pairs // len(self._ids)
+                yield asking, pairs - asking * len(self._ids)
+
+    def _within(
+        self, queries: np.ndarray, radii: np.ndarray, asking: np.ndarray, rows: np.ndarray
+    ) -> Iterator[Matches]:
+        """The pairs that are within their query's radius, with exact distances.
+
+        One matrix product first rules out the pairs that are too far apart for its rounding to matter.
+        """
+        is_reached = np.zeros(len(self._ids), bool)
+        is_reached[rows] = True
+        own = slice(asking[0], asking[-1] + 1)
+        centred, rounding = queries[own] - self._centre, 8 * np.finfo(np.float64).eps * (queries.shape[1] + 4)
+        least = self._centred[is_reached] @ (-2 * centred.T) + (1 - rounding) * self._sq_lengths[is_reached, None]
+        too_far = least > radii[own] ** 2 - (1 - rounding) * np.vecdot(centred, centred)
+        close = np.flatnonzero(~too_far[(np.cumsum(is_reached) - 1).take(rows), asking - own.start])
+        for part in np.array_split(close, len(close) * queries.shape[1] // GATHERED + 1):
+            gaps = self._vectors[rows[part]] - queries[asking[part]]
+            found = Matches(asking[part], self._ids[rows[part]], np.sqrt(np.vecdot(gaps, gaps)))
+            yield found.take(found.distance <= radii[found.query])
+
+    def _chance_missed(self, lengths: np.ndarray, radii: np.ndarray, depth: int) -> np.ndarray:
+        """At most this likely, a row within its radius shares fewer than ``depth`` bits with a query in every tree.
 
         A plane separates two vectors with a chance of their angle over π.
         """
-        angle = widest_angle(np.linalg.norm(query - self._centre), distance, *self._length_range)
-        return (1 - (1 - angle / np.pi) ** depth) ** len(self._planes)
+        angles = widest_angle(lengths, radii, *self._length_range)
+        return (1 - (1 - angles / np.pi) ** depth) ** len(self._planes)
 
 
-def widest_angle(length: float, distance: float, shortest: float, longest: float) -> float:
+def widest_angle(length, distance, shortest, longest) -> np.ndarray:
     """By the law of cosines, between a vector of ``length`` and any within ``distance`` of a length in range."""
-    other = np.clip(np.sqrt(max(length**2 - distance**2, 0)), shortest, longest)
-    if not length * other > 0:
-        return np.pi
-    return np.arccos(np.clip((length**2 + other**2 - distance**2) / (2 * length * other), -1, 1))
+    other = np.clip(np.sqrt(np.maximum(length**2 - distance**2, 0)), shortest, longest)
+    product = 2 * length * other
+    cosine = np.divide(length**2 + other**2 - distance**2, product, out=np.full_like(product, -1), where=product > 0)
+    return np.arccos(np.clip(cosine, -1, 1))
 
 
 def likely_prefixes(margins: np.ndarray, angle: float, allowed_miss: float) -> np.ndarray:

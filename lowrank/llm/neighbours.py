@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by Euclidean distance, with hash-prefix forests.
 
-A short hash prefix puts each vector into a *region* of about one shard's size, and each shard has
-its own forest. A crowded region is split into several shards by id. A query searches its own region
-first, which tells how far it has to look, and then only the regions that are likely to hold something closer.
+A short hash prefix, from planes through the mean of all vectors, puts each vector into a *region* of
+about one shard's size, and each shard has its own forest. A crowded region is split into several shards
+by id. A query searches its own region first, which tells how far it has to look, and then only the
+regions that are likely to hold something closer.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lowrank.functions.kernels import Batches, map_batches, to_numpy
-from lowrank.functions.vectors import sq_length
 from lowrank.llm.arrays import key_groups
 from lowrank.llm.frames import stored
 from lowrank.llm.hash_forest import HashForest, likely_prefixes, widest_angle
@@ -49,24 +49,24 @@ def nearest_neighbours(
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be at least 1, and recall above 0 and at most 1")
-    rows, length = _usable(vectors), F.sqrt(sq_length(F.col("embedding").cast("array<double>")))
-    n_shards = _n_parts(12 * n_trees, SHARD_BYTES).alias("n_shards")
-    outlines = F.ceil(F.log2(n_shards)).alias("depth"), F.min(length).alias("shortest"), F.max(length).alias("longest")
-    spaces = stored(rows.groupBy("width").agg(*outlines))
+    rows, n_shards = _usable(vectors), _n_parts(12 * n_trees, SHARD_BYTES).alias("n_shards")
+    spaces = _spaces(rows, n_shards)
 
     def in_regions(df: DataFrame) -> DataFrame:
-        sized = join_lookup(df, spaces, ["width"])
-        return map_batches(sized, partial(_with_prefixes, seed), sized.withColumn("prefix", F.col("depth")).schema)
+        schema = df.withColumns({"prefix": F.lit(0).cast("bigint"), "length": F.lit(0.0)}).schema
+        return map_batches(join_lookup(df, spaces, ["width"]), partial(_with_prefixes, seed, df.columns), schema)
 
-    placed = stored(in_regions(rows).select("vec_id", "embedding", *_REGION))
+    placed = stored(in_regions(rows))
     regions = stored(placed.groupBy(*_REGION).agg(n_shards))
-    search = partial(_search, placed, regions, k, (1 - REGION_SHARE) * (1 - recall), n_trees, seed)
+    outlines = placed.groupBy("width").agg(F.min("length").alias("shortest"), F.max("length").alias("longest"))
+    search = partial(_search, placed.drop("length"), regions, k, (1 - REGION_SHARE) * (1 - recall), n_trees, seed)
 
     least = F.min(F.struct("embedding", "width")).alias("least")
     asked = stored(in_regions(_usable(queries).groupBy("vec_id").agg(least).select("vec_id", "least.*")))
     at_home = stored(_ranked(search(asked.withColumn("radius", F.lit(np.inf))), k))
     radii = at_home.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "distance AS radius")
     bounded = asked.join(radii, "vec_id", "left").fillna(np.inf, "radius")
+    bounded = join_lookup(bounded, stored(spaces.join(outlines, "width")), ["width"])
     visits = map_batches(bounded, partial(_visits, REGION_SHARE * (1 - recall), seed), bounded.select(_VISIT).schema)
     return _ranked(at_home.drop("rank").union(search(stored(visits))), k)
 
@@ -88,6 +88,14 @@ def _n_parts(extra_bytes: int, budget: int) -> Column:
     return F.ceil(F.count("*") * (8 * F.col("width") + extra_bytes) / budget)
 
 
+def _spaces(rows: DataFrame, n_shards: Column) -> DataFrame:
+    """Per ``width``: the mean vector as ``centre``, and the ``depth`` of the prefixes."""
+    cells = rows.select("width", F.posexplode("embedding").alias("at", "value"))
+    means = cells.groupBy("width", "at").agg(F.avg("value").alias("mean"), n_shards)
+    centre = F.sort_array(F.collect_list(F.struct("at", "mean")))["mean"].alias("centre")
+    return stored(means.groupBy("width").agg(centre, F.ceil(F.log2(F.max("n_shards"))).alias("depth")))
+
+
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "distance").where(F.col("rank") <= k)
@@ -98,24 +106,26 @@ def _of_one_width(batches: Batches) -> Batches:
 
 
 def _margins(seed: int, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """For rows of one width: their lengths, and their products with the normal vectors that define the regions."""
-    vectors, depth = to_numpy(rows["embedding"]).astype(np.float64), rows["depth"][0].as_py()
+    """For rows of one width, centred: their lengths, and their products with the normals that define the regions."""
+    vectors, depth = to_numpy(rows["embedding"]) - to_numpy(rows["centre"][:1]), rows["depth"][0].as_py()
     planes = np.random.default_rng([seed, 1]).standard_normal((vectors.shape[1], depth))
     return np.linalg.norm(vectors, axis=1), vectors @ planes
 
 
-def _with_prefixes(seed: int, batches: Batches) -> Batches:
+def _with_prefixes(seed: int, columns: list[str], batches: Batches) -> Batches:
     for rows in _of_one_width(batches):
-        _, margins = _margins(seed, rows)
-        yield rows.append_column("prefix", pa.array((margins > 0) @ (1 << np.arange(margins.shape[1])[::-1])))
+        lengths, margins = _margins(seed, rows)
+        prefixes = (margins > 0) @ (1 << np.arange(margins.shape[1])[::-1])
+        yield pa.record_batch({name: rows[name] for name in columns} | {"prefix": prefixes, "length": lengths})
 
 
 def _visits(allowed_miss: float, seed: int, batches: Batches) -> Batches:
     """Each query once for every further region that it has to search."""
     for queries in _of_one_width(batches):
-        facts = queries.select(["prefix", "radius", "shortest", "longest"]).to_pydict().values()
-        for at, (length, margins, own, *limits) in enumerate(zip(*_margins(seed, queries), *facts)):
-            prefixes = likely_prefixes(margins / length, widest_angle(length, *limits), allowed_miss)
+        lengths, margins = _margins(seed, queries)
+        angles = widest_angle(lengths, *(queries[name].to_numpy() for name in ("radius", "shortest", "longest")))
+        for at, own in enumerate(queries["prefix"].to_numpy()):
+            prefixes = likely_prefixes(margins[at] / (lengths[at] or 1), angles[at], allowed_miss)
             if len(others := prefixes[prefixes != own]):
                 copies = queries.select(_VISIT[:-1]).take(np.full(len(others), at))
                 yield copies.append_column("prefix", pa.array(others))
@@ -134,9 +144,9 @@ def _search(
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         forest = HashForest(*_ids_and_vectors(shard.sort_by("vec_id")), n_trees, seed)
-        ids, distances = zip(*forest.search(*_ids_and_vectors(block), block["radius"].to_numpy(), k, allowed_miss))
-        owners = np.repeat(block["vec_id"].to_numpy(), [len(own) for own in ids])
-        return pa.table({"query_id": owners, "vec_id": np.concatenate(ids), "distance": np.concatenate(distances)})
+        ids, queries = _ids_and_vectors(block)
+        found = forest.search(ids, queries, block["radius"].to_numpy(), k, allowed_miss)
+        return pa.table({"query_id": ids[found.query], "vec_id": found.vec_id, "distance": found.distance})
 
     shards = dealt(placed, _one_of("n_shards"), _each_of("n_blocks"))
     blocks = dealt(visits.select(_VISIT), _each_of("n_shards"), _one_of("n_blocks"))

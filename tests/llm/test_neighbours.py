@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from lowrank.llm import neighbours, queries
+from lowrank.llm import hash_forest, neighbours, queries
 from lowrank.llm.hash_forest import HashForest, likely_prefixes
 from tests.llm.samples import bag, table_rows, with_columns
 
@@ -30,11 +30,23 @@ def test_recall_is_reached_without_comparing_everything(shape, most_compared):
     vectors, ids = shaped_vectors(shape, 5000, np.random.default_rng(12)), np.arange(5000)
     forest = HashForest(ids, vectors, n_trees=96, seed=0)
     answers = forest.search(ids[:100], vectors[:100], np.full(100, np.inf), 10, allowed_miss=0.1)
-    found = {(query, other) for query, (own, _) in enumerate(answers) for other in own}
+    found = set(zip(answers.query, answers.vec_id))
     assert np.mean([(row[0], row[2]) in found for row in brute_force(list(zip(ids, vectors)), range(100))]) >= 0.9
     assert forest.n_compared <= most_compared * 100 * 5000
 
 
+@pytest.mark.parametrize("batch_queries, gathered", [(1, 1 << 18), (64, 500)])
+def test_a_batch_is_exact_on_copies_and_on_tiny_gaps_far_from_the_mean(monkeypatch, batch_queries, gathered):
+    monkeypatch.setattr(hash_forest, "BATCH_QUERIES", batch_queries)
+    monkeypatch.setattr(hash_forest, "GATHERED", gathered)
+    generator, ids = np.random.default_rng(16), np.arange(400)
+    vectors = 1e6 * generator.choice([-1, 1], (400, 1)) + 1e-4 * generator.standard_normal((400, 8))
+    vectors[::3] = vectors[0]
+    found = HashForest(ids, vectors, n_trees=8, seed=0).search(ids[:70], vectors[:70], np.full(70, np.inf), 10, 0)
+    expected = brute_force(list(zip(ids, vectors)), range(70))
+    assert list(zip(*found)) == [pytest.approx((query, other, distance)) for query, _, other, distance in expected]
+
+
 def test_shards_and_query_blocks_give_the_exact_answer_at_full_recall(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_BYTES", 200_000)
     monkeypatch.setattr(neighbours, "QUERY_BLOCK_BYTES", 10_000)
@@ -58,15 +70,18 @@ def test_likely_prefixes_hold_the_neighbour_as_often_as_promised(angle, most_pro
     assert np.mean(held) > 0.92 and np.mean(probed) < most_probed
 
 
-def test_clear_neighbours_are_found_in_a_few_regions(spark, monkeypatch):
-    searched, search = [], neighbours._search
-    monkeypatch.setattr(neighbours, "_search", lambda *given: searched.append(given[-1].count()) or search(*given))
+@pytest.mark.parametrize("shift", [-1000, 0])
+def test_clear_neighbours_are_found_in_a_few_regions_wherever_the_origin_is(spark, monkeypatch, shift):
+    calls, search = [], neighbours._search
+    monkeypatch.setattr(neighbours, "_search", lambda *given: calls.append(given) or search(*given))
     monkeypatch.setattr(neighbours, "SHARD_BYTES", 50_000)
-    rows = list(enumerate((shaped_vectors("far clusters", 4000, np.random.default_rng(15)) - 1000).tolist()))
+    rows = list(enumerate((shaped_vectors("far clusters", 4000, np.random.default_rng(15)) + shift).tolist()))
     table = spark.createDataFrame(rows, VECTORS)
     found = {row[::2] for row in neighbours.nearest_neighbours(table, table.where("vec_id < 100")).collect()}
     assert np.mean([row[::2] in found for row in brute_force(rows, range(100))]) >= 0.9
-    assert sum(searched) < 0.2 * 100 * 128
+    assert sum(visits.count() for *_, visits in calls) < 0.2 * 100 * 128
+    placed = calls[0][0]
+    assert max(size for _, size in placed.groupBy("prefix").count().collect()) < 0.1 * len(rows)
 
 
 def test_odd_rows(spark):
