@@ -7,8 +7,9 @@
 3. Sets that look alike are gathered into *tiles* of bounded size. Where they fill many tiles, those
    that are linked to the most typical of them form a *star*. They share its component, and so need
    no answers about each other. That keeps the work on a huge group of near copies linear.
+   Those that are not linked to it form a *crowd*, which is split into small cells with their own tiles.
 4. The index holds, per prefix token, one block for each tile. A set skips the blocks whose best
-   position is too late for it, and all blocks of its own star at once.
+   position is too late for it, and all blocks of its own star or split crowd at once.
 5. Each set visits the remaining tiles, where a ``SetIndex`` answers it. Only link counts and one
    edge per set leave a tile, never the pairs.
 
@@ -29,6 +30,7 @@ from lowrank.functions.kernels import Batches, map_batches
 from lowrank.llm.arrays import Tally, extend_hashes, key_groups, list_array, list_parts, offsets_of, owners_of, ranges
 from lowrank.llm.blocks import Block, Columns, Corpus
 from lowrank.llm.components import component_roots
+from lowrank.llm.crowds import split_crowds
 from lowrank.llm.frames import carried, stored, whole_text, with_new_text
 from lowrank.llm.set_index import SetIndex, Threshold
 from lowrank.llm.words import Words
@@ -41,6 +43,7 @@ LANE_TOKENS = 1 << 21
 _BYTES_PER_SHINGLE = 6
 _HASH_BITS = 57
 _NO_STAR = -1
+_SET_COLUMNS = ("family", "size", "id", "copies", "tokens")
 _SETS = "block bigint, row bigint, doc_id bigint, size bigint, twins binary, family bigint, tokens array<bigint>"
 
 
@@ -55,8 +58,8 @@ def jaccard_components(
     copies of each other. A null id links like any other, but names no component. Other columns are ignored.
     An empty table gives an empty result. One text needs about 15 times its size in memory.
 
-    ``count_links`` adds each row's exact ``n_links``. The members of a star then have to answer each
-    other too, which takes time quadratic in the number of different near copies of one text.
+    ``count_links`` adds each row's exact ``n_links``. Every link must then be met exactly once, so there
+    are no stars or cells, and the time is quadratic in the number of different look-alikes of one text.
     """
     corpus = Corpus(docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")))
     linked = _link(corpus, shingle_words, Threshold.of(similarity), count_links)
@@ -96,10 +99,13 @@ def _link(corpus: Corpus, shingle_words: int, threshold: Threshold, count_links:
             F.first("tokens").alias("tokens"),
         )
     )
-    tiled = _in_tiles(sets, threshold, with_stars=not count_links)
-    spokes = tiled.where(~F.col("star").isin(_NO_STAR, F.col("id")))
+    ungrouped = {"star": F.lit(_NO_STAR), "crowd": F.lit(None).cast("bigint")}
+    grouped = sets.withColumns(ungrouped) if count_links else _in_stars(sets, threshold)
+    cells = split_crowds(grouped, threshold, TILE_TOKENS)
+    spokes = grouped.where(~F.col("star").isin(_NO_STAR, F.col("id")))
     from_stars = spokes.selectExpr("explode(array(id, star)) AS id", "star AS root", "1 AS n_links")
-    outcomes = _outcomes(sets, stored(_answers(tiled, threshold).union(from_stars)), threshold)
+    answers = stored(_answers(_in_tiles(grouped, cells), cells, threshold).union(from_stars))
+    outcomes = _outcomes(sets, answers, threshold)
     joined = join_lookup(documents.drop("tokens", "family"), outcomes, ["twins"], "left")
     return joined.withColumns({"leader": F.coalesce("leader", itself), "n_links": F.coalesce("n_links", F.lit(0))})
 
@@ -154,41 +160,52 @@ def _ordered_sets(width: int, threshold: Threshold, block: Block, totals: list[n
     }
 
 
-def _in_tiles(sets: DataFrame, threshold: Threshold, with_stars: bool) -> DataFrame:
-    """Add ``tile`` and ``star``. No result depends on either.
+def _n_tiles() -> Column:
+    return F.ceil(F.sum(F.size("tokens")) / TILE_TOKENS).alias("n_tiles")
 
-    A family, the sets with the same least hash, is split into tiles by its size. The pivot of a large
-    family is the set that has the least of its own, and whose rarest token is the most frequent.
-    """
-    n_tokens = F.size("tokens")
-    typical = F.struct(n_tokens / F.col("size"), F.shiftright(F.col("tokens")[0], _HASH_BITS), "copies", "id")
-    families = sets.groupBy("family").agg(
-        F.ceil(F.sum(n_tokens) / TILE_TOKENS).alias("n_tiles"),
-        F.max_by(F.struct("id", "size", "tokens"), typical).alias("pivot"),
-    )
-    large = stored(families.where(F.col("n_tiles") > 1))
-    tile = F.xxhash64("family", F.pmod(F.xxhash64("twins"), F.coalesce("n_tiles", F.lit(1)))).alias("tile")
-    joined = join_lookup(sets, large.drop("pivot"), ["family"], "left")
-    tiled = joined.select(tile, "family", "id", "size", "copies", "tokens")
-    return stored(_in_stars(tiled, large, threshold) if with_stars else tiled.withColumn("star", F.lit(_NO_STAR)))
+
+def _own_tile(*group: str) -> Column:
+    return F.xxhash64(*group, F.pmod(F.xxhash64("id"), F.coalesce("n_tiles", F.lit(1)))).alias("tile")
 
 
-def _in_stars(sets: DataFrame, large: DataFrame, threshold: Threshold) -> DataFrame:
-    """Each set tries one pivot, that of the largest family which holds its middle token. If linked, that is its star.
+def _in_stars(sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """Each set tries one pivot, which is its ``star`` if they are linked, and its ``crowd`` if not.
 
-    The middle token is neither one of the set's rare edits nor the most common boilerplate.
+    A family is the sets with the same least hash. The pivot of a large one is the set that has the least
+    of its own, and whose rarest token is the most frequent. A set tries that of the largest family which
+    holds its middle token, which is neither one of its rare edits nor the most common boilerplate.
     """
+    typical = F.struct(F.size("tokens") / F.col("size"), F.shiftright(F.col("tokens")[0], _HASH_BITS), "copies", "id")
+    pivot = F.max_by(F.struct("id", "size", "tokens"), typical).alias("pivot")
+    large = stored(sets.groupBy("family").agg(_n_tiles(), pivot).where(F.col("n_tiles") > 1))
     entries = large.select(F.explode("pivot.tokens").alias("middle"), F.struct("n_tiles", "pivot.id").alias("entry"))
-    holders = stored(entries.groupBy("middle").agg(F.max("entry")["id"].alias("star")))
+    holders = stored(entries.groupBy("middle").agg(F.max("entry")["id"].alias("tried")))
     trying = join_lookup(sets.withColumn("middle", F.expr("tokens[size(tokens) div 2]")), holders, ["middle"], "left")
-    paired = join_lookup(trying, large.select(F.col("pivot.id").alias("star"), "pivot"), ["star"], "left")
+    paired = join_lookup(trying, large.select(F.col("pivot.id").alias("tried"), "pivot"), ["tried"], "left")
     overlap = F.array_size(F.array_intersect("pivot.tokens", "tokens")).cast("bigint")
     linked = threshold.is_met(overlap, F.col("size"), F.col("pivot.size"))
-    return paired.select(*sets.columns, F.when(linked, F.col("star")).otherwise(_NO_STAR).alias("star"))
+    starred = paired.withColumn("star", F.when(linked, F.col("tried")).otherwise(_NO_STAR))
+    crowd = F.when(F.col("star") == _NO_STAR, F.col("tried")).alias("crowd")
+    return stored(starred.select(*_SET_COLUMNS, "star", crowd))
 
 
-def _visits(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """The (set, tile) pairs that the index cannot skip. Of two sets, the one later in (size, id) does the visiting."""
+def _in_tiles(sets: DataFrame, cells: DataFrame) -> DataFrame:
+    """Deal the sets of each family and star to as many tiles as they fill. No result depends on the ``tile``.
+
+    The sets of a crowd that has ``cells`` meet each other there, so the index treats them as one more star.
+    """
+    split = stored(cells.select("crowd", (_NO_STAR - 1 - F.col("crowd")).alias("as_star")).distinct())
+    large = stored(sets.groupBy("family", "star").agg(_n_tiles()).where(F.col("n_tiles") > 1))
+    joined = join_lookup(join_lookup(sets, large, ["family", "star"], "left"), split, ["crowd"], "left")
+    star = F.coalesce("as_star", "star").alias("star")
+    return stored(joined.select(_own_tile("family", "star"), star, *_SET_COLUMNS))
+
+
+def _visits(sets: DataFrame, cells: DataFrame, threshold: Threshold) -> DataFrame:
+    """The (set, tile) pairs that the index cannot skip, and those within the ``cells``.
+
+    Of two sets, the one later in (size, id) does the visiting.
+    """
     p, q = threshold.p, threshold.q
     size, n_tokens = F.col("size"), F.size("tokens")
 
@@ -211,20 +228,22 @@ def _visits(sets: DataFrame, threshold: Threshold) -> DataFrame:
     probes = prefix_entries(F.ceil(p * size / q)).drop("tile").withColumnRenamed("star", "own_star")
     foreign = (F.col("star") != F.col("own_star")) | (F.col("star") == _NO_STAR)
     admitted = not_skipped(probes.join(stored(summed_up(blocks, "token", "star")), "token").where(foreign))
-    return not_skipped(admitted.join(blocks, ["token", "star"])).select("id", "n_tokens", "tile").distinct()
+    indexed = not_skipped(admitted.join(blocks, ["token", "star"])).select("id", "n_tokens", "tile").distinct()
+    in_cells = cells.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+    return indexed.union(in_cells.select("id", "n_tokens", F.xxhash64("cell", "number")))
 
 
-def _answers(sets: DataFrame, threshold: Threshold) -> DataFrame:
+def _answers(sets: DataFrame, cells: DataFrame, threshold: Threshold) -> DataFrame:
     """Rows of (``id``, ``root``, ``n_links``). A tile with many visitors is copied into as many lanes as they need."""
-    visits = stored(_visits(sets, threshold))
+    visits = stored(_visits(sets, cells, threshold))
     lanes = stored(visits.groupBy("tile").agg(F.ceil(F.sum("n_tokens") / LANE_TOKENS).alias("n_lanes")))
 
     def in_lane(rows: DataFrame, number: Column, visiting: bool) -> DataFrame:
         lane = F.xxhash64("tile", "number").alias("lane")
-        columns = ("family", "size", "id", "copies", "tokens")
-        return rows.withColumn("number", number).select(lane, F.lit(visiting).alias("visiting"), *columns)
+        return rows.withColumn("number", number).select(lane, F.lit(visiting).alias("visiting"), *_SET_COLUMNS)
 
-    members = in_lane(sets.join(lanes, "tile"), F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)), False)
+    placed = sets.unionByName(cells.where("member").select("id", _own_tile("cell")).join(sets.drop("tile"), "id"))
+    members = in_lane(placed.join(lanes, "tile"), F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)), False)
     with_tokens = visits.join(lanes, "tile").join(sets.drop("tile"), "id")
     visitors = in_lane(with_tokens, F.pmod(F.xxhash64("id"), "n_lanes"), True)
     work = members.union(visitors).repartition("lane").sortWithinPartitions("lane", "visiting", "family", "size")

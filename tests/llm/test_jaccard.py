@@ -1,6 +1,7 @@
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from lowrank.llm import jaccard, queries
 from lowrank.llm.arrays import offsets_of
 from lowrank.llm.components import component_roots
+from lowrank.llm.crowds import split_crowds
 from lowrank.llm.set_index import SetIndex, Threshold
 from lowrank.operators import joins
 from tests.llm.samples import Prose, bag, documents, lower_words_of, table_rows, with_columns, with_odd_rows
@@ -57,9 +59,55 @@ def test_components_and_links_match_brute_force(spark, small_blocks, monkeypatch
     assert bag(jaccard.jaccard_components(docs, width, similarity, count_links=True).collect()) == bag(expected)
 
 
-def test_a_huge_group_of_near_copies_does_not_visit_all_its_tiles(spark, monkeypatch):
-    visits, plan_visits = [], jaccard._visits
-    monkeypatch.setattr(jaccard, "_visits", lambda *arguments: visits.append(plan_visits(*arguments)) or visits[0])
+@pytest.fixture
+def visits(monkeypatch):
+    """The visits that each join of a test has planned."""
+    planned, plan_visits = [], jaccard._visits
+    monkeypatch.setattr(jaccard, "_visits", lambda *arguments: planned.append(plan_visits(*arguments)) or planned[-1])
+    return planned
+
+
+def templated_pages(count):
+    """Made-up pages of 300 words, which differ in ten slots of twenty values each."""
+    draw = random.Random(31)
+    pages = ([f"w{at}" if at % 30 != 15 else f"w{at}v{draw.randrange(20)}" for at in range(300)] for _ in range(count))
+    return list(enumerate(map(" ".join, pages)))
+
+
+def test_pages_of_one_template_visit_few_tiles_and_lose_no_link(spark, monkeypatch, visits):
+    """Two pages are linked exactly if they agree in five slots. The 3,000 pages fill 100 tiles."""
+    monkeypatch.setattr(jaccard, "TILE_TOKENS", 9000)
+    rows = templated_pages(3000)
+    slots = np.unique_inverse([text.split()[15::30] for _, text in rows]).inverse_indices
+    least = np.arange(len(rows))
+    for own in slots:
+        met = least[(slots == own).sum(axis=1) >= 5]
+        least[np.isin(least, met)] = met.min()
+    found = jaccard.jaccard_components(documents(spark, rows), 3, 0.9).collect()
+    assert {row.doc_id: row.component_id for row in found} == dict(enumerate(least.tolist()))
+    assert len(set(least)) < len(rows) - 100 and visits[0].count() < 25 * len(rows)
+
+
+def test_cells_part_no_linked_pair_of_unequal_sets(spark):
+    """Sets of crowd 0 draw 2 to 6 items of unequal weight. Those of crowd 1 are so alike that a split gains nothing."""
+    draw, threshold = random.Random(32), Threshold.of(0.7)
+    drawn = (draw.sample(range(25), draw.randint(2, 6)) for _ in range(600))
+    sets = [{10 * item + part for item in items for part in range(1 + item % 3)} for items in drawn]
+    sizes = [len(tokens) + draw.randrange(2) for tokens in sets]
+    rows = [(0, at, sizes[at], sorted(tokens)) for at, tokens in enumerate(sets)]
+    rows += [(1, 1000 + at, 39, sorted(set(range(40)) - {at % 40})) for at in range(80)] + [(None, 2000, 1, [0])]
+    table = spark.createDataFrame(rows, "crowd bigint, id bigint, size bigint, tokens array<bigint>")
+    visited, joined = defaultdict(set), defaultdict(set)
+    for entry in split_crowds(table, threshold, tile_tokens=100).collect():
+        visited[entry.id].add(entry.cell)
+        joined[entry.id] |= {entry.cell} if entry.member else set()
+    pairs = combinations(sorted(range(len(sets)), key=sizes.__getitem__), 2)
+    links = [(a, b) for a, b in pairs if threshold.is_met(len(sets[a] & sets[b]), sizes[a], sizes[b])]
+    assert len(links) > 20 and all(joined[smaller] & visited[larger] for smaller, larger in links)
+    assert max(visited) < 1000
+
+
+def test_a_huge_group_of_near_copies_does_not_visit_all_its_tiles(spark, monkeypatch, visits):
     monkeypatch.setattr(jaccard, "TILE_TOKENS", 5000)
     prose = Prose(23)
     text = prose.text(200)
