@@ -196,9 +196,9 @@ def _in_tiles(sets: DataFrame, cells: DataFrame) -> DataFrame:
     """
     split = stored(cells.select("crowd", (_NO_STAR - 1 - F.col("crowd")).alias("as_star")).distinct())
     large = stored(sets.groupBy("family", "star").agg(_n_tiles()).where(F.col("n_tiles") > 1))
-    joined = join_lookup(join_lookup(sets, large, ["family", "star"], "left"), split, ["crowd"], "left")
-    star = F.coalesce("as_star", "star").alias("star")
-    return stored(joined.select(_own_tile("family", "star"), star, *_SET_COLUMNS))
+    sized = join_lookup(sets, large, ["family", "star"], "left", reused=True)
+    joined = join_lookup(sized, split, ["crowd"], "left", reused=True)
+    return joined.select(_own_tile("family", "star"), F.coalesce("as_star", "star").alias("star"), *_SET_COLUMNS)
 
 
 def _visits(sets: DataFrame, cells: DataFrame, threshold: Threshold) -> DataFrame:
