@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from lowrank.functions.vectors import spread
 from lowrank.linalg.em import fit_matrix
 from lowrank.linalg.model import FitSettings, Model
+from lowrank.operators.matrix import small_batches
 from lowrank.operators.sparse import SparseMatrix, reduce_sparse_rows
 from lowrank.sources.matrix_files import write_components
 from lowrank.sources.records import save_model
@@ -33,7 +34,7 @@ def reduce_sparse(matrix: SparseMatrix, output: str, settings: FitSettings = Fit
     """
     spark = matrix.rows.sparkSession
     paths = new_outputs(spark, output, "model", "reduced")
-    with matrix.by_rows().cached() as rows:
+    with matrix.by_rows().cached() as rows, small_batches(spark, matrix.width):
         model = fit_matrix(rows, settings)
         save_model(spark, model, paths.model)
         reduced = reduce_sparse_rows(rows, model)

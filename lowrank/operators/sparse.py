@@ -9,7 +9,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,9 @@ from lowrank.session import materialize
 # A block holds at least this many bytes of entries, and more than its dense summaries take.
 BLOCK_BYTES = 4 << 20
 
+# The bounds on the entries that are added up at a time. Grouping them takes several times their size.
+SUM_ENTRIES = (1 << 15, 1 << 19)
+
 
 @dataclass(frozen=True)
 class SparseMatrix:
@@ -93,7 +96,8 @@ class SparseMatrix:
         very many entries sends no more than the width at a time.
         """
         parts, sound = ("feature", "value"), self._sound()
-        grouped = _summed(map_batches(sound, _add_up, sound.schema).repartition("row_id")).groupBy("row_id")
+        sums = map_batches(sound, partial(_add_up, self.width), sound.schema)
+        grouped = _summed(sums.repartition("row_id")).groupBy("row_id")
         # Both lists are filled from the same rows, which have no nulls, so they stay in step.
         stored = grouped.agg(*(F.collect_list(part).alias(part) for part in parts))
         lists = (never_null(part).alias(part) for part in parts)
@@ -132,10 +136,26 @@ def _summed(entries: DataFrame) -> DataFrame:
     return entries.groupBy("row_id", "feature").agg(F.sum("value").alias("value")).where(F.col("value") != 0)
 
 
-def _add_up(batches: Batches) -> Batches:
-    for batch in coalesce_batches(batches, 8 * BLOCK_BYTES):
-        sums = pa.table(batch).group_by(["row_id", "feature"], use_threads=False).aggregate([("value", "sum")])
-        yield from sums.rename_columns({"value_sum": "value"}).select(batch.column_names).to_batches()
+def _add_up(width: int, batches: Batches) -> Batches:
+    """Sum the entries of each cell. The sums are carried on only while they are about as few as one row's."""
+
+    def by_cell(entries: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        cells = pa.Table.from_batches(entries).group_by(["row_id", "feature"], use_threads=False)
+        sums = cells.aggregate([("value", "sum")]).rename_columns({"value_sum": "value"})
+        return [pa.record_batch(part.columns, entries[0].schema) for part in sums.select(names).to_batches()]
+
+    names, most = ["row_id", "feature", "value"], np.clip(width, *SUM_ENTRIES)
+    held, n_new = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_new += len(batch)
+        if n_new >= most:
+            held, n_new = by_cell(held), 0
+            if sum(map(len, held)) > most:
+                yield from held
+                held = []
+    if held:
+        yield from by_cell(held)
 
 
 class SparseBlock:
