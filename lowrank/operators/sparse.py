@@ -22,8 +22,8 @@ from lowrank.linalg.axes import sq_lengths
 from lowrank.linalg.model import Model
 from lowrank.linalg.moments import Sweep
 from lowrank.operators.joins import join_lookup
-from lowrank.operators.matrix import RowMatrix
-from lowrank.session import materialize
+from lowrank.operators.matrix import BATCH_BYTES, RowMatrix
+from lowrank.session import materialize, tuned
 
 # A block holds at least this many bytes of entries, and more than its dense summaries take.
 BLOCK_BYTES = 4 << 20
@@ -110,7 +110,8 @@ class SparseMatrix:
                 lengths = to_numpy(batch["feature"].value_lengths())
                 yield SparseBlock(width, to_numpy(batch["row_id"]), lengths, features, values)
 
-        return stored_blocks(vectors, width, to_blocks)
+        with tuned(vectors.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES}):
+            return stored_blocks(vectors, width, to_blocks)
 
 
 def block_bytes(width: int) -> int:

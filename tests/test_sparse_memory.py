@@ -81,3 +81,11 @@ def test_rows_are_reduced_a_block_at_a_time(spark, monkeypatch, configure, tmp_p
     reduced = reduce_sparse(counts(spark, 110_000, 10, 997), f"{tmp_path}/out", FitSettings(dim=2, max_iter=1))
     assert reduced.count() == 110_000
     assert 0 < largest.value < 2 * sparse.BLOCK_BYTES
+
+
+def test_long_rows_are_packed_a_block_at_a_time(spark, monkeypatch, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+    largest = largest_batch(spark, monkeypatch, sparse)
+    rows = counts(spark, 1000, 900, 997).by_rows()
+    assert rows.fold(lambda block: len(block.values), np.add, 8) == 900_000
+    assert 0 < largest.value < sparse.BLOCK_BYTES
