@@ -5,7 +5,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
-from lowrank.jobs.arff import reduce_by_header
+from lowrank.jobs.arff import arff_to_matrix, reduce_by_header
 from lowrank.sources import storage
 from lowrank.sources.arff_files import read_arff
 from lowrank.sources.lines import read_lines, write_line_files
@@ -109,3 +109,22 @@ def test_files_are_compressed_if_the_session_says_so(spark, configure, tmp_path)
     write_by_split(small_files(spark, 2), f"{tmp_path}/out", F.col("line"), per_file=True)
     assert len(list(tmp_path.glob("out/file_name=*/part-*.txt.deflate"))) == 2
     assert read_lines(spark, f"{tmp_path}/out").where("line = line_id").count() == 6
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_converting_many_files_starts_no_task_per_file(spark, monkeypatch, arff_folder, tmp_path, mounted):
+    if not mounted:
+        monkeypatch.setattr(storage, "mounted_path", lambda *_: None)
+    (folder, rows), context = arff_folder, spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", folder)
+    try:
+        labels = arff_to_matrix(read_arff(spark, folder), f"{tmp_path}/out", ["no", "yes"])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert labels.collect() == [("yes", 180, 1)]
+    for number, own in enumerate(rows):
+        assert text_of(tmp_path / "out_matrix" / f"file_name={number}") == as_text(own).replace("\n", ",1.0\n")
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(folder) for stage in tracker.getJobInfo(job).stageIds]
+    n_tasks = [stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage]
+    assert max(n_tasks) <= max(context.defaultParallelism, len(rows) / 2)
