@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lowrank.functions.vectors import is_complete
 from lowrank.linalg.axes import Axes, leading_axes
 from lowrank.operators.compression import PACKED_COLUMNS, compress_rows, restore_rows
 from lowrank.operators.matrix import dense_matrix, small_batches
@@ -23,20 +24,30 @@ def archive_table(
     """Compress a table's vectors on their leading axes, so that no cell is off by more than ``tolerance``.
 
     Writes the mean and axes as ``_axes``, and the table with its vectors compressed as ``_rows``. Rows
-    that are not complete go to ``_quarantine`` unchanged, so that none is lost. No row is shuffled.
+    that are not complete go to ``_quarantine`` unchanged, so that none is lost. The table is read once,
+    and no row is shuffled.
     """
     spark = df.sparkSession
     paths = new_outputs(spark, output, "axes", "rows", "quarantine")
-    rows = complete_rows(df, width, column)
-    with dense_matrix(rows, column, width).cached() as matrix:
+    marked = mark_complete(df, width, column)
+    table = marked.drop("_complete")
+    with dense_matrix(marked.where("_complete"), column, width).cached(source=marked) as matrix:
         axes = leading_axes(matrix, n_axes)
-    axes = axes.first(int((axes.variances > MIN_VARIANCE).sum()))
-    with small_batches(spark, width), side_jobs(spark) as start:
-        start(write_table, faulty_rows(df, width, column), paths.quarantine)
-        write_table(compress_rows(rows, axes, tolerance, column), paths.rows)
+        axes = axes.first(int((axes.variances > MIN_VARIANCE).sum()))
+        with small_batches(spark, width), side_jobs(spark) as start:
+            start(write_table, faulty_rows(table, width, column), paths.quarantine)
+            write_table(compress_rows(complete_rows(table, width, column), axes, tolerance, column), paths.rows)
     write_record(spark, paths.axes, vars(axes))
 
 
+def mark_complete(df: DataFrame, width: int, column: str = "features") -> DataFrame:
+    """The table as ``archive_table`` caches it: with ``_complete``, so that no pass checks the cells again.
+
+    A caller that needs the table afterwards can cache this beforehand, and the two share one copy.
+    """
+    return df.withColumn("_complete", is_complete(column, width))
+
+
 def open_archive(spark: SparkSession, archive: str) -> tuple[DataFrame, Axes]:
     """The compressed rows under the prefix ``archive`` and their axes, to filter or join before ``restore_rows``."""
     axes = Axes(**read_record(spark, f"{archive}_axes"))

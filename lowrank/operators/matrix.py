@@ -97,9 +97,12 @@ class RowMatrix:
         return map_batches(self._frame, transformed, schema)
 
     @contextmanager
-    def cached(self) -> Iterator[RowMatrix]:
-        """Keep the rows for a method that makes many passes. The first pass fills the cache."""
-        with cached(self._frame):
+    def cached(self, source: DataFrame | None = None) -> Iterator[RowMatrix]:
+        """Keep the rows for a method that makes many passes. The first pass fills the cache.
+
+        Given the ``source`` that the rows were selected from, keep that instead, so that other steps share the cache.
+        """
+        with cached(self._frame if source is None else source):
             yield self
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lowrank.functions.vectors import sq_length, subtract
 from lowrank.jobs import tables
-from lowrank.jobs.archive import archive_table, open_archive
+from lowrank.jobs.archive import archive_table, mark_complete, open_archive
 from lowrank.jobs.documents import reduce_texts
+from lowrank.linalg.axes import Axes
 from lowrank.linalg.model import FitSettings
 from lowrank.operators.compression import PACKED_COLUMNS, restore_rows
 from lowrank.operators.fitting import fit, fit_standardized
@@ -24,7 +25,7 @@ from lowrank.plans.inputs import (
     embedding_rows,
     observation_rows,
 )
-from lowrank.session import fresh_path
+from lowrank.session import cached, fresh_path, materialize
 from lowrank.sources.tables import read_table
 
 LINEITEM_MEASURES = ("l_quantity", "l_extendedprice", "l_discount", "l_tax")
@@ -73,8 +74,13 @@ def reduce_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def compress_wide_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the wide profiles on eight axes, to within 10 per cell, and measure the errors of what is restored."""
     profiles, archive = read_table(spark, data_dir, "wide_profiles"), fresh_path(spark, "profiles")
-    archive_table(profiles, archive, PROFILE_WIDTH, n_axes=8, tolerance=10, column="levels")
-    packed, axes = open_archive(spark, archive)
+    with cached(mark_complete(profiles, PROFILE_WIDTH, "levels")) as originals:
+        archive_table(profiles, archive, PROFILE_WIDTH, n_axes=8, tolerance=10, column="levels")
+        # These few numbers per profile are computed now, while the originals are still cached.
+        return materialize(_restoration_errors(originals, *open_archive(spark, archive)))
+
+
+def _restoration_errors(profiles: DataFrame, packed: DataFrame, axes: Axes) -> DataFrame:
     paired = packed.select("profile_id", *PACKED_COLUMNS).join(profiles.select("profile_id", "levels"), "profile_id")
     errors = F.transform(subtract("restored", "levels"), lambda gap: F.abs(gap))
     compared = with_evaluated(restore_rows(paired, axes, "restored"), "errors", errors)
