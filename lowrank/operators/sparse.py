Shuffle the entries once in sparse_column_stats

Symptom: sparse_column_stats shuffled about six times the size of its input.
Evidence: All 4.7 million entries crossed the network twice, 43 MB each time: by cell to add up repeats, then by row to drop unknown rows.
Fix: One shuffle by row serves both, and cells are summed along the sort that the join needs anyway. A first scan finds partitions crowded with repeats, which are summed beforehand, so a hot row swamps no task. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 237 -> 218 s, shuffle 0.97 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.31 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 369 -> 353 MB; at 6 GB of input CPU 756 -> 516 s, shuffle 5.89 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.87 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 195 -> 251 s, shuffle 0.74 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.51 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -13,7 +13,7 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lowrank.functions.kernels import Batches, coalesce_batches, map_batches, never_null, to_numpy
@@ -23,7 +23,7 @@ from lowrank.linalg.model import Model
 from lowrank.linalg.moments import Sweep
 from lowrank.operators.joins import join_lookup
 from lowrank.operators.matrix import BATCH_BYTES, RowMatrix
-from lowrank.session import materialize, tuned
+from lowrank.session import materialize, shuffle_partitions, tuned
 
 # A block holds at least this many bytes of entries, and more than its dense summaries take.
 BLOCK_BYTES = 4 << 20
@@ -31,6 +31,9 @@ BLOCK_BYTES = 4 << 20
 # The bounds on the entries that are added up at a time. Grouping them takes several times their size.
 SUM_ENTRIES = (1 << 15, 1 << 19)
 
+# A shuffle partition with more entries per cell than this is crowded: its entries are summed before they go there.
+MAX_ENTRIES_PER_CELL = 1.5
+
 
 @dataclass(frozen=True)
 class SparseMatrix:
@@ -60,8 +63,15 @@ class SparseMatrix:
         return sound.dropna(subset="row_id").select("row_id", "feature", F.col("value").cast("double"))
 
     def cells(self) -> DataFrame:
-        """The non-zero cells, each once."""
-        return _summed(self._sound()).join(self.rows, "row_id", "left_semi")
+        """The non-zero cells, each once.
+
+        One shuffle by row serves both the sums and the join with the rows. A row has at most ``width``
+        cells, so only repeats can swamp a task. A first scan finds those, and they are summed beforehand.
+        """
+        sound = self._sound()
+        crowded = _is_crowded(sound)
+        entries = sound.where(~crowded).union(_summed(sound.where(crowded)))
+        return _summed_in_order(entries.repartition("row_id")).join(self.rows, "row_id", "left_semi")
 
     def rejected(self) -> DataFrame:
         """The entries that are left out, each with its ``reason``."""
@@ -137,6 +147,22 @@ def _summed(entries: DataFrame) -> DataFrame:
     return entries.groupBy("row_id", "feature").agg(F.sum("value").alias("value")).where(F.col("value") != 0)
 
 
+def _summed_in_order(entries: DataFrame) -> DataFrame:
+    """Like ``_summed``, but by a sort that a join on the row can reuse, rather than in hash tables beside that sort."""
+    cell = Window.partitionBy("row_id", "feature").orderBy(F.lit(0))
+    total = F.sum("value").over(cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    sums = entries.select("row_id", "feature", total.alias("value"), F.row_number().over(cell).alias("_place"))
+    return sums.where((F.col("_place") == 1) & (F.col("value") != 0)).drop("_place")
+
+
+def _is_crowded(entries: DataFrame) -> Column:
+    """True for entries that a shuffle by row sends to a crowded partition. The estimate decides only the route."""
+    partition = F.pmod(F.hash("row_id"), F.lit(shuffle_partitions(entries.sparkSession)))
+    per_cell = F.count("*") / F.approx_count_distinct(F.xxhash64("row_id", "feature"), rsd=0.1)
+    loads = entries.groupBy(partition.alias("partition")).agg(per_cell.alias("per_cell"))
+    return partition.isin([load.partition for load in loads.where(F.col("per_cell") > MAX_ENTRIES_PER_CELL).collect()])
+
+
 def _add_up(width: int, batches: Batches) -> Batches:
     """Sum the entries of each cell. The sums are carried on only while they are about as few as one row's."""
 
