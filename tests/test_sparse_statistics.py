@@ -98,3 +98,16 @@ def test_a_fifth_of_the_entries_in_one_place_swamp_no_task(spark, monkeypatch, c
     np.add.at(dense, (entries.row_id, entries.feature), entries.value)
     assert_column_stats(matrix, dense)
     assert max(loads) < 1.25 * np.mean(loads)
+
+
+def test_the_frobenius_norm_shuffles_the_entries_once(spark):
+    assert_one_shuffle_of_entries(ones(spark).frobenius())
+
+
+def test_the_frobenius_norm_of_odd_rows_equals_the_dense_one(spark, any_route):
+    assert_close(listed(spark, ODD_IDS, ODD_ENTRIES).frobenius().first(), [6, 6 * ODD_DENSE.var(axis=0).sum()])
+
+
+def test_the_frobenius_norm_without_entries_or_rows(spark):
+    assert listed(spark, ODD_IDS, []).frobenius().collect() == [(6, 0)]
+    assert listed(spark, [], ODD_ENTRIES).frobenius().collect() == [(0, 0)]
