@@ -29,7 +29,8 @@ def archive_table(
     """
     spark = df.sparkSession
     paths = new_outputs(spark, output, "axes", "rows", "quarantine")
-    marked = mark_complete(df, width, column)
+    # The mark is cached with the rows, so that the many passes for the axes need not check every cell again.
+    marked = df.withColumn("_complete", is_complete(column, width))
     table = marked.drop("_complete")
     with dense_matrix(marked.where("_complete"), column, width).cached(source=marked) as matrix:
         axes = leading_axes(matrix, n_axes)
@@ -40,14 +41,6 @@ def archive_table(
     write_record(spark, paths.axes, vars(axes))
 
 
-def mark_complete(df: DataFrame, width: int, column: str = "features") -> DataFrame:
-    """The table as ``archive_table`` caches it: with ``_complete``, so that no pass checks the cells again.
-
-    A caller that needs the table afterwards can cache this beforehand, and the two share one copy.
-    """
-    return df.withColumn("_complete", is_complete(column, width))
-
-
 def open_archive(spark: SparkSession, archive: str) -> tuple[DataFrame, Axes]:
     """The compressed rows under the prefix ``archive`` and their axes, to filter or join before ``restore_rows``."""
     axes = Axes(**read_record(spark, f"{archive}_axes"))

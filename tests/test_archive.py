@@ -53,12 +53,16 @@ def test_the_passes_share_one_cache_and_check_no_cell_again(spark, monkeypatch,
     assert all("array_max" not in above_cache and caches == 1 for above_cache, caches in passes)
 
 
-def test_profiles_are_archived_and_compared_from_one_read(spark, monkeypatch):
+def test_profiles_are_read_once_for_the_archive_and_once_for_the_comparison(spark, monkeypatch):
     levels = planted(12, PROFILE_WIDTH).round().tolist()
     table, reads = counting_reads(profiles(spark, enumerate([*levels, None])), "levels")
     monkeypatch.setattr(reduction, "read_table", lambda *_: table)
-    assert len(reduction.compress_wide_profiles(spark, "unused").collect()) == 12
+    before = n_cached(spark)
+    compared = reduction.compress_wide_profiles(spark, "unused")
     assert reads.value == 13
+    assert n_cached(spark) == before
+    assert len(compared.collect()) == 12
+    assert reads.value == 2 * 13
 
 
 def test_profiles_with_null_or_repeated_ids_are_paired_by_id(spark, monkeypatch):
