@@ -76,15 +76,16 @@ def compress_wide_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     archive_table(profiles, archive, PROFILE_WIDTH, n_axes=8, tolerance=10, column="levels")
     packed, axes = open_archive(spark, archive)
     paired = packed.select("profile_id", *PACKED_COLUMNS).join(profiles.select("profile_id", "levels"), "profile_id")
-    errors = F.transform(subtract("restored", "levels"), lambda gap: F.abs(gap))
-    compared = with_evaluated(restore_rows(paired, axes, "restored"), "errors", errors)
-    return compared.select(
+    compared = with_evaluated(restore_rows(paired, axes, "restored"), "errors", subtract("restored", "levels"))
+    figures = compared.select(
         "profile_id",
         F.size("patches").alias("n_patched"),
         F.aggregate("restored", F.lit(0.0), lambda total, cell: total + cell).alias("restored_sum"),
-        _unless_negligible(F.array_max("errors")).alias("max_error"),
-        _unless_negligible(sq_length("errors")).alias("sq_error"),
+        F.greatest(F.array_max("errors"), -F.array_min("errors")).alias("max_error"),
+        sq_length("errors").alias("sq_error"),
     )
+    # The threshold mentions its argument twice, so it is given columns rather than the sums over all cells.
+    return figures.withColumns({name: _unless_negligible(F.col(name)) for name in ("max_error", "sq_error")})
 
 
 def _unless_negligible(error: Column) -> Column:

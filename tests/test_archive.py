@@ -1,5 +1,7 @@
 """Archiving reads its table once, whatever rows it holds. All input is made up for the tests."""
 
+import math
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -76,3 +78,19 @@ def test_profiles_with_null_or_repeated_ids_are_paired_by_id(spark, monkeypatch)
         (2, 0, 0, 0),
     ]
     assert_close([row.restored_sum / PROFILE_WIDTH for row in result], [1, 1, 1, 1, 2, 2])
+
+
+def test_each_sum_over_the_cells_is_computed_once(spark, awkward_dir):
+    plan = plan_of(reduction.compress_wide_profiles(spark, awkward_dir))
+    assert [plan.count(walk) for walk in ("zip_with(", "aggregate(restored", "aggregate(errors")] == [1, 1, 1]
+    assert "transform(" not in plan
+
+
+def test_errors_against_a_faulty_row_of_the_same_id_keep_their_size(spark, monkeypatch):
+    ones = [1.0] * PROFILE_WIDTH
+    twins = {1: [math.inf, *ones[1:]], 2: [math.nan, *ones[1:]], 3: [None, 4.0, *ones[2:]], 4: [-1.0]}
+    table = profiles(spark, [*((key, ones) for key in twins), *twins.items()])
+    monkeypatch.setattr(reduction, "read_table", lambda *_: table)
+    result = reduction.compress_wide_profiles(spark, "unused").where("max_error <> 0").orderBy("profile_id").toPandas()
+    np.testing.assert_array_equal(result.max_error, [math.inf, math.nan, 3, 2])
+    np.testing.assert_array_equal(result.sq_error, [math.inf, math.nan, math.nan, math.nan])
